@@ -83,10 +83,15 @@ class CentroidDetector:
 
     @classmethod
     def fit(
-        cls, history: ScaledPoints, k: int = 50, factor: float = SIGMA_FACTOR, seed: int = SEED
+        cls,
+        history: ScaledPoints,
+        k: int = 50,
+        factor: float = SIGMA_FACTOR,
+        seed: int = SEED,
+        method: str = "summary",
     ) -> "CentroidDetector":
         """Take both the centres and the limits from the history."""
-        clustering = fit_kmeans(history, k, seed)
+        clustering = fit_kmeans(history, k, seed, method=method)
         return cls.of(history.bounds, clustering.centers, clustering.statistics(), factor)
 
     @classmethod

@@ -35,7 +35,7 @@ def merge_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def mean_and_std(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return means and sample standard deviations: exact for equal scores, NaN if undefined."""
     size, is_constant = moments[SIZE], moments[LOWEST] == moments[HIGHEST]
-    mean = np.where(is_constant, moments[LOWEST], moments[MEAN])
+    mean = np.clip(moments[MEAN], moments[LOWEST], moments[HIGHEST])
     std = np.where(is_constant, 0.0, np.sqrt(moments[SQUARES] / np.maximum(size - 1, 1)))
     return np.where(size > 0, mean, np.nan), np.where(size > 1, std, np.nan)
 

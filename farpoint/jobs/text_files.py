@@ -22,8 +22,6 @@ from farpoint.sources import text
 from farpoint.sources.stored import SnapshotTable
 from farpoint.sources.workspace import checkpoint
 
-POINT_SCHEMA = "x double, y double"
-
 # The detectors that a job can run on text files, each with its usual settings.
 DETECTORS: dict[str, Callable[..., DataFrame]] = {
     "centroid": detect_centroid_outliers,
@@ -71,6 +69,11 @@ def compare_on_files(spark: SparkSession, input_path: str) -> DataFrame:
     return disputed.select("x", "y", "centroid_score", "knn_score", found_by)
 
 
+def calibrate_on_files(spark: SparkSession, input_path: str, detector_path: str, **settings) -> None:
+    """Fit the centroid detector to the valid lines, and save it for `score_files`."""
+    CentroidDetector.fit(load_points(spark, input_path), **settings).save(spark, detector_path)
+
+
 def score_files(spark: SparkSession, input_path: str, detector_path: str) -> DataFrame:
     """Judge the valid lines by a saved detector alone, marking those `out_of_range` of it."""
     detector = CentroidDetector.load(spark, detector_path)
@@ -78,11 +81,16 @@ def score_files(spark: SparkSession, input_path: str, detector_path: str) -> Dat
     return detector.judge(points).withColumn("out_of_range", detector.bounds.excludes())
 
 
+def point_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """Open a table of ingested points."""
+    return SnapshotTable(spark, path, "x double, y double")
+
+
 def ingest_files(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Replace a point table by the valid lines and a quarantine by all others; return the points."""
-    lines, table = text.scan_lines(spark, input_path), SnapshotTable(spark, table_path, POINT_SCHEMA)
+    lines, table = text.scan_lines(spark, input_path), point_table(spark, table_path)
     text.line_table(spark, quarantine_path).replace(text.as_text_rows(text.rejected_lines(lines)))
     table.replace(text.parse_points(lines))
     return table.read()

@@ -20,15 +20,14 @@ BY_CLUSTER = ("cluster_id",)
 def score_aggregates() -> list[Column]:
     """Return the aggregates `size`, `score_mean` and the sample `score_std`.
 
-    The mean of equal scores can come out a hair below them, which would flag them all. Such a
-    group therefore gets its exact statistics.
+    The computed mean of equal or nearly equal scores can fall a hair below all of them, which would
+    flag them all. It is therefore held within their range, and equal scores have deviation 0.
     """
-    lowest, std = F.min("score"), F.stddev_samp("score")
-    is_constant = lowest == F.max("score")
+    lowest, highest, std = F.min("score"), F.max("score"), F.stddev_samp("score")
     return [
         F.count("*").alias("size"),
-        F.when(is_constant, lowest).otherwise(F.avg("score")).alias("score_mean"),
-        F.when(is_constant & std.isNotNull(), 0.0).otherwise(std).alias("score_std"),
+        F.least(F.greatest(F.avg("score"), lowest), highest).alias("score_mean"),
+        F.when((lowest == highest) & std.isNotNull(), 0.0).otherwise(std).alias("score_std"),
     ]
 
 

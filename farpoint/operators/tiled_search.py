@@ -22,8 +22,9 @@ from farpoint.operators.scaling import ScaledPoints
 from farpoint.operators.statistics import top_per_group
 from farpoint.sources.workspace import checkpoint
 
-# Tiles hold about this many targets, and more once there would be too many tiles to broadcast.
-TILE_ROWS = 8_192
+MIN_TILE_ROWS = 2_048
+
+# This bounds the sample from which the tiles are planned, and the plan that tasks receive.
 MAX_TILES = 2**19
 
 # A tile is crowded if this many times its planned population lies in it or visits it.
@@ -59,6 +60,11 @@ def all_neighbors(points: ScaledPoints, id_col: str, count: int, slack: float =
     return search.run(rows, crowded, targets, crowded).drop("scaled")
 
 
+def rows_per_tile(targets: int) -> int:
+    """Let both the tiles and their number grow with the root of the table, up to `MAX_TILES`."""
+    return max(MIN_TILE_ROWS, 16 * math.isqrt(targets), targets // MAX_TILES)
+
+
 @dataclass(frozen=True)
 class _Search:
     tiling: Tiling
@@ -72,7 +78,7 @@ class _Search:
     def plan(
         cls, targets: DataFrame, size: int, id_col: str, dims: int, count: int, slack: float
     ) -> "_Search":
-        tile_rows = max(TILE_ROWS, 16 * math.isqrt(size), size // MAX_TILES)
+        tile_rows = rows_per_tile(size)
         share = min(1.0, samples_per_tile(count) / tile_rows)
         sample = targets.select("scaled").sample(share, seed=0).toArrow()
         tiling = Tiling.plan(to_matrix(sample["scaled"], dims), count)
@@ -142,7 +148,8 @@ class _Search:
             return pa.table(columns, [*queries.column_names, "neighbor_ids", "distances", "_visits"])
 
         keys = ["_tile"]
-        targets = targets.selectExpr("_tile", "bigint(target_id) target_id", "scaled position")
+        # Both sides may come from one table; new aliases keep their columns apart.
+        targets = targets.selectExpr("_tile _tile", "bigint(target_id) target_id", "scaled position")
         if busy.num_rows:
             shares = F.coalesce("_shares", F.lit(1))
             own, every = F.pmod(F.xxhash64(self.id_col), shares), F.sequence(F.lit(0), shares - 1)

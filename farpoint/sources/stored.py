@@ -72,6 +72,11 @@ class SnapshotTable(_VersionedTable):
         """Return the current rows; later versions do not affect the result."""
         return self._read(list(self._versions().values())[-1:])
 
+    def location(self) -> str | None:
+        """Return the plain folder that holds the current rows, for other tools to read."""
+        names = list(self._versions().values())
+        return f"{self._folder.path}/{names[-1]}" if names else None
+
     def replace(self, rows: DataFrame, version: int | None = None) -> str:
         """Make `rows` the table's content, and return the folder that holds them."""
         if version is None:

@@ -96,7 +96,7 @@ def _with_earlier_statistics(rows: DataFrame) -> DataFrame:
     pooled_std = "sqrt((squares + gap * gap * size * share) / (n_before - 1))"
     return rows.withColumns(
         {
-            "score_mean": F.expr("if(lowest = highest, lowest, mean + gap * share)"),
+            "score_mean": F.expr("least(greatest(mean + gap * share, lowest), highest)"),
             "score_std": F.expr(f"if(n_before < 2, NULL, if(lowest = highest, 0D, {pooled_std}))"),
         }
     )

@@ -18,8 +18,8 @@ from farpoint.streaming.job import StreamJob
 def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: str) -> StreamJob:
     """After each UTC day of `received_at`, move each centre to the mean of all it has been given.
 
-    The result has each `center` and its `weight`, the latest day included. Batches must follow each
-    other in order of `received_at`; they may split a day or span many.
+    The result has each `center` and its `weight`, the latest day included; it is empty for bounds
+    of nothing. Batches must come in order of `received_at`, and may split a day or span many.
     """
     spark, journal = feed.sparkSession, Journal(feed.sparkSession, f"{folder}/centers")
 
@@ -32,7 +32,8 @@ def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: s
 
     def result() -> DataFrame:
         state = _State.load(journal, start)
-        return spark.createDataFrame(start.table(center=state.means(), weight=state.weights))
+        centers = spark.createDataFrame(start.table(center=state.means(), weight=state.weights))
+        return centers.where(F.lit(bounds.count > 0))
 
     points = bounds.scale(job.distinct_points(feed)).select("received_at", "scaled")
     return StreamJob(job.per_batch(points, folder, update), result)
