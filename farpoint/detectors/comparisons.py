@@ -14,14 +14,15 @@ from farpoint.detectors.centroid import CentroidDetector
 from farpoint.detectors.neighbor import judge_by_landmarks, judge_by_sample
 from farpoint.functions.rules import RATIO_FACTOR, exceeds, sigma_limit
 from farpoint.operators.blocks import cached_blocks
-from farpoint.operators.centers import Centers, assign_under_models, nearest_center
-from farpoint.operators.kmeans import SEED, fit_blocks
+from farpoint.operators.centers import Centers, assign_under_models
+from farpoint.operators.kmeans import SEED, Clustering, fit_blocks
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 from farpoint.operators.micro_clusters import Census, assign_with_moves
-from farpoint.operators.neighbors import as_targets, knn_score
+from farpoint.operators.neighbors import knn_score
 from farpoint.operators.sampling import is_sampled, with_tickets
 from farpoint.operators.scaling import ScaledPoints
 from farpoint.operators.statistics import BY_CLUSTER, flag_sigma
+from farpoint.operators.tiled_search import as_targets
 from farpoint.sources.workspace import checkpoint
 
 # Runs that share the cluster at one time; while one waits for a pass, another can use the cores.
@@ -38,31 +39,20 @@ def judge_by_both(
     landmarks: DataFrame,
     id_col: str,
 ) -> DataFrame:
-    """Return each point's `centroid_score`, `knn_score`, `by_centroid` and `by_knn`.
-
-    One detector's columns travel through the other, so the results need no join.
-    """
-    points = points.keep(id_col, nearest_center(centroid_centers).alias("centroid"))
-    first = judge_by_landmarks(points, neighbor_centers, landmarks, id_col)
-    both = flag_sigma(first.selectExpr(id_col, "score knn_score", "is_outlier by_knn", "centroid.*"))
-    verdicts = "score centroid_score", "knn_score", "is_outlier by_centroid", "by_knn"
-    return both.selectExpr(id_col, *verdicts)
+    """Return each point's `features`, `centroid_score`, `knn_score`, `by_centroid` and `by_knn`."""
+    by_knn = judge_by_landmarks(points.keep(id_col, "features"), neighbor_centers, landmarks, id_col)
+    return _add_centroid_verdict(by_knn, CentroidDetector.calibrate(points, centroid_centers), id_col)
 
 
 def detect_by_both(
     points: ScaledPoints, id_col: str, centroid_k: int = 50, neighbor_k: int = 70, seed: int = SEED
 ) -> DataFrame:
-    """Do as `judge_by_both` with a fit for each detector and a sample; also keeps `features`."""
-    with cached_blocks(points) as blocks:
-        first, second = _side_by_side(
-            points.rows.sparkSession, lambda k: fit_blocks(blocks, k, seed), [centroid_k, neighbor_k]
-        )
+    """Do as `judge_by_both`, with a fit for each detector and a sample in place of landmarks."""
+    first, second = _fit_each(points, [centroid_k, neighbor_k], seed)
     census = Census.of(second.centers, second.sizes, neighbor_k)
     by_knn = judge_by_sample(points.keep(id_col, "features"), census, id_col, seed=seed)
-    by_knn = by_knn.selectExpr(id_col, "features", "score knn_score", "is_outlier by_knn")
-    both = CentroidDetector.of(points.bounds, first.centers, first.statistics()).judge(by_knn)
-    verdicts = "score centroid_score", "knn_score", "is_outlier by_centroid", "by_knn"
-    return both.selectExpr(id_col, "features", *verdicts)
+    detector = CentroidDetector.of(points.bounds, first.centers, first.statistics())
+    return _add_centroid_verdict(by_knn, detector, id_col)
 
 
 def judge_under_models(points: ScaledPoints, models: dict[str, Centers]) -> DataFrame:
@@ -74,8 +64,7 @@ def judge_under_models(points: ScaledPoints, models: dict[str, Centers]) -> Data
 def sweep_k(points: ScaledPoints, ks: Sequence[int], seed: int = SEED) -> DataFrame:
     """Fit once per `k`; return each cluster's `center`, `size`, `cost` and `n_outliers`."""
     spark, keys = points.rows.sparkSession, ["k", "cluster_id"]
-    with cached_blocks(points) as blocks:
-        fits = dict(zip(ks, _side_by_side(spark, lambda k: fit_blocks(blocks, k, seed), ks)))
+    fits = dict(zip(ks, _fit_each(points, ks, seed)))
     clusters = pa.concat_tables(
         fit.statistics().append_column("k", pa.array([k] * len(fit.centers), pa.int32()))
         for k, fit in fits.items()
@@ -136,6 +125,18 @@ def count_flags_over_seeds(
     return flags.agg(F.count("*").cast("int").alias("n_flagged"))
 
 
+def _add_centroid_verdict(by_knn: DataFrame, detector: CentroidDetector, id_col: str) -> DataFrame:
+    """Pass one detector's rows through the other, so that the results need no join."""
+    by_knn = by_knn.selectExpr(id_col, "features", "score knn_score", "is_outlier by_knn")
+    verdicts = "score centroid_score", "knn_score", "is_outlier by_centroid", "by_knn"
+    return detector.judge(by_knn).selectExpr(id_col, "features", *verdicts)
+
+
+def _fit_each(points: ScaledPoints, ks: Sequence[int], seed: int) -> list[Clustering]:
+    with cached_blocks(points) as blocks:
+        return _side_by_side(points.rows.sparkSession, lambda k: fit_blocks(blocks, k, seed), ks)
+
+
 def _side_by_side(spark: SparkSession, run: Callable[[S], T], settings: Sequence[S]) -> list[T]:
     with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), each) for each in settings]

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farpoint.functions.rules import RATIO_FACTOR
 from farpoint.operators.centers import Centers, count_members, with_center
@@ -16,13 +17,13 @@ from farpoint.operators.kmeans import SEED, fit_kmeans
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 from farpoint.operators.micro_clusters import Census, assign_with_moves
 from farpoint.operators.neighbors import (
-    as_targets,
     broadcast_neighbors,
     knn_score,
     knn_score_within_cluster,
+    nearest_neighbors,
     with_neighbor_score,
 )
-from farpoint.operators.sampling import PER_CLUSTER, is_sampled, with_tickets
+from farpoint.operators.sampling import PER_CLUSTER, is_sampled, stratified_sample, with_tickets
 from farpoint.operators.scaling import Bounds, ScaledPoints
 from farpoint.operators.statistics import (
     BY_CLUSTER,
@@ -30,6 +31,7 @@ from farpoint.operators.statistics import (
     flag_mean_ratio,
     score_statistics,
 )
+from farpoint.operators.tiled_search import as_targets
 from farpoint.sources.workspace import checkpoint
 
 
@@ -62,10 +64,12 @@ def judge_by_sample(
     The sample is usually small, but not always: a nearly empty cluster is sampled whole, with all
     points that moved into it. The neighbour search therefore checks its size.
     """
-    rows = with_tickets(assign_with_moves(points.spread(), census), census, id_col, seed)
-    rows = rows.withColumn("is_sample", is_sampled(per_cluster)).drop("ticket")
-    sample = as_targets(rows.where("is_sample"), id_col)
-    return _flag(knn_score(rows, sample, id_col, points.bounds.dims), factor)
+    sample = stratified_sample(assign_with_moves(points.rows, census), census, id_col, seed, per_cluster)
+    found = nearest_neighbors(points.spread(), as_targets(sample, id_col), id_col, points.bounds.dims)
+    rows = with_tickets(assign_with_moves(found, census), census, id_col, seed)
+    # Only a point at distance 0 from the sample can be in it, which spares the others their hash.
+    rows = rows.withColumn("is_sample", F.expr("get(distances, 0) <=> 0") & is_sampled(per_cluster))
+    return _flag(with_neighbor_score(rows.drop("ticket")), factor)
 
 
 def judge_by_landmarks(

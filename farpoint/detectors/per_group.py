@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import is_finite
 from farpoint.functions.rules import SIGMA_FACTOR, sigma_limit
+from farpoint.operators import grouped_kmeans
 from farpoint.operators.features import usable_points
-from farpoint.operators.grouped_kmeans import kmeans_per_group
 from farpoint.operators.kmeans import SEED
 from farpoint.operators.lookup import group_lookup
 from farpoint.operators.scaling import scaled_value
-from farpoint.operators.statistics import flag, score_statistics
+from farpoint.operators.statistics import flag
 from farpoint.sources.workspace import checkpoint
 
+_RESULT = ("id", "group", "k", "factor", "cluster_id", "center", "score", "score_mean", "score_std")
+
 
 def detect_outliers_per_group(
     rows: DataFrame,
@@ -31,32 +33,46 @@ def detect_outliers_per_group(
     `settings` has at most one row of `k` and `factor` per group. The arguments of those names stand
     in for a setting that is missing or not a positive finite number. Returns the id and the group
     with the settings used, `cluster_id`, `center`, the score columns and `is_outlier`.
+
+    The groups are counted first. A small one then takes one shuffle to a task that does all its
+    work; a large one is spread over many tasks.
     """
-    axes = range(len(columns))
+    dims = len(columns)
     points = usable_points(rows.where(F.col(group_col).isNotNull()), columns)
     points = points.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), "features")
-    values = [F.col("features")[axis] for axis in axes]
-
-    groups = points.groupBy("group").agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.min, values)).alias("lo"),
-        F.array(*map(F.max, values)).alias("hi"),
-    )
     settings = settings.select(F.col(group_col).alias("group"), F.col("k").cast("int"), "factor")
     chosen = {"k": _positive_or("k", k), "factor": _positive_or("factor", float(factor))}
-    groups = checkpoint(groups.join(settings, "group", "left").withColumns(chosen))
-    largest = groups.agg(F.max("size")).first()[0] or 0
+    ends = {
+        f"{end}_{axis}": F.expr(f"{end}(features[{axis}])")
+        for end in ("min", "max")
+        for axis in range(dims)
+    }
 
-    scaled = (scaled_value(values[axis], F.col("lo")[axis], F.col("hi")[axis]) for axis in axes)
-    points = group_lookup(points, groups, ["group"]).withColumn("scaled", F.array(*scaled))
-    scored = checkpoint(kmeans_per_group(points, largest, len(columns), seed))
+    large = points.groupBy("group")
+    large = large.agg(F.count("*").alias("size"), *(end.alias(name) for name, end in ends.items()))
+    large = large.where(F.col("size") > grouped_kmeans.SLICE_ROWS)
+    large = checkpoint(large.join(settings, "group", "left").withColumns(chosen))
+    largest = large.agg(F.max("size")).first()[0]
+    marked = group_lookup(points, large, ["group"])
 
-    keys = ["group", "cluster_id"]
-    clusters = score_statistics(scored, keys).join(groups.select("group", "k", "factor"), "group")
-    flagged = flag(group_lookup(scored, clusters, keys), sigma_limit(F.col("factor")))
+    small = marked.where("size IS NULL").select(*points.columns).join(settings, "group", "left")
+    own_ends = {name: end.over(Window.partitionBy("group")) for name, end in ends.items()}
+    small = small.withColumns(chosen | own_ends).select("id", "group", *chosen, _scaled(dims))
+    scored = grouped_kmeans.fit_small_groups(small, dims, seed).select(*_RESULT)
+    if largest:
+        sliced = marked.where("size IS NOT NULL").select("id", "group", "size", "k", _scaled(dims))
+        sliced = grouped_kmeans.fit_large_groups(sliced, largest, dims, seed).drop("size")
+        scored = scored.union(group_lookup(sliced, large, ["group"]).select(*_RESULT))
+
+    flagged = flag(scored, sigma_limit(F.col("factor")))
     return flagged.withColumnsRenamed({"id": id_col, "group": group_col})
 
 
 def _positive_or(name: str, default: float) -> Column:
     setting = F.col(name)
     return F.when((setting > 0) & is_finite(setting), setting).otherwise(default)
+
+
+def _scaled(dims: int) -> Column:
+    axes = ((F.col("features")[i], F.col(f"min_{i}"), F.col(f"max_{i}")) for i in range(dims))
+    return F.array(*(scaled_value(*axis) for axis in axes)).alias("scaled")

@@ -1,8 +1,6 @@
 """General column expressions."""
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,14 +14,12 @@ def is_finite(value: Column) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
-def squared_differences(a: str, b: str, dims: int) -> list[Column]:
-    """Return the squared difference of two array columns on each axis."""
-    return [F.expr(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])") for i in range(dims)]
-
-
 def squared_distance(a: str, b: str, dims: int) -> Column:
-    """Return the squared Euclidean distance between two array columns."""
-    return reduce(add, squared_differences(a, b, dims))
+    """Return the squared Euclidean distance between two array columns.
+
+    Each axis is written out, since `zip_with` would fall out of whole-stage code generation.
+    """
+    return F.expr(" + ".join(f"pow({a}[{axis}] - {b}[{axis}], 2)" for axis in range(dims)))
 
 
 def seeded_digest(id_col: str, purpose: str, seed: int) -> Column:
@@ -46,4 +42,4 @@ def json_number(document: str, field: str) -> Column:
     wrapped = F.concat(F.lit("["), F.col(document), F.lit(",{}]"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(wrapped, f"array<struct<`{field}`: double>>", strict)
-    return F.when(F.size(parsed) == 2, parsed[0][field])
+    return F.get(parsed, F.when(F.size(parsed) == 2, 0))[field]

@@ -67,6 +67,8 @@ def _search_tiles(points: np.ndarray, targets: np.ndarray, count: int, slack: fl
     for tile, visits in rows_by_value(tiles):
         rows = visitors[visits]
         best, lengths = scan(rows, tile)
+        gains = lengths[:, 0] <= distances[rows, -1]
+        rows, best, lengths = rows[gains], best[gains], lengths[gains]
         best, lengths = np.hstack([found[rows], best]), np.hstack([distances[rows], lengths])
         order = np.lexsort((best, lengths))[:, :count]
         found[rows] = np.take_along_axis(best, order, 1)

@@ -1,6 +1,7 @@
 """A division of space into boxes of similar population, used as a shuffle key."""
 
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,41 +43,45 @@ class Tiling:
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """Return the tile that holds each point."""
-        nodes, rows = np.zeros(len(points), np.int64), np.arange(len(points))
-        while len(rows := rows[self.axis[nodes[rows]] != _TILE]):
-            at = nodes[rows]
-            nodes[rows] = self.child[at] + (points[rows, self.axis[at]] > self.cut[at])
-        return nodes
+        return self.home_and_depth(points)[0]
+
+    def home_and_depth(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each point's tile, and its squared distance to the nearest cut around it."""
+        nodes, depths = np.zeros(len(points), np.int64), np.full(len(points), np.inf)
+        for rows, _, offsets in self._descend(points, nodes):
+            depths[rows] = np.minimum(depths[rows], offsets * offsets)
+        return nodes, depths
 
     def nearby(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each point's row number with every other tile within its squared `reach`."""
         rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
+        # The squared distance, per axis, from each point to the box of the node it starts at.
         gaps = np.zeros(points.shape)
         arrivals = []
         while len(rows):
-            tiles, (far_rows, nodes, gaps) = self._descend(points, reach, rows, nodes, gaps)
-            arrivals.append(np.stack([rows, tiles]))
-            rows = far_rows
+            far_sides = [(rows[:0], nodes[:0], gaps[:0])]
+            for walkers, at, offsets in self._descend(points[rows], nodes):
+                close = np.flatnonzero(offsets * offsets <= reach[rows[walkers]])
+                walkers, at, offsets = walkers[close], at[close], offsets[close]
+                far_nodes, far_gaps = self.child[at] + (offsets <= 0), gaps[walkers]
+                far_gaps[np.arange(len(at)), self.axis[at]] = offsets * offsets
+                keep = far_gaps.cumsum(1)[:, -1] <= reach[rows[walkers]]
+                far_sides.append((rows[walkers[keep]], far_nodes[keep], far_gaps[keep]))
+            arrivals.append(np.stack([rows, nodes]))
+            rows, nodes, gaps = map(np.concatenate, zip(*far_sides))
         return tuple(np.hstack([np.empty((2, 0), np.int64), *arrivals[1:]]))
 
-    def _descend(self, points, reach, rows, nodes, gaps):
-        """Follow the near side of each cut to a tile, noting the far sides that are within reach.
+    def _descend(self, points: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Move `nodes` down to tiles, each on its point's side of every cut.
 
-        `gaps` holds the squared distance, per axis, from each point to the box of its start node.
+        Each step yields the rows still under way, the nodes they pass and their offsets from the cut.
         """
-        far_sides = [(rows[:0], nodes[:0], gaps[:0])]
-        walking = np.arange(len(rows))
-        while len(walking := walking[self.axis[nodes[walking]] != _TILE]):
-            at, row = nodes[walking], rows[walking]
-            offset = points[row, self.axis[at]] - self.cut[at]
-            nodes[walking] = self.child[at] + (offset > 0)
-
-            close = np.flatnonzero(offset * offset <= reach[row])
-            at, row, offset, far_gaps = at[close], row[close], offset[close], gaps[walking[close]]
-            far_gaps[np.arange(len(close)), self.axis[at]] = offset * offset
-            keep = far_gaps.cumsum(1)[:, -1] <= reach[row]
-            far_sides.append((row[keep], (self.child[at] + (offset <= 0))[keep], far_gaps[keep]))
-        return nodes, [np.concatenate(column) for column in zip(*far_sides)]
+        rows = np.arange(len(points))
+        while len(rows := rows[self.axis[nodes[rows]] != _TILE]):
+            at = nodes[rows]
+            offsets = points[rows, self.axis[at]] - self.cut[at]
+            nodes[rows] = self.child[at] + (offsets > 0)
+            yield rows, at, offsets
 
 
 def _choose_cut(part: np.ndarray, least: int) -> tuple[int, float]:

@@ -1,6 +1,7 @@
 """Cluster centres, and the assignment of points to them."""
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.columns import squared_distance
 from farpoint.functions.nearest import closest
+from farpoint.operators.cell_join import Candidates, join_nearest
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 
 
@@ -51,6 +53,10 @@ class Centers:
     def id_type(self) -> str:
         return "int" if self.ids.dtype == np.int32 else "long"
 
+    @cached_property
+    def candidates(self) -> Candidates | None:
+        return Candidates.find(self.ids, self.positions)
+
     def moved_to(self, positions: np.ndarray) -> "Centers":
         return Centers(self.ids, positions)
 
@@ -82,21 +88,24 @@ class Centers:
         return cls(np.array(record["ids"], record["id_type"]), positions)
 
 
-def nearest_center(centers: Centers) -> Column:
-    """Return a struct of the `cluster_id` nearest to `scaled`, and the distance as `score`.
+def assign_clusters(rows: DataFrame, centers: Centers) -> DataFrame:
+    """Add the nearest centre's `cluster_id` and the distance to it as `score`; no shuffle.
 
-    An unrolled SQL expression is no faster than this Arrow function, and from about a hundred
-    centres on it outgrows what the JVM will compile.
+    In the plane this is a join by grid cell. Other models are searched in Arrow batches.
     """
-    ids, positions, dims = centers.ids, centers.positions, centers.dims
+    if centers.candidates:
+        return join_nearest(rows, [centers.candidates])
+    return with_fields(rows, _search_all(centers))
 
-    @F.arrow_udf(f"cluster_id {centers.id_type}, score double")
-    def find_center(scaled: pa.Array) -> pa.Array:
-        slots, distances = closest(to_matrix(scaled, dims), positions)
-        return pa.StructArray.from_arrays([ids[slots], distances], ["cluster_id", "score"])
 
-    # Without this mark the optimizer copies the call into filters, and the search runs twice.
-    return find_center.asNondeterministic()("scaled")
+def assign_under_models(rows: DataFrame, models: dict[str | int, Centers], key: str) -> DataFrame:
+    """Assign under several models, in the plane by one scan: a row per point and model `key`."""
+    candidates = [centers.candidates for centers in models.values()]
+    if all(candidates):
+        rows = rows.select("*", F.posexplode(F.lit(list(models))).alias("_model", key))
+        return join_nearest(rows, candidates, "_model").drop("_model")
+    runs = (assign_clusters(rows.withColumn(key, F.lit(name)), models[name]) for name in models)
+    return reduce(DataFrame.union, runs)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -106,18 +115,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.drop(*added).select("*", "_fields.*").drop("_fields")
 
 
-def assign_clusters(rows: DataFrame, centers: Centers) -> DataFrame:
-    """Add the nearest centre's `cluster_id` and the distance to it as `score`; no shuffle."""
-    return with_fields(rows, nearest_center(centers))
-
-
-def assign_under_models(rows: DataFrame, models: dict[object, Centers], key: str) -> DataFrame:
-    """Assign in one scan under several models: one row per point and model, named in `key`."""
-    found = {f"_found_{i}": nearest_center(centers) for i, centers in enumerate(models.values())}
-    labelled = [F.col(column).withField(key, F.lit(name)) for column, name in zip(found, models)]
-    return rows.withColumns(found).select("*", F.inline(F.array(*labelled))).drop(*found)
-
-
 def with_center(
     rows: DataFrame, centers: Centers, id_col: str = "cluster_id", name: str = "center"
 ) -> DataFrame:
@@ -141,3 +138,15 @@ def count_members(assigned: DataFrame, centers: Centers) -> np.ndarray:
 def for_every_center(summary: DataFrame, centers: Centers) -> DataFrame:
     """Complete a per-cluster summary with a row of nulls for each cluster that it lacks."""
     return summary.sparkSession.createDataFrame(centers.table()).join(summary, "cluster_id", "left")
+
+
+def _search_all(centers: Centers) -> Column:
+    ids, positions, dims = centers.ids, centers.positions, centers.dims
+
+    @F.arrow_udf(f"cluster_id {centers.id_type}, score double")
+    def find_center(scaled: pa.Array) -> pa.Array:
+        slots, distances = closest(to_matrix(scaled, dims), positions)
+        return pa.StructArray.from_arrays([ids[slots], distances], ["cluster_id", "score"])
+
+    # Without this mark the optimizer copies the call into filters, and the search runs twice.
+    return find_center.asNondeterministic()("scaled")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.arrays import to_lists, to_matrix
-from farpoint.functions.columns import squared_differences, squared_distance
-from farpoint.functions.rules import RULES, exceeds
+from farpoint.functions.columns import squared_distance
+from farpoint.functions.rules import RULES, exceeds, ratio_limit
 from farpoint.operators.centers import Centers, assign_clusters
 from farpoint.operators.lookup import broadcast_lookup, collect_small, group_lookup
 from farpoint.operators.neighbors import broadcast_neighbors
@@ -19,29 +19,32 @@ from farpoint.operators.statistics import BY_CLUSTER, summary_rows
 def group_centers(rows: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
     """Return each group's `size`, its mean position `center`, and the mean distance to it.
 
-    That distance, `spread`, is the sum of the variances, so it needs no second pass.
+    That distance, `spread`, is the sum of the variances, so it needs no second pass. It is exactly
+    0 for a group of equal points, whose computed mean may lie a hair beside them.
     """
     means = ", ".join(f"avg(scaled[{axis}])" for axis in range(dims))
-    anyone = ", ".join(f"max(scaled[{axis}])" for axis in range(dims))
     spread = " + ".join(f"var_pop(scaled[{axis}])" for axis in range(dims))
-    all_equal = " AND ".join(f"min(scaled[{axis}]) = max(scaled[{axis}])" for axis in range(dims))
     return rows.groupBy(*keys).agg(
         F.count("*").alias("size"),
-        F.expr(f"if({all_equal}, array({anyone}), array({means}))").alias("center"),
-        F.expr(f"if({all_equal}, 0D, {spread})").alias("spread"),
+        F.expr(f"array({means})").alias("center"),
+        F.expr(f"if(min(xxhash64(scaled)) = max(xxhash64(scaled)), 0D, {spread})").alias("spread"),
     )
 
 
-def score_against_group(rows: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
-    """Treat each group as one cluster: add its `center`, and `score` and `score_mean`."""
-    groups = group_centers(rows, keys, dims).withColumnRenamed("spread", "score_mean")
-    score = squared_distance("scaled", "center", dims)
-    return group_lookup(rows, groups, keys).withColumn("score", score)
+def far_from_group(rows: DataFrame, keys: Sequence[str], dims: int, factor: float) -> DataFrame:
+    """Treat each group as one cluster, and keep its outliers by the ratio rule.
+
+    Adds the group's `center`, the `score` against it, and `score_mean`.
+    """
+    groups = group_centers(rows, keys, dims).where("spread > 0")
+    rows = group_lookup(rows, groups.withColumnRenamed("spread", "score_mean"), keys)
+    scored = rows.withColumn("score", squared_distance("scaled", "center", dims))
+    return scored.where(exceeds(ratio_limit(factor)))
 
 
 def with_blame(scored: DataFrame, dims: int) -> DataFrame:
     """Add `top_dim`, the axis that adds most to the score, its `top_share` and its `top_value`."""
-    parts = F.array(*squared_differences("scaled", "center", dims))
+    parts = F.zip_with("scaled", "center", lambda own, mean: (own - mean) * (own - mean))
     top_dim = (F.array_position(parts, F.array_max(parts)) - 1).cast("int")
     top_share = F.try_divide(F.array_max(parts), "score")
     top_value = F.col("features")[top_dim]

@@ -1,10 +1,15 @@
 """Moving between named coordinate columns and the `features` array."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.functions.columns import is_finite
+
 
 def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pack numeric columns into `features`, an array of doubles."""
@@ -18,11 +23,18 @@ def split_coordinates(rows: DataFrame, names: Sequence[str], source: str = "feat
 
 def usable_features(rows: DataFrame, dims: int) -> DataFrame:
     """Keep the rows with exactly `dims` features, none of them null, NaN or infinite."""
-    values = (f"get(features, {axis})" for axis in range(dims))
-    finite = (f"{value} > double('-inf') AND {value} < double('inf')" for value in values)
-    return rows.where(" AND ".join([f"size(features) = {dims}", *finite]))
+    # With a null element, `array_contains` is null rather than false, and the row is dropped.
+    complete = (F.size("features") == dims) & ~F.array_contains("features", math.nan)
+    in_range = (F.array_min("features") > -math.inf) & (F.array_max("features") < math.inf)
+    rows = rows.withColumn("features", F.col("features").cast("array<double>"))
+    return rows.where(complete & in_range)
 
 
 def usable_points(rows: DataFrame, columns: Sequence[str] = ("x", "y")) -> DataFrame:
     """Keep the rows whose coordinate columns are all finite, and pack these into `features`."""
-    return usable_features(assemble_features(rows, columns), len(columns))
+    return assemble_features(rows.where(is_usable_point(columns)), columns)
+
+
+def is_usable_point(columns: Sequence[str] = ("x", "y")) -> Column:
+    """Hold where all coordinate columns are finite."""
+    return reduce(and_, (is_finite(F.col(name).cast("double")) for name in columns))

@@ -1,8 +1,7 @@
 """One k-means fit per group, for very many groups of very uneven size.
 
-A group of proven small size is fitted within one task. A larger one is cut into random slices: each
-slice is reduced to `k` weighted centres, these are reduced again until one set is left (Guha et
-al., 2003), and Lloyd iterations over all slices finish the fit. The models stay in a DataFrame.
+The rows have `id`, `group`, `scaled`, and the group's `k`; a group gets `min(k, distinct points)`
+centres. Both functions add `cluster_id`, `center`, `score`, `score_mean` and `score_std`.
 """
 
 from collections.abc import Iterator
@@ -13,82 +12,93 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.functions import totals
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.nearest import closest
 from farpoint.functions.small_kmeans import small_kmeans
-from farpoint.operators.kmeans import MAX_ITER, SEED, SETTLED_GAIN
+from farpoint.operators.kmeans import MAX_ITER, SETTLED_GAIN
 from farpoint.operators.lookup import group_lookup
+from farpoint.operators.statistics import with_score_statistics
 from farpoint.sources.workspace import checkpoint
 
 # The most points that one task fits at once, and the most sets of centres that it merges.
 SLICE_ROWS = 50_000
 MERGED_SLICES = 256
 
+_NEAREST = "cluster_id int, center array<double>, score double"
+_SUMMARY = "centers array<double>, weights array<double>"
+_SLICE_KEYS = ("group", "size", "k", "slice")
 
-def kmeans_per_group(
-    rows: DataFrame, largest: int, dims: int, seed: int = SEED, max_iter: int = MAX_ITER
-) -> DataFrame:
-    """Cluster each group on its own, with `min(k, distinct points)` centres.
 
-    `rows` has `id`, `group`, `scaled`, and the group's `k` and `size`; `largest` is the greatest
-    size. Returns `id`, `group`, and the nearest centre as `cluster_id`, `center` and `score`.
+def fit_small_groups(rows: DataFrame, dims: int, seed: int) -> DataFrame:
+    """Fit each group within one task. The caller has checked that none exceeds `SLICE_ROWS`."""
+
+    def fit(group: pa.Table) -> pa.Table:
+        points, k = to_matrix(group["scaled"], dims), group["k"][0].as_py()
+        centers, _ = small_kmeans(points, np.ones(len(points)), k, seed, MAX_ITER)
+        found = _nearest(points, centers)
+        slots = found["cluster_id"]
+        mean, std = totals.mean_and_std(totals.score_moments(slots, found["score"], len(centers)))
+        given = dict(zip(group.column_names, group.columns))
+        return pa.table({**given, **found, "score_mean": mean[slots], "score_std": std[slots]})
+
+    schema = f"{rows.schema.toDDL()}, {_NEAREST}, score_mean double, score_std double"
+    fitted = rows.groupBy("group").applyInArrow(fit, schema)
+    return fitted.withColumn("score_std", F.nanvl("score_std", F.lit(None)))
+
+
+def fit_large_groups(rows: DataFrame, largest: int, dims: int, seed: int) -> DataFrame:
+    """Fit groups of any `size`, up to `largest`, keeping only `id` and `group` of their columns.
+
+    A group is cut into random slices. Each slice is reduced to `k` weighted centres, and these again
+    until one set is left (Guha et al., 2003). Lloyd iterations over all slices finish the fit. The
+    models stay in a DataFrame, however many there are.
     """
-    id_type, group_type = (rows.schema[name].dataType.simpleString() for name in ("id", "group"))
-    labels = f"id {id_type}, group {group_type}, cluster_id int, center array<double>, score double"
+    slices = checkpoint(_summarised_slices(rows, dims, seed))
+    models, covered = slices.drop("ids", "points"), SLICE_ROWS
+    while covered < largest:
+        models, covered = _merge_summaries(models, dims, seed), covered * MERGED_SLICES
 
-    def fit_whole(group: pa.Table) -> pa.Table:
-        points = to_matrix(group["scaled"], dims)
-        k, weights = group["k"][0].as_py(), np.ones(len(points))
-        centers, _ = small_kmeans(points, weights, k, seed, max_iter)
-        return _label(group["id"], group["group"][0], points, centers)
+    slices, models = slices.select("ids", "group", "points"), models.select("group", "size", "centers")
+    for _ in range(MAX_ITER):
+        models = checkpoint(_move_centers(group_lookup(slices, models, ["group"]), dims))
+        if models.where(F.col("gain") > SETTLED_GAIN * F.col("cost")).isEmpty():
+            break
 
-    def label_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, group, points, centers in zip(*batch.columns):
-                points, centers = _matrix(points, dims), _matrix(centers, dims)
-                yield from _label(ids.values, group, points, centers).to_batches()
+                found = _nearest(_matrix(points, dims), _matrix(centers, dims))
+                yield pa.record_batch({"id": ids.values, "group": pa.repeat(group, len(ids)), **found})
 
-    small = rows.where(F.col("size") <= SLICE_ROWS).select("id", "group", "k", "scaled")
-    labelled = small.groupBy("group").applyInArrow(fit_whole, labels)
-    if largest <= SLICE_ROWS:
-        return labelled
+    fitted = group_lookup(slices, models, ["group"]).select("ids", "group", "points", "centers")
+    scored = fitted.mapInArrow(unpack, f"{rows.select('id', 'group').schema.toDDL()}, {_NEAREST}")
+    return with_score_statistics(scored, ["group", "cluster_id"])
 
-    model = f"group {group_type}, size long, k int, slice long, "
-    model += "centers array<double>, weights array<double>"
 
-    def summarise(part: pa.Table, points: np.ndarray, weights: np.ndarray) -> dict:
-        centers, weights = small_kmeans(points, weights, part["k"][0].as_py(), seed, max_iter)
-        keys = {name: part[name][:1] for name in ("group", "size", "k", "slice")}
-        return {**keys, "centers": [centers.ravel()], "weights": [weights]}
+def _summarised_slices(rows: DataFrame, dims: int, seed: int) -> DataFrame:
+    """Pack each slice into one row of `ids` and flat `points`, with its `centers` and `weights`."""
 
-    def fit_slice(part: pa.Table) -> pa.Table:
+    def summarise(part: pa.Table) -> pa.Table:
         points = to_matrix(part["scaled"], dims)
         ids = pa.ListArray.from_arrays([0, len(points)], part["id"].combine_chunks())
-        summary = summarise(part, points, np.ones(len(points)))
+        summary = _summary(part, points, np.ones(len(points)), seed)
         return pa.table({**summary, "ids": ids, "points": [points.ravel()]})
 
-    def merge_slices(part: pa.Table) -> pa.Table:
-        centers, weights = (pc.list_flatten(part[name]).to_numpy() for name in ("centers", "weights"))
-        return pa.table(summarise(part, centers.reshape(-1, dims), weights))
+    slice_number = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / SLICE_ROWS))
+    rows = rows.withColumn("slice", slice_number).select(*_SLICE_KEYS, "id", "scaled")
+    packed = f"ids array<{rows.schema['id'].dataType.simpleString()}>, points array<double>"
+    schema = f"{rows.select(*_SLICE_KEYS).schema.toDDL()}, {_SUMMARY}, {packed}"
+    return rows.groupBy("group", "slice").applyInArrow(summarise, schema)
 
-    large = rows.where(F.col("size") > SLICE_ROWS).select("id", "group", "size", "k", "scaled")
-    large = large.withColumn("slice", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / SLICE_ROWS)))
-    packed = f"{model}, ids array<{id_type}>, points array<double>"
-    slices = checkpoint(large.groupBy("group", "slice").applyInArrow(fit_slice, packed))
 
-    models, covered = slices.drop("ids", "points"), SLICE_ROWS
-    while covered < largest:
-        models = models.withColumn("slice", F.expr(f"slice div {MERGED_SLICES}"))
-        models = models.groupBy("group", "slice").applyInArrow(merge_slices, model)
-        covered *= MERGED_SLICES
+def _merge_summaries(summaries: DataFrame, dims: int, seed: int) -> DataFrame:
+    def merge(part: pa.Table) -> pa.Table:
+        centers = pc.list_flatten(part["centers"]).to_numpy().reshape(-1, dims)
+        return pa.table(_summary(part, centers, pc.list_flatten(part["weights"]).to_numpy(), seed))
 
-    slices, models = slices.select("ids", "group", "points"), models.select("group", "size", "centers")
-    for _ in range(max_iter):
-        models = checkpoint(_move_centers(group_lookup(slices, models, ["group"]), dims))
-        if models.where(F.col("gain") > SETTLED_GAIN * F.col("cost")).isEmpty():
-            break
-    fitted = group_lookup(slices, models, ["group"]).select("ids", "group", "points", "centers")
-    return labelled.union(fitted.mapInArrow(label_slices, labels))
+    merged = summaries.withColumn("slice", F.expr(f"slice div {MERGED_SLICES}"))
+    return merged.groupBy("group", "slice").applyInArrow(merge, summaries.schema)
 
 
 def _move_centers(slices: DataFrame, dims: int) -> DataFrame:
@@ -96,6 +106,7 @@ def _move_centers(slices: DataFrame, dims: int) -> DataFrame:
 
     @F.arrow_udf("array<array<double>>")
     def total_by_center(all_points: pa.Array, all_centers: pa.Array) -> pa.Array:
+        """For each centre: its position, its members' summed offsets, their count and their cost."""
         results = []
         for points, centers in zip(all_points, all_centers):
             points, centers = _matrix(points, dims), _matrix(centers, dims)
@@ -105,15 +116,14 @@ def _move_centers(slices: DataFrame, dims: int) -> DataFrame:
             results.append(np.column_stack([centers, *sums]).tolist())
         return pa.array(results, pa.list_(pa.list_(pa.float64())))
 
-    axes = range(dims)
-    totals = F.posexplode(total_by_center("points", "centers")).alias("slot", "totals")
-    members = F.sum(F.col("totals")[2 * dims])
-    clusters = slices.select("group", "size", totals).groupBy("group", "size", "slot")
+    by_center = F.posexplode(total_by_center("points", "centers")).alias("slot", "values")
+    clusters = slices.select("group", "size", by_center).groupBy("group", "size", "slot")
+    values, axes = F.col("values"), range(dims)
     clusters = clusters.agg(
-        F.array(*(F.first(F.col("totals")[axis]) for axis in axes)).alias("center"),
-        F.array(*(F.sum(F.col("totals")[dims + axis]) for axis in axes)).alias("pull"),
-        F.greatest(members, F.lit(1.0)).alias("members"),
-        F.sum(F.col("totals")[2 * dims + 1]).alias("cost"),
+        F.array(*(F.first(values[axis]) for axis in axes)).alias("center"),
+        F.array(*(F.sum(values[dims + axis]) for axis in axes)).alias("pull"),
+        F.greatest(F.sum(values[2 * dims]), F.lit(1.0)).alias("members"),
+        F.sum(values[2 * dims + 1]).alias("cost"),
     )
     moved = "struct(slot, zip_with(center, pull, (c, p) -> c + p / members) AS center)"
     return clusters.groupBy("group", "size").agg(
@@ -123,11 +133,16 @@ def _move_centers(slices: DataFrame, dims: int) -> DataFrame:
     )
 
 
-def _matrix(flat: pa.ListScalar, dims: int) -> np.ndarray:
-    return flat.values.to_numpy().reshape(-1, dims)
+def _summary(part: pa.Table, points: np.ndarray, weights: np.ndarray, seed: int) -> dict:
+    centers, weights = small_kmeans(points, weights, part["k"][0].as_py(), seed, MAX_ITER)
+    keys = {name: part[name][:1] for name in _SLICE_KEYS}
+    return {**keys, "centers": [centers.ravel()], "weights": [weights]}
 
 
-def _label(ids: pa.Array, group: pa.Scalar, points: np.ndarray, centers: np.ndarray) -> pa.Table:
+def _nearest(points: np.ndarray, centers: np.ndarray) -> dict:
     slots, scores = closest(points, centers)
-    nearest = {"cluster_id": slots.astype(np.int32), "center": to_lists(centers[slots])}
-    return pa.table({"id": ids, "group": pa.repeat(group, len(ids)), **nearest, "score": scores})
+    return {"cluster_id": slots.astype(np.int32), "center": to_lists(centers[slots]), "score": scores}
+
+
+def _matrix(flat: pa.ListScalar, dims: int) -> np.ndarray:
+    return flat.values.to_numpy().reshape(-1, dims)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.arrays import rows_by_value, to_matrix
 from farpoint.functions.nearest import closest, nearest
+from farpoint.operators.cell_join import Candidates, join_nearest_with_moves
 from farpoint.operators.centers import Centers, assign_clusters, count_members, with_fields
 from farpoint.operators.lookup import collect_small, collect_within
 from farpoint.sources.workspace import checkpoint
@@ -52,6 +53,8 @@ def assign_with_moves(rows: DataFrame, census: Census) -> DataFrame:
     Any differently placed centre can receive points, so two micro-clusters may swap members.
     """
     ids, positions, is_micro = census.centers.ids, census.centers.positions, census.is_micro
+    if candidates := Candidates.find(ids, positions, vacated=is_micro):
+        return join_nearest_with_moves(rows, candidates, ids[is_micro].tolist())
     id_type, dims = census.centers.id_type, census.centers.dims
 
     @F.arrow_udf(f"initial_cluster_id {id_type}, cluster_id {id_type}, score double")
@@ -89,20 +92,19 @@ def dissolve_micro_clusters(rows: DataFrame, census: Census) -> Centers:
 
 def _count_routes(rows: DataFrame, census: Census) -> DataFrame:
     """Count micro-cluster members by `route`: their nearest slots, up to the first normal one."""
-    positions, is_micro, dims = census.centers.positions, census.is_micro, census.centers.dims
+    centers, is_micro = census.centers, census.is_micro
+    positions, dims = centers.positions, centers.dims
 
     @F.arrow_udf("array<long>")
     def find_route(scaled: pa.Array) -> pa.Array:
-        points = to_matrix(scaled, dims)
-        moves = is_micro[closest(points, positions)[0]]
-        slots, _ = nearest(points[moves], positions, int(is_micro.sum()) + 1)
-        lengths = np.zeros(len(points), np.int32)
-        lengths[moves] = is_micro[slots].argmin(1) + 1
-        steps = slots[np.arange(slots.shape[1]) < lengths[moves, None]]
+        slots, _ = nearest(to_matrix(scaled, dims), positions, int(is_micro.sum()) + 1)
+        lengths = is_micro[slots].argmin(1) + 1
+        steps = slots[np.arange(slots.shape[1]) < lengths[:, None]]
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), steps)
 
-    routes = rows.select(find_route.asNondeterministic()("scaled").alias("route"))
-    return routes.where(F.size("route") > 0).groupBy("route").count()
+    in_micro_cluster = F.col("cluster_id").isin(centers.ids[is_micro].tolist())
+    members = assign_clusters(rows, centers).where(in_micro_cluster)
+    return members.select(find_route("scaled").alias("route")).groupBy("route").count()
 
 
 def _mover_counter(routes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:

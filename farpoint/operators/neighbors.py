@@ -27,11 +27,6 @@ APPROXIMATE_SLACK = 16.0
 _APART = 1e100
 
 
-def as_targets(rows: DataFrame, id_col: str) -> DataFrame:
-    """Turn scaled rows into a table of targets."""
-    return rows.select(F.col(id_col).alias("target_id"), "scaled")
-
-
 def nearest_neighbors(
     rows: DataFrame, targets: DataFrame, id_col: str, dims: int, count: int = SKIP + NEIGHBORS
 ) -> DataFrame:

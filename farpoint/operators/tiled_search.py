@@ -1,8 +1,8 @@
 """A nearest-neighbour join for targets that are too many to broadcast.
 
 Space is cut into tiles of similar population. Each row first searches the tile it lies in, which
-bounds how far its neighbours can be. It then visits only the other tiles within that distance,
-however many these are. In the plane, most rows visit none.
+bounds how far its neighbours can be. It then visits all other tiles within that distance. In the
+plane most rows visit none, and only the targets near a tile's edge are shuffled a second time.
 """
 
 import math
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.nearest import nearest
 from farpoint.functions.tiling import Tiling, samples_per_tile
+from farpoint.operators.centers import with_fields
 from farpoint.operators.lookup import broadcast_lookup
 from farpoint.operators.scaling import ScaledPoints
 from farpoint.operators.statistics import top_per_group
@@ -24,26 +26,31 @@ from farpoint.sources.workspace import checkpoint
 
 MIN_TILE_ROWS = 2_048
 
-# This bounds the sample from which the tiles are planned, and the plan that tasks receive.
+# This bounds the sample that tiles are planned from, and every broadcast table with a row per tile.
 MAX_TILES = 2**19
 
 # A tile is crowded if this many times its planned population lies in it or visits it.
 CROWDING = 4
 
+_LISTS = ("distances", "neighbor_ids")
 _FOUND = "neighbor_ids array<long>, distances array<double>, _visits array<long>"
 
 
+def as_targets(rows: DataFrame, id_col: str, *others: str) -> DataFrame:
+    """Turn scaled rows into a table of targets: `target_id`, `scaled` and any other columns."""
+    return rows.select(F.col(id_col).cast("long").alias("target_id"), "scaled", *others)
+
+
 def tiled_neighbors(
     rows: DataFrame, targets: DataFrame, id_col: str, dims: int, count: int
 ) -> DataFrame:
-    """Add the `neighbor_ids` and `distances` of each row's `count` nearest targets, exactly.
-
-    `targets` has `target_id` and `scaled`. `id_col` identifies a row.
-    """
-    targets = checkpoint(targets.select("target_id", "scaled"))
+    """Add the `neighbor_ids` and `distances` of each row's `count` nearest targets, exactly."""
+    targets = checkpoint(as_targets(targets, "target_id"))
     search = _Search.plan(targets, targets.count(), id_col, dims, count, slack=1.0)
-    rows, targets = checkpoint(search.place(rows)), checkpoint(search.place(targets))
-    return search.run(rows, search.crowded_tiles(rows), targets, search.crowded_tiles(targets))
+    rows, targets = checkpoint(search.place(rows)), search.place(targets)
+    targets = search.in_normal_tiles(targets).union(search.in_overfull_tiles(targets))
+    at_home = search.at_home(rows, search.loads(rows), targets)
+    return search.abroad(at_home, targets)
 
 
 def all_neighbors(points: ScaledPoints, id_col: str, count: int, slack: float = 1.0) -> DataFrame:
@@ -54,10 +61,12 @@ def all_neighbors(points: ScaledPoints, id_col: str, count: int, slack: float =
     """
     rows, bounds = points.rows.select(id_col, "scaled"), points.bounds
     search = _Search.plan(rows, bounds.count, id_col, bounds.dims, count, slack)
-    rows = checkpoint(search.place(rows))
-    crowded = search.crowded_tiles(rows)
-    targets = rows.withColumnRenamed(id_col, "target_id")
-    return search.run(rows, crowded, targets, crowded).drop("scaled")
+    rows = search.place(rows)
+    # The rows of a normal tile are their own targets, and need not be shuffled twice.
+    thinned = search.in_overfull_tiles(as_targets(rows, id_col, "_tile", "_depth"))
+    at_home = search.at_home(rows, search.overfull, thinned)
+    targets = search.in_normal_tiles(as_targets(at_home, id_col, "_tile", "_depth"))
+    return search.abroad(at_home, targets.union(thinned)).drop("scaled")
 
 
 def rows_per_tile(targets: int) -> int:
@@ -67,8 +76,11 @@ def rows_per_tile(targets: int) -> int:
 
 @dataclass(frozen=True)
 class _Search:
+    """A plan of tiles. `overfull` lists those that copies of one position crowd, with `_shares`."""
+
     tiling: Tiling
     tile_rows: int
+    overfull: pa.Table
     id_col: str
     dims: int
     count: int
@@ -79,87 +91,104 @@ class _Search:
         cls, targets: DataFrame, size: int, id_col: str, dims: int, count: int, slack: float
     ) -> "_Search":
         tile_rows = rows_per_tile(size)
-        share = min(1.0, samples_per_tile(count) / tile_rows)
-        sample = targets.select("scaled").sample(share, seed=0).toArrow()
-        tiling = Tiling.plan(to_matrix(sample["scaled"], dims), count)
-        return cls(tiling, tile_rows, id_col, dims, count, slack)
+        rate = min(1.0, samples_per_tile(count) / tile_rows)
+        sample = to_matrix(targets.select("scaled").sample(rate, seed=0).toArrow()["scaled"], dims)
+        tiling = Tiling.plan(sample, count)
+
+        tiles, sampled = np.unique(tiling.home(sample), return_counts=True)
+        shares = np.ceil(sampled / rate / (CROWDING * tile_rows)).astype(np.int64)
+        overfull = pa.table({"_tile": tiles, "_shares": shares}).filter(shares > 1)
+        return cls(tiling, tile_rows, overfull, id_col, dims, count, slack)
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add `_tile`, the tile that each row lies in."""
+        """Add the `_tile` that each row lies in, and its squared distance from the edge, `_depth`."""
         tiling, dims = self.tiling, self.dims
 
-        @F.arrow_udf("long")
+        @F.arrow_udf("_tile long, _depth double")
         def find_tile(scaled: pa.Array) -> pa.Array:
-            return pa.array(tiling.home(to_matrix(scaled, dims)))
+            found = tiling.home_and_depth(to_matrix(scaled, dims))
+            return pa.StructArray.from_arrays(found, ["_tile", "_depth"])
 
-        return rows.withColumn("_tile", find_tile("scaled"))
+        return with_fields(rows, find_tile.asNondeterministic()("scaled"))
 
-    def crowded_tiles(self, rows: DataFrame) -> pa.Table:
-        """List the tiles whose rows need several `_shares`; there is at most a row per tile."""
+    def loads(self, rows: DataFrame, *more: Column) -> pa.Table:
+        """Work out for each tile into how many `_shares` its rows have to be divided."""
         shares = F.ceil(F.count("*") / (CROWDING * self.tile_rows)).alias("_shares")
-        return rows.groupBy("_tile").agg(shares).where("_shares > 1").toArrow()
-
-    def run(
-        self, rows: DataFrame, busy: pa.Table, targets: DataFrame, overfull: pa.Table
-    ) -> DataFrame:
-        """Search placed `targets` for placed `rows`, given the crowded tiles of each."""
-        targets = self._without_surplus_copies(targets, overfull)
-        at_home = checkpoint(self._search(rows, busy, targets, at_home=True).drop("_tile"))
-        settled, unsettled = (at_home.where(f"size(_visits) {test} 0") for test in ("=", ">"))
-
-        radius = F.array_max("distances").alias("_radius")
-        visits = unsettled.select(self.id_col, "scaled", radius, F.explode("_visits").alias("_tile"))
-        abroad = self._search(visits, self.crowded_tiles(visits), targets, at_home=False)
-        better = abroad.where(F.array_min("distances") <= F.col("_radius")).groupBy(self.id_col)
-        better = better.agg(F.flatten(F.collect_list(_candidates())).alias("_better"))
-
-        candidates = F.concat(_candidates(), F.coalesce("_better", F.array()))
+        return rows.groupBy("_tile").agg(shares, *more).toArrow()
+
+    def in_normal_tiles(self, targets: DataFrame) -> DataFrame:
+        return self._marked(targets).where("_shares IS NULL").drop("_shares")
+
+    def in_overfull_tiles(self, targets: DataFrame) -> DataFrame:
+        """Return these tiles' targets, less the copies that can never be among the nearest."""
+        crowded, order = self._marked(targets).where("_shares IS NOT NULL"), [F.col("target_id")]
+        thinned = top_per_group(crowded, ["scaled"], order, self.count, "_rank")
+        thinned = thinned.drop("_rank", "_shares")
+        return checkpoint(thinned) if self.overfull.num_rows else thinned
+
+    def at_home(self, rows: DataFrame, loads: pa.Table, targets: DataFrame) -> DataFrame:
+        """Add the neighbours in each row's own tile, and the other tiles it still `_visits`."""
+        return checkpoint(self._search(rows, loads, targets, plan_visits=True))
+
+    def abroad(self, at_home: DataFrame, targets: DataFrame) -> DataFrame:
+        """Make the visits, and keep the best of all that each row has found."""
+        settled, unsettled = at_home.where("size(_visits) = 0"), at_home.where("size(_visits) > 0")
+        radius, tile = F.array_max("distances").alias("_radius"), F.explode("_visits").alias("_tile")
+        visits = unsettled.select(self.id_col, "scaled", radius, tile)
+
+        # No visitor can find a target that lies deeper inside the tile than it can reach.
+        loads = self.loads(visits, F.max("_radius").alias("_reach"))
+        targets = broadcast_lookup(targets, loads.drop_columns("_shares"), ["_tile"])
+        found = self._search(visits, loads, targets.where("_depth <= _reach"), plan_visits=False)
+        better = found.where(F.array_min("distances") <= F.col("_radius")).groupBy(self.id_col)
+        better = better.agg(F.flatten(F.collect_list(F.arrays_zip(*_LISTS))).alias("_better"))
+
+        candidates = F.concat(F.arrays_zip(*_LISTS), F.coalesce("_better", F.array()))
         best = F.slice(F.sort_array(candidates), 1, self.count)
         merged = unsettled.join(better, self.id_col, "left")
-        merged = merged.withColumns({name: best[name] for name in ("neighbor_ids", "distances")})
-        return settled.unionByName(merged.drop("_better")).drop("_visits")
-
-    def _without_surplus_copies(self, targets: DataFrame, overfull: pa.Table) -> DataFrame:
-        """Thin the tiles that one position overfills: only its `count` lowest ids can be found."""
-        if not overfull.num_rows:
-            return targets
-        marked = broadcast_lookup(targets, overfull, ["_tile"])
-        copies, order = marked.where("_shares IS NOT NULL"), [F.col("target_id")]
-        thinned = top_per_group(copies, ["scaled"], order, self.count, "_rank").drop("_rank")
-        return marked.where("_shares IS NULL").unionByName(checkpoint(thinned)).drop("_shares")
+        merged = merged.withColumns({name: best[name] for name in _LISTS}).drop("_better")
+        return settled.unionByName(merged).drop("_tile", "_depth", "_visits")
+
+    def _marked(self, targets: DataFrame) -> DataFrame:
+        return broadcast_lookup(targets, self.overfull, ["_tile"])
 
     def _search(
-        self, rows: DataFrame, busy: pa.Table, targets: DataFrame, at_home: bool
+        self, rows: DataFrame, loads: pa.Table, targets: DataFrame, plan_visits: bool
     ) -> DataFrame:
-        """Search each row's `_tile`. A busy tile is copied to several tasks that share its rows."""
-        tiling, dims, count, slack = self.tiling, self.dims, self.count, self.slack
+        """Search each row's `_tile`. A crowded tile is copied to several tasks that share its rows."""
+        tiling, id_col, dims = self.tiling, self.id_col, self.dims
+        count, slack = self.count, self.slack
 
         def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
+            if plan_visits and not members.num_rows:
+                members = pa.table({"target_id": queries[id_col], "position": queries["scaled"]})
             points, members = to_matrix(queries["scaled"], dims), members.sort_by("target_id")
             found, distances = nearest(points, to_matrix(members["position"], dims), count, slack)
-            ids = members["target_id"].to_numpy()[found]
-            # Nothing can be nearer than copies of the point itself.
-            radius = distances.max(1, initial=0.0)
-            travellers = np.flatnonzero(radius > 0) if at_home else np.empty(0, np.int64)
-            visitors, tiles = tiling.nearby(points[travellers], radius[travellers] / slack)
-            ends = np.bincount(travellers[visitors], minlength=len(points)).cumsum()
-            visits = pa.ListArray.from_arrays(np.append(0, ends), tiles[visitors.argsort()])
-            columns = [*queries.columns, to_lists(ids), to_lists(distances), visits]
-            return pa.table(columns, [*queries.column_names, "neighbor_ids", "distances", "_visits"])
-
-        keys = ["_tile"]
+            ids = members["target_id"].to_numpy().astype(np.int64)[found]
+            reach = distances.max(1, initial=0) / slack if plan_visits else np.zeros(len(points))
+            return (
+                queries.append_column("neighbor_ids", to_lists(ids))
+                .append_column("distances", to_lists(distances))
+                .append_column("_visits", _tiles_within(tiling, points, reach))
+            )
+
+        keys, crowded = ["_tile"], loads.filter(pc.field("_shares") > 1)
         # Both sides may come from one table; new aliases keep their columns apart.
-        targets = targets.selectExpr("_tile _tile", "bigint(target_id) target_id", "scaled position")
-        if busy.num_rows:
+        targets = targets.selectExpr("_tile _tile", "target_id target_id", "scaled position")
+        if crowded.num_rows:
             shares = F.coalesce("_shares", F.lit(1))
-            own, every = F.pmod(F.xxhash64(self.id_col), shares), F.sequence(F.lit(0), shares - 1)
-            rows = broadcast_lookup(rows, busy, keys).withColumn("_share", own)
-            targets = broadcast_lookup(targets, busy, keys).withColumn("_share", F.explode(every))
+            own, every = F.pmod(F.xxhash64(id_col), shares), F.sequence(F.lit(0), shares - 1)
+            rows = broadcast_lookup(rows, crowded, keys).withColumn("_share", own)
+            targets = broadcast_lookup(targets, crowded, keys).withColumn("_share", F.explode(every))
             keys = ["_tile", "_share"]
         schema = StructType([*rows.schema, *StructType.fromDDL(_FOUND)])
         tiles = rows.groupBy(*keys).cogroup(targets.groupBy(*keys))
         return tiles.applyInArrow(search_tile, schema).drop("_shares", "_share")
 
 
-def _candidates() -> Column:
-    return F.arrays_zip("distances", "neighbor_ids")
+def _tiles_within(tiling: Tiling, points: np.ndarray, reach: np.ndarray) -> pa.ListArray:
+    """List the other tiles in each point's reach. Copies share a tile, so reach 0 needs none."""
+    travellers = np.flatnonzero(reach > 0)
+    visitors, tiles = tiling.nearby(points[travellers], reach[travellers])
+    ends = np.bincount(travellers[visitors], minlength=len(points)).cumsum()
+    return pa.ListArray.from_arrays(np.append(0, ends), tiles[visitors.argsort()])

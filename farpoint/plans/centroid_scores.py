@@ -10,6 +10,7 @@ from farpoint.jobs.outlier_store import OutlierStore
 from farpoint.operators import diagnostics, statistics
 from farpoint.operators.centers import Centers, assign_clusters, for_every_center, score_by_center
 from farpoint.operators.clipping import sigma_clip
+from farpoint.operators.features import is_usable_point
 from farpoint.operators.scaling import ScaledPoints
 from farpoint.plans import inputs, sql
 from farpoint.sources.tables import read_table
@@ -183,7 +184,7 @@ SIGMA_CLIPPING_SQL = _by_centroid_sql(
 
 def source_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source's outliers and unusable rows; many of either point to a fault."""
-    usable = F.coalesce(is_finite(F.col("x")) & is_finite(F.col("y")), F.lit(False))
+    usable = F.coalesce(is_usable_point(), F.lit(False))
     dropped = read_table(spark, data_dir, "points").where(~usable).select("source_id")
     used = _flagged(spark, data_dir).select("source_id", "observed_at", "is_outlier")
     counts = used.unionByName(dropped, allowMissingColumns=True).groupBy("source_id")

@@ -2,10 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farpoint.operators import diagnostics, sampling
-from farpoint.operators.centers import assign_clusters, count_members, nearest_center
+from farpoint.operators.centers import assign_clusters, count_members
 from farpoint.operators.features import usable_points
 from farpoint.operators.kmeans import SEED
 from farpoint.operators.micro_clusters import Census, assign_with_moves, dissolve_micro_clusters
@@ -67,9 +66,9 @@ MICRO_CLUSTER_REASSIGN_SQL = sql.statement(
 def micro_cluster_dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each point's cluster before and after micro-clusters are removed, smallest first."""
     rows, census = _census(spark, data_dir)
-    first = nearest_center(census.centers)["cluster_id"].alias("initial_cluster_id")
-    final = nearest_center(dissolve_micro_clusters(rows, census)).alias("final")
-    return rows.select("point_id", first, final).select("point_id", "initial_cluster_id", "final.*")
+    first = assign_clusters(rows, census.centers).withColumnRenamed("cluster_id", "initial_cluster_id")
+    final = assign_clusters(first, dissolve_micro_clusters(rows, census))
+    return final.select("point_id", "initial_cluster_id", "cluster_id", "score")
 
 
 def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from farpoint.detectors.centroid import detect_centroid_outliers
 from farpoint.detectors.neighbor import detect_sample_knn_outliers
 from farpoint.detectors.per_group import detect_outliers_per_group
 from farpoint.functions.columns import json_number
-from farpoint.functions.rules import exceeds, ratio_limit
-from farpoint.operators.diagnostics import score_against_group, with_blame
+from farpoint.functions.rules import RATIO_FACTOR
+from farpoint.operators.diagnostics import far_from_group, with_blame
 from farpoint.operators.scaling import scale_columns, scale_vectors
 from farpoint.plans import inputs, sql
 from farpoint.sources.tables import read_table
@@ -54,8 +54,8 @@ def explain_vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vectors far from their source's mean, each with the dimension that strays most."""
     rows = read_table(spark, data_dir, "feature_vectors").where("source_id IS NOT NULL")
     dims = inputs.VECTOR_DIMS
-    scored = score_against_group(scale_vectors(rows, dims).rows, ["source_id"], dims)
-    outliers = with_blame(scored.where(exceeds(ratio_limit())), dims)
+    outliers = far_from_group(scale_vectors(rows, dims).rows, ["source_id"], dims, RATIO_FACTOR)
+    outliers = with_blame(outliers, dims)
     return outliers.select("vector_id", "source_id", "score", "top_dim", "top_share", "top_value")
 
 

@@ -90,7 +90,7 @@ CONSENSUS_OUTLIERS_SQL = sql.statement(
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every point that either detector flags, with both scores and both verdicts."""
-    return _both_detectors(spark, data_dir).where("by_centroid OR by_knn")
+    return _both_detectors(spark, data_dir).where("by_centroid OR by_knn").drop("features")
 
 
 DETECTOR_AGREEMENT_SQL = sql.statement(

@@ -96,18 +96,21 @@ class SnapshotTable(_VersionedTable):
 
 
 class Journal:
-    """Numbered JSON records in a folder, for models and other state of a fixed small size."""
+    """Numbered JSON records from a single writer, for models and other state of a small size."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_written: str | None = None
 
     def append(self, record: dict) -> None:
-        number = max((int(name.removesuffix(".json")) for name in self._names()), default=-1) + 1
-        self._folder.write_text(f"{number:010d}.json", json.dumps(record))
+        last = self._last()
+        name = f"{int(last.removesuffix('.json')) + 1 if last else 0:010d}.json"
+        self._folder.write_text(name, json.dumps(record))
+        self._last_written = name
 
     def latest(self) -> dict | None:
-        names = self._names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        last = self._last()
+        return json.loads(self._folder.read_text(last)) if last else None
 
-    def _names(self) -> list[str]:
-        return self._folder.find("[0-9]" * 10 + ".json")
+    def _last(self) -> str | None:
+        return self._last_written or max(self._folder.find("[0-9]" * 10 + ".json"), default=None)

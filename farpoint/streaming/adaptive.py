@@ -54,7 +54,7 @@ def adaptive_alerts(
         alerts.append(flag(judged, sigma_limit(factor)).where("is_outlier"), batch_id)
         journal.append({"batch": batch_id, "moments": moments.tolist()})
 
-    scored = assign_clusters(bounds.scale(job.distinct_points(feed)), centers)
+    scored = assign_clusters(bounds.scale(job.distinct_points(feed, "received_at")), centers)
     scored = scored.select("cluster_id", *_ARRIVAL, "score")
     return StreamJob(job.per_batch(scored, folder, judge), alerts.read)
 

@@ -30,7 +30,8 @@ def hourly_alert_rates(
 
     Lateness is read from each row, not from a watermark, so it does not depend on the batches.
     """
-    judged = detector.judge(job.distinct_points(feed.where("observed_at IS NOT NULL")))
+    timed = feed.where("observed_at IS NOT NULL")
+    judged = detector.judge(job.distinct_points(timed, "observed_at", "received_at"))
     delay = F.unix_micros("received_at") - F.unix_micros("observed_at")
     is_late = delay > late_after_hours * job.HOUR
     hours = judged.groupBy(job.period_start("observed_at", job.HOUR).alias("hour_start")).agg(

@@ -25,8 +25,9 @@ def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: s
 
     def update(batch: DataFrame, batch_id: int) -> None:
         state = _State.load(journal, start)
-        for day, rows in job.by_arrival_day(batch):
+        for day in job.arrival_days(batch):
             if state.step is None or [batch_id, day] > state.step:
+                rows = batch.where(F.col("day") == day)
                 state = replace(state.on(day).given(rows), step=[batch_id, day])
                 state.save(journal)
 
@@ -35,7 +36,7 @@ def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: s
         centers = spark.createDataFrame(start.table(center=state.means(), weight=state.weights))
         return centers.where(F.lit(bounds.count > 0))
 
-    points = bounds.scale(job.distinct_points(feed)).select("received_at", "scaled")
+    points = job.with_arrival_day(bounds.scale(job.distinct_points(feed, "received_at"))).select("day", "scaled")
     return StreamJob(job.per_batch(points, folder, update), result)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.sources.stored import AppendTable
 from farpoint.sources.text import parse_points, rejected_lines
-from farpoint.streaming.job import StreamJob, per_batch
+from farpoint.streaming.job import StreamJob, writer_for
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -22,4 +22,4 @@ def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
         points.append(parse_points(batch), batch_id)
         quarantine.append(rejected_lines(batch), batch_id)
 
-    return StreamJob(per_batch(lines, folder, split), points.read)
+    return StreamJob(writer_for(lines, folder).foreachBatch(split), points.read)

@@ -1,13 +1,15 @@
 """What the streaming jobs share: starting them, and sinks that take each batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farpoint.operators.features import usable_points
+from farpoint.operators.features import assemble_features, is_usable_point
 from farpoint.operators.lookup import collect_small
 from farpoint.sources.stored import SnapshotTable
 
@@ -34,13 +36,23 @@ class StreamJob:
 
 
 def each_point_once(rows: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, however late; the state holds one id per row that gets here."""
-    return rows.dropDuplicates(["point_id"])
+    """Drop repeated deliveries, however late; the state holds one id per row that gets here.
 
+    A stream's deduplication has no map side. Thinning each Arrow batch first keeps a flood of copies
+    of one row from reaching a single task.
+    """
 
-def distinct_points(feed: DataFrame) -> DataFrame:
-    """Return each usable point of a feed once, with its `features`."""
-    return each_point_once(usable_points(feed))
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["point_id"], return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(["point_id"])
+
+
+def distinct_points(feed: DataFrame, *columns: str) -> DataFrame:
+    """Return each usable point of a feed once, with its `features` and the given columns."""
+    points = feed.where(is_usable_point()).select("point_id", "x", "y", *columns)
+    return assemble_features(each_point_once(points), ["x", "y"])
 
 
 def period_number(time: str, length: int) -> Column:
@@ -53,17 +65,20 @@ def period_start(time: str, length: int) -> Column:
     return F.timestamp_micros(period_number(time, length) * length)
 
 
-def by_arrival_day(batch: DataFrame) -> list[tuple[int, DataFrame]]:
-    """Cut a batch into its UTC days of `received_at`, in rising order."""
-    day = period_number("received_at", DAY)
-    days = collect_small(batch.select(day.alias("day")).distinct(), "days in a batch")
-    return [(number, batch.where(day == number)) for number in sorted(days["day"].to_pylist())]
+def with_arrival_day(rows: DataFrame) -> DataFrame:
+    """Add `day`, the number of the UTC day of `received_at`."""
+    return rows.withColumn("day", period_number("received_at", DAY))
+
+
+def arrival_days(batch: DataFrame) -> list[int]:
+    """Return the values of `day` in a batch, in rising order."""
+    return sorted(collect_small(batch.select("day").distinct(), "days")["day"].to_pylist())
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append the rows to the Parquet table `<folder>/table`."""
     table = f"{folder}/table"
-    writer = _writer(rows, folder).format("parquet").option("path", table)
+    writer = writer_for(rows, folder).format("parquet").option("path", table)
     return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
 
@@ -92,8 +107,9 @@ def per_batch(
         finally:
             batch.unpersist()
 
-    return _writer(rows, folder).foreachBatch(run)
+    return writer_for(rows, folder).foreachBatch(run)
 
 
-def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:
+def writer_for(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """Return a writer that keeps its progress and state in `<folder>/checkpoint`."""
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")

@@ -14,7 +14,7 @@ from farpoint.streaming.job import StreamJob
 
 def running_bounds(feed: DataFrame, folder: str) -> StreamJob:
     """Keep each source's point count and the range of its coordinates."""
-    sources = job.distinct_points(feed).groupBy("source_id")
+    sources = job.distinct_points(feed, "source_id").groupBy("source_id")
     bounds = sources.agg(
         F.count("*").alias("n_points"),
         F.min("x").alias("x_lo"),
@@ -41,7 +41,7 @@ def micro_cluster_watch(
 
     Points are counted once, per day. The overlapping windows are summed from those few counts.
     """
-    points = bounds.scale(job.distinct_points(feed.where("observed_at IS NOT NULL")))
+    points = bounds.scale(job.distinct_points(feed.where("observed_at IS NOT NULL"), "observed_at"))
     day = job.period_number("observed_at", job.DAY).alias("day")
     daily = assign_clusters(points, centers).groupBy(day, "cluster_id").count()
     counting = job.upserting(daily, ["day", "cluster_id"], folder)

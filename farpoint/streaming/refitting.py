@@ -1,6 +1,6 @@
 """Continuous scoring that refits its own detector when the alert rate climbs."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +19,30 @@ SCORED_SCHEMA = (
 )
 
 # A backlog is searched for drift this many days at a time, which limits the work a refit discards.
-LOOKAHEAD_DAYS = 7
+LOOKAHEAD_DAYS = 14
 
 
 @dataclass(frozen=True)
 class RefitPolicy:
-    """When a day counts as drifted, and how the next model is fitted."""
+    """When the detector is replaced, and how the next one is fitted."""
 
     k: int = 50
     factor: float = SIGMA_FACTOR
+    # A day has drifted if its alert rate is this many times the usual one, with enough alerts.
     rate_multiple: float = 2.0
     min_alerts: int = 10
+    # A model serves at least this long, so that faults which no fit can cure don't churn models.
+    min_days_in_service: int = 5
+    # A fit reads the arrivals of this many days, and is put off while these are too few.
     recent_days: int = 7
     min_points_per_cluster: int = 30
 
-    def has_drifted(self, points: int, alerts: int, usual_rate: float) -> bool:
-        return alerts >= self.min_alerts and alerts > self.rate_multiple * usual_rate * points
+
+DEFAULT_POLICY = RefitPolicy()
 
 
 def refitting_scorer(
-    feed: DataFrame, history: ScaledPoints, folder: str, policy: RefitPolicy = RefitPolicy()
+    feed: DataFrame, history: ScaledPoints, folder: str, policy: RefitPolicy = DEFAULT_POLICY
 ) -> StreamJob:
     """Append every point with its verdict and the `model_version` that gave it.
 
@@ -48,15 +52,45 @@ def refitting_scorer(
     order of `received_at`. All versions are kept in `<folder>/models`.
     """
     scorer = _Scorer(history, folder, policy)
-    points = job.distinct_points(feed).withColumn("day", job.period_number("received_at", job.DAY))
+    points = job.with_arrival_day(job.distinct_points(feed, "received_at"))
     return StreamJob(job.per_batch(points, folder, scorer.score_batch), scorer.scored.read)
 
 
+@dataclass(frozen=True)
+class _State:
+    """The model in service, the counts of the open day, and how far the feed has been scored."""
+
+    detector: dict
+    usual_rate: float
+    version: int
+    first_day: int
+    open_day: int
+    points: int = 0
+    alerts: int = 0
+    spans: int = 0
+    last_batch: int = -1
+    last_day: int = 0
+
+    def counting(self, batch_id: int, day: int, points: int, alerts: int) -> "_State":
+        state = replace(self, last_batch=batch_id, last_day=day)
+        if day > self.open_day:
+            return replace(state, open_day=day, points=points, alerts=alerts)
+        return replace(state, points=self.points + points, alerts=self.alerts + alerts)
+
+    def needs_refit_before(self, day: int, policy: RefitPolicy) -> bool:
+        return (
+            day > self.open_day
+            and day >= self.first_day + policy.min_days_in_service
+            and self.alerts >= policy.min_alerts
+            and self.alerts > policy.rate_multiple * self.usual_rate * self.points
+        )
+
+
 class _Scorer:
-    """Works through a batch in steps, each one span of days that a single model judges.
+    """Works through a batch in spans of days, each judged by a single model.
 
-    A step appends its rows under its own number and then saves the state. If a stop comes between
-    the two, the step is derived again from the same saved state, and its rows are not added twice.
+    A span is appended under its own number, and then the state is saved. If a stop comes between the
+    two, the span is derived again from the same saved state, and its rows are not added twice.
     """
 
     def __init__(self, history: ScaledPoints, folder: str, policy: RefitPolicy):
@@ -68,53 +102,43 @@ class _Scorer:
     def score_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._history.bounds.count:
             return
-        state = self._journal.latest() or self._save(self._first_state())
-        days = [day for day, _ in job.by_arrival_day(batch)]
-        while pending := [day for day in days if [batch_id, day] > state["done"]]:
-            if self._is_due(state, pending[0]):
-                state = self._save(self._refitted(state))
-            state = self._save(self._score_span(state, batch, batch_id, pending[:LOOKAHEAD_DAYS]))
-
-    def _first_state(self) -> dict:
+        days, saved = job.arrival_days(batch), self._journal.latest()
+        state = _State(**saved) if saved else self._save(self._first_state(days[0]))
+        while days := [day for day in days if (batch_id, day) > (state.last_batch, state.last_day)]:
+            if state.needs_refit_before(days[0], self._policy):
+                state = self._save(self._refitted(state, days[0]))
+            span = batch.where(F.col("day").isin(days[:LOOKAHEAD_DAYS]))
+            state = self._save(self._score_until_drift(state, span, batch_id))
+
+    def _first_state(self, day: int) -> _State:
         detector = CentroidDetector.fit(self._history, self._policy.k, self._policy.factor)
         judged = detector.judge(self._history.rows)
         usual_rate = judged.agg(F.avg(F.col("is_outlier").cast("double"))).first()[0]
-        model = {"detector": detector.to_record(), "version": 0, "usual_rate": usual_rate}
-        return {**model, "day": None, "points": 0, "alerts": 0, "steps": 0, "done": [-1, 0]}
+        return _State(detector.to_record(), usual_rate, version=0, first_day=day, open_day=day)
 
-    def _is_due(self, state: dict, day: int) -> bool:
-        """Tell whether the arrival of `day` ends a day that has drifted."""
-        drifted = self._policy.has_drifted(state["points"], state["alerts"], state["usual_rate"])
-        return drifted and day > state["day"]
-
-    def _refitted(self, state: dict) -> dict:
-        policy, state = self._policy, {**state, "points": 0, "alerts": 0}
-        since = F.timestamp_micros(F.lit((state["day"] + 1 - policy.recent_days) * job.DAY))
+    def _refitted(self, state: _State, day: int) -> _State:
+        policy, state = self._policy, replace(state, points=0, alerts=0)
+        since = F.timestamp_micros(F.lit((state.open_day + 1 - policy.recent_days) * job.DAY))
         recent = scale_columns(self.scored.read().where(F.col("received_at") >= since))
         if recent.bounds.count < policy.min_points_per_cluster * policy.k:
             return state
         detector = CentroidDetector.fit(recent, policy.k, policy.factor)
-        return {**state, "detector": detector.to_record(), "version": state["version"] + 1}
-
-    def _score_span(self, state: dict, batch: DataFrame, batch_id: int, days: list[int]) -> dict:
-        """Score `days` up to the end of the first one that has drifted."""
-        detector = CentroidDetector.from_record(state["detector"])
-        span = batch.where(F.col("day").between(days[0], days[-1]))
-        counts = detector.judge(span).groupBy("day")
-        counts = counts.agg(F.count("*").alias("points"), F.count_if("is_outlier").alias("alerts"))
-        for today in collect_small(counts, "days").sort_by("day").to_pylist():
-            if self._is_due(state, today["day"]):
+        return replace(state, detector=detector.to_record(), version=state.version + 1, first_day=day)
+
+    def _score_until_drift(self, state: _State, span: DataFrame, batch_id: int) -> _State:
+        judged = CentroidDetector.from_record(state.detector).judge(span)
+        counts = F.count("*").alias("points"), F.count_if("is_outlier").alias("alerts")
+        days = collect_small(judged.groupBy("day").agg(*counts), "days")
+        for today in days.sort_by("day").to_pylist():
+            if state.needs_refit_before(today["day"], self._policy):
                 break
-            done = [batch_id, today["day"]]
-            if state["day"] is not None and today["day"] <= state["day"]:
-                today = {name: state[name] + today[name] for name in ("points", "alerts")}
-            state = {**state, **today, "done": done}
-
-        judged = detector.judge(span.where(F.col("day") <= state["done"][1]))
-        verdict = {"model_version": F.lit(state["version"]), "is_alert": F.col("is_outlier")}
-        self.scored.append(judged.withColumns(verdict), state["steps"])
-        return {**state, "steps": state["steps"] + 1}
-
-    def _save(self, state: dict) -> dict:
-        self._journal.append(state)
+            state = state.counting(batch_id, **today)
+
+        verdict = {"model_version": F.lit(state.version), "is_alert": F.col("is_outlier")}
+        judged = judged.where(F.col("day") <= state.last_day).withColumns(verdict)
+        self.scored.append(judged, state.spans)
+        return replace(state, spans=state.spans + 1)
+
+    def _save(self, state: _State) -> _State:
+        self._journal.append(asdict(state))
         return state

@@ -3,7 +3,8 @@ import pytest
 from numpy.testing import assert_array_equal
 
 from farpoint.operators import lookup, tiled_search
-from farpoint.operators.neighbors import APPROXIMATE_SLACK, as_targets, knn_score, other_neighbors
+from farpoint.operators.neighbors import APPROXIMATE_SLACK, knn_score, other_neighbors
+from farpoint.operators.tiled_search import as_targets
 from farpoint.plans import neighbor_scores
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows, run_sql

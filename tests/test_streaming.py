@@ -168,7 +168,7 @@ def test_drift_brings_a_new_model_that_calms_the_alerts(spark, tmp_path):
     feed = feed_of(range(len(days)), days * (DAY // MINUTE), positions)
 
     def build(stream, folder):
-        return refitting_scorer(stream, history, folder, RefitPolicy(k=4))
+        return refitting_scorer(stream, history, folder, RefitPolicy(k=4, min_days_in_service=3))
 
     at_once = build(Inbox(spark, tmp_path / "once").deliver(feed), str(tmp_path / "job")).catch_up()
     result = sorted_rows(at_once, "point_id")
