@@ -1,11 +1,12 @@
 """The text-file jobs as commands: `python -m farpoint --help`."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from farpoint.jobs import text_files
+from farpoint.operators.kmeans import METHODS
 from farpoint.operators.statistics import filter_outliers
 from farpoint.session import session_builder
 from farpoint.sources.text import line_table, write_report
@@ -23,28 +24,39 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("farpoint", description="Find outliers among x,y points.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
-        sub.add_argument("input", help="a text file, folder or glob with one x,y point per line")
-        sub.set_defaults(run=run)
-        return sub
-
-    detect, calibrate, score, ingest = map(command, (_detect, _calibrate, _score, _ingest))
+    detect = _command(commands, "detect", _detect)
+    detect.add_argument("report", help="the folder for the report")
     detect.add_argument("--detector", choices=text_files.DETECTORS, default="centroid")
-    for fitting in (detect, calibrate):
-        fitting.add_argument("--k", type=int, help="number of clusters; default: the detector's")
-        fitting.add_argument("--factor", type=float, help="limit factor; default: the detector's")
-        fitting.add_argument("--seed", type=int, help="seed of the fit and the sample; default: 1")
-        fitting.add_argument("--method", choices=("summary", "mllib"), help="how k-means is fitted")
-    for saved in (calibrate, score):
-        saved.add_argument("model", help="the folder of the saved detector")
-    for reporting in (detect, score):
-        reporting.add_argument("report", help="the folder for the report")
+    _add_settings(detect)
+
+    calibrate = _command(commands, "calibrate", _calibrate)
+    calibrate.add_argument("model", help="the folder for the detector")
+    _add_settings(calibrate)
+
+    score = _command(commands, "score", _score)
+    score.add_argument("model", help="the folder of a saved detector")
+    score.add_argument("report", help="the folder for the report")
+
+    ingest = _command(commands, "ingest", _ingest)
     ingest.add_argument("table", help="the folder for the points")
     ingest.add_argument("quarantine", help="the folder for the rejected lines")
     return parser
 
 
+def _command(commands, name: str, run: Callable[..., str]) -> argparse.ArgumentParser:
+    parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    parser.add_argument("input", help="a text file, folder or glob with one x,y point per line")
+    parser.set_defaults(run=run)
+    return parser
+
+
+def _add_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--k", type=int, help="number of clusters; default: the detector's")
+    parser.add_argument("--factor", type=float, help="limit factor; default: the detector's")
+    parser.add_argument("--seed", type=int, help="seed of the fit and the sample; default: 1")
+    parser.add_argument("--method", choices=METHODS, help="how k-means is fitted; default: summary")
+
+
 def _detect(spark: SparkSession, args: argparse.Namespace) -> str:
     """Fit a detector to the points and report their outliers."""
     text_files.detect_in_files(spark, args.input, args.report, args.detector, **_settings(args))

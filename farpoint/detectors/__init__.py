@@ -1,6 +1,6 @@
 """Whole detectors, composed from the operators.
 
 `detect_*` functions fit their own centres and `judge_*` functions take given ones. Both return
-every usable row with its `cluster_id`, `score`, `score_limit` and `is_outlier`. The detector classes
-hold what was learnt from a history, and judge other points, batch or stream, without a shuffle.
+every usable row with its `cluster_id`, `score`, `score_limit` and `is_outlier`. The classes hold
+what was learnt from a history, and judge other points, batch or stream, without a shuffle.
 """

@@ -40,8 +40,10 @@ def judge_by_both(
     id_col: str,
 ) -> DataFrame:
     """Return each point's `features`, `centroid_score`, `knn_score`, `by_centroid` and `by_knn`."""
-    by_knn = judge_by_landmarks(points.keep(id_col, "features"), neighbor_centers, landmarks, id_col)
-    return _add_centroid_verdict(by_knn, CentroidDetector.calibrate(points, centroid_centers), id_col)
+    points = points.keep(id_col, "features")
+    by_knn = judge_by_landmarks(points, neighbor_centers, landmarks, id_col)
+    detector = CentroidDetector.calibrate(points, centroid_centers)
+    return _add_centroid_verdict(by_knn, detector, id_col)
 
 
 def detect_by_both(
@@ -72,7 +74,8 @@ def sweep_k(points: ScaledPoints, ks: Sequence[int], seed: int = SEED) -> DataFr
     scored = assign_under_models(points.rows, {k: fit.centers for k, fit in fits.items()}, "k")
     outliers = broadcast_lookup(scored, clusters, keys).where(exceeds(sigma_limit()))
     counted = spark.createDataFrame(clusters).join(outliers.groupBy(*keys).count(), keys, "left")
-    return counted.select(*keys, "center", "size", "cost", F.zeroifnull("count").alias("n_outliers"))
+    n_outliers = F.zeroifnull("count").alias("n_outliers")
+    return counted.select(*keys, "center", "size", "cost", n_outliers)
 
 
 def sweep_sample_sizes(
@@ -87,15 +90,19 @@ def sweep_sample_sizes(
 
     Returns one row per point, with its `ticket` and an `outlier_at_<size>` flag for each size.
     """
-    census = Census.take(points.rows, centers)
-    rows = with_tickets(assign_with_moves(points.keep(id_col).spread(), census), census, id_col, seed)
-    largest_sample = checkpoint(rows.where(is_sampled(max(sizes))))
+    points, census = points.keep(id_col), Census.take(points.rows, centers)
+
+    def ticketed(rows: DataFrame) -> DataFrame:
+        return with_tickets(assign_with_moves(rows, census), census, id_col, seed)
+
+    largest_sample = checkpoint(ticketed(points.rows).where(is_sampled(max(sizes))))
+    rows = points.spread()
     for size in sizes:
         sample = as_targets(largest_sample.where(is_sampled(size)), id_col)
         rows = knn_score(rows, sample, id_col, centers.dims)
         rows = rows.withColumnRenamed("score", f"score_{size}")
 
-    rows = checkpoint(rows.drop("scaled"))
+    rows = checkpoint(ticketed(rows).drop("scaled", "initial_cluster_id", "score"))
     means = rows.groupBy("cluster_id").agg(*(F.avg(f"score_{n}").alias(f"mean_{n}") for n in sizes))
     rows = broadcast_lookup(rows, collect_small(means, "clusters"), BY_CLUSTER)
     flags = (

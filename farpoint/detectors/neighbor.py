@@ -64,8 +64,9 @@ def judge_by_sample(
     The sample is usually small, but not always: a nearly empty cluster is sampled whole, with all
     points that moved into it. The neighbour search therefore checks its size.
     """
-    sample = stratified_sample(assign_with_moves(points.rows, census), census, id_col, seed, per_cluster)
-    found = nearest_neighbors(points.spread(), as_targets(sample, id_col), id_col, points.bounds.dims)
+    assigned = assign_with_moves(points.rows, census)
+    sample = as_targets(stratified_sample(assigned, census, id_col, seed, per_cluster), id_col)
+    found = nearest_neighbors(points.spread(), sample, id_col, points.bounds.dims)
     rows = with_tickets(assign_with_moves(found, census), census, id_col, seed)
     # Only a point at distance 0 from the sample can be in it, which spares the others their hash.
     rows = rows.withColumn("is_sample", F.expr("get(distances, 0) <=> 0") & is_sampled(per_cluster))

@@ -74,7 +74,7 @@ class Tiling:
     def _descend(self, points: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Move `nodes` down to tiles, each on its point's side of every cut.
 
-        Each step yields the rows still under way, the nodes they pass and their offsets from the cut.
+        Each step yields the rows under way, the nodes they pass and their offsets from the cuts.
         """
         rows = np.arange(len(points))
         while len(rows := rows[self.axis[nodes[rows]] != _TILE]):

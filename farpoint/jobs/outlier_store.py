@@ -47,7 +47,8 @@ class OutlierStore:
         changes = merged.select("point_id", "status")
         for name, points in {"old_score": before, "new_score": after}.items():
             concerned = points.rows.join(merged.select("point_id"), "point_id", "left_semi")
-            scores = assign_clusters(concerned, self._centers).selectExpr("point_id", f"score {name}")
+            scores = assign_clusters(concerned, self._centers)
+            scores = scores.select("point_id", F.col("score").alias(name))
             changes = changes.join(scores, "point_id", "left")
         return changes
 

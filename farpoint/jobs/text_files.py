@@ -47,7 +47,8 @@ def detect_in_files(
 
     `settings`, such as `k`, `factor` and `seed`, go to the detector.
     """
-    flagged = DETECTORS[detector](load_points(spark, input_path).keep("line_id", "x", "y"), **settings)
+    points = load_points(spark, input_path).keep("line_id", "x", "y")
+    flagged = DETECTORS[detector](points, **settings)
     text.write_report(filter_outliers(flagged, "x", "y"), report_path)
     return flagged
 
@@ -69,7 +70,9 @@ def compare_on_files(spark: SparkSession, input_path: str) -> DataFrame:
     return disputed.select("x", "y", "centroid_score", "knn_score", found_by)
 
 
-def calibrate_on_files(spark: SparkSession, input_path: str, detector_path: str, **settings) -> None:
+def calibrate_on_files(
+    spark: SparkSession, input_path: str, detector_path: str, **settings
+) -> None:
     """Fit the centroid detector to the valid lines, and save it for `score_files`."""
     CentroidDetector.fit(load_points(spark, input_path), **settings).save(spark, detector_path)
 
@@ -89,8 +92,9 @@ def point_table(spark: SparkSession, path: str) -> SnapshotTable:
 def ingest_files(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Replace a point table by the valid lines and a quarantine by all others; return the points."""
-    lines, table = text.scan_lines(spark, input_path), point_table(spark, table_path)
+    """Replace a point table by the valid lines and a quarantine by the rest; return the points."""
+    lines = text.scan_lines(spark, input_path)
+    table = point_table(spark, table_path)
     text.line_table(spark, quarantine_path).replace(text.as_text_rows(text.rejected_lines(lines)))
     table.replace(text.parse_points(lines))
     return table.read()

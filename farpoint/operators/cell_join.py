@@ -30,7 +30,7 @@ _ENDLESS = 1e150
 
 @dataclass(frozen=True, eq=False)
 class Candidates:
-    """For each cell, the ids and positions of the centres worth comparing, in rising order of id."""
+    """For each cell, the ids and positions of the centres worth comparing, by rising id."""
 
     ids: np.ndarray
     positions: np.ndarray
@@ -72,9 +72,9 @@ def join_nearest_with_moves(
     """Add `initial_cluster_id`, `cluster_id` and `score`; vacated centres pass their points on."""
     compared, places = _compare(rows, [candidates], "0")
     if not vacated_ids or candidates.ids.shape[1] == 1:
-        return _results(rows, compared, initial_cluster_id="_id", cluster_id="_id", score="_distance")
-
-    stays = f"_id NOT IN ({', '.join(map(str, vacated_ids))})"
+        stays = "true"
+    else:
+        stays = f"_id NOT IN ({', '.join(map(str, vacated_ids))})"
     others = ", ".join(f"if(_id{i} = _id, double('inf'), _distance{i})" for i in places)
     compared = compared.withColumn("_final", F.expr(f"if({stays}, _distance, least({others}))"))
     cases = " ".join(f"WHEN _id{i} != _id AND _distance{i} = _final THEN _id{i}" for i in places)
@@ -83,7 +83,7 @@ def join_nearest_with_moves(
 
 
 def _compare(rows: DataFrame, models: Sequence[Candidates], model: str) -> tuple[DataFrame, range]:
-    """Add `_id<i>` and `_distance<i>` for each candidate, and `_id` and `_distance` for the best."""
+    """Add each candidate's `_id<i>` and `_distance<i>`, and the best as `_id` and `_distance`."""
     # Few different widths let the models of successive steps share their compiled code.
     places = range(4 * math.ceil(max(candidates.ids.shape[1] for candidates in models) / 4))
     columns = {"_cell": np.arange(CELLS * len(models))}
@@ -122,8 +122,8 @@ def _results(rows: DataFrame, compared: DataFrame, **results: str) -> DataFrame:
 def _unbeaten(positions: np.ndarray, cells: np.ndarray, is_open: np.ndarray) -> np.ndarray:
     """Mark, for each given cell, the open centres that no marked one beats all over the cell.
 
-    Centres are marked from the cell's middle outwards. The lead of one centre over another is linear
-    in the point, so it is smallest at a corner.
+    Centres are marked from the cell's middle outwards. The lead of one centre over another is
+    linear in the point, so it is smallest at a corner.
     """
     corners = np.stack(np.divmod(cells, GRID))[:, :, None]
     lo = np.where(corners == 0, -_ENDLESS, corners / GRID)

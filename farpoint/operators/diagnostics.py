@@ -14,6 +14,7 @@ from farpoint.operators.centers import Centers, assign_clusters
 from farpoint.operators.lookup import broadcast_lookup, collect_small, group_lookup
 from farpoint.operators.neighbors import broadcast_neighbors
 from farpoint.operators.statistics import BY_CLUSTER, summary_rows
+from farpoint.sources.workspace import checkpoint
 
 
 def group_centers(rows: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
@@ -36,7 +37,7 @@ def far_from_group(rows: DataFrame, keys: Sequence[str], dims: int, factor: floa
 
     Adds the group's `center`, the `score` against it, and `score_mean`.
     """
-    groups = group_centers(rows, keys, dims).where("spread > 0")
+    groups = checkpoint(group_centers(rows, keys, dims).where("spread > 0"))
     rows = group_lookup(rows, groups.withColumnRenamed("spread", "score_mean"), keys)
     scored = rows.withColumn("score", squared_distance("scaled", "center", dims))
     return scored.where(exceeds(ratio_limit(factor)))
@@ -67,7 +68,8 @@ def silhouettes(rows: DataFrame, centers: Centers) -> DataFrame:
     lifted = to_lists(np.column_stack([means, np.sqrt(spreads)]))
     targets = pa.table({"target_id": clusters["cluster_id"], "scaled": lifted})
     points = assigned.withColumn("scaled", F.array_append("scaled", 0.0))
-    points = broadcast_lookup(broadcast_neighbors(points, targets, dims + 1, 2), clusters, BY_CLUSTER)
+    points = broadcast_neighbors(points, targets, dims + 1, count=2)
+    points = broadcast_lookup(points, clusters, BY_CLUSTER)
 
     to_all = squared_distance("scaled", "center", dims) + F.col("spread")
     own = F.try_divide(to_all * F.col("size"), F.col("size") - 1)
@@ -90,15 +92,17 @@ def silhouette_by_cluster(rows: DataFrame, centers: Centers) -> DataFrame:
 
 
 def drift(history: DataFrame, new: DataFrame, centers: Centers) -> DataFrame:
-    """Compare two sets of scaled points per centre: their counts, shares and `shift` of the mean."""
+    """Compare two sets of scaled points per centre: counts, shares and the `shift` of the mean."""
     both = history.select("scaled", F.lit(False).alias("is_new"))
     both = both.union(new.select("scaled", F.lit(True)))
     groups = group_centers(assign_clusters(both, centers), ["cluster_id", "is_new"], centers.dims)
     groups = collect_small(groups.drop("spread"), "clusters")
 
-    sizes, means = np.zeros((2, len(centers)), np.int64), np.full((2, *centers.positions.shape), np.nan)
     place = groups["is_new"].to_numpy().astype(int), centers.slots_of(groups)
-    sizes[place], means[place] = groups["size"].to_numpy(), to_matrix(groups["center"], centers.dims)
+    sizes = np.zeros((2, len(centers)), np.int64)
+    sizes[place] = groups["size"].to_numpy()
+    means = np.full((2, len(centers), centers.dims), np.nan)
+    means[place] = to_matrix(groups["center"], centers.dims)
     shares = [counts / (counts.sum() or np.nan) for counts in sizes]
     table = centers.table(
         n_history=sizes[0],

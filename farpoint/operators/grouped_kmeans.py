@@ -50,16 +50,17 @@ def fit_small_groups(rows: DataFrame, dims: int, seed: int) -> DataFrame:
 def fit_large_groups(rows: DataFrame, largest: int, dims: int, seed: int) -> DataFrame:
     """Fit groups of any `size`, up to `largest`, keeping only `id` and `group` of their columns.
 
-    A group is cut into random slices. Each slice is reduced to `k` weighted centres, and these again
-    until one set is left (Guha et al., 2003). Lloyd iterations over all slices finish the fit. The
-    models stay in a DataFrame, however many there are.
+    A group is cut into random slices. Each slice is reduced to `k` weighted centres, and these
+    again until one set is left (Guha et al., 2003). Lloyd iterations over all slices finish the
+    fit. The models stay in a DataFrame, however many there are.
     """
     slices = checkpoint(_summarised_slices(rows, dims, seed))
     models, covered = slices.drop("ids", "points"), SLICE_ROWS
     while covered < largest:
         models, covered = _merge_summaries(models, dims, seed), covered * MERGED_SLICES
 
-    slices, models = slices.select("ids", "group", "points"), models.select("group", "size", "centers")
+    slices = slices.select("ids", "group", "points")
+    models = models.select("group", "size", "centers")
     for _ in range(MAX_ITER):
         models = checkpoint(_move_centers(group_lookup(slices, models, ["group"]), dims))
         if models.where(F.col("gain") > SETTLED_GAIN * F.col("cost")).isEmpty():
@@ -69,7 +70,8 @@ def fit_large_groups(rows: DataFrame, largest: int, dims: int, seed: int) -> Dat
         for batch in batches:
             for ids, group, points, centers in zip(*batch.columns):
                 found = _nearest(_matrix(points, dims), _matrix(centers, dims))
-                yield pa.record_batch({"id": ids.values, "group": pa.repeat(group, len(ids)), **found})
+                keys = {"id": ids.values, "group": pa.repeat(group, len(ids))}
+                yield pa.record_batch(keys | found)
 
     fitted = group_lookup(slices, models, ["group"]).select("ids", "group", "points", "centers")
     scored = fitted.mapInArrow(unpack, f"{rows.select('id', 'group').schema.toDDL()}, {_NEAREST}")
@@ -106,7 +108,7 @@ def _move_centers(slices: DataFrame, dims: int) -> DataFrame:
 
     @F.arrow_udf("array<array<double>>")
     def total_by_center(all_points: pa.Array, all_centers: pa.Array) -> pa.Array:
-        """For each centre: its position, its members' summed offsets, their count and their cost."""
+        """Per centre: its position, and its members' summed offsets, count and cost."""
         results = []
         for points, centers in zip(all_points, all_centers):
             points, centers = _matrix(points, dims), _matrix(centers, dims)
@@ -141,7 +143,8 @@ def _summary(part: pa.Table, points: np.ndarray, weights: np.ndarray, seed: int)
 
 def _nearest(points: np.ndarray, centers: np.ndarray) -> dict:
     slots, scores = closest(points, centers)
-    return {"cluster_id": slots.astype(np.int32), "center": to_lists(centers[slots]), "score": scores}
+    slots = slots.astype(np.int32)
+    return {"cluster_id": slots, "center": to_lists(centers[slots]), "score": scores}
 
 
 def _matrix(flat: pa.ListScalar, dims: int) -> np.ndarray:

@@ -21,6 +21,7 @@ from farpoint.sources.stored import Journal
 
 SEED = 1
 MAX_ITER = 20
+METHODS = ("summary", "mllib")
 
 # A fit ends when moving the centres to their members' means saves at most this share of the cost.
 SETTLED_GAIN = 0.005
@@ -99,7 +100,7 @@ def fit_kmeans(
     full iterations. `mllib` leaves the fit to Spark ML. Both depend on how the rows lie in files;
     for a result that does not, `refine` the `hashed_start`.
     """
-    if method not in ("summary", "mllib"):
+    if method not in METHODS:
         raise ValueError(f"unknown k-means method {method!r}")
     with cached_blocks(points) as blocks:
         if method == "mllib" and blocks.count and k > 1:

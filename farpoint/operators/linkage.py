@@ -42,7 +42,8 @@ def linked_groups(rows: DataFrame, id_col: str, limit: float) -> DataFrame:
     cells = checkpoint(_parts(points, side, 0))
 
     components = connected_components(_linked_cells(points, cells, side, limit))
-    members = cells.select("part", "size", F.col("id").alias("node")).join(components, "node", "left")
+    members = cells.select("part", "size", F.col("id").alias("node"))
+    members = members.join(components, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.sum("size").alias("group_size")
@@ -83,7 +84,8 @@ def _parts(points: DataFrame, side: float, depth: int) -> DataFrame:
     keys = _part(side, max(depth - 1, 0)).alias("parent"), _part(side, depth).alias("part")
     summary = ["count(*) size", "min(id) id"]
     for axis in "xy":
-        summary += [f"min_by({axis}, id) {axis}", f"min({axis}) {axis}_lo", f"max({axis}) {axis}_hi"]
+        summary.append(f"min_by({axis}, id) {axis}")
+        summary += [f"min({axis}) {axis}_lo", f"max({axis}) {axis}_hi"]
     return points.groupBy(*keys).agg(*map(F.expr, summary))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,10 @@ class Census:
     def is_micro(self) -> np.ndarray:
         return self.sizes < self.min_size
 
+    @cached_property
+    def candidates(self) -> Candidates | None:
+        return Candidates.find(self.centers.ids, self.centers.positions, vacated=self.is_micro)
+
 
 def assign_with_moves(rows: DataFrame, census: Census) -> DataFrame:
     """Assign points, and move the members of micro-clusters to their nearest other centre.
@@ -52,10 +57,10 @@ def assign_with_moves(rows: DataFrame, census: Census) -> DataFrame:
     Adds `initial_cluster_id`, the final `cluster_id`, and the distance to the latter as `score`.
     Any differently placed centre can receive points, so two micro-clusters may swap members.
     """
-    ids, positions, is_micro = census.centers.ids, census.centers.positions, census.is_micro
-    if candidates := Candidates.find(ids, positions, vacated=is_micro):
-        return join_nearest_with_moves(rows, candidates, ids[is_micro].tolist())
-    id_type, dims = census.centers.id_type, census.centers.dims
+    centers, is_micro = census.centers, census.is_micro
+    if census.candidates:
+        return join_nearest_with_moves(rows, census.candidates, centers.ids[is_micro].tolist())
+    ids, id_type, positions, dims = centers.ids, centers.id_type, centers.positions, centers.dims
 
     @F.arrow_udf(f"initial_cluster_id {id_type}, cluster_id {id_type}, score double")
     def find_final_center(scaled: pa.Array) -> pa.Array:

@@ -107,7 +107,7 @@ def knn_score_within_cluster(
 def other_neighbors(
     points: ScaledPoints, id_col: str, neighbors: int = NEIGHBORS, slack: float = 1.0
 ) -> DataFrame:
-    """List each point's nearest other points in `neighbor_ids`, with their mean distance as `score`.
+    """List each point's nearest others in `neighbor_ids`, with their mean distance as `score`.
 
     The result is exact at `slack` 1. In many dimensions `APPROXIMATE_SLACK` is several times
     faster and misses few neighbours; the distances to the listed points are always true.

@@ -13,7 +13,7 @@ PER_CLUSTER = 30
 
 
 def sampling_rates(census: Census, per_cluster: int = PER_CLUSTER) -> np.ndarray:
-    """Return, by slot, the rate that takes `per_cluster` of a cluster's first members on average."""
+    """Return, by slot, the rate that on average takes `per_cluster` of the counted members."""
     return np.minimum(1.0, per_cluster / np.maximum(census.sizes, 1))
 
 

@@ -41,7 +41,7 @@ class Bounds:
         return scaled if self.count else scaled.where(F.lit(False))
 
     def unscale(self, rows: DataFrame, source: str = "scaled") -> DataFrame:
-        """Add `features`, the position `source` in original units. Bounds of nothing keep no rows."""
+        """Add `features`: `source` in original units. Bounds of nothing keep no rows."""
         restored = rows.withColumn("features", _array(map(_unscaled, *self._axes(source))))
         return restored if self.count else restored.where(F.lit(False))
 

@@ -101,7 +101,7 @@ class _Search:
         return cls(tiling, tile_rows, overfull, id_col, dims, count, slack)
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add the `_tile` that each row lies in, and its squared distance from the edge, `_depth`."""
+        """Add each row's `_tile`, and its squared distance from that tile's edge as `_depth`."""
         tiling, dims = self.tiling, self.dims
 
         @F.arrow_udf("_tile long, _depth double")
@@ -133,8 +133,12 @@ class _Search:
     def abroad(self, at_home: DataFrame, targets: DataFrame) -> DataFrame:
         """Make the visits, and keep the best of all that each row has found."""
         settled, unsettled = at_home.where("size(_visits) = 0"), at_home.where("size(_visits) > 0")
-        radius, tile = F.array_max("distances").alias("_radius"), F.explode("_visits").alias("_tile")
-        visits = unsettled.select(self.id_col, "scaled", radius, tile)
+        visits = unsettled.select(
+            self.id_col,
+            "scaled",
+            F.array_max("distances").alias("_radius"),
+            F.explode("_visits").alias("_tile"),
+        )
 
         # No visitor can find a target that lies deeper inside the tile than it can reach.
         loads = self.loads(visits, F.max("_radius").alias("_reach"))
@@ -155,7 +159,7 @@ class _Search:
     def _search(
         self, rows: DataFrame, loads: pa.Table, targets: DataFrame, plan_visits: bool
     ) -> DataFrame:
-        """Search each row's `_tile`. A crowded tile is copied to several tasks that share its rows."""
+        """Search each row's `_tile`. Several tasks share the rows of a crowded one."""
         tiling, id_col, dims = self.tiling, self.id_col, self.dims
         count, slack = self.count, self.slack
 
@@ -177,9 +181,10 @@ class _Search:
         targets = targets.selectExpr("_tile _tile", "target_id target_id", "scaled position")
         if crowded.num_rows:
             shares = F.coalesce("_shares", F.lit(1))
-            own, every = F.pmod(F.xxhash64(id_col), shares), F.sequence(F.lit(0), shares - 1)
+            own = F.pmod(F.xxhash64(id_col), shares)
+            every = F.explode(F.sequence(F.lit(0), shares - 1))
             rows = broadcast_lookup(rows, crowded, keys).withColumn("_share", own)
-            targets = broadcast_lookup(targets, crowded, keys).withColumn("_share", F.explode(every))
+            targets = broadcast_lookup(targets, crowded, keys).withColumn("_share", every)
             keys = ["_tile", "_share"]
         schema = StructType([*rows.schema, *StructType.fromDDL(_FOUND)])
         tiles = rows.groupBy(*keys).cogroup(targets.groupBy(*keys))

@@ -85,7 +85,7 @@ FILTER_OUTLIERS_SQL = _by_centroid_sql("SELECT point_id, x, y FROM by_centroid W
 
 
 def flag_grouped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the value of each event against its event type by both rules; no clustering is needed."""
+    """Judge the value of each event against its event type by both rules, without clustering."""
     events = read_table(spark, data_dir, "events").withColumnRenamed("value", "score")
     rows = statistics.with_score_statistics(events.where(is_finite(F.col("score"))), ["event_type"])
     flags = exceeds(sigma_limit()).alias("by_sigma"), exceeds(ratio_limit()).alias("by_ratio")
@@ -130,7 +130,8 @@ def outlier_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTLIER_DENSITY_GRID_SQL = _by_centroid_sql(
-    """SELECT least(floor(256 * sx), 255)::INT AS cell_x, least(floor(256 * sy), 255)::INT AS cell_y,
+    """SELECT least(floor(256 * sx), 255)::INT AS cell_x,
+        least(floor(256 * sy), 255)::INT AS cell_y,
         count(*) AS n_points, count(*) FILTER (is_outlier) AS n_outliers
     FROM by_centroid GROUP BY ALL"""
 )
@@ -139,13 +140,15 @@ OUTLIER_DENSITY_GRID_SQL = _by_centroid_sql(
 def top_scores_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten highest scores of each cluster, flagged or not, for a person to look at."""
     order = [F.desc("score"), F.asc("point_id")]
-    top = statistics.top_per_group(_flagged(spark, data_dir), ["cluster_id"], order, 10, "score_rank")
+    flagged = _flagged(spark, data_dir)
+    top = statistics.top_per_group(flagged, ["cluster_id"], order, 10, "score_rank")
     return top.select("cluster_id", "score_rank", "point_id", "x", "y", "score", "is_outlier")
 
 
 TOP_SCORES_PER_CLUSTER_SQL = _by_centroid_sql(
     """SELECT cluster_id,
-        row_number() OVER (PARTITION BY cluster_id ORDER BY score DESC, point_id)::INT AS score_rank,
+        row_number() OVER (PARTITION BY cluster_id ORDER BY score DESC, point_id)::INT
+            AS score_rank,
         point_id, x, y, score, is_outlier
     FROM by_centroid QUALIFY score_rank <= 10"""
 )
@@ -154,7 +157,8 @@ TOP_SCORES_PER_CLUSTER_SQL = _by_centroid_sql(
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper percentiles of each cluster's scores with a sketch."""
     quantiles = F.percentile_approx("score", [0.5, 0.95, 0.99], accuracy=5_000).alias("q")
-    clusters = _scored(spark, data_dir).groupBy("cluster_id").agg(F.count("*").alias("size"), quantiles)
+    clusters = _scored(spark, data_dir).groupBy("cluster_id")
+    clusters = clusters.agg(F.count("*").alias("size"), quantiles)
     return clusters.selectExpr("cluster_id", "size", "q[0] p50", "q[1] p95", "q[2] p99")
 
 
@@ -201,7 +205,8 @@ def source_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SOURCE_OUTLIER_RATES_SQL = _by_centroid_sql(
     """SELECT p.source_id, site, count(score) AS n_points, count(*) - n_points AS n_dropped,
-        count(*) FILTER (is_outlier) AS n_outliers, n_outliers / nullif(n_points, 0) AS outlier_rate,
+        count(*) FILTER (is_outlier) AS n_outliers,
+        n_outliers / nullif(n_points, 0) AS outlier_rate,
         max(p.observed_at) FILTER (is_outlier) AS last_outlier_at
     FROM points p LEFT JOIN by_centroid USING (point_id)
         LEFT JOIN sources ON sources.source_id = p.source_id

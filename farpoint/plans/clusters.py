@@ -66,7 +66,8 @@ MICRO_CLUSTER_REASSIGN_SQL = sql.statement(
 def micro_cluster_dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each point's cluster before and after micro-clusters are removed, smallest first."""
     rows, census = _census(spark, data_dir)
-    first = assign_clusters(rows, census.centers).withColumnRenamed("cluster_id", "initial_cluster_id")
+    first = assign_clusters(rows, census.centers)
+    first = first.withColumnRenamed("cluster_id", "initial_cluster_id")
     final = assign_clusters(first, dissolve_micro_clusters(rows, census))
     return final.select("point_id", "initial_cluster_id", "cluster_id", "score")
 

@@ -47,7 +47,7 @@ def kmeans_fit_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_warm_start(
     spark: SparkSession, data_dir: str, progress_path: str | None = None
 ) -> DataFrame:
-    """Adapt supplied centres to the points. Given the same `progress_path`, a stopped run resumes."""
+    """Adapt supplied centres to the points. A stopped run resumes from its `progress_path`."""
     journal = Journal(spark, progress_path or scratch_folder(spark, "warm-start"))
     start = inputs.model(spark, data_dir, inputs.CENTROID_MODEL)
     fit, iterations = refine(inputs.points(spark, data_dir), start, journal=journal)
@@ -66,7 +66,7 @@ def kmeans_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit 50, 70 and 100 centres and list every cluster's cost and outliers, to choose among them."""
+    """Fit 50, 70 and 100 centres and list every cluster's cost and outliers, to choose a k."""
     clusters = inputs.with_center_axes(sweep_k(inputs.points(spark, data_dir), (50, 70, 100)))
     return clusters.select("k", *_CLUSTER, "cost", "n_outliers")
 

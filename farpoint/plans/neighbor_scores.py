@@ -8,7 +8,9 @@ from farpoint.operators.centers import Centers
 from farpoint.operators.linkage import linked_groups
 from farpoint.operators.micro_clusters import Census
 from farpoint.operators.neighbors import APPROXIMATE_SLACK, SKIP, nearest_neighbors, other_neighbors
+from farpoint.operators.statistics import flag_mean_ratio
 from farpoint.plans import inputs, sql
+from farpoint.sources.workspace import checkpoint
 
 # Outliers within a hundredth of the scaled range of each other belong together.
 LINK_LIMIT = 0.0001
@@ -19,10 +21,11 @@ _VERDICT = ("score", "score_mean", "is_outlier")
 def knn_sample_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landmarks of ranks 2 to 5 for each point, which make up its neighbour score."""
     rows = inputs.points(spark, data_dir).keep("point_id").spread()
-    found = nearest_neighbors(rows, inputs.landmarks(spark, data_dir), "point_id", inputs.PLANE_DIMS)
-    ranked = found.select("point_id", "distances", F.posexplode("neighbor_ids").alias("place", "id"))
+    landmarks = inputs.landmarks(spark, data_dir)
+    found = nearest_neighbors(rows, landmarks, "point_id", inputs.PLANE_DIMS)
+    ranked = found.select("*", F.posexplode("neighbor_ids").alias("place", "landmark_id"))
     return ranked.where(F.col("place") >= SKIP).selectExpr(
-        "point_id", "place + 1 neighbor_rank", "id landmark_id", "distances[place] distance"
+        "point_id", "place + 1 neighbor_rank", "landmark_id", "distances[place] distance"
     )
 
 
@@ -83,27 +86,23 @@ def outlier_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("point_id", "x", "y", "cluster_id", "score", "is_outlier", "is_sample")
 
 
+_BY_SAMPLE_SQL = f"""{sql.POINTS}, {sql.SETTLED}, {sql.TICKETS},
+    {sql.neighbor_scored("scored", "tickets", "(SELECT * FROM tickets WHERE ticket < 30)")},
+    {sql.flagged("by_sample", "scored", "ratio")}"""
+
 OUTLIER_OVERLAY_SQL = sql.statement(
-    sql.POINTS,
-    sql.SETTLED,
-    sql.TICKETS,
-    sql.neighbor_scored("scored", "tickets", "(SELECT * FROM tickets WHERE ticket < 30)"),
-    sql.flagged("flagged", "scored", "ratio"),
-    "SELECT point_id, x, y, cluster_id, score, is_outlier, ticket < 30 AS is_sample FROM flagged",
+    _BY_SAMPLE_SQL,
+    "SELECT point_id, x, y, cluster_id, score, is_outlier, ticket < 30 AS is_sample FROM by_sample",
 )
 
 
 def outlier_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the neighbour detector's outliers into clumps; a lone one is a group of its own."""
-    points = inputs.points(spark, data_dir).keep("point_id", "features")
-    flagged = judge_by_landmarks(points, *_supplied(spark, data_dir), "point_id")
-    return linked_groups(points.bounds.scale(flagged.where("is_outlier")), "point_id", LINK_LIMIT)
+    return linked_groups(_outliers(spark, data_dir), "point_id", LINK_LIMIT)
 
 
-OUTLIER_GROUPS_SQL = sql.statement(
-    sql.POINTS,
-    sql.BY_KNN,
-    f"""outliers AS (SELECT * FROM by_knn WHERE is_outlier), links AS (
+_GROUPED_SQL = f"""{sql.POINTS}, {sql.BY_KNN},
+    outliers AS (SELECT * FROM by_knn WHERE is_outlier), links AS (
         SELECT p.point_id, q.point_id AS other_id FROM outliers p, outliers q
         WHERE {sql.distance("q.sx", "q.sy", "p.")} <= {LINK_LIMIT}::DOUBLE
     ), reached USING KEY (point_id) AS (
@@ -112,8 +111,38 @@ OUTLIER_GROUPS_SQL = sql.statement(
         SELECT known.point_id, min(reached.group_id)
         FROM reached JOIN links USING (point_id)
             JOIN recurring.reached known ON known.point_id = other_id
-        WHERE reached.group_id < known.group_id GROUP BY known.point_id)""",
-    "SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM reached",
+        WHERE reached.group_id < known.group_id GROUP BY known.point_id)"""
+
+OUTLIER_GROUPS_SQL = sql.statement(
+    _GROUPED_SQL, "SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM reached"
+)
+
+
+def outlier_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each group of outliers by extent, time span and sources.
+
+    A clump from a single source suggests a fault; one that many sources see is probably real.
+    """
+    outliers = checkpoint(_outliers(spark, data_dir, "source_id", "observed_at", "x", "y"))
+    members = outliers.join(linked_groups(outliers, "point_id", LINK_LIMIT), "point_id")
+    return members.groupBy("group_id", "group_size").agg(
+        F.count_distinct("source_id").alias("n_sources"),
+        F.min("x").alias("x_lo"),
+        F.max("x").alias("x_hi"),
+        F.min("y").alias("y_lo"),
+        F.max("y").alias("y_hi"),
+        F.min("observed_at").alias("first_at"),
+        F.max("observed_at").alias("last_at"),
+        F.max("score").alias("score_max"),
+    )
+
+
+OUTLIER_GROUP_SUMMARY_SQL = sql.statement(
+    _GROUPED_SQL,
+    """SELECT group_id, count(*) AS group_size, count(DISTINCT source_id) AS n_sources,
+        min(x) AS x_lo, max(x) AS x_hi, min(y) AS y_lo, max(y) AS y_hi,
+        min(observed_at) AS first_at, max(observed_at) AS last_at, max(score) AS score_max
+    FROM outliers JOIN reached USING (point_id) GROUP BY group_id""",
 )
 
 
@@ -129,6 +158,32 @@ KNN_EXACT_SCORE_SQL = sql.statement(
 )
 
 
+def sampling_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each cluster's outliers by the sample beside those by all points, under the same rule."""
+    points = inputs.points(spark, data_dir).keep("point_id")
+    census = Census.take(points.rows, inputs.model(spark, data_dir, inputs.NEIGHBOR_MODEL))
+    sampled = judge_by_sample(points, census, "point_id")
+    sampled = sampled.selectExpr("point_id", "cluster_id", "is_outlier by_sample")
+    exact = other_neighbors(points, "point_id").select("point_id", "score")
+    both = flag_mean_ratio(checkpoint(sampled.join(exact, "point_id")))
+    return both.groupBy("cluster_id", "size").agg(
+        F.count_if("by_sample").alias("n_by_sample"),
+        F.count_if("is_outlier").alias("n_by_all_points"),
+        F.count_if(F.col("by_sample") & F.col("is_outlier")).alias("n_by_both"),
+    )
+
+
+SAMPLING_LOSS_SQL = sql.statement(
+    _BY_SAMPLE_SQL,
+    sql.neighbor_scored("exact", "settled", "scaled"),
+    sql.flagged("by_all", "exact", "ratio"),
+    """SELECT cluster_id, count(*) AS size, count(*) FILTER (s.is_outlier) AS n_by_sample,
+        count(*) FILTER (a.is_outlier) AS n_by_all_points,
+        count(*) FILTER (s.is_outlier AND a.is_outlier) AS n_by_both
+    FROM by_sample s JOIN by_all a USING (point_id, cluster_id) GROUP BY cluster_id""",
+)
+
+
 def approx_vector_knn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each vector by four other vectors that are its nearest, or very nearly so."""
     return other_neighbors(inputs.vectors(spark, data_dir), "vector_id", slack=APPROXIMATE_SLACK)
@@ -136,3 +191,10 @@ def approx_vector_knn_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _supplied(spark: SparkSession, data_dir: str) -> tuple[Centers, DataFrame]:
     return inputs.model(spark, data_dir, inputs.NEIGHBOR_MODEL), inputs.landmarks(spark, data_dir)
+
+
+def _outliers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Return the outliers by the landmarks, with `point_id`, `scaled` and the given columns."""
+    points = inputs.points(spark, data_dir).keep("point_id", "features", *columns)
+    flagged = judge_by_landmarks(points, *_supplied(spark, data_dir), "point_id")
+    return points.bounds.scale(flagged.where("is_outlier"))

@@ -85,10 +85,10 @@ def flagged(name: str, source: str, rule: str, keys: str = "cluster_id") -> str:
 
 def moved(name: str, source: str) -> str:
     """Apply the micro-cluster moves of `census` to rows that are assigned under `k70`."""
+    elsewhere = _nearest("[c.center_x, c.center_y] != center")
     return f"""{name} AS (
         SELECT p.* EXCLUDE (cluster_id, score, center), p.cluster_id AS initial_cluster_id,
-            coalesce(if(is_micro, {_nearest("[c.center_x, c.center_y] != center")}.cluster_id, NULL),
-                p.cluster_id) AS cluster_id
+            coalesce(if(is_micro, {elsewhere}.cluster_id, NULL), p.cluster_id) AS cluster_id
         FROM {source} p JOIN census ON census.cluster_id = p.cluster_id, {_models("k70")})"""
 
 

@@ -15,16 +15,20 @@ from farpoint.streaming.following import following_centers
 from farpoint.streaming.ingest import ingest_lines
 from farpoint.streaming.refitting import refitting_scorer
 
+# Where the order of arrival is irrelevant, a backlog is worked off in batches of this size.
+BATCH_BYTES = 64 * 2**30
+
 # `judged`: the distinct points of the feed, by the centroid detector's limits from history.
 _JUDGED_FEED_SQL = f"""{sql.POINTS}, {sql.BY_CENTROID}, {sql.FEED},
     {sql.assigned("scored", "feed", "k50")}, judged AS (
-        SELECT scored.*, sigma_limit AS score_limit, coalesce(score > sigma_limit, false) AS is_alert
+        SELECT scored.*, sigma_limit AS score_limit,
+            coalesce(score > sigma_limit, false) AS is_alert
         FROM scored LEFT JOIN by_centroid_groups USING (cluster_id))"""
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort arriving lines into a point table and a quarantine."""
-    lines = stream_table(spark, data_dir, "plain_lines")
+    lines = stream_table(spark, data_dir, "plain_lines", maxBytesPerTrigger=BATCH_BYTES)
     return ingest_lines(lines, scratch_folder(spark, "ingest-lines")).catch_up()
 
 
@@ -99,7 +103,7 @@ STREAM_KNN_ALERTS_SQL = sql.statement(
 
 def stream_adaptive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on arriving points that stand out from the earlier arrivals in their cluster."""
-    feed, folder = _feed(spark, data_dir), scratch_folder(spark, "adaptive-alerts")
+    feed, folder = _ordered_feed(spark, data_dir), scratch_folder(spark, "adaptive-alerts")
     return adaptive_alerts(feed, *_space(spark, data_dir), folder).catch_up()
 
 
@@ -147,7 +151,8 @@ STREAM_ALERT_BURSTS_SQL = sql.statement(
             > lag(observed_at) OVER (PARTITION BY source_id ORDER BY observed_at) AS opens
         FROM judged WHERE is_alert AND source_id IS NOT NULL AND observed_at IS NOT NULL
     ), numbered AS (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY source_id ORDER BY observed_at) AS burst
+        SELECT *,
+            count(*) FILTER (opens) OVER (PARTITION BY source_id ORDER BY observed_at) AS burst
         FROM alerts)""",
     """SELECT source_id, min(observed_at) AS first_at, max(observed_at) AS last_at,
         count(*) AS n_alerts
@@ -178,19 +183,23 @@ STREAM_MICRO_CLUSTER_WATCH_SQL = sql.statement(
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the supplied centres day by day towards the points that arrive."""
-    feed, folder = _feed(spark, data_dir), scratch_folder(spark, "following-centers")
+    feed, folder = _ordered_feed(spark, data_dir), scratch_folder(spark, "following-centers")
     centers = following_centers(feed, *_space(spark, data_dir), folder).catch_up()
     return inputs.with_center_axes(centers).select("cluster_id", "center_x", "center_y", "weight")
 
 
 def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every arriving point, changing to a fresh fit after a day with too many alerts."""
-    feed, folder = _feed(spark, data_dir), scratch_folder(spark, "refitting-scorer")
+    feed, folder = _ordered_feed(spark, data_dir), scratch_folder(spark, "refitting-scorer")
     return refitting_scorer(feed, inputs.points(spark, data_dir), folder).catch_up()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed without a cap per batch, so that the order of its files cannot matter."""
+    return stream_table(spark, data_dir, "point_feed", maxBytesPerTrigger=BATCH_BYTES)
+
+
+def _ordered_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored files are in no order, so a batch takes all there are and the job orders them."""
     return stream_table(spark, data_dir, "point_feed")
 
 

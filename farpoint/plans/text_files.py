@@ -54,7 +54,7 @@ POINT_COUNT_SQL = sql.statement(
 
 
 def line_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's lines by what is wrong with them, to see where the input is losing points."""
+    """Count each file's lines by what is wrong with them, to see where points get lost."""
     plain, hard = (
         read_table(spark, data_dir, f"{name}_lines").withColumn("point_set", F.lit(name))
         for name in ("plain", "hard")
@@ -81,7 +81,8 @@ LINE_QUALITY_BY_FILE_SQL = sql.statement(
 
 def ingest_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hard files into a point table, with all other lines in a quarantine."""
-    files, folder = inputs.line_files(spark, data_dir, "hard_lines"), scratch_folder(spark, "ingest")
+    files = inputs.line_files(spark, data_dir, "hard_lines")
+    folder = scratch_folder(spark, "ingest")
     return jobs.ingest_files(spark, files, f"{folder}/points", f"{folder}/quarantine")
 
 
@@ -98,9 +99,10 @@ def outlier_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decimal_sql(value: str) -> str:
-    return f"""if({value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7), {value}::VARCHAR,
-        regexp_replace([form FOR form IN [printf('%.*E', digits, {value}) FOR digits IN range(1, 17)]
-            IF form::DOUBLE = {value}][1], 'E\\+?(-?)0*', 'E\\1'))"""
+    forms = f"[printf('%.*E', digits, {value}) FOR digits IN range(1, 17)]"
+    shortest = f"[form FOR form IN {forms} IF form::DOUBLE = {value}][1]"
+    return rf"""if({value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7), {value}::VARCHAR,
+        regexp_replace({shortest}, 'E\+?(-?)0*', 'E\1'))"""
 
 
 OUTLIER_REPORT_SINK_SQL = sql.statement(
@@ -116,10 +118,12 @@ OUTLIER_REPORT_SINK_SQL = sql.statement(
 
 def score_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate a detector on the history, save it, and judge the hard files by the saved copy."""
-    centers, saved = inputs.model(spark, data_dir, inputs.CENTROID_MODEL), scratch_folder(spark, "detector")
+    centers = inputs.model(spark, data_dir, inputs.CENTROID_MODEL)
+    saved = scratch_folder(spark, "detector")
     CentroidDetector.calibrate(inputs.points(spark, data_dir), centers).save(spark, saved)
     judged = jobs.score_files(spark, inputs.line_files(spark, data_dir, "hard_lines"), saved)
-    return judged.select("x", "y", "cluster_id", "score", "score_limit", "is_outlier", "out_of_range")
+    verdict = "score", "score_limit", "is_outlier", "out_of_range"
+    return judged.select("x", "y", "cluster_id", *verdict)
 
 
 SCORE_NEW_FILES_SQL = sql.statement(
@@ -142,7 +146,7 @@ def detect_centroid_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_centroid_mean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the plain points at over five times their cluster's mean distance, with 100 centres."""
+    """Fit 100 centres; report the plain points at over five times their cluster's mean score."""
     flagged = inputs.with_center_axes(_detect(spark, data_dir, "plain_lines", "centroid-mean"))
     return flagged.select("x", "y", *_CENTER, "score", "score_mean", "is_outlier")
 

@@ -46,7 +46,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._child(name)):
+        target = self._child(name)
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise OSError(f"could not create {self.path}/{name}")
 
     def remove(self, name: str) -> None:

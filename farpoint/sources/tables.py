@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """Read one table as a stream of its files; `options` go to Spark's file source."""
     path = f"{data_dir}/{name}.parquet"
     if not Folder(spark, path).exists():

@@ -34,10 +34,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Do as `checkpoint` through Parquet: slower to start, but each reader scans only its columns."""
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -63,7 +63,8 @@ def alert_bursts(
         periods = batch.groupBy("source_id", job.period_number("observed_at", gap).alias("period"))
         pieces = periods.agg(F.min("observed_at"), F.max("observed_at"), F.count("*"))
         touched = table.read().join(pieces, "source_id", "left_semi")
-        table.upsert(_join_pieces(touched.union(pieces.drop("period")), gap), ["source_id"], batch_id)
+        bursts = _join_pieces(touched.union(pieces.drop("period")), gap)
+        table.upsert(bursts, ["source_id"], batch_id)
 
     return StreamJob(job.per_batch(alerts, folder, merge), table.read)
 
@@ -77,8 +78,8 @@ def _alerts(feed: DataFrame, detector: Detector, columns: Sequence[str]) -> Data
 def _join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     in_order = Window.partitionBy("source_id").orderBy("first_at")
     earlier_end = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = pieces.withColumn("opens", F.unix_micros("first_at") - F.unix_micros(earlier_end) > gap)
-    bursts = pieces.withColumn("burst", F.count_if("opens").over(in_order))
+    pieces = pieces.withColumn("pause", F.unix_micros("first_at") - F.unix_micros(earlier_end))
+    bursts = pieces.withColumn("burst", F.count_if(F.col("pause") > gap).over(in_order))
     return bursts.groupBy("source_id", "burst").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),

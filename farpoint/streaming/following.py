@@ -36,7 +36,8 @@ def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: s
         centers = spark.createDataFrame(start.table(center=state.means(), weight=state.weights))
         return centers.where(F.lit(bounds.count > 0))
 
-    points = job.with_arrival_day(bounds.scale(job.distinct_points(feed, "received_at"))).select("day", "scaled")
+    points = bounds.scale(job.distinct_points(feed, "received_at"))
+    points = job.with_arrival_day(points).select("day", "scaled")
     return StreamJob(job.per_batch(points, folder, update), result)
 
 
@@ -82,7 +83,8 @@ class _State:
         clusters = clusters.agg(F.count("*").alias("size"), total.alias("total"))
         clusters = collect_small(clusters, "clusters")
 
-        slots, sums, weights = self.centers.slots_of(clusters), self.sums.copy(), self.weights.copy()
+        slots = self.centers.slots_of(clusters)
+        sums, weights = self.sums.copy(), self.weights.copy()
         sums[slots] += to_matrix(clusters["total"], dims)
         weights[slots] += clusters["size"].to_numpy()
         return replace(self, sums=sums, weights=weights)

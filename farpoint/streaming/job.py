@@ -38,8 +38,8 @@ class StreamJob:
 def each_point_once(rows: DataFrame) -> DataFrame:
     """Drop repeated deliveries, however late; the state holds one id per row that gets here.
 
-    A stream's deduplication has no map side. Thinning each Arrow batch first keeps a flood of copies
-    of one row from reaching a single task.
+    A stream's deduplication has no map side. Thinning each Arrow batch first keeps a flood of
+    copies of one row from reaching a single task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ def upserting(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
 def per_batch(
     rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Call `handle` with each non-empty batch, cached. After a stop it may get the last one again."""
+    """Call `handle` with each non-empty batch, cached. After a stop, one may come twice."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -89,8 +89,8 @@ class _State:
 class _Scorer:
     """Works through a batch in spans of days, each judged by a single model.
 
-    A span is appended under its own number, and then the state is saved. If a stop comes between the
-    two, the span is derived again from the same saved state, and its rows are not added twice.
+    A span is appended under its own number, and then the state is saved. If a stop comes between
+    the two, the span is derived again from the same saved state, and its rows are not added twice.
     """
 
     def __init__(self, history: ScaledPoints, folder: str, policy: RefitPolicy):
@@ -122,8 +122,8 @@ class _Scorer:
         recent = scale_columns(self.scored.read().where(F.col("received_at") >= since))
         if recent.bounds.count < policy.min_points_per_cluster * policy.k:
             return state
-        detector = CentroidDetector.fit(recent, policy.k, policy.factor)
-        return replace(state, detector=detector.to_record(), version=state.version + 1, first_day=day)
+        detector = CentroidDetector.fit(recent, policy.k, policy.factor).to_record()
+        return replace(state, detector=detector, version=state.version + 1, first_day=day)
 
     def _score_until_drift(self, state: _State, span: DataFrame, batch_id: int) -> _State:
         judged = CentroidDetector.from_record(state.detector).judge(span)

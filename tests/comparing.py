@@ -25,7 +25,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """Require equal columns, types and rows, in any order; doubles may differ in the last digits."""
+    """Require equal columns, types and rows in any order, up to the last digits of doubles."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]

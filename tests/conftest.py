@@ -47,7 +47,7 @@ def skewed_dir(made_up_dir: Callable[[str], str]) -> str:
     return made_up_dir("skewed")
 
 
-@pytest.fixture(params=["sample", *made_up.FOLDERS])
+@pytest.fixture(scope="module", params=["sample", *made_up.FOLDERS])
 def data_dir(request: pytest.FixtureRequest, made_up_dir: Callable[[str], str]) -> str:
     """The realistic tables, and then each set of made-up ones."""
     if request.param == "sample":

@@ -1,5 +1,9 @@
 """Building small inputs and reading small results."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,6 +27,22 @@ def already_scaled(spark: SparkSession, positions) -> ScaledPoints:
     return ScaledPoints(rows, Bounds(count, (0.0,) * dims, (1.0,) * dims))
 
 
+@contextmanager
+def running(
+    spark: SparkSession, data_dir: str, queries: Iterable[Callable]
+) -> Iterator[dict[Callable, Future[pa.Table]]]:
+    """Run queries side by side; on small tables, each one alone leaves most cores idle."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(run, query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def sorted_rows(result: DataFrame, *order: str) -> pd.DataFrame:
     return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 

@@ -1,4 +1,4 @@
-"""Small data folders with every table. All rows, the corrupt lines too, are made up for the tests."""
+"""Small data folders with every table. All of their rows are made up for the tests."""
 
 from pathlib import Path
 

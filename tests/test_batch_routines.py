@@ -80,7 +80,8 @@ def test_exact_sums_do_not_depend_on_order(total_rows):
     slots = np.zeros(len(values), int)
 
     def total(parts: int) -> list:
-        sums = (totals.exact_sums(slots[i::parts], values[i::parts], 1, total_rows) for i in range(parts))
+        blocks = [values[start::parts] for start in range(parts)]
+        sums = (totals.exact_sums(slots[: len(block)], block, 1, total_rows) for block in blocks)
         return sum(sums).sum(0).tolist()
 
     assert total(1) == total(7) == total(64)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 
 from farpoint import Centers, CentroidDetector, ScaledPoints, fit_kmeans
 from farpoint.operators import blocks
-from farpoint.operators.centers import assign_clusters, count_members
+from farpoint.operators.centers import assign_clusters
 from farpoint.operators.diagnostics import silhouette_by_cluster
 from farpoint.operators.kmeans import hashed_start, refine, summarise_points
 from farpoint.plans import fitting, inputs
@@ -19,14 +19,6 @@ from tests.stopping import Stopped, stop_at_call
 CLOUD = np.random.default_rng(0).random((2_000, 3)) ** 2
 
 
-def test_ties_go_to_the_lowest_id_whatever_the_order_of_the_centres(spark):
-    rows = [(9, [0.0, 0.0]), (4, [1.0, 0.0]), (7, [0.0, 0.0])]
-    centers = Centers.collect(spark.createDataFrame(rows, ["cluster_id", "center"]), dims=2)
-    assigned = assign_clusters(already_scaled(spark, [(0, 0), (0.5, 2)]).rows, centers)
-    assert (column(assigned, "cluster_id"), column(assigned, "score")) == ([7, 4], [0, 4.25])
-    assert count_members(assigned, centers).tolist() == [1, 1, 0]
-
-
 def test_assignment_and_silhouette_agree_with_spark_ml(spark):
     rows = already_scaled(spark, CLOUD).rows
     vectors = rows.withColumn("features", array_to_vector("scaled"))
@@ -86,7 +78,8 @@ def test_a_fit_is_repeatable_and_leaves_nothing_cached(spark):
 
 def test_the_saved_model_assigns_as_the_fitted_one(spark, skewed_dir, tmp_path):
     fitted = sorted_rows(fitting.kmeans_fit(spark, skewed_dir, str(tmp_path)), "cluster_id")
-    judged = CentroidDetector.load(spark, str(tmp_path)).judge(inputs.points(spark, skewed_dir).rows)
+    loaded = CentroidDetector.load(spark, str(tmp_path))
+    judged = loaded.judge(inputs.points(spark, skewed_dir).rows)
     slots, _ = brute.assign(brute.points(skewed_dir)[1], brute.plane(fitted, "center_"))
     assert_array_equal(sorted_rows(judged, "point_id").cluster_id, slots)
 

@@ -11,13 +11,14 @@ from tests.frames import already_scaled, sorted_rows
 RNG = np.random.default_rng(0)
 ALONG = np.linspace(0.2, 0.23, 600)[:, None] * [1, 1]
 ACROSS = np.array([1, -1]) / np.sqrt(2)
+BANDS = np.vstack([ALONG, ALONG + 0.010001 * ACROSS])
 
 LAYOUTS = {
     "scattered": RNG.random((1_200, 2)) * 0.35 - 0.1,
     "copies": np.repeat(RNG.random((40, 2)) * 0.06, 30, axis=0),
     "long chain": RNG.permutation(np.arange(100)[:, None] * [0.0099, 0.0]),
-    "bands just apart": np.vstack([ALONG, ALONG + 0.010001 * ACROSS]),
-    "bands with one bridge": np.vstack([ALONG, ALONG + 0.010001 * ACROSS, ALONG[77] + 2e-6 * ACROSS]),
+    "bands just apart": BANDS,
+    "bands with one bridge": np.vstack([BANDS, ALONG[77] + 2e-6 * ACROSS]),
     "at the limit": np.array([(0, 0), (0.01, 0), (0.5, 0), (0.5, np.nextafter(0.01, 1))]),
 }
 

@@ -47,9 +47,10 @@ def test_tiled_join_is_exact_with_hot_positions_and_far_points(spark, small_tile
 
 
 @pytest.mark.parametrize(
-    "name", ["knn_exact_score", "knn_sample_neighbors", "knn_within_cluster_score", "outlier_overlay"]
+    "name",
+    ["knn_exact_score", "knn_sample_neighbors", "knn_within_cluster_score", "outlier_overlay"],
 )
-def test_queries_give_the_same_result_tile_by_tile(spark, skewed_dir, small_tiles, monkeypatch, name):
+def test_results_are_the_same_tile_by_tile(spark, skewed_dir, small_tiles, monkeypatch, name):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 100)
     query, statement = (getattr(neighbor_scores, each) for each in (name, f"{name.upper()}_SQL"))
     assert_same_rows(query(spark, skewed_dir), run_sql(statement, skewed_dir))

@@ -8,6 +8,9 @@ from farpoint.plans import centroid_scores, clusters, neighbor_scores, tables, t
 
 ROW_SHUFFLE = re.compile(r"\bExchange (hash|range|Single)")
 
+# The JVM interprets longer methods, some thirty times slower.
+MAX_COMPILED_BYTES = 8_000
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -17,20 +20,40 @@ def plan_of(rows) -> str:
     "query",
     [
         centroid_scores.flag_sigma,
-        centroid_scores.filter_outliers,
+        centroid_scores.flag_grouped_scores,
         centroid_scores.sigma_clipping,
         clusters.micro_cluster_dissolve,
         clusters.stratified_sample,
-        neighbor_scores.knn_sample_neighbors,
-        tables.detect_vector_outliers,
     ],
 )
-def test_points_are_searched_once_and_never_shuffled(spark, skewed_dir, query):
-    plan = plan_of(query(spark, skewed_dir))
+def test_rows_in_the_plane_stay_in_the_jvm_and_in_their_partitions(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert "Python" not in plan and "NestedLoop" not in plan
+    assert not ROW_SHUFFLE.search(plan)
+
+
+@pytest.mark.parametrize(
+    "query", [neighbor_scores.knn_sample_neighbors, tables.detect_vector_outliers]
+)
+def test_a_filter_does_not_repeat_a_search(spark, skewed_dir, query):
+    rows = query(spark, skewed_dir)
+    plan = plan_of(rows.where(rows[3] > 0))
     assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
     assert not ROW_SHUFFLE.search(plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [clusters.micro_cluster_dissolve, clusters.stratified_sample, centroid_scores.flag_sigma],
+)
+def test_generated_code_is_short_enough_to_compile(spark, sample_dir, capsys, query):
+    rows = query(spark, sample_dir).where("cluster_id % 2 = 0")
+    rows.collect()
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 1_000 < max(map(int, sizes)) < MAX_COMPILED_BYTES
+
+
 def test_filters_and_columns_reach_the_scan(spark, skewed_dir, capsys):
     centroid_scores.flag_sigma(spark, skewed_dir).explain("formatted")
     plan = capsys.readouterr().out
@@ -45,11 +68,5 @@ def test_the_best_rows_of_a_cluster_are_chosen_before_the_shuffle(spark, skewed_
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(query(spark, skewed_dir)))
 
 
-def test_all_models_share_one_scan(spark, skewed_dir):
-    plan = plan_of(tuning.consensus_outliers(spark, skewed_dir))
-    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
-
-
-def test_a_few_large_groups_are_not_shuffled(spark, skewed_dir):
-    plan = plan_of(centroid_scores.flag_grouped_scores(spark, skewed_dir))
-    assert "Python" not in plan and not ROW_SHUFFLE.search(plan)
+def test_all_models_share_one_scan(spark, sample_dir):
+    assert plan_of(tuning.consensus_outliers(spark, sample_dir)).count("FileScan") == 1

@@ -7,6 +7,7 @@ import pytest
 
 from farpoint import plans
 from tests.comparing import assert_same_rows, run_sql
+from tests.frames import running
 
 
 def queries_with_sql():
@@ -14,10 +15,18 @@ def queries_with_sql():
         module = importlib.import_module(found.name)
         for name, statement in vars(module).items():
             if name.endswith("_SQL") and not name.startswith("_"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
+                yield getattr(module, name.removesuffix("_SQL").lower()), statement
 
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+STATEMENTS = dict(queries_with_sql())
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    with running(spark, data_dir, STATEMENTS) as results:
+        yield results
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(data_dir, results, query):
+    assert_same_rows(results[query].result(), run_sql(STATEMENTS[query], data_dir))

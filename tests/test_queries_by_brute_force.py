@@ -24,12 +24,43 @@ from farpoint.plans import (
 )
 from tests import brute_force as brute
 from tests.brute_force import assert_close, plane
-from tests.frames import sorted_rows
+from tests.frames import running, sorted_rows
+
+QUERIES = [
+    centroid_scores.approx_score_quantiles,
+    clusters.micro_cluster_dissolve,
+    clusters.stratified_sample_fixed_size,
+    fitting.approx_kmeans_fit,
+    fitting.k_sweep,
+    fitting.kmeans_fit,
+    fitting.kmeans_fit_mllib,
+    fitting.kmeans_fit_reproducible,
+    fitting.kmeans_warm_start,
+    fitting.kmeans_without_outliers,
+    neighbor_scores.approx_vector_knn_score,
+    preparation.approx_trimmed_bounds,
+    streams.stream_kmeans_update,
+    tables.detect_event_outliers,
+    tables.detect_outliers_per_source,
+    tables.detect_vector_knn_outliers,
+    tables.detect_vector_outliers,
+    text_files.detect_centroid_mean_outliers,
+    text_files.detect_centroid_outliers,
+    text_files.detect_reassigned_centroid_outliers,
+    text_files.detect_sample_knn_outliers,
+    tuning.learn_outlier_probability,
+]
+
+
+@pytest.fixture(scope="module")
+def run(spark, data_dir):
+    """Return one of `QUERIES` as a pandas table, sorted by the given columns."""
+    with running(spark, data_dir, QUERIES) as results:
 
+        def result(query, *order: str) -> pd.DataFrame:
+            return results[query].result().to_pandas().sort_values(list(order), ignore_index=True)
 
-@pytest.fixture
-def run(spark, data_dir):
-    return lambda query, *order: sorted_rows(query(spark, data_dir), *order)
+        yield result
 
 
 def scaled_lines(result: pd.DataFrame, data_dir: str, table: str) -> np.ndarray:
@@ -127,7 +158,8 @@ def test_detect_event_outliers(run, data_dir):
 
 
 def test_detect_vector_outliers(run, data_dir):
-    result, (rows, points) = run(tables.detect_vector_outliers, "vector_id"), brute.vectors(data_dir)
+    result = run(tables.detect_vector_outliers, "vector_id")
+    rows, points = brute.vectors(data_dir)
     assert_array_equal(result.vector_id, rows.vector_id)
     assert_sigma_detector(result, points, brute.stacked(result.center))
 
@@ -145,7 +177,8 @@ def test_detect_outliers_per_source(run, data_dir):
 
 @pytest.mark.parametrize("query", [fitting.kmeans_fit, fitting.kmeans_fit_mllib])
 def test_kmeans_fit(run, data_dir, query):
-    result, (_, points) = run(query, "cluster_id"), brute.points(data_dir)
+    result = run(query, "cluster_id")
+    _, points = brute.points(data_dir)
     assert_array_equal(result.cluster_id, range(min(50, len(np.unique(points, axis=0)))))
     assert_cluster_totals(result, points)
     assert brute.possible_gain(points, plane(result, "center_")) <= 0.02 * result.cost.sum()
@@ -153,14 +186,16 @@ def test_kmeans_fit(run, data_dir, query):
 
 
 def test_approx_kmeans_fit(run, data_dir):
-    result, (_, points) = run(fitting.approx_kmeans_fit, "cluster_id"), brute.points(data_dir)
+    result = run(fitting.approx_kmeans_fit, "cluster_id")
+    _, points = brute.points(data_dir)
     assert_array_equal(result.cluster_id, range(min(70, len(np.unique(points, axis=0)))))
     assert_cluster_totals(result, points)
     assert result.cost.sum() <= 1.25 * brute.converged_cost(points, 70)
 
 
 def test_k_sweep(run, data_dir):
-    result, (_, points) = run(fitting.k_sweep, "k", "cluster_id"), brute.points(data_dir)
+    result = run(fitting.k_sweep, "k", "cluster_id")
+    _, points = brute.points(data_dir)
     for k in (50, 70, 100):
         fit = result[result.k == k]
         assert_array_equal(fit.cluster_id, range(min(k, len(np.unique(points, axis=0)))))
@@ -180,7 +215,8 @@ def test_kmeans_fit_reproducible(run, data_dir):
 
 
 def test_kmeans_warm_start(run, data_dir):
-    result, (_, points) = run(fitting.kmeans_warm_start, "cluster_id"), brute.points(data_dir)
+    result = run(fitting.kmeans_warm_start, "cluster_id")
+    _, points = brute.points(data_dir)
     ids, start = brute.model(data_dir, "k50")
     centers, iterations = brute.lloyd(points, start)
     assert_array_equal(result.cluster_id, ids)
@@ -190,7 +226,8 @@ def test_kmeans_warm_start(run, data_dir):
 
 
 def test_kmeans_without_outliers(run, data_dir):
-    result, (_, points) = run(fitting.kmeans_without_outliers, "cluster_id"), brute.points(data_dir)
+    result = run(fitting.kmeans_without_outliers, "cluster_id")
+    _, points = brute.points(data_dir)
     centers, _ = brute.lloyd(points, brute.model(data_dir, "k50")[1], trim=True)
     assert_close(plane(result, "center_"), centers)
     assert_cluster_totals(result, points)
@@ -243,13 +280,15 @@ def test_approx_vector_knn_score(run, data_dir):
 
 
 def test_learn_outlier_probability(run, data_dir):
-    result, (rows, points) = run(tuning.learn_outlier_probability, "point_id"), brute.points(data_dir)
+    result = run(tuning.learn_outlier_probability, "point_id")
+    rows, points = brute.points(data_dir)
     landmarks = plane(brute.table(data_dir, "landmarks"), "scaled_")
     assert_array_equal(result.point_id, rows.point_id)
     assert_close(result.centroid_score, brute.assign(points, brute.model(data_dir, "k50")[1])[1])
     assert_close(result.knn_score, brute.neighbor_scores(points, landmarks))
 
-    reviews = brute.table(data_dir, "point_reviews").dropna().sort_values(["reviewed_at", "review_id"])
+    reviews = brute.table(data_dir, "point_reviews").dropna()
+    reviews = reviews.sort_values(["reviewed_at", "review_id"])
     labels = result.point_id.map(reviews.groupby("point_id").is_anomaly.last())
     assert_array_equal(result.label.astype(float), labels.astype(float))
     assert_array_equal(result.is_train, labels.notna() & (result.point_id % 5 != 0))
@@ -266,7 +305,8 @@ def test_learn_outlier_probability(run, data_dir):
 
 
 def test_stream_kmeans_update(run, data_dir):
-    result, (history, _) = run(streams.stream_kmeans_update, "cluster_id"), brute.points(data_dir)
+    result = run(streams.stream_kmeans_update, "cluster_id")
+    history, _ = brute.points(data_dir)
     if history.empty:
         assert result.empty
         return

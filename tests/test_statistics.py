@@ -42,7 +42,8 @@ def test_too_many_groups_to_broadcast_give_the_same_statistics(spark, monkeypatc
     rng = np.random.default_rng(0)
     groups, scores = rng.integers(-100, 100, 3_000).clip(-1, 30), rng.random(3_000)
     table = {"id": np.arange(3_000), "key": pa.array(groups, mask=groups < 0), "score": scores}
-    result = sorted_rows(with_score_statistics(spark.createDataFrame(pa.table(table)), ["key"]), "id")
+    rows = spark.createDataFrame(pa.table(table))
+    result = sorted_rows(with_score_statistics(rows, ["key"]), "id")
     assert list(result) == [*table, "size", "score_mean", "score_std"]
     brute.assert_close(result[["score_mean", "score_std"]].T, brute.statistics(scores, groups))
 

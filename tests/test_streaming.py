@@ -55,7 +55,8 @@ class Inbox:
 
 
 def feed_of(ids, minutes, positions) -> pa.Table:
-    times, (x, y) = pa.array(FEED_START + np.array(minutes) * MINUTE, TIME), np.array(positions, float).T
+    times = pa.array(FEED_START + np.array(minutes) * MINUTE, TIME)
+    x, y = np.array(positions, float).T
     fixed = {"source_id": [1] * len(ids), "observed_at": times, "received_at": times}
     return pa.table({"point_id": ids, **fixed, "x": x, "y": y})
 
@@ -78,11 +79,12 @@ def in_three_deliveries(build, feed: pa.Table, inbox: Inbox, crash: tuple | None
 @pytest.fixture(scope="module")
 def settings(spark, skewed_dir):
     history, centers = inputs.points(spark, skewed_dir), inputs.model(spark, skewed_dir, "k70")
+    landmarks = inputs.landmarks(spark, skewed_dir)
     return {
         "nothing": [],
         "space": [history.bounds, centers],
         "centroid": [CentroidDetector.calibrate(history, centers, factor=1)],
-        "neighbor": [NeighborDetector.calibrate(history, centers, inputs.landmarks(spark, skewed_dir))],
+        "neighbor": [NeighborDetector.calibrate(history, centers, landmarks)],
     }
 
 
@@ -100,12 +102,15 @@ def settings(spark, skewed_dir):
         (following_centers, "space", AFTER_SAVING),
     ],
 )
-def test_batches_and_crashes_do_not_matter(spark, skewed_dir, settings, tmp_path, job, needs, crash):
+def test_batches_and_crashes_do_not_matter(
+    spark, skewed_dir, settings, tmp_path, job, needs, crash
+):
     def build(feed, folder):
         return job(feed, *settings[needs], folder)
 
-    at_once = build(stream_table(spark, skewed_dir, "point_feed"), str(tmp_path / "once")).catch_up()
-    feed, expected = pq.read_table(f"{skewed_dir}/point_feed.parquet"), at_once.toArrow()
+    at_once = build(stream_table(spark, skewed_dir, "point_feed"), str(tmp_path / "once"))
+    expected = at_once.catch_up().toArrow()
+    feed = pq.read_table(f"{skewed_dir}/point_feed.parquet")
     assert expected.num_rows > 5
     assert_same_rows(in_three_deliveries(build, feed, Inbox(spark, tmp_path), crash), expected)
 
@@ -117,7 +122,8 @@ def test_a_crash_between_the_two_outputs_loses_and_repeats_no_line(spark, tmp_pa
     stop_at_call(monkeypatch, AppendTable, "append", 2)
     with pytest.raises(StreamingQueryException, match="stopped at"):
         ingest_lines(inbox.deliver(delivery), folder).catch_up()
-    assert ingest_lines(inbox.deliver(delivery), folder).catch_up().collect() == [("a.txt", 1, 2)] * 4
+    points = ingest_lines(inbox.deliver(delivery), folder).catch_up()
+    assert points.collect() == [("a.txt", 1, 2)] * 4
     rejected = quarantine_table(spark, folder).read().collect()
     assert sorted(row.line for row in rejected) == sorted(BAD_LINES * 2)
 
@@ -129,7 +135,8 @@ def test_a_late_alert_joins_the_bursts_it_touches(spark, tmp_path):
         feed = inbox.deliver(feed_of(minutes, minutes, [(1, 1)] * len(minutes)))
         job = alerts.alert_bursts(feed, ALERTS_ON_ALL, str(tmp_path / "job"))
         bursts = sorted_rows(job.catch_up(), "first_at")
-        return list(zip((bursts.last_at - bursts.first_at).dt.total_seconds() / 60, bursts.n_alerts))
+        lengths = (bursts.last_at - bursts.first_at).dt.total_seconds() / 60
+        return list(zip(lengths, bursts.n_alerts))
 
     assert bursts_after([0, 30, 90, 121, 50_000]) == [(30, 2), (0, 1), (0, 1), (0, 1)]
     assert bursts_after([5, 60, 30]) == [(90, 5), (0, 1), (0, 1)]
