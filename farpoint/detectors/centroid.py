@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from farpoint.functions.rules import RATIO_FACTOR, RULES, SIGMA_FACTOR
+from farpoint.defaults import CENTROID_K, NEIGHBOR_K, RATIO_FACTOR, SEED, SIGMA_FACTOR
+from farpoint.functions.rules import RULES
 from farpoint.operators.centers import Centers, assign_clusters, with_center
-from farpoint.operators.kmeans import SEED, fit_kmeans
+from farpoint.operators.kmeans import fit_kmeans
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 from farpoint.operators.micro_clusters import Census, assign_with_moves
 from farpoint.operators.scaling import Bounds, ScaledPoints
@@ -25,7 +26,7 @@ from farpoint.sources.stored import Journal
 
 def detect_centroid_outliers(
     points: ScaledPoints,
-    k: int = 50,
+    k: int = CENTROID_K,
     factor: float = SIGMA_FACTOR,
     rule: str = "sigma",
     seed: int = SEED,
@@ -38,14 +39,14 @@ def detect_centroid_outliers(
     """
     limit = RULES[rule](factor)
     clustering = fit_kmeans(points, k, seed, method=method)
-    statistics = clustering.statistics().drop_columns("cost")
+    statistics = clustering.statistics().drop_columns(["size", "cost"])
     scored = assign_clusters(points.rows, clustering.centers)
     return flag(broadcast_lookup(scored, statistics, BY_CLUSTER), limit)
 
 
 def detect_reassigned_centroid_outliers(
     points: ScaledPoints,
-    k: int = 70,
+    k: int = NEIGHBOR_K,
     factor: float = RATIO_FACTOR,
     seed: int = SEED,
     method: str = "summary",
@@ -85,7 +86,7 @@ class CentroidDetector:
     def fit(
         cls,
         history: ScaledPoints,
-        k: int = 50,
+        k: int = CENTROID_K,
         factor: float = SIGMA_FACTOR,
         seed: int = SEED,
         method: str = "summary",

@@ -10,12 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.defaults import CENTROID_K, NEIGHBOR_K, RATIO_FACTOR, SEED
 from farpoint.detectors.centroid import CentroidDetector
 from farpoint.detectors.neighbor import judge_by_landmarks, judge_by_sample
-from farpoint.functions.rules import RATIO_FACTOR, exceeds, sigma_limit
+from farpoint.functions.rules import exceeds, sigma_limit
 from farpoint.operators.blocks import cached_blocks
 from farpoint.operators.centers import Centers, assign_under_models
-from farpoint.operators.kmeans import SEED, Clustering, fit_blocks
+from farpoint.operators.kmeans import Clustering, fit_blocks
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 from farpoint.operators.micro_clusters import Census, assign_with_moves
 from farpoint.operators.neighbors import knn_score
@@ -47,7 +48,11 @@ def judge_by_both(
 
 
 def detect_by_both(
-    points: ScaledPoints, id_col: str, centroid_k: int = 50, neighbor_k: int = 70, seed: int = SEED
+    points: ScaledPoints,
+    id_col: str,
+    centroid_k: int = CENTROID_K,
+    neighbor_k: int = NEIGHBOR_K,
+    seed: int = SEED,
 ) -> DataFrame:
     """Do as `judge_by_both`, with a fit for each detector and a sample in place of landmarks."""
     first, second = _fit_each(points, [centroid_k, neighbor_k], seed)
@@ -113,7 +118,7 @@ def sweep_sample_sizes(
 
 
 def count_flags_over_seeds(
-    points: ScaledPoints, id_col: str, seeds: Sequence[int], k: int = 70
+    points: ScaledPoints, id_col: str, seeds: Sequence[int], k: int = NEIGHBOR_K
 ) -> DataFrame:
     """Run the neighbour detector with a fresh fit and sample per seed.
 

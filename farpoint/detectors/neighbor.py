@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.rules import RATIO_FACTOR
+from farpoint.defaults import NEIGHBOR_K, PER_CLUSTER, RATIO_FACTOR, SEED
 from farpoint.operators.centers import Centers, count_members, with_center
-from farpoint.operators.kmeans import SEED, fit_kmeans
+from farpoint.operators.kmeans import fit_kmeans
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 from farpoint.operators.micro_clusters import Census, assign_with_moves
 from farpoint.operators.neighbors import (
@@ -23,7 +23,7 @@ from farpoint.operators.neighbors import (
     nearest_neighbors,
     with_neighbor_score,
 )
-from farpoint.operators.sampling import PER_CLUSTER, is_sampled, stratified_sample, with_tickets
+from farpoint.operators.sampling import is_sampled, stratified_sample, with_tickets
 from farpoint.operators.scaling import Bounds, ScaledPoints
 from farpoint.operators.statistics import (
     BY_CLUSTER,
@@ -38,7 +38,7 @@ from farpoint.sources.workspace import checkpoint
 def detect_sample_knn_outliers(
     points: ScaledPoints,
     id_col: str,
-    k: int = 70,
+    k: int = NEIGHBOR_K,
     factor: float = RATIO_FACTOR,
     per_cluster: int = PER_CLUSTER,
     seed: int = SEED,

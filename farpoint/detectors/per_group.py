@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.defaults import CENTROID_K, SEED, SIGMA_FACTOR
 from farpoint.functions.columns import is_finite
-from farpoint.functions.rules import SIGMA_FACTOR, sigma_limit
+from farpoint.functions.rules import sigma_limit
 from farpoint.operators import grouped_kmeans
 from farpoint.operators.features import usable_points
-from farpoint.operators.kmeans import SEED
 from farpoint.operators.lookup import group_lookup
 from farpoint.operators.scaling import scaled_value
 from farpoint.operators.statistics import flag
@@ -24,7 +24,7 @@ def detect_outliers_per_group(
     id_col: str,
     group_col: str,
     columns: Sequence[str] = ("x", "y"),
-    k: int = 50,
+    k: int = CENTROID_K,
     factor: float = SIGMA_FACTOR,
     seed: int = SEED,
 ) -> DataFrame:
@@ -61,7 +61,7 @@ def detect_outliers_per_group(
     scored = grouped_kmeans.fit_small_groups(small, dims, seed).select(*_RESULT)
     if largest:
         sliced = marked.where("size IS NOT NULL").select("id", "group", "size", "k", _scaled(dims))
-        sliced = grouped_kmeans.fit_large_groups(sliced, largest, dims, seed).drop("size")
+        sliced = grouped_kmeans.fit_large_groups(sliced, largest, dims, seed)
         scored = scored.union(group_lookup(sliced, large, ["group"]).select(*_RESULT))
 
     flagged = flag(scored, sigma_limit(F.col("factor")))

@@ -22,6 +22,11 @@ def squared_distance(a: str, b: str, dims: int) -> Column:
     return F.expr(" + ".join(f"pow({a}[{axis}] - {b}[{axis}], 2)" for axis in range(dims)))
 
 
+def computed_once(value: Column) -> Column:
+    """Pass a long expression through a generator, so that later filters don't copy it."""
+    return F.explode(F.array(value))
+
+
 def seeded_digest(id_col: str, purpose: str, seed: int) -> Column:
     """Return a random-looking hex string that depends only on the id, the purpose and the seed.
 

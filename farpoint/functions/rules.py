@@ -6,8 +6,7 @@ They read the columns `score`, `score_mean` and `score_std`. Both are strict and
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGMA_FACTOR = 5.0
-RATIO_FACTOR = 6.2
+from farpoint.defaults import RATIO_FACTOR, SIGMA_FACTOR
 
 
 def sigma_limit(factor: float | Column = SIGMA_FACTOR) -> Column:

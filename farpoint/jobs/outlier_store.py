@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farpoint.detectors.centroid import judge_by_centroid
 from farpoint.operators.centers import Centers, assign_clusters
+from farpoint.operators.lookup import broadcast_if_small
 from farpoint.operators.scaling import ScaledPoints, scale_columns
 from farpoint.operators.statistics import filter_outliers
 from farpoint.sources.stored import SnapshotTable
@@ -45,8 +46,9 @@ class OutlierStore:
         self.outliers.replace(merged.where(F.col("status") != "cleared"))
 
         changes = merged.select("point_id", "status")
+        ids = broadcast_if_small(merged.select("point_id"))
         for name, points in {"old_score": before, "new_score": after}.items():
-            concerned = points.rows.join(merged.select("point_id"), "point_id", "left_semi")
+            concerned = points.rows.join(ids, "point_id", "left_semi")
             scores = assign_clusters(concerned, self._centers)
             scores = scores.select("point_id", F.col("score").alias(name))
             changes = changes.join(scores, "point_id", "left")

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.defaults import MEAN_VARIANT_FACTOR, MEAN_VARIANT_K
 from farpoint.detectors.centroid import (
     CentroidDetector,
     detect_centroid_outliers,
@@ -25,7 +26,9 @@ from farpoint.sources.workspace import checkpoint
 # The detectors that a job can run on text files, each with its usual settings.
 DETECTORS: dict[str, Callable[..., DataFrame]] = {
     "centroid": detect_centroid_outliers,
-    "centroid-mean": partial(detect_centroid_outliers, k=100, factor=5.0, rule="ratio"),
+    "centroid-mean": partial(
+        detect_centroid_outliers, k=MEAN_VARIANT_K, factor=MEAN_VARIANT_FACTOR, rule="ratio"
+    ),
     "reassigned-centroid": detect_reassigned_centroid_outliers,
     "sample-knn": partial(detect_sample_knn_outliers, id_col="line_id"),
 }

@@ -2,5 +2,6 @@
 
 They pass the caller's columns through and agree on a few names: `features` holds a point in its
 original units, `scaled` the same point in [0, 1], and `cluster_id` and `score` its cluster and its
-distance score. Every distance is squared Euclidean in the scaled space.
+distance score. An added column replaces one of the same name. Every distance is squared Euclidean
+in the scaled space.
 """

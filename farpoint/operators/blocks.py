@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from farpoint.functions.arrays import to_matrix
 from farpoint.operators.scaling import ScaledPoints
 
-# With more partitions than this, their results are merged in a stage of their own first.
-DIRECT_MERGE_PARTITIONS = 64
+# Executors merge the summaries of the partitions until at most this many are left to collect.
+COLLECTED_SUMMARIES = 32
 
 T = TypeVar("T")
 
@@ -41,10 +41,10 @@ class PointBlocks:
         def of_block(block: bytes) -> T:
             return summarise(np.frombuffer(block).reshape(-1, dims))
 
-        partials = _fold_partitions(self.blocks, of_block, merge)
-        if self.partitions > DIRECT_MERGE_PARTITIONS:
-            gathered = partials.repartition(math.isqrt(self.partitions))
-            partials = _fold_partitions(gathered, pickle.loads, merge)
+        partials, partitions = _fold_partitions(self.blocks, of_block, merge), self.partitions
+        while partitions > COLLECTED_SUMMARIES:
+            partitions = math.isqrt(partitions)
+            partials = _fold_partitions(partials.repartition(partitions), pickle.loads, merge)
         return reduce(merge, (pickle.loads(row.value) for row in partials.collect()), of_block(b""))
 
 

@@ -2,7 +2,7 @@
 
 A grid covers the unit square, with its outer cells reaching to infinity. Only a handful of centres
 can be the nearest to any point of a cell. Each point joins its cell's one row of candidates and
-compares just those, which gives the same result as comparing all centres.
+compares just those.
 """
 
 import math
@@ -22,10 +22,15 @@ CELLS = GRID * GRID
 # More candidates would bring the generated method near the size that the JVM refuses to compile.
 MAX_CANDIDATES = 16
 MAX_CENTERS = 1_000
+MAX_COORDINATE = 100.0
 
 # A centre is ruled out only if another is nearer by this much, far more than any arithmetic error.
 _MARGIN = 1e-9
-_ENDLESS = 1e150
+_ENDLESS = 1e300
+
+# The place of each cell on both axes, with shape (axes, cells).
+_PLACES = np.stack(np.divmod(np.arange(CELLS), GRID))
+_IS_OUTER = np.isin(_PLACES, (0, GRID - 1)).any(0)
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,26 +42,32 @@ class Candidates:
 
     @classmethod
     def find(
-        cls, ids: np.ndarray, positions: np.ndarray, vacated: np.ndarray | bool = False
+        cls, ids: np.ndarray, positions: np.ndarray, vacated_ids: Sequence[int] = ()
     ) -> "Candidates | None":
-        """Return None for centres that are not in the plane, or that crowd a cell.
+        """Return None for centres that are not near the unit square, or that crowd a cell.
 
-        Where a `vacated` centre can be the nearest, all that can come second are candidates too.
+        Where a vacated centre can be the nearest, all that can come second are candidates too.
         """
         if positions.shape[1] != 2 or not 0 < len(ids) <= MAX_CENTERS:
             return None
-        slots = first_copies(positions, 1)
-        places = positions[slots]
-        marks = _unbeaten(places, np.arange(CELLS), np.ones((CELLS, len(slots)), bool))
-        cells, left = np.nonzero(marks & np.broadcast_to(vacated, len(ids))[slots])
-        rows, second = np.nonzero(_unbeaten(places, cells, np.arange(len(slots)) != left[:, None]))
+        if not (np.abs(positions) <= MAX_COORDINATE).all():
+            return None
+        distinct = first_copies(positions, 1)
+        ids, positions = ids[distinct], positions[distinct]
+        is_vacated = np.isin(ids, vacated_ids)
+
+        marks = _unbeaten(positions, np.arange(CELLS), np.ones((CELLS, len(ids)), bool))
+        cells, first = np.nonzero(marks & is_vacated)
+        rows, second = np.nonzero(_unbeaten(positions, cells, ids != ids[first, None]))
         marks[cells[rows], second] = True
+        # Far enough out, all distances are equal as doubles, and the lowest id wins.
+        marks[_IS_OUTER, : 2 if is_vacated[0] else 1] = True
 
         width = marks.sum(1).max()
         if width > MAX_CANDIDATES:
             return None
         # Cells with fewer candidates fill up with centres that never win there.
-        chosen = slots[np.sort(np.argsort(~marks, kind="stable")[:, :width])]
+        chosen = np.sort(np.argsort(~marks, kind="stable")[:, :width])
         return cls(ids[chosen], positions[chosen])
 
 
@@ -70,14 +81,14 @@ def join_nearest_with_moves(
     rows: DataFrame, candidates: Candidates, vacated_ids: Sequence[int]
 ) -> DataFrame:
     """Add `initial_cluster_id`, `cluster_id` and `score`; vacated centres pass their points on."""
-    compared, places = _compare(rows, [candidates], "0")
+    compared, numbers = _compare(rows, [candidates], "0")
     if not vacated_ids or candidates.ids.shape[1] == 1:
         stays = "true"
     else:
         stays = f"_id NOT IN ({', '.join(map(str, vacated_ids))})"
-    others = ", ".join(f"if(_id{i} = _id, double('inf'), _distance{i})" for i in places)
+    others = ", ".join(f"if(_id{i} = _id, double('inf'), _distance{i})" for i in numbers)
     compared = compared.withColumn("_final", F.expr(f"if({stays}, _distance, least({others}))"))
-    cases = " ".join(f"WHEN _id{i} != _id AND _distance{i} = _final THEN _id{i}" for i in places)
+    cases = " ".join(f"WHEN _id{i} != _id AND _distance{i} = _final THEN _id{i}" for i in numbers)
     final_id = f"CASE WHEN {stays} THEN _id {cases} ELSE _id END"
     return _results(rows, compared, initial_cluster_id="_id", cluster_id=final_id, score="_final")
 
@@ -85,27 +96,31 @@ def join_nearest_with_moves(
 def _compare(rows: DataFrame, models: Sequence[Candidates], model: str) -> tuple[DataFrame, range]:
     """Add each candidate's `_id<i>` and `_distance<i>`, and the best as `_id` and `_distance`."""
     # Few different widths let the models of successive steps share their compiled code.
-    places = range(4 * math.ceil(max(candidates.ids.shape[1] for candidates in models) / 4))
-    columns = {"_cell": np.arange(CELLS * len(models))}
-    for i in places:
-        columns[f"_id{i}"] = np.concatenate([each.ids.take(i, 1, mode="clip") for each in models])
-        positions = np.vstack([each.positions.take(i, 1, mode="clip") for each in models])
-        columns[f"_x{i}"], columns[f"_y{i}"] = positions.T
-    # With nothing nullable, the generated code is much shorter and faster.
-    table = pa.table(columns)
-    table = table.cast(pa.schema(field.with_nullable(False) for field in table.schema))
-    rows = rows.selectExpr("*", "coalesce(scaled[0], 0D) _x", "coalesce(scaled[1], 0D) _y")
+    numbers = range(4 * math.ceil(max(candidates.ids.shape[1] for candidates in models) / 4))
+    cells = rows.sparkSession.createDataFrame(_cell_table(models, numbers))
 
     column, row = (f"least(greatest(floor(_{axis} * {GRID}), 0), {GRID - 1})" for axis in "xy")
     own_cell = F.expr(f"_cell = {model} * {CELLS} + {column} * {GRID} + {row}")
-    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), own_cell)
+    rows = rows.selectExpr("*", "coalesce(scaled[0], 0D) _x", "coalesce(scaled[1], 0D) _y")
+    rows = rows.join(F.broadcast(cells), own_cell)
 
     distance = "(_x - _x{0}) * (_x - _x{0}) + (_y - _y{0}) * (_y - _y{0}) _distance{0}"
-    rows = rows.selectExpr("*", *map(distance.format, places))
-    least = f"least({', '.join(f'_distance{i}' for i in places)})"
-    cases = " ".join(f"WHEN _distance{i} = _distance THEN _id{i}" for i in places[:-1])
+    least = f"least({', '.join(f'_distance{i}' for i in numbers)})"
+    cases = " ".join(f"WHEN _distance{i} = _distance THEN _id{i}" for i in numbers[:-1])
+    rows = rows.selectExpr("*", *map(distance.format, numbers))
     rows = rows.withColumn("_distance", F.expr(least))
-    return rows.withColumn("_id", F.expr(f"CASE {cases} ELSE _id{places[-1]} END")), places
+    return rows.withColumn("_id", F.expr(f"CASE {cases} ELSE _id{numbers[-1]} END")), numbers
+
+
+def _cell_table(models: Sequence[Candidates], numbers: range) -> pa.Table:
+    """Lay out `CELLS` rows per model. With nothing nullable, the generated code is much faster."""
+    columns = {"_cell": np.arange(CELLS * len(models))}
+    for i in numbers:
+        columns[f"_id{i}"] = np.concatenate([each.ids.take(i, 1, mode="clip") for each in models])
+        positions = np.vstack([each.positions.take(i, 1, mode="clip") for each in models])
+        columns[f"_x{i}"], columns[f"_y{i}"] = positions.T
+    table = pa.table(columns)
+    return table.cast(pa.schema(field.with_nullable(False) for field in table.schema))
 
 
 def _results(rows: DataFrame, compared: DataFrame, **results: str) -> DataFrame:
@@ -125,17 +140,17 @@ def _unbeaten(positions: np.ndarray, cells: np.ndarray, is_open: np.ndarray) ->
     Centres are marked from the cell's middle outwards. The lead of one centre over another is
     linear in the point, so it is smallest at a corner.
     """
-    corners = np.stack(np.divmod(cells, GRID))[:, :, None]
-    lo = np.where(corners == 0, -_ENDLESS, corners / GRID)
-    hi = np.where(corners == GRID - 1, _ENDLESS, (corners + 1) / GRID)
-    axes = positions.T[:, None, :]
-    nearness = 1 / (1 + np.square((corners + 0.5) / GRID - axes).sum(0))
+    places, others = _PLACES[:, cells, None], positions.T[:, None, :]
+    lo = np.where(places == 0, -_ENDLESS, places / GRID)
+    hi = np.where(places == GRID - 1, _ENDLESS, (places + 1) / GRID)
+    from_middle = np.square((places + 0.5) / GRID - others).sum(0)
 
     marks, active = np.zeros_like(is_open), np.arange(len(cells))
     while len(active := active[is_open[active].any(1)]):
-        best = np.where(is_open[active], nearness[active], -1).argmax(1)
+        best = np.where(is_open[active], from_middle[active], np.inf).argmin(1)
         marks[active, best], is_open[active, best] = True, False
         own = positions.T[:, best, None]
-        worst = np.where(own > axes, lo[:, active], hi[:, active])
-        is_open[active] &= ~(((own - axes) * (2 * worst - own - axes)).sum(0) > _MARGIN)
+        corner = np.where(own > others, lo[:, active], hi[:, active])
+        least_lead = ((own - others) * (2 * corner - own - others)).sum(0)
+        is_open[active] &= least_lead <= _MARGIN
     return marks

@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.defaults import SIGMA_FACTOR
 from farpoint.functions import totals
 from farpoint.functions.nearest import closest
-from farpoint.functions.rules import SIGMA_FACTOR
 from farpoint.operators.blocks import PointBlocks, cached_blocks
 from farpoint.operators.centers import Centers, assign_clusters
 from farpoint.operators.lookup import broadcast_lookup

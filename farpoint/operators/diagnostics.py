@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.arrays import to_lists, to_matrix
-from farpoint.functions.columns import squared_distance
+from farpoint.functions.columns import computed_once, squared_distance
 from farpoint.functions.rules import RULES, exceeds, ratio_limit
 from farpoint.operators.centers import Centers, assign_clusters
 from farpoint.operators.lookup import broadcast_lookup, collect_small, group_lookup
@@ -39,7 +39,7 @@ def far_from_group(rows: DataFrame, keys: Sequence[str], dims: int, factor: floa
     """
     groups = checkpoint(group_centers(rows, keys, dims).where("spread > 0"))
     rows = group_lookup(rows, groups.withColumnRenamed("spread", "score_mean"), keys)
-    scored = rows.withColumn("score", squared_distance("scaled", "center", dims))
+    scored = rows.withColumn("score", computed_once(squared_distance("scaled", "center", dims)))
     return scored.where(exceeds(ratio_limit(factor)))
 
 

@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.defaults import MAX_ITER
 from farpoint.functions import totals
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.nearest import closest
 from farpoint.functions.small_kmeans import small_kmeans
-from farpoint.operators.kmeans import MAX_ITER, SETTLED_GAIN
+from farpoint.operators.kmeans import SETTLED_GAIN
 from farpoint.operators.lookup import group_lookup
 from farpoint.operators.statistics import with_score_statistics
 from farpoint.sources.workspace import checkpoint

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
+from farpoint.defaults import MAX_ITER, SEED
 from farpoint.functions import totals
 from farpoint.functions.arrays import distinct_rows, to_matrix
 from farpoint.functions.columns import seeded_digest
@@ -19,8 +20,6 @@ from farpoint.operators.centers import Centers
 from farpoint.operators.scaling import ScaledPoints
 from farpoint.sources.stored import Journal
 
-SEED = 1
-MAX_ITER = 20
 METHODS = ("summary", "mllib")
 
 # A fit ends when moving the centres to their members' means saves at most this share of the cost.

@@ -35,13 +35,21 @@ def collect_small(rows: DataFrame, what: str) -> pa.Table:
     return table
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast, provided that it proves small."""
+    table = collect_within(rows)
+    return rows if table is None else F.broadcast(rows.sparkSession.createDataFrame(table))
+
+
 def broadcast_lookup(rows: DataFrame, table: pa.Table, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a collected table, unique in `keys`, to every row; null if unmatched."""
     return _left_join(rows, F.broadcast(rows.sparkSession.createDataFrame(table)), keys)
 
 
-def group_lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of `groups`, which has one row per key and counts its rows in `size`.
+def group_lookup(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size_col: str = "size"
+) -> DataFrame:
+    """Add the columns of `groups`, which has one row per key and counts its rows in `size_col`.
 
     Few groups are broadcast, and the rows stay where they are. Many groups take a shuffle, in which
     the largest are salted in proportion to their size.
@@ -50,9 +58,9 @@ def group_lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Dat
     if table is not None:
         return broadcast_lookup(rows, table, keys)
 
-    groups = checkpoint(groups)
-    hot = groups.where(F.col("size") > HOT_GROUP_ROWS).orderBy(F.desc("size")).limit(HOT_GROUPS)
-    salts = hot.select(*keys, F.ceil(F.col("size") / HOT_GROUP_ROWS).alias("_salts")).toArrow()
+    groups, size = checkpoint(groups), F.col(size_col)
+    hot = groups.where(size > HOT_GROUP_ROWS).orderBy(size.desc()).limit(HOT_GROUPS)
+    salts = hot.select(*keys, F.ceil(size / HOT_GROUP_ROWS).alias("_salts")).toArrow()
     if not salts.num_rows:
         return _left_join(rows, groups, keys)
 
@@ -66,4 +74,5 @@ def group_lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Dat
 def _left_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     aliases = {key: f"_key_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    rows = rows.drop(*(name for name in groups.columns if name not in keys))
     return rows.join(groups.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())

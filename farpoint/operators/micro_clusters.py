@@ -7,9 +7,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.defaults import SIZE_DIVISOR
 from farpoint.functions.arrays import rows_by_value, to_matrix
 from farpoint.functions.nearest import closest, nearest
 from farpoint.operators.cell_join import Candidates, join_nearest_with_moves
@@ -17,9 +18,6 @@ from farpoint.operators.centers import Centers, assign_clusters, count_members,
 from farpoint.operators.lookup import collect_small, collect_within
 from farpoint.sources.workspace import checkpoint
 
-# A cluster is micro if it has less than the average size divided by this.
-SIZE_DIVISOR = 4
-
 
 @dataclass(frozen=True, eq=False)
 class Census:
@@ -46,9 +44,13 @@ class Census:
     def is_micro(self) -> np.ndarray:
         return self.sizes < self.min_size
 
+    @property
+    def micro_ids(self) -> list[int]:
+        return self.centers.ids[self.is_micro].tolist()
+
     @cached_property
     def candidates(self) -> Candidates | None:
-        return Candidates.find(self.centers.ids, self.centers.positions, vacated=self.is_micro)
+        return Candidates.find(self.centers.ids, self.centers.positions, self.micro_ids)
 
 
 def assign_with_moves(rows: DataFrame, census: Census) -> DataFrame:
@@ -57,25 +59,9 @@ def assign_with_moves(rows: DataFrame, census: Census) -> DataFrame:
     Adds `initial_cluster_id`, the final `cluster_id`, and the distance to the latter as `score`.
     Any differently placed centre can receive points, so two micro-clusters may swap members.
     """
-    centers, is_micro = census.centers, census.is_micro
     if census.candidates:
-        return join_nearest_with_moves(rows, census.candidates, centers.ids[is_micro].tolist())
-    ids, id_type, positions, dims = centers.ids, centers.id_type, centers.positions, centers.dims
-
-    @F.arrow_udf(f"initial_cluster_id {id_type}, cluster_id {id_type}, score double")
-    def find_final_center(scaled: pa.Array) -> pa.Array:
-        points = to_matrix(scaled, dims)
-        first, distances = closest(points, positions)
-        final, moving = first.copy(), np.flatnonzero(is_micro[first])
-        for slot, members in rows_by_value(first[moving]):
-            members, others = moving[members], np.flatnonzero((positions != positions[slot]).any(1))
-            if len(others):
-                best, distances[members] = closest(points[members], positions[others])
-                final[members] = others[best]
-        names = ["initial_cluster_id", "cluster_id", "score"]
-        return pa.StructArray.from_arrays([ids[first], ids[final], distances], names)
-
-    return with_fields(rows, find_final_center.asNondeterministic()("scaled"))
+        return join_nearest_with_moves(rows, census.candidates, census.micro_ids)
+    return with_fields(rows, _search_with_moves(census))
 
 
 def dissolve_micro_clusters(rows: DataFrame, census: Census) -> Centers:
@@ -95,6 +81,27 @@ def dissolve_micro_clusters(rows: DataFrame, census: Census) -> Centers:
     return Centers(centers.ids[remains], centers.positions[remains])
 
 
+def _search_with_moves(census: Census) -> Column:
+    centers, is_micro = census.centers, census.is_micro
+    ids, id_type, positions, dims = centers.ids, centers.id_type, centers.positions, centers.dims
+
+    @F.arrow_udf(f"initial_cluster_id {id_type}, cluster_id {id_type}, score double")
+    def find_final_center(scaled: pa.Array) -> pa.Array:
+        points = to_matrix(scaled, dims)
+        first, distances = closest(points, positions)
+        final, moving = first.copy(), np.flatnonzero(is_micro[first])
+        for slot, places in rows_by_value(first[moving]):
+            members = moving[places]
+            others = np.flatnonzero((positions != positions[slot]).any(1))
+            if len(others):
+                best, distances[members] = closest(points[members], positions[others])
+                final[members] = others[best]
+        names = ["initial_cluster_id", "cluster_id", "score"]
+        return pa.StructArray.from_arrays([ids[first], ids[final], distances], names)
+
+    return find_final_center.asNondeterministic()("scaled")
+
+
 def _count_routes(rows: DataFrame, census: Census) -> DataFrame:
     """Count micro-cluster members by `route`: their nearest slots, up to the first normal one."""
     centers, is_micro = census.centers, census.is_micro
@@ -107,8 +114,7 @@ def _count_routes(rows: DataFrame, census: Census) -> DataFrame:
         steps = slots[np.arange(slots.shape[1]) < lengths[:, None]]
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), steps)
 
-    in_micro_cluster = F.col("cluster_id").isin(centers.ids[is_micro].tolist())
-    members = assign_clusters(rows, centers).where(in_micro_cluster)
+    members = assign_clusters(rows, centers).where(F.col("cluster_id").isin(census.micro_ids))
     return members.select(find_route("scaled").alias("route")).groupBy("route").count()
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.defaults import NEIGHBORS, SKIP
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.nearest import nearest
 from farpoint.operators.centers import Centers, with_fields
@@ -17,9 +18,6 @@ from farpoint.operators.scaling import ScaledPoints
 from farpoint.operators.statistics import BY_CLUSTER
 from farpoint.operators.tiled_search import all_neighbors, tiled_neighbors
 
-SKIP = 1
-NEIGHBORS = 4
-
 # In twelve dimensions, little of a ball lies beyond a plane at a quarter of its radius.
 APPROXIMATE_SLACK = 16.0
 

@@ -4,13 +4,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.defaults import PER_CLUSTER
 from farpoint.functions.columns import seeded_draw
 from farpoint.operators.lookup import broadcast_lookup
 from farpoint.operators.micro_clusters import Census
 from farpoint.operators.statistics import BY_CLUSTER, top_per_group
 
-PER_CLUSTER = 30
-
 
 def sampling_rates(census: Census, per_cluster: int = PER_CLUSTER) -> np.ndarray:
     """Return, by slot, the rate that on average takes `per_cluster` of the counted members."""

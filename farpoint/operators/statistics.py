@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.rules import RATIO_FACTOR, SIGMA_FACTOR, exceeds, ratio_limit, sigma_limit
+from farpoint.defaults import RATIO_FACTOR, SIGMA_FACTOR
+from farpoint.functions.rules import exceeds, ratio_limit, sigma_limit
 from farpoint.operators.centers import Centers
 from farpoint.operators.lookup import broadcast_lookup, group_lookup
 
@@ -37,8 +38,9 @@ def score_statistics(scored: DataFrame, keys: Sequence[str] = BY_CLUSTER) -> Dat
 
 
 def with_score_statistics(scored: DataFrame, keys: Sequence[str] = BY_CLUSTER) -> DataFrame:
-    """Add each row's group statistics, its own score included. This reads `scored` twice."""
-    return group_lookup(scored, score_statistics(scored, keys), keys)
+    """Add the `score_mean` and `score_std` of each row's group. This reads `scored` twice."""
+    groups = score_statistics(scored, keys).withColumnRenamed("size", "_size")
+    return group_lookup(scored, groups, keys, "_size").drop("_size")
 
 
 def flag(rows: DataFrame, limit: Column) -> DataFrame:

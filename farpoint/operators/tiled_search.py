@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.nearest import nearest
@@ -37,8 +37,10 @@ _FOUND = "neighbor_ids array<long>, distances array<double>, _visits array<long>
 
 
 def as_targets(rows: DataFrame, id_col: str, *others: str) -> DataFrame:
-    """Turn scaled rows into a table of targets: `target_id`, `scaled` and any other columns."""
-    return rows.select(F.col(id_col).cast("long").alias("target_id"), "scaled", *others)
+    """Turn scaled rows into targets. `target_id` is the id, or a hash if that is no integer."""
+    is_integer = isinstance(rows.schema[id_col].dataType, IntegralType)
+    target_id = F.col(id_col).cast("long") if is_integer else F.xxhash64(id_col)
+    return rows.select(target_id.alias("target_id"), "scaled", *others)
 
 
 def tiled_neighbors(

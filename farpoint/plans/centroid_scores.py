@@ -106,7 +106,9 @@ def cluster_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     points, centers = _inputs(spark, data_dir)
     clusters = judge_by_centroid(points, centers).groupBy("cluster_id")
     clusters = clusters.agg(
-        *(F.first(name).alias(name) for name in ("size", "score_mean", "score_std")),
+        F.count("*").alias("size"),
+        F.first("score_mean").alias("score_mean"),
+        F.first("score_std").alias("score_std"),
         F.max("score").alias("score_max"),
         F.first("score_limit").alias("score_limit"),
         F.count_if("is_outlier").alias("n_outliers"),

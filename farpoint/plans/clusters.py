@@ -3,10 +3,10 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from farpoint.defaults import SEED
 from farpoint.operators import diagnostics, sampling
 from farpoint.operators.centers import assign_clusters, count_members
 from farpoint.operators.features import usable_points
-from farpoint.operators.kmeans import SEED
 from farpoint.operators.micro_clusters import Census, assign_with_moves, dissolve_micro_clusters
 from farpoint.plans import inputs, sql
 from farpoint.sources.tables import read_table

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.defaults import CENTROID_K, NEIGHBOR_K, SIGMA_FACTOR
 from farpoint.detectors.centroid import CentroidDetector
 from farpoint.detectors.comparisons import sweep_k
-from farpoint.functions.rules import SIGMA_FACTOR
 from farpoint.operators.kmeans import Clustering, fit_kmeans, hashed_start, refine
 from farpoint.plans import inputs
 from farpoint.sources.stored import Journal
 from farpoint.sources.workspace import scratch_folder
 
+SWEPT_KS = (50, 70, 100)
+
 _CLUSTER = ("cluster_id", "center_x", "center_y", "size")
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit 50 centres, and save them with the bounds as a detector that can score later points."""
     points = inputs.points(spark, data_dir)
-    fit = fit_kmeans(points, k=50)
+    fit = fit_kmeans(points, CENTROID_K)
     detector = CentroidDetector.of(points.bounds, fit.centers, fit.statistics())
     detector.save(spark, model_path or scratch_folder(spark, "model"))
     return _clusters(spark, fit).select(*_CLUSTER, "cost")
@@ -25,20 +27,20 @@ def kmeans_fit(spark: SparkSession, data_dir: str, model_path: str | None = None
 
 def kmeans_fit_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 50 centres with Spark ML's own k-means, as a yardstick for `kmeans_fit`."""
-    fit = fit_kmeans(inputs.points(spark, data_dir), k=50, method="mllib")
+    fit = fit_kmeans(inputs.points(spark, data_dir), CENTROID_K, method="mllib")
     return _clusters(spark, fit).select(*_CLUSTER, "cost")
 
 
 def approx_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 70 centres to a small weighted summary alone, then measure them on all points."""
-    fit = fit_kmeans(inputs.points(spark, data_dir), k=70, max_iter=0)
+    fit = fit_kmeans(inputs.points(spark, data_dir), NEIGHBOR_K, max_iter=0)
     return _clusters(spark, fit).select(*_CLUSTER, "cost")
 
 
 def kmeans_fit_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 50 centres to the vectors, alike on any cluster; one row per centre and dimension."""
     vectors = inputs.vectors(spark, data_dir)
-    fit, iterations = refine(vectors, hashed_start(vectors, "vector_id", k=50))
+    fit, iterations = refine(vectors, hashed_start(vectors, "vector_id", CENTROID_K))
     coordinates = F.posexplode("center").alias("dim", "center")
     clusters = spark.createDataFrame(fit.statistics())
     return clusters.select("cluster_id", coordinates, "size", F.lit(iterations).alias("rounds"))
@@ -67,7 +69,7 @@ def kmeans_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 50, 70 and 100 centres and list every cluster's cost and outliers, to choose a k."""
-    clusters = inputs.with_center_axes(sweep_k(inputs.points(spark, data_dir), (50, 70, 100)))
+    clusters = inputs.with_center_axes(sweep_k(inputs.points(spark, data_dir), SWEPT_KS))
     return clusters.select("k", *_CLUSTER, "cost", "n_outliers")
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.defaults import SKIP
 from farpoint.detectors.neighbor import judge_by_landmarks, judge_by_sample, judge_within_clusters
 from farpoint.operators.centers import Centers
 from farpoint.operators.linkage import linked_groups
 from farpoint.operators.micro_clusters import Census
-from farpoint.operators.neighbors import APPROXIMATE_SLACK, SKIP, nearest_neighbors, other_neighbors
+from farpoint.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors, other_neighbors
 from farpoint.operators.statistics import flag_mean_ratio
 from farpoint.plans import inputs, sql
 from farpoint.sources.workspace import checkpoint
@@ -166,7 +167,8 @@ def sampling_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     sampled = sampled.selectExpr("point_id", "cluster_id", "is_outlier by_sample")
     exact = other_neighbors(points, "point_id").select("point_id", "score")
     both = flag_mean_ratio(checkpoint(sampled.join(exact, "point_id")))
-    return both.groupBy("cluster_id", "size").agg(
+    return both.groupBy("cluster_id").agg(
+        F.count("*").alias("size"),
         F.count_if("by_sample").alias("n_by_sample"),
         F.count_if("is_outlier").alias("n_by_all_points"),
         F.count_if(F.col("by_sample") & F.col("is_outlier")).alias("n_by_both"),

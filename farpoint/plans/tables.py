@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.defaults import RATIO_FACTOR
 from farpoint.detectors.centroid import detect_centroid_outliers
 from farpoint.detectors.neighbor import detect_sample_knn_outliers
 from farpoint.detectors.per_group import detect_outliers_per_group
 from farpoint.functions.columns import json_number
-from farpoint.functions.rules import RATIO_FACTOR
 from farpoint.operators.diagnostics import far_from_group, with_blame
 from farpoint.operators.scaling import scale_columns, scale_vectors
 from farpoint.plans import inputs, sql

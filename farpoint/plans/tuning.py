@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farpoint.defaults import PER_CLUSTER, SIZE_DIVISOR
 from farpoint.detectors import comparisons
 from farpoint.detectors.centroid import judge_by_centroid
 from farpoint.operators import labels
 from farpoint.operators.centers import assign_clusters
 from farpoint.operators.diagnostics import sweep_factors
 from farpoint.operators.lookup import group_lookup
-from farpoint.operators.micro_clusters import SIZE_DIVISOR
 from farpoint.operators.neighbors import knn_score
-from farpoint.operators.sampling import PER_CLUSTER, is_sampled
+from farpoint.operators.sampling import is_sampled
 from farpoint.operators.statistics import BY_CLUSTER, score_statistics, summary_rows
 from farpoint.plans import inputs, sql
 from farpoint.sources.tables import read_table

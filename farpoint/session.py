@@ -9,10 +9,7 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Delete a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
-# A stream remembers every id it has seen, which in the long run is more than the heap can hold.
-STREAM_SETTINGS = {
+    # A stream remembers every id it has seen, which in the long run is more than the heap can hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,7 +17,6 @@ STREAM_SETTINGS = {
 }
 
 
-def session_builder(long_running_streams: bool = False) -> SparkSession.Builder:
+def session_builder() -> SparkSession.Builder:
     """Start a session's configuration; the master and the shared folder come from the cluster."""
-    settings = SETTINGS | STREAM_SETTINGS if long_running_streams else SETTINGS
-    return SparkSession.builder.appName("farpoint").config(map=settings)
+    return SparkSession.builder.appName("farpoint").config(map=SETTINGS)

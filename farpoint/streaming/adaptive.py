@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.defaults import SIGMA_FACTOR
 from farpoint.functions import totals
-from farpoint.functions.rules import SIGMA_FACTOR, sigma_limit
+from farpoint.functions.rules import sigma_limit
 from farpoint.operators.centers import Centers, assign_clusters
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 from farpoint.operators.scaling import Bounds

@@ -19,22 +19,24 @@ def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: s
     """After each UTC day of `received_at`, move each centre to the mean of all it has been given.
 
     The result has each `center` and its `weight`, the latest day included; it is empty for bounds
-    of nothing. Batches must come in order of `received_at`, and may split a day or span many.
+    of nothing. Batches must come in order of `received_at`, and may split a day or span many. The
+    centres are saved after each day of each batch, and a step that is saved is never repeated.
     """
-    spark, journal = feed.sparkSession, Journal(feed.sparkSession, f"{folder}/centers")
+    spark = feed.sparkSession
+    journal = Journal(spark, f"{folder}/centers")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         state = _State.load(journal, start)
         for day in job.arrival_days(batch):
-            if state.step is None or [batch_id, day] > state.step:
-                rows = batch.where(F.col("day") == day)
-                state = replace(state.on(day).given(rows), step=[batch_id, day])
+            if (batch_id, day) > state.step:
+                state = state.on(day).given(batch.where(F.col("day") == day))
+                state = replace(state, step=(batch_id, day))
                 state.save(journal)
 
     def result() -> DataFrame:
         state = _State.load(journal, start)
-        centers = spark.createDataFrame(start.table(center=state.means(), weight=state.weights))
-        return centers.where(F.lit(bounds.count > 0))
+        table = start.table(center=state.centers.positions, weight=state.weights)
+        return spark.createDataFrame(table).where(F.lit(bounds.count > 0))
 
     points = bounds.scale(job.distinct_points(feed, "received_at"))
     points = job.with_arrival_day(points).select("day", "scaled")
@@ -43,48 +45,55 @@ def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: s
 
 @dataclass(frozen=True, eq=False)
 class _State:
-    """The centres in force on `day`, the totals so far, and the last (batch, day) they include."""
+    """The centres and weights up to `step`, a (batch, day), and those that `day` began with."""
 
     centers: Centers
-    sums: np.ndarray
     weights: np.ndarray
+    at_day_start: Centers
     day: int | None = None
-    step: list[int] | None = None
+    step: tuple[int, ...] = ()
 
     @classmethod
     def load(cls, journal: Journal, start: Centers) -> "_State":
         saved = journal.latest()
         if saved is None:
-            return cls(start, np.zeros(start.positions.shape), np.zeros(len(start), np.int64))
-        centers = Centers.from_record(saved["centers"], start.dims)
-        sums, weights = np.array(saved["sums"]), np.array(saved["weights"])
-        return cls(centers, sums, weights, saved["day"], saved["step"])
+            return cls(start, np.zeros(len(start), np.int64), start)
+        return cls(
+            Centers.from_record(saved["centers"], start.dims),
+            np.array(saved["weights"]),
+            Centers.from_record(saved["at_day_start"], start.dims),
+            saved["day"],
+            tuple(saved["step"]),
+        )
 
     def save(self, journal: Journal) -> None:
-        totals = {"sums": self.sums.tolist(), "weights": self.weights.tolist()}
-        progress = {"day": self.day, "step": self.step}
-        journal.append({"centers": self.centers.to_record(), **totals, **progress})
-
-    def means(self) -> np.ndarray:
-        weights = self.weights[:, None]
-        return np.where(weights > 0, self.sums / np.maximum(weights, 1), self.centers.positions)
+        journal.append(
+            {
+                "centers": self.centers.to_record(),
+                "weights": self.weights.tolist(),
+                "at_day_start": self.at_day_start.to_record(),
+                "day": self.day,
+                "step": self.step,
+            }
+        )
 
     def on(self, day: int) -> "_State":
-        """Move the centres if a new day has begun."""
+        """Begin `day` if it is new. Stragglers of an earlier day count towards the open one."""
         if self.day is not None and day <= self.day:
             return self
-        return replace(self, centers=self.centers.moved_to(self.means()), day=day)
+        return replace(self, at_day_start=self.centers, day=day)
 
     def given(self, rows: DataFrame) -> "_State":
-        """Add each row to the totals of its nearest centre."""
+        """Add each row to the mean of the centre that was nearest when the day began."""
         dims = self.centers.dims
-        total = F.array(*(F.sum(F.col("scaled")[axis]) for axis in range(dims)))
-        clusters = assign_clusters(rows, self.centers).groupBy("cluster_id")
-        clusters = clusters.agg(F.count("*").alias("size"), total.alias("total"))
-        clusters = collect_small(clusters, "clusters")
-
-        slots = self.centers.slots_of(clusters)
-        sums, weights = self.sums.copy(), self.weights.copy()
-        sums[slots] += to_matrix(clusters["total"], dims)
-        weights[slots] += clusters["size"].to_numpy()
-        return replace(self, sums=sums, weights=weights)
+        mean = F.expr(f"array({', '.join(f'avg(scaled[{axis}])' for axis in range(dims))}) mean")
+        clusters = assign_clusters(rows, self.at_day_start).groupBy("cluster_id")
+        clusters = collect_small(clusters.agg(F.expr("count(*) size"), mean), "clusters")
+
+        slots, sizes = self.centers.slots_of(clusters), clusters["size"].to_numpy()
+        positions, weights = self.centers.positions.copy(), self.weights.copy()
+        weights[slots] += sizes
+        share = (sizes / weights[slots])[:, None]
+        positions[slots] *= 1 - share
+        positions[slots] += share * to_matrix(clusters["mean"], dims)
+        return replace(self, centers=self.centers.moved_to(positions), weights=weights)

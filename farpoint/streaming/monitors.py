@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.rules import SIGMA_FACTOR, sigma_limit
+from farpoint.defaults import SIGMA_FACTOR, SIZE_DIVISOR
+from farpoint.functions.rules import sigma_limit
 from farpoint.operators.centers import Centers, assign_clusters
-from farpoint.operators.micro_clusters import SIZE_DIVISOR
 from farpoint.operators.scaling import Bounds
 from farpoint.operators.statistics import BY_CLUSTER, score_statistics
 from farpoint.streaming import job

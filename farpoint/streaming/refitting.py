@@ -5,8 +5,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.defaults import CENTROID_K, SIGMA_FACTOR
 from farpoint.detectors.centroid import CentroidDetector
-from farpoint.functions.rules import SIGMA_FACTOR
 from farpoint.operators.lookup import collect_small
 from farpoint.operators.scaling import ScaledPoints, scale_columns
 from farpoint.sources.stored import AppendTable, Journal
@@ -26,7 +26,7 @@ LOOKAHEAD_DAYS = 14
 class RefitPolicy:
     """When the detector is replaced, and how the next one is fitted."""
 
-    k: int = 50
+    k: int = CENTROID_K
     factor: float = SIGMA_FACTOR
     # A day has drifted if its alert rate is this many times the usual one, with enough alerts.
     rate_multiple: float = 2.0

@@ -26,7 +26,7 @@ SEARCHED_MODELS = {
 MODELS = JOINED_MODELS | SEARCHED_MODELS
 
 ON_BORDERS_AND_TIES = RNG.integers(-8, 73, (3_000, 2)) / 64
-FAR_OUTSIDE = RNG.normal(0, 50, (500, 2))
+FAR_OUTSIDE = np.vstack([RNG.normal(0, 50, (500, 2)), RNG.normal(0, 1e30, (20, 2))])
 POINTS = np.vstack([ON_BORDERS_AND_TIES, RNG.random((3_000, 2)) ** 3, FAR_OUTSIDE])
 
 

@@ -43,10 +43,14 @@ def test_the_detectors_find_the_planted_points_with_their_own_fit(spark):
 
 def test_any_numeric_columns_will_do_and_the_others_pass_through(spark):
     values = "int(id % 7) a", "cast(id % 5 AS decimal(9, 2)) b", "float(if(id = 3, 900, id % 3)) c"
-    rows = spark.range(500).selectExpr("id", *values, "map('n', id) notes")
-    flagged = farpoint.detect_centroid_outliers(scale_columns(rows, ["a", "b", "c"]), k=1)
-    assert flagged_ids(flagged) == {3}
-    assert column(flagged, "notes") == column(rows, "notes")
+    others = "map('n', id) size", "concat('row ', id) name"
+    points = scale_columns(spark.range(500).selectExpr("id", *values, *others), ["a", "b", "c"])
+    for flagged in (
+        farpoint.detect_centroid_outliers(points, k=1),
+        farpoint.detect_sample_knn_outliers(points, "name", k=1),
+    ):
+        assert flagged_ids(flagged) == {3}
+        assert column(flagged, "size") == column(points.rows, "size")
 
 
 def test_sources_too_large_for_one_task_are_fitted_in_slices(spark, skewed_dir, monkeypatch):

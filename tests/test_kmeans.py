@@ -30,9 +30,9 @@ def test_assignment_and_silhouette_agree_with_spark_ml(spark):
 
 
 def test_refined_centres_are_identical_under_any_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "DIRECT_MERGE_PARTITIONS", 4)
+    monkeypatch.setattr(blocks, "COLLECTED_SUMMARIES", 3)
     points, results = already_scaled(spark, CLOUD), []
-    for partitions in (1, 3, 7):
+    for partitions in (1, 3, 17):
         layout = ScaledPoints(points.rows.repartition(partitions), points.bounds)
         results.append(refine(layout, hashed_start(layout, "id", k=6), max_iter=3)[0].centers)
     assert results[0].to_record() == results[1].to_record() == results[2].to_record()

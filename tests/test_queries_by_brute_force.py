@@ -40,6 +40,7 @@ QUERIES = [
     neighbor_scores.approx_vector_knn_score,
     preparation.approx_trimmed_bounds,
     streams.stream_kmeans_update,
+    streams.stream_refit_on_drift,
     tables.detect_event_outliers,
     tables.detect_outliers_per_source,
     tables.detect_vector_knn_outliers,
@@ -320,6 +321,35 @@ def test_stream_kmeans_update(run, data_dir):
     assert_array_equal(result.weight, np.bincount(slots, minlength=len(ids)))
 
 
+def test_stream_refit_on_drift_judges_by_the_history_until_a_day_drifts(run, data_dir):
+    result = run(streams.stream_refit_on_drift, "received_at", "point_id")
+    history, points = brute.points(data_dir)
+    if history.empty:
+        assert result.empty
+        return
+    centers = plane(run(fitting.kmeans_fit, "cluster_id"), "center_")
+    history_slots, history_scores = brute.assign(points, centers)
+    mean, std = brute.statistics(history_scores, history_slots)
+    limits = np.full(len(centers), np.nan)
+    limits[history_slots] = mean + 5 * std
+
+    feed = brute.arrivals(data_dir)
+    slots, scores = brute.assign(brute.scale(plane(feed), by=plane(history)), centers)
+    alerts, day = pd.Series(scores > limits[slots]), feed.received_at.dt.floor("D")
+    day_before = alerts.groupby(day).agg(["sum", "mean"]).shift()
+    usual_rate = brute.sigma_flags(history_scores, history_slots).mean()
+    follows_drift = day.map((day_before["sum"] >= 10) & (day_before["mean"] > 2 * usual_rate))
+    first = ~(follows_drift & (day >= day.min() + pd.Timedelta(days=5))).cummax()
+
+    assert_array_equal(result.point_id, feed.point_id)
+    assert_array_equal(result.model_version == 0, first)
+    assert result.model_version.is_monotonic_increasing
+    assert_array_equal(result.cluster_id[first], slots[first])
+    assert_close(result.score[first], scores[first])
+    assert_close(result.score_limit[first], limits[slots][first])
+    assert_array_equal(result.is_alert, result.score > result.score_limit)
+
+
 def test_compare_fitted_detectors_lists_where_the_two_jobs_differ(spark, skewed_dir, tmp_path):
     files = inputs.line_files(spark, skewed_dir, "hard_lines")
     first, second = (

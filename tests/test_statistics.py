@@ -44,7 +44,7 @@ def test_too_many_groups_to_broadcast_give_the_same_statistics(spark, monkeypatc
     table = {"id": np.arange(3_000), "key": pa.array(groups, mask=groups < 0), "score": scores}
     rows = spark.createDataFrame(pa.table(table))
     result = sorted_rows(with_score_statistics(rows, ["key"]), "id")
-    assert list(result) == [*table, "size", "score_mean", "score_std"]
+    assert list(result) == [*table, "score_mean", "score_std"]
     brute.assert_close(result[["score_mean", "score_std"]].T, brute.statistics(scores, groups))
 
 

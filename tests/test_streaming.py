@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farpoint import Bounds, Centers, CentroidDetector, NeighborDetector, scale_columns
 from farpoint.plans import inputs
-from farpoint.session import STREAM_SETTINGS
 from farpoint.sources.stored import AppendTable, Journal, SnapshotTable
 from farpoint.sources.tables import stream_table
 from farpoint.streaming import alerts, monitors
@@ -149,11 +148,8 @@ def test_a_score_equal_to_all_earlier_ones_never_alerts(spark, tmp_path):
     assert raised.select("point_id", "n_before").collect() == [(400, 400)]
 
 
-def test_a_started_job_keeps_running_with_its_state_on_disk(spark, tmp_path):
-    session = spark.newSession()
-    for name, value in STREAM_SETTINGS.items():
-        session.conf.set(name, value)
-    inbox = Inbox(session, tmp_path)
+def test_a_started_job_keeps_running(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
     feed = inbox.deliver(feed_of([1], [0], [(1, 1)]))
     job = alerts.raise_alerts(feed, ALERTS_ON_ALL, str(tmp_path / "job"))
     query = job.start(every="100 milliseconds")
