@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from farpoint.defaults import CENTROID_K, NEIGHBOR_K, RATIO_FACTOR, SEED, SIGMA_FACTOR
+from farpoint.detectors.calibrated import Detector, limits_record
 from farpoint.functions.rules import RULES
 from farpoint.operators.centers import Centers, assign_clusters, with_center
 from farpoint.operators.kmeans import fit_kmeans
@@ -21,7 +22,6 @@ from farpoint.operators.statistics import (
     flag_sigma,
     score_statistics,
 )
-from farpoint.sources.stored import Journal
 
 
 def detect_centroid_outliers(
@@ -67,7 +67,7 @@ def judge_by_centroid(
 
 
 @dataclass(frozen=True, eq=False)
-class CentroidDetector:
+class CentroidDetector(Detector):
     """The bounds, centres and per-slot limits of a history; NaN where it had under two points."""
 
     bounds: Bounds
@@ -104,26 +104,14 @@ class CentroidDetector:
         return cls(bounds, centers, mean + std * factor)
 
     def judge(self, rows: DataFrame) -> DataFrame:
-        """Score and flag rows with usable `features`, each on its own."""
         scored = assign_clusters(self.bounds.scale(rows), self.centers)
         return flag_by_limits(scored, self.centers, self.limits)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the detector in a folder, where it supersedes any stored before."""
-        Journal(spark, path).append(self.to_record())
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CentroidDetector":
-        record = Journal(spark, path).latest()
-        if record is None:
-            raise FileNotFoundError(f"no detector is saved in {path}")
-        return cls.from_record(record)
-
     def to_record(self) -> dict:
         return {
             "bounds": self.bounds.to_record(),
             "centers": self.centers.to_record(),
-            "limits": [None if np.isnan(limit) else limit for limit in self.limits.tolist()],
+            "limits": limits_record(self.limits),
         }
 
     @classmethod

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.defaults import NEIGHBOR_K, PER_CLUSTER, RATIO_FACTOR, SEED
+from farpoint.detectors.calibrated import Detector, limits_record
 from farpoint.operators.centers import Centers, count_members, with_center
 from farpoint.operators.kmeans import fit_kmeans
 from farpoint.operators.lookup import broadcast_lookup, collect_small
@@ -106,7 +107,7 @@ def _flag(scored: DataFrame, factor: float) -> DataFrame:
 
 
 @dataclass(frozen=True, eq=False)
-class NeighborDetector:
+class NeighborDetector(Detector):
     """The bounds, micro-clusters and per-slot limits of a history, scored against landmarks."""
 
     bounds: Bounds
@@ -122,17 +123,35 @@ class NeighborDetector:
         landmarks: DataFrame,
         factor: float = RATIO_FACTOR,
     ) -> "NeighborDetector":
-        census, targets = Census.take(history.rows, centers), collect_small(landmarks, "landmarks")
+        """Take the limits from the history's scores against `landmarks`, a table of targets."""
+        census = Census.take(history.rows, centers)
+        targets = collect_small(landmarks.select("target_id", "scaled"), "landmarks")
         scored = _score(history.keep().spread(), census, targets)
         statistics = collect_small(score_statistics(scored), "clusters")
         limits = centers.by_slot(statistics, "score_mean", np.nan) * factor
         return cls(history.bounds, census, targets, limits)
 
     def judge(self, rows: DataFrame) -> DataFrame:
-        """Score and flag rows with usable `features`, each on its own."""
         scored = _score(self.bounds.scale(rows), self.census, self.landmarks)
         return flag_by_limits(scored, self.census.centers, self.limits)
 
+    def to_record(self) -> dict:
+        return {
+            "bounds": self.bounds.to_record(),
+            "centers": self.census.centers.to_record(),
+            "sizes": self.census.sizes.tolist(),
+            "min_size": self.census.min_size,
+            "landmarks": self.landmarks.to_pydict(),
+            "limits": limits_record(self.limits),
+        }
+
+    @classmethod
+    def from_record(cls, record: dict) -> "NeighborDetector":
+        bounds = Bounds.from_record(record["bounds"])
+        centers = Centers.from_record(record["centers"], bounds.dims)
+        census = Census(centers, np.array(record["sizes"]), record["min_size"])
+        return cls(bounds, census, pa.table(record["landmarks"]), np.array(record["limits"], float))
+
 
 def _score(rows: DataFrame, census: Census, landmarks: pa.Table) -> DataFrame:
     found = broadcast_neighbors(assign_with_moves(rows, census), landmarks, census.centers.dims)

@@ -1,7 +1,5 @@
 """K-means over all points. A pass sends only per-cluster totals out of each task."""
 
-import zlib
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,13 +9,14 @@ from pyspark.ml.functions import array_to_vector
 
 from farpoint.defaults import MAX_ITER, SEED
 from farpoint.functions import totals
-from farpoint.functions.arrays import distinct_rows, to_matrix
+from farpoint.functions.arrays import to_matrix
 from farpoint.functions.columns import seeded_digest
 from farpoint.functions.nearest import closest
 from farpoint.functions.small_kmeans import small_kmeans
 from farpoint.operators.blocks import PointBlocks, cached_blocks
 from farpoint.operators.centers import Centers
 from farpoint.operators.scaling import ScaledPoints
+from farpoint.operators.summary import summarise_points
 from farpoint.sources.stored import Journal
 
 METHODS = ("summary", "mllib")
@@ -28,8 +27,7 @@ SETTLED_GAIN = 0.005
 # A refinement ends when no centre moves by more than this squared distance.
 SETTLED_MOVE = 1e-8
 
-# Each sample behind a summary takes one point in a hundred, within these limits.
-SAMPLE_ROWS = (2_500, 25_000)
+# Iterations on the summary cost no pass over the points, so there can be many.
 SUMMARY_MAX_ITER = 50
 
 
@@ -95,8 +93,8 @@ def fit_kmeans(
 ) -> Clustering:
     """Fit `k` centres, or one per distinct point if there are fewer.
 
-    `summary` starts from centres fitted to a small weighted sample and usually needs two or three
-    full iterations. `mllib` leaves the fit to Spark ML. Both depend on how the rows lie in files;
+    `summary` starts from centres fitted to a small weighted sample and needs few iterations on
+    all points. `mllib` leaves the fit to Spark ML. Both depend on how the rows lie in files;
     for a result that does not, `refine` the `hashed_start`.
     """
     if method not in METHODS:
@@ -122,25 +120,6 @@ def fit_blocks(
     return clustering
 
 
-def summarise_points(blocks: PointBlocks, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Draw weighted points that stand for all points in a fit of `k` centres.
-
-    A uniform sample finds the bulk. A second one, drawn in proportion to the distance from that
-    bulk, finds the far-off clumps that carry much of the cost. More follow only while copies of a
-    few positions crowd out the rest.
-    """
-    size = int(np.clip(blocks.count // 100, *SAMPLE_ROWS))
-    points, chances, rough = np.empty((0, blocks.dims)), [], None
-    while True:
-        drawn, chance = _priority_sample(blocks, rough, size, (seed, len(chances)))
-        points = np.vstack([points, drawn])
-        chances.append(chance)
-        summary = distinct_rows(points, 1 / sum(chance(points) for chance in chances))
-        if len(drawn) < size or (rough is not None and len(summary[0]) >= k):
-            return summary
-        rough, _ = small_kmeans(*summary, k, seed, max_iter=0)
-
-
 def hashed_start(points: ScaledPoints, id_col: str, k: int, seed: int = SEED) -> Centers:
     """Take the `k` points whose ids hash lowest as start centres, whatever the order of rows."""
     rows = points.rows.select(seeded_digest(id_col, "init", seed).alias("digest"), id_col, "scaled")
@@ -190,33 +169,6 @@ def _step(blocks: PointBlocks, centers: Centers, trim_factor: float | None) -> C
 
 def _mllib_centers(points: ScaledPoints, k: int, seed: int, max_iter: int) -> Centers:
     vectors = points.spread().select(array_to_vector("scaled").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter).fit(vectors)
+    # The block solver fails on a table of one row.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, solver="row").fit(vectors)
     return Centers.numbered(np.array(model.clusterCenters()))
-
-
-def _priority_sample(
-    blocks: PointBlocks, away_from: np.ndarray | None, size: int, seeds: tuple[int, ...]
-) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
-    """Draw up to `size` points in one pass, uniformly or by their distance from given centres.
-
-    Also return a function for each point's chance of being drawn (Duffield, Lund and Thorup, 2007).
-    """
-
-    def weigh(points: np.ndarray) -> np.ndarray:
-        return np.ones(len(points)) if away_from is None else closest(points, away_from)[1]
-
-    def highest(*parts: np.ndarray) -> np.ndarray:
-        rows = np.vstack(parts)
-        return rows[np.argpartition(-rows[:, 0], size)[: size + 1]] if len(rows) > size else rows
-
-    def prioritise(points: np.ndarray) -> np.ndarray:
-        # Seeding by content gives a block the same draws in whichever task it is read.
-        draws = 1 - np.random.default_rng([*seeds, zlib.crc32(points)]).random(len(points))
-        priorities = weigh(points) / draws
-        return highest(np.column_stack([priorities, points])[priorities > 0])
-
-    rows = blocks.fold(prioritise, highest)
-    if len(rows) <= size:
-        return rows[:, 1:], lambda points: np.sign(weigh(points))
-    threshold, drawn = rows[:, 0].min(), np.delete(rows, rows[:, 0].argmin(), 0)
-    return drawn[:, 1:], lambda points: np.minimum(1, weigh(points) / threshold)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.rules import RULES, exceeds
-from farpoint.operators.statistics import summary_rows, top_per_group
+from farpoint.operators.ranking import top_per_group
+from farpoint.operators.statistics import summary_rows
 from farpoint.sources.workspace import checkpoint
 
 # One id in this many is held out from training.

@@ -8,7 +8,8 @@ from farpoint.defaults import PER_CLUSTER
 from farpoint.functions.columns import seeded_draw
 from farpoint.operators.lookup import broadcast_lookup
 from farpoint.operators.micro_clusters import Census
-from farpoint.operators.statistics import BY_CLUSTER, top_per_group
+from farpoint.operators.ranking import highest_per_cluster
+from farpoint.operators.statistics import BY_CLUSTER
 
 
 def sampling_rates(census: Census, per_cluster: int = PER_CLUSTER) -> np.ndarray:
@@ -44,5 +45,5 @@ def fixed_size_sample(
     assigned: DataFrame, id_col: str, seed: int, per_cluster: int = PER_CLUSTER
 ) -> DataFrame:
     """Draw exactly `per_cluster` rows from each cluster, or all rows of a smaller one."""
-    order = [F.xxhash64(F.lit(seed), id_col), F.col(id_col)]
-    return top_per_group(assigned, BY_CLUSTER, order, per_cluster, "_rank").drop("_rank")
+    draw = F.xxhash64(F.lit(seed), id_col)
+    return highest_per_cluster(assigned, draw, id_col, per_cluster, "_rank").drop("_rank")

@@ -20,8 +20,8 @@ from farpoint.functions.nearest import nearest
 from farpoint.functions.tiling import Tiling, samples_per_tile
 from farpoint.operators.centers import with_fields
 from farpoint.operators.lookup import broadcast_lookup
+from farpoint.operators.ranking import top_per_group
 from farpoint.operators.scaling import ScaledPoints
-from farpoint.operators.statistics import top_per_group
 from farpoint.sources.workspace import checkpoint
 
 MIN_TILE_ROWS = 2_048

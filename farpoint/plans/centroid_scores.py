@@ -11,6 +11,7 @@ from farpoint.operators import diagnostics, statistics
 from farpoint.operators.centers import Centers, assign_clusters, for_every_center, score_by_center
 from farpoint.operators.clipping import sigma_clip
 from farpoint.operators.features import is_usable_point
+from farpoint.operators.ranking import highest_per_cluster
 from farpoint.operators.scaling import ScaledPoints
 from farpoint.plans import inputs, sql
 from farpoint.sources.tables import read_table
@@ -141,9 +142,8 @@ OUTLIER_DENSITY_GRID_SQL = _by_centroid_sql(
 
 def top_scores_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten highest scores of each cluster, flagged or not, for a person to look at."""
-    order = [F.desc("score"), F.asc("point_id")]
     flagged = _flagged(spark, data_dir)
-    top = statistics.top_per_group(flagged, ["cluster_id"], order, 10, "score_rank")
+    top = highest_per_cluster(flagged, F.col("score"), "point_id", 10, "score_rank")
     return top.select("cluster_id", "score_rank", "point_id", "x", "y", "score", "is_outlier")
 
 

@@ -16,6 +16,11 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read the text files that land in a folder as a stream of `file_name` and `line`."""
+    return spark.readStream.text(path).selectExpr("_metadata.file_name", "value line")
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Keep the rows whose `line` is a point."""
     return lines.where(is_point_line(F.col("line")))

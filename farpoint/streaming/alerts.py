@@ -5,22 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.detectors.centroid import CentroidDetector
-from farpoint.detectors.neighbor import NeighborDetector
+from farpoint.detectors.calibrated import Detector
 from farpoint.operators.features import usable_points
 from farpoint.sources.stored import SnapshotTable
 from farpoint.streaming import job
 from farpoint.streaming.job import StreamJob
 
-Detector = CentroidDetector | NeighborDetector
-
-ALERT_COLUMNS = ("point_id", "source_id", "observed_at", "x", "y", "cluster_id", "score")
 BURST_SCHEMA = "source_id long, first_at timestamp, last_at timestamp, n_alerts long"
 
 
 def raise_alerts(feed: DataFrame, detector: Detector, folder: str) -> StreamJob:
     """Append one alert for each point that scores above its cluster's limit."""
-    return job.appending(_alerts(feed, detector, [*ALERT_COLUMNS, "score_limit"]), folder)
+    point = ["point_id", "source_id", "observed_at", "x", "y"]
+    verdict = ["cluster_id", "score", "score_limit"]
+    return job.appending(_alerts(feed, detector, point + verdict), folder)
 
 
 def hourly_alert_rates(

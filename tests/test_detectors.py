@@ -1,13 +1,17 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import farpoint
 from farpoint import Centers, scale_columns
 from farpoint.detectors.neighbor import judge_by_sample
+from farpoint.functions.arrays import to_lists
 from farpoint.operators import grouped_kmeans, labels, lookup
 from farpoint.operators.micro_clusters import Census
+from farpoint.operators.tiled_search import as_targets
 from farpoint.plans import tables
 from tests import brute_force as brute
 from tests.frames import column, flagged_ids, plane_rows, sorted_rows
@@ -41,6 +45,35 @@ def test_the_detectors_find_the_planted_points_with_their_own_fit(spark):
     assert flagged_ids(farpoint.detect_sample_knn_outliers(points, "id", k=5)) == set(range(7))
 
 
+def test_saved_detectors_judge_as_before(spark, tmp_path):
+    points = scale_columns(plane_rows(spark, PLANTED))
+    landmarks = as_targets(points.rows.where("id % 10 = 9"), "id")
+    for detector, planted in [
+        (farpoint.CentroidDetector.calibrate(points, CENTERS), 4),
+        (farpoint.NeighborDetector.calibrate(points, CENTERS, landmarks), 7),
+    ]:
+        detector.save(spark, str(tmp_path))
+        loaded = type(detector).load(spark, str(tmp_path))
+        assert loaded.to_record() == detector.to_record()
+        assert flagged_ids(loaded.judge(points.rows)) == set(range(planted))
+    with pytest.raises(FileNotFoundError):
+        farpoint.CentroidDetector.load(spark, str(tmp_path))
+
+
+def test_a_larger_factor_flags_a_subset(spark):
+    points = scale_columns(plane_rows(spark, PLANTED))
+    loose, strict = (flagged_ids(farpoint.judge_by_centroid(points, CENTERS, f)) for f in (0.5, 5))
+    assert strict < loose
+
+
+def test_wide_single_precision_vectors(spark):
+    vectors = np.random.default_rng(0).normal(size=(600, 64)).astype(np.float32)
+    vectors[17] += 8
+    rows = spark.createDataFrame(pa.table({"id": np.arange(600), "features": to_lists(vectors)}))
+    points = farpoint.scale_vectors(rows, dims=64)
+    assert flagged_ids(farpoint.detect_sample_knn_outliers(points, "id", k=3)) == {17}
+
+
 def test_any_numeric_columns_will_do_and_the_others_pass_through(spark):
     values = "int(id % 7) a", "cast(id % 5 AS decimal(9, 2)) b", "float(if(id = 3, 900, id % 3)) c"
     others = "map('n', id) size", "concat('row ', id) name"

@@ -9,7 +9,8 @@ from farpoint import Centers, CentroidDetector, ScaledPoints, fit_kmeans
 from farpoint.operators import blocks
 from farpoint.operators.centers import assign_clusters
 from farpoint.operators.diagnostics import silhouette_by_cluster
-from farpoint.operators.kmeans import hashed_start, refine, summarise_points
+from farpoint.operators.kmeans import METHODS, fit_blocks, hashed_start, refine
+from farpoint.operators.summary import summarise_points
 from farpoint.plans import fitting, inputs
 from farpoint.sources.stored import Journal
 from tests import brute_force as brute
@@ -52,6 +53,14 @@ def test_a_stopped_refinement_resumes_with_the_same_result(spark, tmp_path, monk
         refine(points, Centers.numbered(CLOUD[:4]), journal=Journal(spark, tmp_path))
 
 
+def test_losing_the_cache_does_not_change_a_fit(spark):
+    points = already_scaled(spark, np.random.default_rng(2).random((20_000, 2)))
+    with blocks.cached_blocks(points) as packed:
+        before = fit_blocks(packed, k=10).centers
+        packed.blocks.unpersist(blocking=True)
+        assert fit_blocks(packed, k=10).centers.to_record() == before.to_record()
+
+
 def test_the_summary_is_small_and_keeps_rare_far_points(spark):
     bulk, far = np.random.default_rng(0).random((100_000, 2)) / 1e4, [[1.0, 1.0], [0.0, 1.0]]
     with blocks.cached_blocks(already_scaled(spark, [*bulk, *far])) as packed:
@@ -68,6 +77,12 @@ def test_heavy_copies_do_not_crowd_out_the_other_positions(spark):
     assert fit.costs.sum() == 0
 
 
+@pytest.mark.parametrize("method", METHODS)
+def test_a_single_point_is_its_own_centre(spark, method):
+    fit = fit_kmeans(already_scaled(spark, [(0.5, 0.25)]), k=50, method=method)
+    assert fit.centers.positions.tolist() == [[0.5, 0.25]]
+
+
 def test_a_fit_is_repeatable_and_leaves_nothing_cached(spark):
     points = already_scaled(spark, np.random.default_rng(1).random((20_000, 2)))
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()

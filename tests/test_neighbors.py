@@ -34,6 +34,10 @@ def test_neighbor_score(spark, sample, point, score):
     assert column(scored, "score") == [score]
 
 
+def test_a_lone_point_has_no_neighbors_and_no_score(spark):
+    assert other_neighbors(already_scaled(spark, [(1, 1)]), "id").collect() == [(0, [], None)]
+
+
 def test_tiled_join_is_exact_with_hot_positions_and_far_points(spark, small_tiles):
     rng = np.random.default_rng(0)
     points, targets = skewed_positions(rng, 3_000).round(), skewed_positions(rng, 2_000).round()

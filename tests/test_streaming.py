@@ -15,6 +15,7 @@ from farpoint import Bounds, Centers, CentroidDetector, NeighborDetector, scale_
 from farpoint.plans import inputs
 from farpoint.sources.stored import AppendTable, Journal, SnapshotTable
 from farpoint.sources.tables import stream_table
+from farpoint.sources.text import stream_lines
 from farpoint.streaming import alerts, monitors
 from farpoint.streaming.adaptive import adaptive_alerts
 from farpoint.streaming.following import following_centers
@@ -127,6 +128,16 @@ def test_a_crash_between_the_two_outputs_loses_and_repeats_no_line(spark, tmp_pa
     assert sorted(row.line for row in rejected) == sorted(BAD_LINES * 2)
 
 
+def test_text_files_are_ingested_as_they_land(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # Each file has one deliberately corrupt line, made up for this test.
+    for name, content in {"a.txt": "1,2\n3,", "b.txt": "x,y\n.5,-4"}.items():
+        (inbox / name).write_text(content)
+        points = ingest_lines(stream_lines(spark, str(inbox)), str(tmp_path / "job")).catch_up()
+    assert sorted(points.collect()) == [("a.txt", 1, 2), ("b.txt", 0.5, -4)]
+
+
 def test_a_late_alert_joins_the_bursts_it_touches(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
 
