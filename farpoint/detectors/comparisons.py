@@ -7,12 +7,13 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.defaults import CENTROID_K, NEIGHBOR_K, RATIO_FACTOR, SEED
 from farpoint.detectors.centroid import CentroidDetector
 from farpoint.detectors.neighbor import judge_by_landmarks, judge_by_sample
+from farpoint.functions.draws import quick_draw
 from farpoint.functions.rules import exceeds, sigma_limit
 from farpoint.operators.blocks import cached_blocks
 from farpoint.operators.centers import Centers, assign_under_models
@@ -55,9 +56,10 @@ def detect_by_both(
     seed: int = SEED,
 ) -> DataFrame:
     """Do as `judge_by_both`, with a fit for each detector and a sample in place of landmarks."""
+    points = points.keep(id_col, "features")
     first, second = _fit_each(points, [centroid_k, neighbor_k], seed)
     census = Census.of(second.centers, second.sizes, neighbor_k)
-    by_knn = judge_by_sample(points.keep(id_col, "features"), census, id_col, seed=seed)
+    by_knn = judge_by_sample(points, census, id_col, quick_draw(id_col, seed))
     detector = CentroidDetector.of(points.bounds, first.centers, first.statistics())
     return _add_centroid_verdict(by_knn, detector, id_col)
 
@@ -87,9 +89,9 @@ def sweep_sample_sizes(
     points: ScaledPoints,
     centers: Centers,
     id_col: str,
+    draw: Column,
     sizes: Sequence[int],
     factor: float = RATIO_FACTOR,
-    seed: int = SEED,
 ) -> DataFrame:
     """Run the neighbour detector at each sample size, on one assignment and one set of draws.
 
@@ -98,7 +100,7 @@ def sweep_sample_sizes(
     points, census = points.keep(id_col), Census.take(points.rows, centers)
 
     def ticketed(rows: DataFrame) -> DataFrame:
-        return with_tickets(assign_with_moves(rows, census), census, id_col, seed)
+        return with_tickets(assign_with_moves(rows, census), census, draw)
 
     largest_sample = checkpoint(ticketed(points.rows).where(is_sampled(max(sizes))))
     rows = points.spread()
@@ -124,12 +126,13 @@ def count_flags_over_seeds(
 
     Returns the points that any run flags, with their `features` and `n_flagged`.
     """
+    points = points.keep(id_col, "features")
     with cached_blocks(points) as blocks:
 
         def outliers(seed: int) -> DataFrame:
             fit = fit_blocks(blocks, k, seed)
             census = Census.of(fit.centers, fit.sizes, k)
-            flagged = judge_by_sample(points.keep(id_col, "features"), census, id_col, seed=seed)
+            flagged = judge_by_sample(points, census, id_col, quick_draw(id_col, seed))
             return flagged.where("is_outlier").select(id_col, "features")
 
         runs = _side_by_side(points.rows.sparkSession, outliers, seeds)

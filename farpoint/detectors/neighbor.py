@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.defaults import NEIGHBOR_K, PER_CLUSTER, RATIO_FACTOR, SEED
 from farpoint.detectors.calibrated import Detector, limits_record
+from farpoint.functions.draws import quick_draw
 from farpoint.operators.centers import Centers, count_members, with_center
 from farpoint.operators.kmeans import fit_kmeans
 from farpoint.operators.lookup import broadcast_lookup, collect_small
@@ -48,7 +49,7 @@ def detect_sample_knn_outliers(
     """Fit `k` centres, then do as `judge_by_sample`; also adds `initial_center`."""
     clustering = fit_kmeans(points, k, seed, method=method)
     census = Census.of(clustering.centers, clustering.sizes, k)
-    flagged = judge_by_sample(points, census, id_col, factor, per_cluster, seed)
+    flagged = judge_by_sample(points, census, id_col, quick_draw(id_col, seed), factor, per_cluster)
     return with_center(flagged, census.centers, "initial_cluster_id", "initial_center")
 
 
@@ -56,9 +57,9 @@ def judge_by_sample(
     points: ScaledPoints,
     census: Census,
     id_col: str,
+    draw: Column,
     factor: float = RATIO_FACTOR,
     per_cluster: int = PER_CLUSTER,
-    seed: int = SEED,
 ) -> DataFrame:
     """Score against a sample of about `per_cluster` points per cluster, marked in `is_sample`.
 
@@ -66,10 +67,10 @@ def judge_by_sample(
     points that moved into it. The neighbour search therefore checks its size.
     """
     assigned = assign_with_moves(points.rows, census)
-    sample = as_targets(stratified_sample(assigned, census, id_col, seed, per_cluster), id_col)
+    sample = as_targets(stratified_sample(assigned, census, draw, per_cluster), id_col)
     found = nearest_neighbors(points.spread(), sample, id_col, points.bounds.dims)
-    rows = with_tickets(assign_with_moves(found, census), census, id_col, seed)
-    # Only a point at distance 0 from the sample can be in it, which spares the others their hash.
+    rows = with_tickets(assign_with_moves(found, census), census, draw)
+    # Only a point at distance 0 from the sample can be in it, which spares the others their draw.
     rows = rows.withColumn("is_sample", F.expr("get(distances, 0) <=> 0") & is_sampled(per_cluster))
     return _flag(with_neighbor_score(rows.drop("ticket")), factor)
 

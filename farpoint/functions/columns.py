@@ -27,20 +27,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def seeded_digest(id_col: str, purpose: str, seed: int) -> Column:
-    """Return a random-looking hex string that depends only on the id, the purpose and the seed.
-
-    Unlike `rand`, it is the same under any partitioning and after any task retry.
-    """
-    return F.md5(F.concat(F.lit(f"{purpose}:{seed}:"), F.col(id_col).cast("string")))
-
-
-def seeded_draw(id_col: str, purpose: str, seed: int) -> Column:
-    """Return the first 32 bits of `seeded_digest` as a uniform number in [0, 1)."""
-    digits = F.substring(seeded_digest(id_col, purpose, seed), 1, 8)
-    return F.conv(digits, 16, 10).cast("long") / float(2**32)
-
-
 def json_number(document: str, field: str) -> Column:
     """Return a top-level number of a JSON object; null for any other value and for invalid JSON."""
     # Spark's parser ignores whatever follows the first value. Inside an array it has to read on.

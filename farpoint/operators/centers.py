@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.columns import squared_distance
 from farpoint.functions.nearest import closest
-from farpoint.operators.cell_join import Candidates, join_nearest
-from farpoint.operators.lookup import broadcast_lookup, collect_small
+from farpoint.operators.cell_join import CELLS, Candidates, join_nearest
+from farpoint.operators.lookup import BROADCAST_ROWS, broadcast_lookup, collect_small
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,7 +101,7 @@ def assign_clusters(rows: DataFrame, centers: Centers) -> DataFrame:
 def assign_under_models(rows: DataFrame, models: dict[str | int, Centers], key: str) -> DataFrame:
     """Assign under several models, in the plane by one scan: a row per point and model `key`."""
     candidates = [centers.candidates for centers in models.values()]
-    if all(candidates):
+    if all(candidates) and len(models) * CELLS <= BROADCAST_ROWS:
         rows = rows.select("*", F.posexplode(F.lit(list(models))).alias("_model", key))
         return join_nearest(rows, candidates, "_model").drop("_model")
     runs = (assign_clusters(rows.withColumn(key, F.lit(name)), models[name]) for name in models)

@@ -37,10 +37,10 @@ def far_from_group(rows: DataFrame, keys: Sequence[str], dims: int, factor: floa
 
     Adds the group's `center`, the `score` against it, and `score_mean`.
     """
-    groups = checkpoint(group_centers(rows, keys, dims).where("spread > 0"))
+    groups = checkpoint(group_centers(rows, keys, dims))
     rows = group_lookup(rows, groups.withColumnRenamed("spread", "score_mean"), keys)
     scored = rows.withColumn("score", computed_once(squared_distance("scaled", "center", dims)))
-    return scored.where(exceeds(ratio_limit(factor)))
+    return scored.where((F.col("score_mean") > 0) & exceeds(ratio_limit(factor)))
 
 
 def with_blame(scored: DataFrame, dims: int) -> DataFrame:

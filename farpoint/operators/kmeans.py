@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from farpoint.defaults import MAX_ITER, SEED
 from farpoint.functions import totals
 from farpoint.functions.arrays import to_matrix
-from farpoint.functions.columns import seeded_digest
+from farpoint.functions.draws import portable_digest
 from farpoint.functions.nearest import closest
 from farpoint.functions.small_kmeans import small_kmeans
 from farpoint.operators.blocks import PointBlocks, cached_blocks
@@ -122,7 +122,8 @@ def fit_blocks(
 
 def hashed_start(points: ScaledPoints, id_col: str, k: int, seed: int = SEED) -> Centers:
     """Take the `k` points whose ids hash lowest as start centres, whatever the order of rows."""
-    rows = points.rows.select(seeded_digest(id_col, "init", seed).alias("digest"), id_col, "scaled")
+    digest = portable_digest(id_col, "init", seed).alias("digest")
+    rows = points.rows.select(digest, id_col, "scaled")
     first = rows.orderBy("digest", id_col).limit(k).toArrow()
     return Centers.numbered(to_matrix(first["scaled"], points.bounds.dims))
 

@@ -52,7 +52,7 @@ def group_lookup(
     """Add the columns of `groups`, which has one row per key and counts its rows in `size_col`.
 
     Few groups are broadcast, and the rows stay where they are. Many groups take a shuffle, in which
-    the largest are salted in proportion to their size.
+    the largest are salted in proportion to their size; only small groups may be left out.
     """
     table = collect_within(groups)
     if table is not None:

@@ -1,11 +1,11 @@
-"""Samples per cluster. Draws come from a hash of the id, so a seed always picks the same rows."""
+"""Samples per cluster. A `draw` is a column from `functions.draws`, fixed for each row."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.defaults import PER_CLUSTER
-from farpoint.functions.columns import seeded_draw
+from farpoint.functions.draws import quick_draw
 from farpoint.operators.lookup import broadcast_lookup
 from farpoint.operators.micro_clusters import Census
 from farpoint.operators.ranking import highest_per_cluster
@@ -17,15 +17,14 @@ def sampling_rates(census: Census, per_cluster: int = PER_CLUSTER) -> np.ndarray
     return np.minimum(1.0, per_cluster / np.maximum(census.sizes, 1))
 
 
-def with_tickets(assigned: DataFrame, census: Census, id_col: str, seed: int) -> DataFrame:
+def with_tickets(assigned: DataFrame, census: Census, draw: Column) -> DataFrame:
     """Add `ticket`, uniform between 0 and the size that the row's cluster has in the census.
 
     The census predates any moves. A moved clump thus gets the low rate of its large new cluster,
     is rarely sampled, and keeps a high neighbour score.
     """
     sized = broadcast_lookup(assigned, census.centers.table(_size=census.sizes), BY_CLUSTER)
-    ticket = seeded_draw(id_col, "sample", seed) * F.col("_size")
-    return sized.withColumn("ticket", ticket).drop("_size")
+    return sized.withColumn("ticket", draw * F.col("_size")).drop("_size")
 
 
 def is_sampled(per_cluster: int = PER_CLUSTER) -> Column:
@@ -34,10 +33,10 @@ def is_sampled(per_cluster: int = PER_CLUSTER) -> Column:
 
 
 def stratified_sample(
-    assigned: DataFrame, census: Census, id_col: str, seed: int, per_cluster: int = PER_CLUSTER
+    assigned: DataFrame, census: Census, draw: Column, per_cluster: int = PER_CLUSTER
 ) -> DataFrame:
     """Keep each row independently at its cluster's sampling rate."""
-    tickets = with_tickets(assigned, census, id_col, seed)
+    tickets = with_tickets(assigned, census, draw)
     return tickets.where(is_sampled(per_cluster)).drop("ticket")
 
 
@@ -45,5 +44,5 @@ def fixed_size_sample(
     assigned: DataFrame, id_col: str, seed: int, per_cluster: int = PER_CLUSTER
 ) -> DataFrame:
     """Draw exactly `per_cluster` rows from each cluster, or all rows of a smaller one."""
-    draw = F.xxhash64(F.lit(seed), id_col)
+    draw = quick_draw(id_col, seed)
     return highest_per_cluster(assigned, draw, id_col, per_cluster, "_rank").drop("_rank")

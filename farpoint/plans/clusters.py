@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.defaults import SEED
+from farpoint.functions.draws import portable_draw
 from farpoint.operators import diagnostics, sampling
 from farpoint.operators.centers import assign_clusters, count_members
 from farpoint.operators.features import usable_points
@@ -95,7 +96,8 @@ SAMPLING_RATES_SQL = sql.statement(
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the neighbour detector's sample: about 30 points per cluster, each on its own."""
     rows, census = _census(spark, data_dir)
-    sample = sampling.stratified_sample(assign_with_moves(rows, census), census, "point_id", SEED)
+    assigned = assign_with_moves(rows, census)
+    sample = sampling.stratified_sample(assigned, census, portable_draw("point_id"))
     return sample.select("point_id", "cluster_id", "x", "y")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farpoint.defaults import SKIP
 from farpoint.detectors.neighbor import judge_by_landmarks, judge_by_sample, judge_within_clusters
+from farpoint.functions.draws import portable_draw
 from farpoint.operators.centers import Centers
 from farpoint.operators.linkage import linked_groups
 from farpoint.operators.micro_clusters import Census
@@ -83,7 +84,7 @@ def outlier_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each point as sampled, as an outlier or as both, ready for a scatter plot."""
     points = inputs.points(spark, data_dir).keep("point_id", "x", "y")
     census = Census.take(points.rows, inputs.model(spark, data_dir, inputs.NEIGHBOR_MODEL))
-    flagged = judge_by_sample(points, census, "point_id")
+    flagged = judge_by_sample(points, census, "point_id", portable_draw("point_id"))
     return flagged.select("point_id", "x", "y", "cluster_id", "score", "is_outlier", "is_sample")
 
 
@@ -163,7 +164,7 @@ def sampling_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each cluster's outliers by the sample beside those by all points, under the same rule."""
     points = inputs.points(spark, data_dir).keep("point_id")
     census = Census.take(points.rows, inputs.model(spark, data_dir, inputs.NEIGHBOR_MODEL))
-    sampled = judge_by_sample(points, census, "point_id")
+    sampled = judge_by_sample(points, census, "point_id", portable_draw("point_id"))
     sampled = sampled.selectExpr("point_id", "cluster_id", "is_outlier by_sample")
     exact = other_neighbors(points, "point_id").select("point_id", "score")
     both = flag_mean_ratio(checkpoint(sampled.join(exact, "point_id")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farpoint.defaults import PER_CLUSTER, SIZE_DIVISOR
 from farpoint.detectors import comparisons
 from farpoint.detectors.centroid import judge_by_centroid
+from farpoint.functions.draws import portable_draw
 from farpoint.operators import labels
 from farpoint.operators.centers import assign_clusters
 from farpoint.operators.diagnostics import sweep_factors
@@ -119,7 +120,8 @@ def sample_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many outliers each sample size finds, and how many the usual size finds too."""
     points = inputs.points(spark, data_dir)
     centers = inputs.model(spark, data_dir, inputs.NEIGHBOR_MODEL)
-    rows = comparisons.sweep_sample_sizes(points, centers, "point_id", SWEPT_SAMPLE_SIZES)
+    draw = portable_draw("point_id")
+    rows = comparisons.sweep_sample_sizes(points, centers, "point_id", draw, SWEPT_SAMPLE_SIZES)
     flags = {size: F.col(f"outlier_at_{size}") for size in SWEPT_SAMPLE_SIZES}
     return summary_rows(
         rows,

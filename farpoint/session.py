@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A neighbour search has a fixed cost per batch.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50000",
     # With very many dimensions, split generated code instead of leaving it to the interpreter.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Delete a checkpoint once no DataFrame needs it.

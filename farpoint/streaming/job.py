@@ -13,6 +13,7 @@ from farpoint.operators.features import assemble_features, is_usable_point
 from farpoint.operators.lookup import collect_small
 from farpoint.sources.stored import SnapshotTable
 
+# Lengths of time, in microseconds.
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR

@@ -9,6 +9,7 @@ import farpoint
 from farpoint import Centers, scale_columns
 from farpoint.detectors.neighbor import judge_by_sample
 from farpoint.functions.arrays import to_lists
+from farpoint.functions.draws import portable_draw, quick_draw
 from farpoint.operators import grouped_kmeans, labels, lookup
 from farpoint.operators.micro_clusters import Census
 from farpoint.operators.tiled_search import as_targets
@@ -32,10 +33,11 @@ def test_the_centroid_detector_finds_lone_points_but_not_a_clump_with_a_centre(s
     assert flagged_ids(farpoint.judge_by_centroid(points, CENTERS)) == set(range(4))
 
 
-def test_the_neighbor_detector_finds_the_clump_too(spark):
+@pytest.mark.parametrize("draw", [portable_draw, quick_draw])
+def test_the_neighbor_detector_finds_the_clump_too(spark, draw):
     points = scale_columns(plane_rows(spark, PLANTED))
     census = Census.take(points.rows, CENTERS)
-    assert flagged_ids(judge_by_sample(points, census, "id")) == set(range(7))
+    assert flagged_ids(judge_by_sample(points, census, "id", draw("id"))) == set(range(7))
 
 
 def test_the_detectors_find_the_planted_points_with_their_own_fit(spark):

@@ -4,13 +4,15 @@ import numpy as np
 import pytest
 
 from farpoint import Centers
+from farpoint.functions.draws import portable_draw, quick_draw
 from farpoint.operators.micro_clusters import Census
 from farpoint.operators.sampling import fixed_size_sample, sampling_rates, stratified_sample
 
 CENSUS = Census(Centers.numbered(np.eye(4)), np.array([3_000, 30, 10, 0]), min_size=0)
 
 SAMPLERS = {
-    "by rate": lambda rows, seed: stratified_sample(rows, CENSUS, "id", seed),
+    "portable": lambda rows, seed: stratified_sample(rows, CENSUS, portable_draw("id", seed)),
+    "quick": lambda rows, seed: stratified_sample(rows, CENSUS, quick_draw("id", seed)),
     "fixed size": lambda rows, seed: fixed_size_sample(rows, "id", seed),
 }
 

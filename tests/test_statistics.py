@@ -48,6 +48,19 @@ def test_too_many_groups_to_broadcast_give_the_same_statistics(spark, monkeypatc
     brute.assert_close(result[["score_mean", "score_std"]].T, brute.statistics(scores, groups))
 
 
+def test_a_shuffled_lookup_spreads_a_hot_group_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(lookup, "HOT_GROUP_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(6_000, numPartitions=30).selectExpr("if(id % 3 = 0, id, -1) key")
+    joined = lookup.group_lookup(rows, rows.groupBy("key").count(), ["key"], size_col="count")
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert sum(load for _, load in loads) == 6_000
+    assert max(load for _, load in loads) < 1_500
+
+
 def test_a_table_is_collected_whole_or_not_at_all(spark, monkeypatch):
     rows = spark.range(100)
     assert lookup.collect_within(rows, 100).num_rows == 100
