@@ -114,8 +114,12 @@ class _Search:
         return with_fields(rows, find_tile.asNondeterministic()("scaled"))
 
     def loads(self, rows: DataFrame, *more: Column) -> pa.Table:
-        """Work out for each tile into how many `_shares` its rows have to be divided."""
-        shares = F.ceil(F.count("*") / (CROWDING * self.tile_rows)).alias("_shares")
+        """Work out for each tile into how many `_shares` its rows have to be divided.
+
+        Every share gets a copy of the tile, so for very many rows the shares grow as well.
+        """
+        load = F.count("*")
+        shares = F.ceil(F.least(load / (CROWDING * self.tile_rows), F.sqrt(load))).alias("_shares")
         return rows.groupBy("_tile").agg(shares, *more).toArrow()
 
     def in_normal_tiles(self, targets: DataFrame) -> DataFrame:

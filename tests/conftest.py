@@ -12,12 +12,19 @@ pytest.register_assert_rewrite("tests.brute_force", "tests.comparing")
 
 SAMPLE_FOLDER = "sf0.01"
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+    # The tests run thousands of small, similar plans.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    builder = session_builder().master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    builder = builder.config("spark.driver.memory", "4g")
-    session = builder.config("spark.ui.showConsoleProgress", "false").getOrCreate()
+    session = session_builder().master("local[*]").config(map=LOCAL_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
