@@ -21,13 +21,15 @@ from farpoint.llm.tables import broadcast_model, scratch_tables
 from farpoint.llm.words import Words, is_letter, map_slices, struct_array, text_slices
 
 # Besides a whole word, its first so many bytes are features, which lets inflected forms share one.
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 6, 8)
 
 # The features with the strongest evidence that the noisy-OR chooses its cues from.
 MAX_CUES = 5_000
 
-# A cue must explain more than this many toxic documents, and counts as seen in so many clean ones.
-MIN_EXPLAINED = 1.0
+# A cue must occur in so many toxic documents. Its prior takes a little from the number that it
+# explains, which drives idle cues to 0, and counts it as seen in one more clean document.
+MIN_SUPPORT = 2
+PRIOR_DISCOUNT = 0.1
 PRIOR_CLEAN = 1.0
 
 _EM_STEPS = 100
@@ -184,7 +186,7 @@ def _fit_cues(
     for _ in range(_EM_STEPS):
         surprise = 1 / _noisy_or(documents, chances[index], leak, n_toxic)
         explained = chances * np.bincount(index, surprise[documents], len(cues))
-        chances = np.maximum(explained - MIN_EXPLAINED, 0) / trials
+        chances = np.maximum(explained - PRIOR_DISCOUNT, 0) / trials
         leak = (leak * surprise.sum() + 0.1) / everyone
     return cues[chances > 0], chances[chances > 0], float(leak)
 
@@ -198,5 +200,5 @@ def _strongest(entries: DataFrame, base_rate: float) -> DataFrame:
     rate = toxic / (toxic + clean)
     against = F.coalesce(clean * F.log((1 - rate) / (1 - base_rate)), F.lit(0.0))
     evidence = toxic * F.log(rate / base_rate) + against
-    leaning = counts.where((toxic > MIN_EXPLAINED) & (rate > (1 + base_rate) / 2))
+    leaning = counts.where((toxic >= MIN_SUPPORT) & (rate > (1 + base_rate) / 2))
     return leaning.orderBy(evidence.desc(), "cue").limit(MAX_CUES)
