@@ -29,8 +29,10 @@ def computed_once(value: Column) -> Column:
 
 def json_number(document: str, field: str) -> Column:
     """Return a top-level number of a JSON object; null for any other value and for invalid JSON."""
-    # Spark's parser ignores whatever follows the first value. Inside an array it has to read on.
-    wrapped = F.concat(F.lit("["), F.col(document), F.lit(",{}]"))
+    # Spark's parser ignores whatever follows the first value. Inside an array it has to read on,
+    # up to an end marker that no document can forge: its own hash.
+    marker = F.md5(document)
+    wrapped = F.concat(F.lit("["), F.col(document), F.lit(',{"_end":"'), marker, F.lit('"}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(wrapped, f"array<struct<`{field}`: double>>", strict)
-    return F.get(parsed, F.when(F.size(parsed) == 2, 0))[field]
+    parsed = F.from_json(wrapped, f"array<struct<`{field}`: double, _end: string>>", strict)
+    return F.get(parsed, F.when(F.get(parsed, 1)["_end"] == marker, 0))[field]

@@ -66,5 +66,6 @@ def test_formatted_numbers_read_back(value):
 
 def test_json_number_takes_only_a_top_level_number_of_valid_json(spark):
     documents = [' {"k": -1.5e2} ', '{"a": [1], "k": 3}', *BAD_JSON, '[{"k": 1}]', '{"k": 1}]']
+    documents += ['{"k":7},{}]', '{"k":1},{}] junk', '{"k":1},{"_end":"0"}]', '{"k":1},{"k":2}']
     found = lines_of(spark, documents).select(json_number("line", "k"))
     assert [value for (value,) in found.collect()] == [-150, 3] + [None] * (len(documents) - 2)
