@@ -12,11 +12,11 @@ from farpoint.sources.workspace import checkpoint
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 * 2**20
 
-# The most centres, or values per centre, that a job accepts.
+# The most centres, or values per centre, that a job accepts unless the session sets another limit.
 MODEL_ROWS = 100_000
+MODEL_ROWS_SETTING = "spark.farpoint.maxModelRows"
 
-# In a shuffled lookup, this many of the largest groups are each spread over many tasks.
-HOT_GROUPS = 1_000
+# In a shuffled lookup, every group with more rows than one task should take is spread over several.
 HOT_GROUP_ROWS = 500_000
 
 
@@ -29,9 +29,10 @@ def collect_within(rows: DataFrame, limit: int | None = None) -> pa.Table | None
 
 def collect_small(rows: DataFrame, what: str) -> pa.Table:
     """Collect something that is small by nature, such as a model; fail if it is not."""
-    table = collect_within(rows, MODEL_ROWS)
+    limit = int(rows.sparkSession.conf.get(MODEL_ROWS_SETTING, str(MODEL_ROWS)))
+    table = collect_within(rows, limit)
     if table is None:
-        raise ValueError(f"too many {what}: over {MODEL_ROWS} rows or {BROADCAST_BYTES} bytes")
+        raise ValueError(f"too many {what}: over {limit} rows or {BROADCAST_BYTES} bytes")
     return table
 
 
@@ -52,23 +53,28 @@ def group_lookup(
     """Add the columns of `groups`, which has one row per key and counts its rows in `size_col`.
 
     Few groups are broadcast, and the rows stay where they are. Many groups take a shuffle, in which
-    the largest are salted in proportion to their size; only small groups may be left out.
+    all hot ones are salted in proportion to their size; only small groups may be left out.
     """
     table = collect_within(groups)
     if table is not None:
         return broadcast_lookup(rows, table, keys)
 
     groups, size = checkpoint(groups), F.col(size_col)
-    hot = groups.where(size > HOT_GROUP_ROWS).orderBy(size.desc()).limit(HOT_GROUPS)
-    salts = hot.select(*keys, F.ceil(size / HOT_GROUP_ROWS).alias("_salts")).toArrow()
-    if not salts.num_rows:
+    count = F.ceil(size / HOT_GROUP_ROWS)
+    salts = groups.where(size > HOT_GROUP_ROWS).select(*keys, count.alias("_salts"))
+    if salts.isEmpty():
         return _left_join(rows, groups, keys)
 
-    count = F.coalesce("_salts", F.lit(1))
-    rows = broadcast_lookup(rows, salts, keys).withColumn("_salt", F.spark_partition_id() % count)
-    groups = broadcast_lookup(groups, salts, keys)
-    groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return _left_join(rows.drop("_salts"), groups.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    salts = collect_within(salts)
+    if salts is None:
+        # Too many are hot even to list them. Each partition then asks for the groups that it has.
+        rows = checkpoint(rows.withColumn("_salt", F.spark_partition_id()))
+        groups = _left_join(rows.select(*keys, "_salt").distinct(), groups, keys)
+    else:
+        salt = F.spark_partition_id() % F.coalesce("_salts", F.lit(1))
+        rows = broadcast_lookup(rows, salts, keys).withColumn("_salt", salt).drop("_salts")
+        groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return _left_join(rows, groups, [*keys, "_salt"]).drop("_salt")
 
 
 def _left_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ def test_smallest_flaggable_group(factor, size):
     assert smallest_flaggable_group(factor) == size
 
 
-@pytest.mark.parametrize("hot_group_rows", [100, 10**6])
+@pytest.mark.parametrize("hot_group_rows", [5, 100, 10**6])
 def test_too_many_groups_to_broadcast_give_the_same_statistics(spark, monkeypatch, hot_group_rows):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 10)
     monkeypatch.setattr(lookup, "HOT_GROUP_ROWS", hot_group_rows)
@@ -48,8 +48,9 @@ def test_too_many_groups_to_broadcast_give_the_same_statistics(spark, monkeypatc
     brute.assert_close(result[["score_mean", "score_std"]].T, brute.statistics(scores, groups))
 
 
-def test_a_shuffled_lookup_spreads_a_hot_group_over_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 10)
+@pytest.mark.parametrize("broadcast_rows", [10, 0], ids=["hot groups listed", "too many to list"])
+def test_a_shuffled_lookup_spreads_a_hot_group_over_many_tasks(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(lookup, "HOT_GROUP_ROWS", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
