@@ -1,152 +1,158 @@
 """One k-means fit per group, for very many groups of very uneven size.
 
 The rows have `id`, `group`, `scaled`, and the group's `k`; a group gets `min(k, distinct points)`
-centres. Both functions add `cluster_id`, `center`, `score`, `score_mean` and `score_std`.
+centres. Both functions add `cluster_id`, `center`, `score`, `score_mean` and `score_std`. They run
+the same algorithm and find the same centres; size only decides where the sums are computed.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.defaults import MAX_ITER
 from farpoint.functions import totals
-from farpoint.functions.arrays import to_lists, to_matrix
-from farpoint.functions.nearest import closest
-from farpoint.functions.small_kmeans import small_kmeans
-from farpoint.operators.kmeans import SETTLED_GAIN
+from farpoint.functions.arrays import rows_by_value, to_lists, to_matrix
+from farpoint.functions.many_kmeans import Candidates, Totals, assign, fit_groups
 from farpoint.operators.lookup import group_lookup
-from farpoint.operators.statistics import with_score_statistics
 from farpoint.sources.workspace import checkpoint
 
-# The most points that one task fits at once, and the most sets of centres that it merges.
+# The most points of one group that a task holds, and the most partial results that it merges.
 SLICE_ROWS = 50_000
 MERGED_SLICES = 256
 
-_NEAREST = "cluster_id int, center array<double>, score double"
-_SUMMARY = "centers array<double>, weights array<double>"
-_SLICE_KEYS = ("group", "size", "k", "slice")
+_FITTED = "cluster_id int, center array<double>, score double, score_mean double, score_std double"
 
 
 def fit_small_groups(rows: DataFrame, dims: int, seed: int) -> DataFrame:
-    """Fit each group within one task. The caller has checked that none exceeds `SLICE_ROWS`."""
+    """Fit all groups of an Arrow batch together. None may exceed `SLICE_ROWS`."""
+    columns = rows.columns
 
-    def fit(group: pa.Table) -> pa.Table:
-        points, k = to_matrix(group["scaled"], dims), group["k"][0].as_py()
-        centers, _ = small_kmeans(points, np.ones(len(points)), k, seed, MAX_ITER)
-        found = _nearest(points, centers)
-        slots = found["cluster_id"]
-        mean, std = totals.mean_and_std(totals.score_moments(slots, found["score"], len(centers)))
-        given = dict(zip(group.column_names, group.columns))
-        return pa.table({**given, **found, "score_mean": mean[slots], "score_std": std[slots]})
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches):
+            for k, places in rows_by_value(batch["k"].to_numpy()):
+                part = batch.take(places)
+                points = to_matrix(part["scaled"], dims)
+                groups = part["opens"].to_numpy(zero_copy_only=False).cumsum() - 1
+                start = _candidates(points, groups, part["draw"].to_numpy(), k).start(seed)
+                fitted = _fitted(points, groups, fit_groups(points, groups, start))
+                yield pa.record_batch({name: part[name] for name in columns} | fitted)
 
-    schema = f"{rows.schema.toDDL()}, {_NEAREST}, score_mean double, score_std double"
-    fitted = rows.groupBy("group").applyInArrow(fit, schema)
-    return fitted.withColumn("score_std", F.nanvl("score_std", F.lit(None)))
+    opens = F.row_number().over(Window.partitionBy("group").orderBy("group")) == 1
+    ordered = _with_draws(rows, seed).withColumn("opens", opens)
+    return ordered.mapInArrow(fit, f"{rows.schema.toDDL()}, {_FITTED}")
 
 
 def fit_large_groups(rows: DataFrame, largest: int, dims: int, seed: int) -> DataFrame:
     """Fit groups of any `size`, up to `largest`, keeping only `id` and `group` of their columns.
 
-    A group is cut into random slices. Each slice is reduced to `k` weighted centres, and these
-    again until one set is left (Guha et al., 2003). Lloyd iterations over all slices finish the
-    fit. The models stay in a DataFrame, however many there are.
+    A group is cut into slices, whose candidates and then whose totals are merged. The models stay
+    in a DataFrame, however many there are, and a group that has settled leaves the loop.
     """
-    slices = checkpoint(_summarised_slices(rows, dims, seed))
-    models, covered = slices.drop("ids", "points"), SLICE_ROWS
-    while covered < largest:
-        models, covered = _merge_summaries(models, dims, seed), covered * MERGED_SLICES
 
-    slices = slices.select("ids", "group", "points")
-    models = models.select("group", "size", "centers")
-    for _ in range(MAX_ITER):
-        models = checkpoint(_move_centers(group_lookup(slices, models, ["group"]), dims))
-        if models.where(F.col("gain") > SETTLED_GAIN * F.col("cost")).isEmpty():
-            break
+    def candidates(part: pa.StructScalar) -> Candidates:
+        draws = part["draws"].values.to_numpy()
+        return _candidates(*_points(part, dims), draws, part["k"].as_py())
+
+    def measure(part: pa.StructScalar) -> Totals:
+        return Totals.of(*_points(part, dims), pickle.loads(part["model"].as_py()))
+
+    def advance(merged: Totals) -> np.ndarray | Totals:
+        centers, moves = merged.step()
+        return centers if moves.any() else merged
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_struct_array()):
+            keys = {"id": part["ids"].values, "group": pa.repeat(part["group"], len(part["ids"]))}
+            fitted = _fitted(*_points(part, dims), pickle.loads(part["model"].as_py()))
+            yield pa.record_batch(keys | fitted)
+
+    slices = checkpoint(_packed_slices(_with_draws(rows, seed)))
+    moving, settled = _per_group(slices, candidates, lambda merged: merged.start(seed), largest), []
+    for iteration in range(MAX_ITER + 1):
+        active = group_lookup(slices.drop("ids", "draws"), moving, ["group"]).where("NOT settled")
+        models = _per_group(active, measure, advance if iteration < MAX_ITER else None, largest)
+        settled.append(models.where("settled"))
+        if (moving := models.where("NOT settled")).isEmpty():
+            break
+    fitted = group_lookup(slices.drop("draws"), reduce(DataFrame.union, settled), ["group"])
+    return fitted.mapInArrow(unpack, f"{rows.select('id', 'group').schema.toDDL()}, {_FITTED}")
+
+
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.withColumn("draw", F.xxhash64(F.lit(seed), "scaled"))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches anew, at rows that `opens` marks as the first of their group."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        last = np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))[-1]
+        rest = [batch[last:]]
+        yield batch[:last]
+    yield from rest
+
+
+def _packed_slices(rows: DataFrame) -> DataFrame:
+    """Pack each slice into one row of `ids`, `draws` and flat `points`."""
+    number = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / SLICE_ROWS)).alias("slice")
+    keys = "group", "size", "k"
+    slices = rows.groupBy(*keys, number).agg(F.expr("collect_list(struct(id, draw, scaled)) r"))
+    return slices.selectExpr(*keys, "slice", "r.id ids", "r.draw draws", "flatten(r.scaled) points")
+
+
+def _per_group(
+    slices: DataFrame, summarise: Callable, finish: Callable | None, largest: int
+) -> DataFrame:
+    """Summarise each slice, merge by group and `finish`; a `model` of totals has `settled`."""
+
+    def of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, group, points, centers in zip(*batch.columns):
-                found = _nearest(_matrix(points, dims), _matrix(centers, dims))
-                keys = {"id": ids.values, "group": pa.repeat(group, len(ids))}
-                yield pa.record_batch(keys | found)
-
-    fitted = group_lookup(slices, models, ["group"]).select("ids", "group", "points", "centers")
-    scored = fitted.mapInArrow(unpack, f"{rows.select('id', 'group').schema.toDDL()}, {_NEAREST}")
-    return with_score_statistics(scored, ["group", "cluster_id"])
-
-
-def _summarised_slices(rows: DataFrame, dims: int, seed: int) -> DataFrame:
-    """Pack each slice into one row of `ids` and flat `points`, with its `centers` and `weights`."""
-
-    def summarise(part: pa.Table) -> pa.Table:
-        points = to_matrix(part["scaled"], dims)
-        ids = pa.ListArray.from_arrays([0, len(points)], part["id"].combine_chunks())
-        summary = _summary(part, points, np.ones(len(points)), seed)
-        return pa.table({**summary, "ids": ids, "points": [points.ravel()]})
-
-    slice_number = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / SLICE_ROWS))
-    rows = rows.withColumn("slice", slice_number).select(*_SLICE_KEYS, "id", "scaled")
-    packed = f"ids array<{rows.schema['id'].dataType.simpleString()}>, points array<double>"
-    schema = f"{rows.select(*_SLICE_KEYS).schema.toDDL()}, {_SUMMARY}, {packed}"
-    return rows.groupBy("group", "slice").applyInArrow(summarise, schema)
-
-
-def _merge_summaries(summaries: DataFrame, dims: int, seed: int) -> DataFrame:
-    def merge(part: pa.Table) -> pa.Table:
-        centers = pc.list_flatten(part["centers"]).to_numpy().reshape(-1, dims)
-        return pa.table(_summary(part, centers, pc.list_flatten(part["weights"]).to_numpy(), seed))
-
-    merged = summaries.withColumn("slice", F.expr(f"slice div {MERGED_SLICES}"))
-    return merged.groupBy("group", "slice").applyInArrow(merge, summaries.schema)
-
-
-def _move_centers(slices: DataFrame, dims: int) -> DataFrame:
-    """Run one Lloyd iteration for all groups; also return each one's `cost` and the `gain`."""
-
-    @F.arrow_udf("array<array<double>>")
-    def total_by_center(all_points: pa.Array, all_centers: pa.Array) -> pa.Array:
-        """Per centre: its position, and its members' summed offsets, count and cost."""
-        results = []
-        for points, centers in zip(all_points, all_centers):
-            points, centers = _matrix(points, dims), _matrix(centers, dims)
-            slots, scores = closest(points, centers)
-            summed = [*(points - centers[slots]).T, np.ones(len(slots)), scores]
-            sums = [np.bincount(slots, values, len(centers)) for values in summed]
-            results.append(np.column_stack([centers, *sums]).tolist())
-        return pa.array(results, pa.list_(pa.list_(pa.float64())))
-
-    by_center = F.posexplode(total_by_center("points", "centers")).alias("slot", "values")
-    clusters = slices.select("group", "size", by_center).groupBy("group", "size", "slot")
-    values, axes = F.col("values"), range(dims)
-    clusters = clusters.agg(
-        F.array(*(F.first(values[axis]) for axis in axes)).alias("center"),
-        F.array(*(F.sum(values[dims + axis]) for axis in axes)).alias("pull"),
-        F.greatest(F.sum(values[2 * dims]), F.lit(1.0)).alias("members"),
-        F.sum(values[2 * dims + 1]).alias("cost"),
-    )
-    moved = "struct(slot, zip_with(center, pull, (c, p) -> c + p / members) AS center)"
-    return clusters.groupBy("group", "size").agg(
-        F.expr(f"flatten(sort_array(collect_list({moved})).center) centers"),
-        F.expr("sum(aggregate(pull, 0D, (total, p) -> total + p * p) / members) gain"),
-        F.sum("cost").alias("cost"),
-    )
-
-
-def _summary(part: pa.Table, points: np.ndarray, weights: np.ndarray, seed: int) -> dict:
-    centers, weights = small_kmeans(points, weights, part["k"][0].as_py(), seed, MAX_ITER)
-    keys = {name: part[name][:1] for name in _SLICE_KEYS}
-    return {**keys, "centers": [centers.ravel()], "weights": [weights]}
-
-
-def _nearest(points: np.ndarray, centers: np.ndarray) -> dict:
-    slots, scores = closest(points, centers)
-    slots = slots.astype(np.int32)
-    return {"cluster_id": slots, "center": to_lists(centers[slots]), "score": scores}
-
-
-def _matrix(flat: pa.ListScalar, dims: int) -> np.ndarray:
-    return flat.values.to_numpy().reshape(-1, dims)
+            parts = [cloudpickle.dumps(summarise(part)) for part in batch.to_struct_array()]
+            yield batch.select(keys).append_column("model", pa.array(parts, pa.binary()))
+
+    def merged(parts: DataFrame, finish: Callable | None) -> DataFrame:
+        def merge(part: pa.Table) -> pa.Table:
+            model = reduce(lambda a, b: a.merge(b), map(pickle.loads, part["model"].to_pylist()))
+            model = finish(model) if finish else model
+            result = {"model": [cloudpickle.dumps(model)], "settled": [isinstance(model, Totals)]}
+            return pa.table({name: part[name][:1] for name in keys} | result)
+
+        parts = parts.withColumn("slice", F.expr(f"slice div {MERGED_SLICES}"))
+        return parts.groupBy("group", "slice").applyInArrow(merge, f"{schema}, settled boolean")
+
+    keys = ["group", "size", "slice"]
+    schema = f"{slices.select(keys).schema.toDDL()}, model binary"
+    parts, covered = slices.mapInArrow(of_slices, schema), SLICE_ROWS * MERGED_SLICES
+    while covered < largest:
+        parts, covered = merged(parts, None), covered * MERGED_SLICES
+    return checkpoint(merged(parts, finish).drop("slice"))
+
+
+def _points(part: pa.StructScalar, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the points of a slice, as the one group of a batch."""
+    points = part["points"].values.to_numpy().reshape(-1, dims)
+    return points, np.zeros(len(points), np.int64)
+
+
+def _candidates(points: np.ndarray, groups: np.ndarray, draws: np.ndarray, k: int) -> Candidates:
+    return Candidates(groups, draws, points, np.ones(len(points)), k).thinned()
+
+
+def _fitted(points: np.ndarray, groups: np.ndarray, fit: Totals) -> dict:
+    slots, scores = assign(points, groups, fit.centers)
+    cells = groups * fit.centers.shape[1] + slots
+    mean, std = (values[cells] for values in totals.mean_and_std(fit.moments))
+    return {
+        "cluster_id": slots,
+        "center": to_lists(fit.centers[groups, slots]),
+        "score": scores,
+        "score_mean": mean,
+        "score_std": pa.array(std, from_pandas=True),
+    }
