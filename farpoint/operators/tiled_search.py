@@ -5,35 +5,24 @@ bounds how far its neighbours can be. It then visits all other tiles within that
 plane most rows visit none, and only the targets near a tile's edge are shuffled a second time.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.nearest import nearest
-from farpoint.functions.tiling import Tiling, samples_per_tile
-from farpoint.operators.centers import with_fields
-from farpoint.operators.lookup import broadcast_lookup
+from farpoint.operators.lookup import broadcast_if_small, group_lookup
 from farpoint.operators.ranking import top_per_group
 from farpoint.operators.scaling import ScaledPoints
+from farpoint.operators.tile_map import TileMap, loads_of
 from farpoint.sources.workspace import checkpoint
 
-MIN_TILE_ROWS = 2_048
-
-# This bounds the sample that tiles are planned from, and every broadcast table with a row per tile.
-MAX_TILES = 2**19
-
-# A tile is crowded if this many times its planned population lies in it or visits it.
-CROWDING = 4
-
 _LISTS = ("distances", "neighbor_ids")
-_FOUND = "neighbor_ids array<long>, distances array<double>, _visits array<long>"
+_FOUND = "neighbor_ids array<long>, distances array<double>"
 
 
 def as_targets(rows: DataFrame, id_col: str, *others: str) -> DataFrame:
@@ -48,108 +37,67 @@ def tiled_neighbors(
 ) -> DataFrame:
     """Add the `neighbor_ids` and `distances` of each row's `count` nearest targets, exactly."""
     targets = checkpoint(as_targets(targets, "target_id"))
-    search = _Search.plan(targets, targets.count(), id_col, dims, count, slack=1.0)
-    rows, targets = checkpoint(search.place(rows)), search.place(targets)
+    tiles = TileMap.plan(targets, targets.count(), dims, count)
+    search = _Search(tiles, id_col, count, slack=1.0)
+    rows, targets = checkpoint(tiles.place(rows, id_col)), tiles.place(targets, "target_id")
     targets = search.in_normal_tiles(targets).union(search.in_overfull_tiles(targets))
-    at_home = search.at_home(rows, search.loads(rows), targets)
-    return search.abroad(at_home, targets)
+    return search.abroad(search.at_home(rows, tiles.crowded(loads_of(rows)), targets), targets)
 
 
 def all_neighbors(points: ScaledPoints, id_col: str, count: int, slack: float = 1.0) -> DataFrame:
     """Find each point's `count` nearest among all points, itself included.
 
-    Returns `id_col`, `neighbor_ids` and `distances`. The search is exact at `slack` 1; at a larger
-    value, a point visits only the tiles within `1 / slack` of its squared search radius.
+    Returns `id_col`, `scaled`, `neighbor_ids` and `distances`. The search is exact at `slack` 1; at
+    a larger value, a point visits only the tiles within `1 / slack` of its squared search radius.
     """
     rows, bounds = points.rows.select(id_col, "scaled"), points.bounds
-    search = _Search.plan(rows, bounds.count, id_col, bounds.dims, count, slack)
-    rows = search.place(rows)
+    tiles = TileMap.plan(as_targets(rows, id_col), bounds.count, bounds.dims, count)
+    search, rows = _Search(tiles, id_col, count, slack), tiles.place(rows, id_col)
     # The rows of a normal tile are their own targets, and need not be shuffled twice.
     thinned = search.in_overfull_tiles(as_targets(rows, id_col, "_tile", "_depth"))
-    at_home = search.at_home(rows, search.overfull, thinned)
+    at_home = search.at_home(rows, tiles.overfull, thinned)
     targets = search.in_normal_tiles(as_targets(at_home, id_col, "_tile", "_depth"))
-    return search.abroad(at_home, targets.union(thinned)).drop("scaled")
-
-
-def rows_per_tile(targets: int) -> int:
-    """Let both the tiles and their number grow with the root of the table, up to `MAX_TILES`."""
-    return max(MIN_TILE_ROWS, 16 * math.isqrt(targets), targets // MAX_TILES)
+    return search.abroad(at_home, targets.union(thinned))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """A plan of tiles. `overfull` lists those that copies of one position crowd, with `_shares`."""
-
-    tiling: Tiling
-    tile_rows: int
-    overfull: pa.Table
+    tiles: TileMap
     id_col: str
-    dims: int
     count: int
     slack: float
 
-    @classmethod
-    def plan(
-        cls, targets: DataFrame, size: int, id_col: str, dims: int, count: int, slack: float
-    ) -> "_Search":
-        tile_rows = rows_per_tile(size)
-        rate = min(1.0, samples_per_tile(count) / tile_rows)
-        sample = to_matrix(targets.select("scaled").sample(rate, seed=0).toArrow()["scaled"], dims)
-        tiling = Tiling.plan(sample, count)
-
-        tiles, sampled = np.unique(tiling.home(sample), return_counts=True)
-        shares = np.ceil(sampled / rate / (CROWDING * tile_rows)).astype(np.int64)
-        overfull = pa.table({"_tile": tiles, "_shares": shares}).filter(shares > 1)
-        return cls(tiling, tile_rows, overfull, id_col, dims, count, slack)
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `_tile`, and its squared distance from that tile's edge as `_depth`."""
-        tiling, dims = self.tiling, self.dims
-
-        @F.arrow_udf("_tile long, _depth double")
-        def find_tile(scaled: pa.Array) -> pa.Array:
-            found = tiling.home_and_depth(to_matrix(scaled, dims))
-            return pa.StructArray.from_arrays(found, ["_tile", "_depth"])
-
-        return with_fields(rows, find_tile.asNondeterministic()("scaled"))
-
-    def loads(self, rows: DataFrame, *more: Column) -> pa.Table:
-        """Work out for each tile into how many `_shares` its rows have to be divided.
-
-        Every share gets a copy of the tile, so for very many rows the shares grow as well.
-        """
-        load = F.count("*")
-        shares = F.ceil(F.least(load / (CROWDING * self.tile_rows), F.sqrt(load))).alias("_shares")
-        return rows.groupBy("_tile").agg(shares, *more).toArrow()
-
     def in_normal_tiles(self, targets: DataFrame) -> DataFrame:
-        return self._marked(targets).where("_shares IS NULL").drop("_shares")
+        if self.tiles.overfull is None:
+            return targets
+        return self._marked(targets).where("_load IS NULL").drop("_load")
 
     def in_overfull_tiles(self, targets: DataFrame) -> DataFrame:
         """Return these tiles' targets, less the copies that can never be among the nearest."""
-        crowded, order = self._marked(targets).where("_shares IS NOT NULL"), [F.col("target_id")]
+        if self.tiles.overfull is None:
+            return targets.limit(0)
+        crowded, order = self._marked(targets).where("_load IS NOT NULL"), [F.col("target_id")]
         thinned = top_per_group(crowded, ["scaled"], order, self.count, "_rank")
-        thinned = thinned.drop("_rank", "_shares")
-        return checkpoint(thinned) if self.overfull.num_rows else thinned
+        return checkpoint(thinned.drop("_rank", "_load"))
 
-    def at_home(self, rows: DataFrame, loads: pa.Table, targets: DataFrame) -> DataFrame:
-        """Add the neighbours in each row's own tile, and the other tiles it still `_visits`."""
-        return checkpoint(self._search(rows, loads, targets, plan_visits=True))
+    def at_home(self, rows: DataFrame, crowded: DataFrame | None, targets: DataFrame) -> DataFrame:
+        """Add the neighbours in each row's own tile."""
+        return checkpoint(self._search(rows, crowded, targets, is_home=True))
 
     def abroad(self, at_home: DataFrame, targets: DataFrame) -> DataFrame:
-        """Make the visits, and keep the best of all that each row has found."""
-        settled, unsettled = at_home.where("size(_visits) = 0"), at_home.where("size(_visits) > 0")
-        visits = unsettled.select(
-            self.id_col,
-            "scaled",
-            F.array_max("distances").alias("_radius"),
-            F.explode("_visits").alias("_tile"),
-        )
+        """Visit the other tiles in reach, and keep the best of all that each row has found."""
+        radius = F.array_max("distances")
+        # Copies share a tile, so a row with neighbours at distance 0 has found them all.
+        travels = F.coalesce((radius > 0) & (radius / self.slack >= F.col("_depth")), F.lit(False))
+        settled, unsettled = at_home.where(~travels), at_home.where(travels)
+        reach = radius.alias("_radius"), (radius / self.slack).alias("_reach")
+        visits = unsettled.select(self.id_col, "scaled", "_tile", *reach)
+        visits = checkpoint(self.tiles.visits(visits, self.id_col).drop("_reach"))
 
         # No visitor can find a target that lies deeper inside the tile than it can reach.
-        loads = self.loads(visits, F.max("_radius").alias("_reach"))
-        targets = broadcast_lookup(targets, loads.drop_columns("_shares"), ["_tile"])
-        found = self._search(visits, loads, targets.where("_depth <= _reach"), plan_visits=False)
+        loads = broadcast_if_small(loads_of(visits, F.max("_radius").alias("_farthest")))
+        targets = targets.join(loads, "_tile").where("_depth <= _farthest")
+        found = self._search(visits, self.tiles.crowded(loads), targets, is_home=False)
         better = found.where(F.array_min("distances") <= F.col("_radius")).groupBy(self.id_col)
         better = better.agg(F.flatten(F.collect_list(F.arrays_zip(*_LISTS))).alias("_better"))
 
@@ -157,49 +105,24 @@ class _Search:
         best = F.slice(F.sort_array(candidates), 1, self.count)
         merged = unsettled.join(better, self.id_col, "left")
         merged = merged.withColumns({name: best[name] for name in _LISTS}).drop("_better")
-        return settled.unionByName(merged).drop("_tile", "_depth", "_visits")
+        return settled.unionByName(merged).drop("_tile", "_depth")
 
     def _marked(self, targets: DataFrame) -> DataFrame:
-        return broadcast_lookup(targets, self.overfull, ["_tile"])
+        return group_lookup(targets, self.tiles.overfull, ["_tile"], "_load")
 
     def _search(
-        self, rows: DataFrame, loads: pa.Table, targets: DataFrame, plan_visits: bool
+        self, rows: DataFrame, crowded: DataFrame | None, targets: DataFrame, is_home: bool
     ) -> DataFrame:
-        """Search each row's `_tile`. Several tasks share the rows of a crowded one."""
-        tiling, id_col, dims = self.tiling, self.id_col, self.dims
-        count, slack = self.count, self.slack
+        """Search each row's `_tile`."""
+        id_col, dims, count, slack = self.id_col, self.tiles.dims, self.count, self.slack
 
-        def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
-            if plan_visits and not members.num_rows:
+        def search_tile(queries: pa.Table, members: pa.Table) -> dict:
+            if is_home and not members.num_rows:
                 members = pa.table({"target_id": queries[id_col], "position": queries["scaled"]})
             points, members = to_matrix(queries["scaled"], dims), members.sort_by("target_id")
             found, distances = nearest(points, to_matrix(members["position"], dims), count, slack)
             ids = members["target_id"].to_numpy().astype(np.int64)[found]
-            reach = distances.max(1, initial=0) / slack if plan_visits else np.zeros(len(points))
-            return (
-                queries.append_column("neighbor_ids", to_lists(ids))
-                .append_column("distances", to_lists(distances))
-                .append_column("_visits", _tiles_within(tiling, points, reach))
-            )
-
-        keys, crowded = ["_tile"], loads.filter(pc.field("_shares") > 1)
-        # Both sides may come from one table; new aliases keep their columns apart.
-        targets = targets.selectExpr("_tile _tile", "target_id target_id", "scaled position")
-        if crowded.num_rows:
-            shares = F.coalesce("_shares", F.lit(1))
-            own = F.pmod(F.xxhash64(id_col), shares)
-            every = F.explode(F.sequence(F.lit(0), shares - 1))
-            rows = broadcast_lookup(rows, crowded, keys).withColumn("_share", own)
-            targets = broadcast_lookup(targets, crowded, keys).withColumn("_share", every)
-            keys = ["_tile", "_share"]
-        schema = StructType([*rows.schema, *StructType.fromDDL(_FOUND)])
-        tiles = rows.groupBy(*keys).cogroup(targets.groupBy(*keys))
-        return tiles.applyInArrow(search_tile, schema).drop("_shares", "_share")
-
-
-def _tiles_within(tiling: Tiling, points: np.ndarray, reach: np.ndarray) -> pa.ListArray:
-    """List the other tiles in each point's reach. Copies share a tile, so reach 0 needs none."""
-    travellers = np.flatnonzero(reach > 0)
-    visitors, tiles = tiling.nearby(points[travellers], reach[travellers])
-    ends = np.bincount(travellers[visitors], minlength=len(points)).cumsum()
-    return pa.ListArray.from_arrays(np.append(0, ends), tiles[visitors.argsort()])
+            return {"neighbor_ids": to_lists(ids), "distances": to_lists(distances)}
+
+        targets = targets.selectExpr("_tile", "target_id", "scaled position")
+        return self.tiles.per_tile(rows, id_col, crowded, targets, search_tile, _FOUND)

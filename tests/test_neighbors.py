@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
 
-from farpoint.operators import lookup, tiled_search
+from farpoint.operators import lookup, tile_map, tiled_search
 from farpoint.operators.neighbors import APPROXIMATE_SLACK, knn_score, other_neighbors
 from farpoint.operators.tiled_search import as_targets
 from farpoint.plans import neighbor_scores
@@ -14,7 +14,7 @@ from tests.made_up import skewed_positions
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    monkeypatch.setattr(tiled_search, "rows_per_tile", lambda targets: 50)
+    monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 50)
 
 
 @pytest.mark.parametrize(
@@ -38,7 +38,22 @@ def test_a_lone_point_has_no_neighbors_and_no_score(spark):
     assert other_neighbors(already_scaled(spark, [(1, 1)]), "id").collect() == [(0, [], None)]
 
 
-def test_tiled_join_is_exact_with_hot_positions_and_far_points(spark, small_tiles):
+@pytest.mark.parametrize("size", [3_000, 24_000])
+def test_neither_tiles_nor_the_collected_sample_grow_with_the_table(spark, monkeypatch, size):
+    monkeypatch.setattr(tile_map, "MAX_TILE_ROWS", 100)
+    monkeypatch.setattr(tile_map, "FANOUT", 8)
+    rows = already_scaled(spark, np.random.default_rng(0).normal(size=(size, 2))).rows
+    tiles = tile_map.TileMap.plan(as_targets(rows, "id"), size, dims=2, least=5)
+    assert len(tiles.first.axis) < 4 * 8
+    loads = [load for _, load in tile_map.loads_of(tiles.place(rows, "id")).collect()]
+    assert sum(loads) == size and 5 <= min(loads) and max(loads) <= 200
+
+
+@pytest.mark.parametrize("fanout", [tile_map.FANOUT, 8], ids=["one level", "two levels"])
+def test_tiled_join_is_exact_with_hot_positions_and_far_points(
+    spark, small_tiles, monkeypatch, fanout
+):
+    monkeypatch.setattr(tile_map, "FANOUT", fanout)
     rng = np.random.default_rng(0)
     points, targets = skewed_positions(rng, 3_000).round(), skewed_positions(rng, 2_000).round()
     points[:3] = [(-900, 40), (1e6, 1e6), (40, 41)]
@@ -61,7 +76,7 @@ def test_results_are_the_same_tile_by_tile(spark, skewed_dir, small_tiles, monke
 
 
 def test_approximate_search_stays_close_across_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(tiled_search, "rows_per_tile", lambda targets: 400)
+    monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 400)
     vectors = np.random.default_rng(0).normal(size=(5_000, 12))
     found = other_neighbors(already_scaled(spark, vectors), "id", slack=APPROXIMATE_SLACK)
     brute.assert_near_neighbors(sorted_rows(found, "id"), np.arange(len(vectors)), vectors)
