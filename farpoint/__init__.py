@@ -4,19 +4,21 @@ import sys
 
 from pyspark import cloudpickle
 
+from farpoint.detectors.backtest import backtest_refits
 from farpoint.detectors.centroid import (
     CentroidDetector,
     detect_centroid_outliers,
     detect_reassigned_centroid_outliers,
     judge_by_centroid,
 )
+from farpoint.detectors.local_density import local_outlier_factors
 from farpoint.detectors.neighbor import (
     NeighborDetector,
     detect_sample_knn_outliers,
     judge_by_landmarks,
 )
 from farpoint.detectors.per_group import detect_outliers_per_group
-from farpoint.operators.centers import Centers
+from farpoint.operators.centers import Centers, score_by_center
 from farpoint.operators.kmeans import fit_kmeans
 from farpoint.operators.scaling import Bounds, ScaledPoints, scale_columns, scale_vectors
 
@@ -26,6 +28,7 @@ __all__ = [
     "CentroidDetector",
     "NeighborDetector",
     "ScaledPoints",
+    "backtest_refits",
     "detect_centroid_outliers",
     "detect_outliers_per_group",
     "detect_reassigned_centroid_outliers",
@@ -33,8 +36,10 @@ __all__ = [
     "fit_kmeans",
     "judge_by_centroid",
     "judge_by_landmarks",
+    "local_outlier_factors",
     "scale_columns",
     "scale_vectors",
+    "score_by_center",
 ]
 
 # Tasks carry the few routines they call, so executors need no copy of this package.

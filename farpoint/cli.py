@@ -1,17 +1,19 @@
 """The text-file jobs as commands: `python -m farpoint --help`."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from farpoint.defaults import FIRST_RANK, LAST_RANK, PER_CLUSTER, SIZE_DIVISOR
 from farpoint.jobs import text_files
 from farpoint.operators.kmeans import METHODS
 from farpoint.operators.statistics import filter_outliers
 from farpoint.session import session_builder
-from farpoint.sources.text import line_table, write_report
+from farpoint.sources.text import write_report
 
-_SETTINGS = ("k", "factor", "seed", "method")
+_SETTINGS = ("k", "factor", "seed", "method", "divisor", "per_cluster", "first_rank", "last_rank")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -28,6 +30,13 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("report", help="the folder for the report")
     detect.add_argument("--detector", choices=text_files.DETECTORS, default="centroid")
     _add_settings(detect)
+    for option, meaning in {
+        "--divisor": f"micro-clusters are this many times too small; default: {SIZE_DIVISOR}",
+        "--per-cluster": f"sample-knn: points sampled per cluster; default: {PER_CLUSTER}",
+        "--first-rank": f"sample-knn: the first neighbour in the score; default: {FIRST_RANK}",
+        "--last-rank": f"sample-knn: the last neighbour in the score; default: {LAST_RANK}",
+    }.items():
+        detect.add_argument(option, type=int, help=meaning)
 
     calibrate = _command(commands, "calibrate", _calibrate)
     calibrate.add_argument("model", help="the folder for the detector")
@@ -54,13 +63,16 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--k", type=int, help="number of clusters; default: the detector's")
     parser.add_argument("--factor", type=float, help="limit factor; default: the detector's")
     parser.add_argument("--seed", type=int, help="seed of the fit and the sample; default: 1")
-    parser.add_argument("--method", choices=METHODS, help="how k-means is fitted; default: summary")
+    parser.add_argument("--method", choices=METHODS, help="how k-means is fitted; default: lloyd")
 
 
 def _detect(spark: SparkSession, args: argparse.Namespace) -> str:
     """Fit a detector to the points and report their outliers."""
+    known = inspect.signature(text_files.DETECTORS[args.detector]).parameters
+    if unknown := [name for name in _settings(args) if name not in known]:
+        raise SystemExit(f"the {args.detector} detector has no setting {', '.join(unknown)}")
     text_files.detect_in_files(spark, args.input, args.report, args.detector, **_settings(args))
-    return line_table(spark, args.report).location()
+    return args.report
 
 
 def _calibrate(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -78,8 +90,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> str:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> str:
     """Load the points into a Parquet table, and set all other lines aside."""
     text_files.ingest_files(spark, args.input, args.table, args.quarantine)
-    return text_files.point_table(spark, args.table).location()
+    return args.table
 
 
 def _settings(args: argparse.Namespace) -> dict:
-    return {name: value for name in _SETTINGS if (value := getattr(args, name)) is not None}
+    return {name: value for name in _SETTINGS if (value := vars(args).get(name)) is not None}

@@ -1,6 +1,7 @@
 """The usual settings of the detectors. The factors apply to squared distances."""
 
-# K-means: its seed, and the most iterations on all points.
+# K-means: its method and seed, and the most iterations on all points.
+METHOD = "lloyd"
 SEED = 1
 MAX_ITER = 20
 
@@ -25,3 +26,5 @@ PER_CLUSTER = 30
 # A neighbour score leaves out this many nearest targets, and averages the next so many.
 SKIP = 1
 NEIGHBORS = 4
+FIRST_RANK = SKIP + 1
+LAST_RANK = SKIP + NEIGHBORS

@@ -12,9 +12,14 @@ from farpoint.sources.stored import Journal
 class Detector(ABC):
     """Fixed scaling, clusters and limits, by which new points are judged, in batch or streaming."""
 
+    @property
+    def judges_streams(self) -> bool:
+        """Whether `judge` needs no shuffle, and so takes a stream as well as a batch."""
+        return True
+
     @abstractmethod
     def judge(self, rows: DataFrame) -> DataFrame:
-        """Score and flag rows with usable `features`, each on its own and without a shuffle."""
+        """Score and flag rows with usable `features`, each on its own."""
 
     @abstractmethod
     def to_record(self) -> dict:

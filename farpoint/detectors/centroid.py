@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farpoint.defaults import CENTROID_K, NEIGHBOR_K, RATIO_FACTOR, SEED, SIGMA_FACTOR
+from farpoint.defaults import (
+    CENTROID_K,
+    METHOD,
+    NEIGHBOR_K,
+    RATIO_FACTOR,
+    SEED,
+    SIGMA_FACTOR,
+    SIZE_DIVISOR,
+)
 from farpoint.detectors.calibrated import Detector, limits_record
 from farpoint.functions.rules import RULES
 from farpoint.operators.centers import Centers, assign_clusters, with_center
@@ -30,7 +38,7 @@ def detect_centroid_outliers(
     factor: float = SIGMA_FACTOR,
     rule: str = "sigma",
     seed: int = SEED,
-    method: str = "summary",
+    method: str = METHOD,
 ) -> DataFrame:
     """Fit `k` centres and flag the distances to them by the `sigma` or the `ratio` rule.
 
@@ -49,12 +57,16 @@ def detect_reassigned_centroid_outliers(
     k: int = NEIGHBOR_K,
     factor: float = RATIO_FACTOR,
     seed: int = SEED,
-    method: str = "summary",
+    method: str = METHOD,
+    divisor: int = SIZE_DIVISOR,
 ) -> DataFrame:
-    """Fit, move the members of micro-clusters, and flag by the distance to the final centre."""
+    """Fit, move the members of micro-clusters, and flag by the distance to the final centre.
+
+    A micro-cluster has less than the average size divided by `divisor`.
+    """
     clustering = fit_kmeans(points, k, seed, method=method)
     centers = clustering.centers
-    moved = assign_with_moves(points.rows, Census.of(centers, clustering.sizes, k))
+    moved = assign_with_moves(points.rows, Census.of(centers, clustering.sizes, k, divisor))
     flagged = with_center(flag_mean_ratio(moved, factor), centers)
     return with_center(flagged, centers, "initial_cluster_id", "initial_center")
 
@@ -89,7 +101,7 @@ class CentroidDetector(Detector):
         k: int = CENTROID_K,
         factor: float = SIGMA_FACTOR,
         seed: int = SEED,
-        method: str = "summary",
+        method: str = METHOD,
     ) -> "CentroidDetector":
         """Take both the centres and the limits from the history."""
         clustering = fit_kmeans(history, k, seed, method=method)

@@ -1,16 +1,15 @@
 """Several detector runs on the same points, side by side."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import TypeVar
+from collections.abc import Sequence
+from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.defaults import CENTROID_K, NEIGHBOR_K, RATIO_FACTOR, SEED
+from farpoint.defaults import CENTROID_K, LAST_RANK, NEIGHBOR_K, PER_CLUSTER, RATIO_FACTOR, SEED
 from farpoint.detectors.centroid import CentroidDetector
 from farpoint.detectors.neighbor import judge_by_landmarks, judge_by_sample
 from farpoint.functions.draws import quick_draw
@@ -20,18 +19,19 @@ from farpoint.operators.centers import Centers, assign_under_models
 from farpoint.operators.kmeans import Clustering, fit_blocks
 from farpoint.operators.lookup import broadcast_lookup, collect_small
 from farpoint.operators.micro_clusters import Census, assign_with_moves
-from farpoint.operators.neighbors import knn_score
-from farpoint.operators.sampling import is_sampled, with_tickets
+from farpoint.operators.neighbors import knn_scores
+from farpoint.operators.sampling import with_tickets
 from farpoint.operators.scaling import ScaledPoints
-from farpoint.operators.statistics import BY_CLUSTER, flag_sigma
+from farpoint.operators.statistics import flag_sigma
 from farpoint.operators.tiled_search import as_targets
 from farpoint.sources.workspace import checkpoint
 
-# Runs that share the cluster at one time; while one waits for a pass, another can use the cores.
-CONCURRENT_RUNS = 5
 
-S = TypeVar("S")
-T = TypeVar("T")
+class Sampling(NamedTuple):
+    """The clusters of one run of the neighbour detector, and the draw by which it samples them."""
+
+    census: Census
+    draw: Column
 
 
 def judge_by_both(
@@ -54,12 +54,13 @@ def detect_by_both(
     centroid_k: int = CENTROID_K,
     neighbor_k: int = NEIGHBOR_K,
     seed: int = SEED,
+    draw_col: str | None = None,
 ) -> DataFrame:
     """Do as `judge_by_both`, with a fit for each detector and a sample in place of landmarks."""
-    points = points.keep(id_col, "features")
-    first, second = _fit_each(points, [centroid_k, neighbor_k], seed)
+    points = points.keep(id_col, "features", F.col(draw_col or id_col).alias("_draw_key"))
+    first, second = _fit_each(points, [(centroid_k, seed), (neighbor_k, seed)])
     census = Census.of(second.centers, second.sizes, neighbor_k)
-    by_knn = judge_by_sample(points, census, id_col, quick_draw(id_col, seed))
+    by_knn = judge_by_sample(points, census, id_col, quick_draw("_draw_key", seed))
     detector = CentroidDetector.of(points.bounds, first.centers, first.statistics())
     return _add_centroid_verdict(by_knn, detector, id_col)
 
@@ -73,7 +74,7 @@ def judge_under_models(points: ScaledPoints, models: dict[str, Centers]) -> Data
 def sweep_k(points: ScaledPoints, ks: Sequence[int], seed: int = SEED) -> DataFrame:
     """Fit once per `k`; return each cluster's `center`, `size`, `cost` and `n_outliers`."""
     spark, keys = points.rows.sparkSession, ["k", "cluster_id"]
-    fits = dict(zip(ks, _fit_each(points, ks, seed)))
+    fits = dict(zip(ks, _fit_each(points, [(k, seed) for k in ks])))
     clusters = pa.concat_tables(
         fit.statistics().append_column("k", pa.array([k] * len(fit.centers), pa.int32()))
         for k, fit in fits.items()
@@ -85,6 +86,54 @@ def sweep_k(points: ScaledPoints, ks: Sequence[int], seed: int = SEED) -> DataFr
     return counted.select(*keys, "center", "size", "cost", n_outliers)
 
 
+def judge_by_samples(
+    points: ScaledPoints,
+    id_col: str,
+    samplings: Sequence[Sampling],
+    sizes: Sequence[int] = (PER_CLUSTER,),
+    last_ranks: Sequence[int] = (LAST_RANK,),
+    factor: float = RATIO_FACTOR,
+) -> DataFrame:
+    """Run the neighbour detector for every combination of sampling, sample size and last rank.
+
+    Adds `flags`, one per combination in that order. All runs share their passes, and one row per
+    point is stored. Also adds `ticket_<n>` for each sampling, numbered from 0.
+    """
+    rows, numbers = points.spread(), range(len(samplings))
+    for number, (census, draw) in enumerate(samplings):
+        rows = with_tickets(assign_with_moves(rows, census), census, draw)
+        names = {"cluster_id": f"cluster_{number}", "ticket": f"ticket_{number}"}
+        rows = rows.drop("initial_cluster_id", "score").withColumnsRenamed(names)
+    rows = checkpoint(rows)
+
+    is_in = [F.col(f"ticket_{number}") < size for number, size in product(numbers, sizes)]
+    sampled = rows.where(F.greatest(*is_in, F.lit(False)))
+    sampled = sampled.select("*", F.posexplode(F.array(*is_in)).alias("target_set", "_is_in"))
+    targets = as_targets(sampled.where("_is_in"), id_col, "target_set")
+    rows = knn_scores(rows, targets, len(is_in), id_col, points.bounds.dims, last_ranks)
+    rows = checkpoint(rows.drop("scaled"))
+
+    runs = len(sizes) * len(last_ranks)
+    own = [F.slice("scores", number * runs + 1, runs).alias("own") for number in numbers]
+    members = (F.struct(F.col(f"cluster_{n}").alias("cluster_id"), own[n]) for n in numbers)
+    members = rows.select(F.posexplode(F.array(*members))).select("pos", "col.*")
+    means = (F.avg(F.col("own")[run]).alias(str(run)) for run in range(runs))
+    means = collect_small(members.groupBy("pos", "cluster_id").agg(*means), "clusters")
+
+    flags = []
+    for number, (census, _) in enumerate(samplings):
+        found, key = means.filter(means["pos"].to_numpy() == number), f"cluster_{number}"
+        by_slot = [census.centers.by_slot(found, str(run), np.nan) for run in range(runs)]
+        limits = census.centers.table(limits=np.column_stack(by_slot) * factor)
+        rows = broadcast_lookup(rows, limits.rename_columns([key, f"limits_{number}"]), [key])
+        # A missing limit is NaN, which no score exceeds.
+        exceeded = (own[number][run] > F.col(f"limits_{number}")[run] for run in range(runs))
+        flags += [F.coalesce(flag, F.lit(False)) for flag in exceeded]
+    kept = [name for name in points.rows.columns if name != "scaled"]
+    tickets = (f"ticket_{number}" for number in numbers)
+    return rows.select(*kept, *tickets, F.array(*flags).alias("flags"))
+
+
 def sweep_sample_sizes(
     points: ScaledPoints,
     centers: Centers,
@@ -97,47 +146,27 @@ def sweep_sample_sizes(
 
     Returns one row per point, with its `ticket` and an `outlier_at_<size>` flag for each size.
     """
-    points, census = points.keep(id_col), Census.take(points.rows, centers)
-
-    def ticketed(rows: DataFrame) -> DataFrame:
-        return with_tickets(assign_with_moves(rows, census), census, draw)
-
-    largest_sample = checkpoint(ticketed(points.rows).where(is_sampled(max(sizes))))
-    rows = points.spread()
-    for size in sizes:
-        sample = as_targets(largest_sample.where(is_sampled(size)), id_col)
-        rows = knn_score(rows, sample, id_col, centers.dims)
-        rows = rows.withColumnRenamed("score", f"score_{size}")
-
-    rows = checkpoint(ticketed(rows).drop("scaled", "initial_cluster_id", "score"))
-    means = rows.groupBy("cluster_id").agg(*(F.avg(f"score_{n}").alias(f"mean_{n}") for n in sizes))
-    rows = broadcast_lookup(rows, collect_small(means, "clusters"), BY_CLUSTER)
-    flags = (
-        exceeds(F.col(f"mean_{size}") * factor, f"score_{size}").alias(f"outlier_at_{size}")
-        for size in sizes
-    )
-    return rows.select(id_col, "ticket", *flags)
+    sampling = Sampling(Census.take(points.rows, centers), draw)
+    rows = judge_by_samples(points.keep(id_col), id_col, [sampling], sizes, factor=factor)
+    flags = (F.col("flags")[run].alias(f"outlier_at_{size}") for run, size in enumerate(sizes))
+    return rows.select(id_col, F.col("ticket_0").alias("ticket"), *flags)
 
 
 def count_flags_over_seeds(
     points: ScaledPoints, id_col: str, seeds: Sequence[int], k: int = NEIGHBOR_K
 ) -> DataFrame:
-    """Run the neighbour detector with a fresh fit and sample per seed.
+    """Run the neighbour detector with a fresh fit and sample per seed, all in shared passes.
 
-    Returns the points that any run flags, with their `features` and `n_flagged`.
+    Returns every point with its `features` and `n_flagged`.
     """
-    points = points.keep(id_col, "features")
-    with cached_blocks(points) as blocks:
-
-        def outliers(seed: int) -> DataFrame:
-            fit = fit_blocks(blocks, k, seed)
-            census = Census.of(fit.centers, fit.sizes, k)
-            flagged = judge_by_sample(points, census, id_col, quick_draw(id_col, seed))
-            return flagged.where("is_outlier").select(id_col, "features")
-
-        runs = _side_by_side(points.rows.sparkSession, outliers, seeds)
-    flags = reduce(DataFrame.union, runs).groupBy(id_col, "features")
-    return flags.agg(F.count("*").cast("int").alias("n_flagged"))
+    fits = _fit_each(points, [(k, seed) for seed in seeds])
+    samplings = [
+        Sampling(Census.of(fit.centers, fit.sizes, k), quick_draw(id_col, seed))
+        for fit, seed in zip(fits, seeds)
+    ]
+    rows = judge_by_samples(points.keep(id_col, "features"), id_col, samplings)
+    n_flagged = F.size(F.array_remove("flags", False)).alias("n_flagged")
+    return rows.select(id_col, "features", n_flagged)
 
 
 def _add_centroid_verdict(by_knn: DataFrame, detector: CentroidDetector, id_col: str) -> DataFrame:
@@ -147,12 +176,6 @@ def _add_centroid_verdict(by_knn: DataFrame, detector: CentroidDetector, id_col:
     return detector.judge(by_knn).selectExpr(id_col, "features", *verdicts)
 
 
-def _fit_each(points: ScaledPoints, ks: Sequence[int], seed: int) -> list[Clustering]:
+def _fit_each(points: ScaledPoints, runs: Sequence[tuple[int, int]]) -> list[Clustering]:
     with cached_blocks(points) as blocks:
-        return _side_by_side(points.rows.sparkSession, lambda k: fit_blocks(blocks, k, seed), ks)
-
-
-def _side_by_side(spark: SparkSession, run: Callable[[S], T], settings: Sequence[S]) -> list[T]:
-    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), each) for each in settings]
-        return [future.result() for future in futures]
+        return fit_blocks(blocks, runs)

@@ -4,19 +4,29 @@ Normal points are represented by a small sample of each cluster, or by supplied
 of micro-clusters are judged with the nearest other cluster, so small far-off clumps stand out.
 """
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.defaults import NEIGHBOR_K, PER_CLUSTER, RATIO_FACTOR, SEED
+from farpoint.defaults import (
+    FIRST_RANK,
+    LAST_RANK,
+    METHOD,
+    NEIGHBOR_K,
+    PER_CLUSTER,
+    RATIO_FACTOR,
+    SEED,
+    SIZE_DIVISOR,
+)
 from farpoint.detectors.calibrated import Detector, limits_record
 from farpoint.functions.draws import quick_draw
 from farpoint.operators.centers import Centers, count_members, with_center
 from farpoint.operators.kmeans import fit_kmeans
-from farpoint.operators.lookup import broadcast_lookup, collect_small
+from farpoint.operators.lookup import broadcast_lookup, collect_small, collect_within
 from farpoint.operators.micro_clusters import Census, assign_with_moves
 from farpoint.operators.neighbors import (
     broadcast_neighbors,
@@ -33,8 +43,8 @@ from farpoint.operators.statistics import (
     flag_mean_ratio,
     score_statistics,
 )
-from farpoint.operators.tiled_search import as_targets
-from farpoint.sources.workspace import checkpoint
+from farpoint.operators.tiled_search import as_targets, tiled_neighbors
+from farpoint.sources.workspace import checkpoint, scratch_folder
 
 
 def detect_sample_knn_outliers(
@@ -44,12 +54,21 @@ def detect_sample_knn_outliers(
     factor: float = RATIO_FACTOR,
     per_cluster: int = PER_CLUSTER,
     seed: int = SEED,
-    method: str = "summary",
+    method: str = METHOD,
+    divisor: int = SIZE_DIVISOR,
+    first_rank: int = FIRST_RANK,
+    last_rank: int = LAST_RANK,
+    draw_col: str | None = None,
 ) -> DataFrame:
-    """Fit `k` centres, then do as `judge_by_sample`; also adds `initial_center`."""
+    """Fit `k` centres, then do as `judge_by_sample`; also adds `initial_center`.
+
+    A micro-cluster has less than the average size divided by `divisor`. The sample is drawn by a
+    hash of `draw_col`, or else of the id.
+    """
     clustering = fit_kmeans(points, k, seed, method=method)
-    census = Census.of(clustering.centers, clustering.sizes, k)
-    flagged = judge_by_sample(points, census, id_col, quick_draw(id_col, seed), factor, per_cluster)
+    census = Census.of(clustering.centers, clustering.sizes, k, divisor)
+    draw, settings = quick_draw(draw_col or id_col, seed), (per_cluster, first_rank, last_rank)
+    flagged = judge_by_sample(points, census, id_col, draw, factor, *settings)
     return with_center(flagged, census.centers, "initial_cluster_id", "initial_center")
 
 
@@ -60,19 +79,25 @@ def judge_by_sample(
     draw: Column,
     factor: float = RATIO_FACTOR,
     per_cluster: int = PER_CLUSTER,
+    first_rank: int = FIRST_RANK,
+    last_rank: int = LAST_RANK,
 ) -> DataFrame:
     """Score against a sample of about `per_cluster` points per cluster, marked in `is_sample`.
 
+    The score averages the distances from the `first_rank`-th to the `last_rank`-th nearest.
     The sample is usually small, but not always: a nearly empty cluster is sampled whole, with all
     points that moved into it. The neighbour search therefore checks its size.
     """
+    if not 1 <= first_rank <= last_rank:
+        raise ValueError(f"the ranks must rise from 1 or more, not {first_rank} to {last_rank}")
     assigned = assign_with_moves(points.rows, census)
     sample = as_targets(stratified_sample(assigned, census, draw, per_cluster), id_col)
-    found = nearest_neighbors(points.spread(), sample, id_col, points.bounds.dims)
+    found = nearest_neighbors(points.spread(), sample, id_col, points.bounds.dims, last_rank)
     rows = with_tickets(assign_with_moves(found, census), census, draw)
     # Only a point at distance 0 from the sample can be in it, which spares the others their draw.
     rows = rows.withColumn("is_sample", F.expr("get(distances, 0) <=> 0") & is_sampled(per_cluster))
-    return _flag(with_neighbor_score(rows.drop("ticket")), factor)
+    skip = first_rank - 1
+    return _flag(with_neighbor_score(rows.drop("ticket"), skip, last_rank - skip), factor)
 
 
 def judge_by_landmarks(
@@ -109,11 +134,14 @@ def _flag(scored: DataFrame, factor: float) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class NeighborDetector(Detector):
-    """The bounds, micro-clusters and per-slot limits of a history, scored against landmarks."""
+    """The bounds, micro-clusters and per-slot limits of a history, scored against landmarks.
+
+    Landmarks that are too many to broadcast stay in a Parquet table, of which this holds the path.
+    """
 
     bounds: Bounds
     census: Census
-    landmarks: pa.Table
+    landmarks: pa.Table | str
     limits: np.ndarray
 
     @classmethod
@@ -126,23 +154,35 @@ class NeighborDetector(Detector):
     ) -> "NeighborDetector":
         """Take the limits from the history's scores against `landmarks`, a table of targets."""
         census = Census.take(history.rows, centers)
-        targets = collect_small(landmarks.select("target_id", "scaled"), "landmarks")
+        landmarks = landmarks.select("target_id", "scaled")
+        if (targets := collect_within(landmarks)) is None:
+            targets = _write_landmarks(landmarks, scratch_folder(landmarks.sparkSession, "targets"))
         scored = _score(history.keep().spread(), census, targets)
         statistics = collect_small(score_statistics(scored), "clusters")
         limits = centers.by_slot(statistics, "score_mean", np.nan) * factor
         return cls(history.bounds, census, targets, limits)
 
+    @property
+    def judges_streams(self) -> bool:
+        return isinstance(self.landmarks, pa.Table)
+
     def judge(self, rows: DataFrame) -> DataFrame:
         scored = _score(self.bounds.scale(rows), self.census, self.landmarks)
         return flag_by_limits(scored, self.census.centers, self.limits)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        landmarks = self.landmarks
+        if not self.judges_streams:
+            landmarks = _write_landmarks(spark.read.parquet(landmarks), path)
+        Detector.save(replace(self, landmarks=landmarks), spark, path)
+
     def to_record(self) -> dict:
         return {
             "bounds": self.bounds.to_record(),
             "centers": self.census.centers.to_record(),
             "sizes": self.census.sizes.tolist(),
             "min_size": self.census.min_size,
-            "landmarks": self.landmarks.to_pydict(),
+            "landmarks": self.landmarks.to_pydict() if self.judges_streams else self.landmarks,
             "limits": limits_record(self.limits),
         }
 
@@ -151,9 +191,21 @@ class NeighborDetector(Detector):
         bounds = Bounds.from_record(record["bounds"])
         centers = Centers.from_record(record["centers"], bounds.dims)
         census = Census(centers, np.array(record["sizes"]), record["min_size"])
-        return cls(bounds, census, pa.table(record["landmarks"]), np.array(record["limits"], float))
+        landmarks = record["landmarks"]
+        landmarks = landmarks if isinstance(landmarks, str) else pa.table(landmarks)
+        return cls(bounds, census, landmarks, np.array(record["limits"], float))
+
+
+def _write_landmarks(landmarks: DataFrame, folder: str) -> str:
+    path = f"{folder}/landmarks-{uuid.uuid4().hex}"
+    landmarks.write.parquet(path)
+    return path
 
 
-def _score(rows: DataFrame, census: Census, landmarks: pa.Table) -> DataFrame:
-    found = broadcast_neighbors(assign_with_moves(rows, census), landmarks, census.centers.dims)
-    return with_neighbor_score(found)
+def _score(rows: DataFrame, census: Census, landmarks: pa.Table | str) -> DataFrame:
+    rows, dims = assign_with_moves(rows, census), census.centers.dims
+    if isinstance(landmarks, pa.Table):
+        return with_neighbor_score(broadcast_neighbors(rows, landmarks, dims))
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    targets = rows.sparkSession.read.parquet(landmarks)
+    return with_neighbor_score(tiled_neighbors(rows, targets, "_row", dims, LAST_RANK).drop("_row"))

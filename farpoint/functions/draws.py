@@ -1,8 +1,9 @@
-"""Random numbers that depend only on a row's id and a seed.
+"""Random numbers that depend only on a row's id or position, and a seed.
 
 Unlike `rand`, they are the same under any partitioning and after any task retry.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,17 @@ def quick_draw(id_col: str, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) / float(2**53)
 
 
+def position_draws(points: np.ndarray, seed: int) -> np.ndarray:
+    """Return a uniform number in (0, 1] for each row of a matrix, the same for equal rows."""
+    state = np.full(len(points), seed % 2**64, np.uint64)
+    # Adding zero makes -0.0 and 0.0 alike. The constants are those of SplitMix64.
+    for bits in [0, *(points + 0.0).view(np.uint64).T]:
+        state = state + np.uint64(0x9E3779B97F4A7C15) + bits
+        state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
+    return ((state >> 11) + 1) / 2.0**53
+
+
 def portable_draw(id_col: str, seed: int = SEED) -> Column:
     """Return a uniform number in [0, 1), of 32 bits, that any tool with MD5 can repeat."""
     digits = F.substring(portable_digest(id_col, "sample", seed), 1, 8)

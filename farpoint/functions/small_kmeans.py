@@ -1,4 +1,4 @@
-"""Weighted k-means for a bounded set of points: a summary of a table, or a slice of a group."""
+"""Weighted k-means for a bounded set of points: a summary of a table, or start candidates."""
 
 import numpy as np
 

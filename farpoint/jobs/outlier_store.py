@@ -8,19 +8,24 @@ from farpoint.operators.centers import Centers, assign_clusters
 from farpoint.operators.lookup import broadcast_if_small
 from farpoint.operators.scaling import ScaledPoints, scale_columns
 from farpoint.operators.statistics import filter_outliers
-from farpoint.sources.stored import SnapshotTable
+from farpoint.sources.stored import KeyedTable
 from farpoint.sources.tables import SCHEMAS
 from farpoint.sources.workspace import checkpoint
 
 OUTLIER_SCHEMA = "point_id long, x double, y double, score double"
 
+# So many neighbouring ids share a bucket, so that a feed of new ids rewrites few buckets.
+ID_SPAN = 2**16
+
+_KEY = ["point_id"]
+
 
 class OutlierStore:
     """The tables `points` and `outliers` in one folder, judged against fixed centres."""
 
     def __init__(self, spark: SparkSession, path: str, centers: Centers):
-        self.points = SnapshotTable(spark, f"{path}/points", SCHEMAS["points"])
-        self.outliers = SnapshotTable(spark, f"{path}/outliers", OUTLIER_SCHEMA)
+        self.points = KeyedTable(spark, f"{path}/points", SCHEMAS["points"], _KEY, ID_SPAN)
+        self.outliers = KeyedTable(spark, f"{path}/outliers", OUTLIER_SCHEMA, _KEY, ID_SPAN)
         self._centers = centers
 
     def load(self, history: DataFrame) -> None:
@@ -36,7 +41,7 @@ class OutlierStore:
         second time changes no row of either table.
         """
         before = scale_columns(self.points.read())
-        self.points.upsert(feed.dropDuplicates(["point_id"]), ["point_id"])
+        self.points.upsert(checkpoint(feed.dropDuplicates(_KEY)))
         after = scale_columns(self.points.read())
 
         stored = self.outliers.read().select("point_id", F.lit(True).alias("was_outlier"))

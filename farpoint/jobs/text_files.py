@@ -20,7 +20,7 @@ from farpoint.operators.features import assemble_features, split_coordinates
 from farpoint.operators.scaling import ScaledPoints, scale_columns
 from farpoint.operators.statistics import filter_outliers
 from farpoint.sources import text
-from farpoint.sources.stored import SnapshotTable
+from farpoint.sources.output import OutputFolder
 from farpoint.sources.workspace import checkpoint
 
 # The detectors that a job can run on text files, each with its usual settings.
@@ -30,16 +30,18 @@ DETECTORS: dict[str, Callable[..., DataFrame]] = {
         detect_centroid_outliers, k=MEAN_VARIANT_K, factor=MEAN_VARIANT_FACTOR, rule="ratio"
     ),
     "reassigned-centroid": detect_reassigned_centroid_outliers,
-    "sample-knn": partial(detect_sample_knn_outliers, id_col="line_id"),
+    "sample-knn": partial(detect_sample_knn_outliers, id_col="line_id", draw_col="line_key"),
 }
 
 
-def load_points(spark: SparkSession, path: str) -> ScaledPoints:
+def load_points(spark: SparkSession, path: str, sampled: bool = False) -> ScaledPoints:
     """Parse and scale the valid lines, and tell repeated ones apart by a `line_id`.
 
-    The checkpoint parses the text once for all later passes, and keeps the ids from changing.
+    Points that will be `sampled` also get a `line_key` to draw by, which costs a shuffle. The
+    checkpoint parses the text once for all later passes, and keeps the ids from changing.
     """
-    points = text.parse_points(text.scan_lines(spark, path))
+    lines = text.scan_lines(spark, path)
+    points = text.parse_points(text.with_line_keys(lines) if sampled else lines)
     return scale_columns(checkpoint(points.withColumn("line_id", F.monotonically_increasing_id())))
 
 
@@ -50,7 +52,9 @@ def detect_in_files(
 
     `settings`, such as `k`, `factor` and `seed`, go to the detector.
     """
-    points = load_points(spark, input_path).keep("line_id", "x", "y")
+    sampled = detector == "sample-knn"
+    points = load_points(spark, input_path, sampled)
+    points = points.keep("line_id", "x", "y", *["line_key"] * sampled)
     flagged = DETECTORS[detector](points, **settings)
     text.write_report(filter_outliers(flagged, "x", "y"), report_path)
     return flagged
@@ -67,7 +71,7 @@ def report_with_centers(
 
 def compare_on_files(spark: SparkSession, input_path: str) -> DataFrame:
     """Return the points that only one of the two detectors flags, naming it in `found_by`."""
-    both = detect_by_both(load_points(spark, input_path), "line_id")
+    both = detect_by_both(load_points(spark, input_path, True), "line_id", draw_col="line_key")
     disputed = split_coordinates(both.where("by_centroid != by_knn"), ["x", "y"])
     found_by = F.when(F.col("by_centroid"), "centroid").otherwise("knn").alias("found_by")
     return disputed.select("x", "y", "centroid_score", "knn_score", found_by)
@@ -87,9 +91,9 @@ def score_files(spark: SparkSession, input_path: str, detector_path: str) -> Dat
     return detector.judge(points).withColumn("out_of_range", detector.bounds.excludes())
 
 
-def point_table(spark: SparkSession, path: str) -> SnapshotTable:
+def point_table(spark: SparkSession, path: str) -> OutputFolder:
     """Open a table of ingested points."""
-    return SnapshotTable(spark, path, "x double, y double")
+    return OutputFolder(spark, path, "x double, y double")
 
 
 def ingest_files(

@@ -1,5 +1,6 @@
 """K-means over all points. A pass sends only per-cluster totals out of each task."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
-from farpoint.defaults import MAX_ITER, SEED
+from farpoint.defaults import MAX_ITER, METHOD, SEED
 from farpoint.functions import totals
 from farpoint.functions.arrays import to_matrix
 from farpoint.functions.draws import portable_digest
@@ -16,13 +17,15 @@ from farpoint.functions.small_kmeans import small_kmeans
 from farpoint.operators.blocks import PointBlocks, cached_blocks
 from farpoint.operators.centers import Centers
 from farpoint.operators.scaling import ScaledPoints
+from farpoint.operators.seeding import draw_starts
 from farpoint.operators.summary import summarise_points
 from farpoint.sources.stored import Journal
 
-METHODS = ("summary", "mllib")
+METHODS = ("lloyd", "summary", "mllib")
 
-# A fit ends when moving the centres to their members' means saves at most this share of the cost.
-SETTLED_GAIN = 0.005
+# The centres of a fit have stopped when moving them would save at most this share of the cost.
+# Unlike a distance, that means the same for points that one extreme value squeezes into a speck.
+SETTLED_GAIN = 1e-5
 
 # A refinement ends when no centre moves by more than this squared distance.
 SETTLED_MOVE = 1e-8
@@ -30,6 +33,8 @@ SETTLED_MOVE = 1e-8
 # Iterations on the summary cost no pass over the points, so there can be many.
 SUMMARY_MAX_ITER = 50
 
+Totals = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Clustering:
@@ -39,6 +44,11 @@ class Clustering:
     moments: np.ndarray
     shift: np.ndarray
 
+    @classmethod
+    def of(cls, centers: Centers, members: Totals) -> "Clustering":
+        moments, offsets = members
+        return cls(centers, moments, offsets.sum(0) / np.maximum(moments[totals.SIZE], 1)[:, None])
+
     @property
     def sizes(self) -> np.ndarray:
         return self.moments[totals.SIZE].astype(np.int64)
@@ -52,6 +62,11 @@ class Clustering:
         """The centres moved to their members' means; an empty one stays."""
         return self.centers.moved_to(self.centers.positions + self.shift)
 
+    @property
+    def largest_move(self) -> float:
+        """The longest squared distance from a centre to its members' mean."""
+        return float(np.square(self.shift).sum(1).max(initial=0))
+
     @property
     def gain(self) -> float:
         """The cost that moving to the means would save."""
@@ -64,24 +79,38 @@ class Clustering:
         return self.centers.table(center=self.centers.positions, size=self.sizes, **scores)
 
 
+def member_totals(
+    points: np.ndarray, positions: np.ndarray, count: int, limits: np.ndarray | None = None
+) -> Totals:
+    """Assign a block out of `count` points; return each centre's score moments and offsets."""
+    slots, scores = closest(points, positions)
+    if limits is not None:
+        kept = ~(scores > limits[slots])
+        points, slots, scores = points[kept], slots[kept], scores[kept]
+    offsets = totals.exact_sums(slots, points - positions.take(slots, 0), len(positions), count)
+    return totals.score_moments(slots, scores, len(positions)), offsets
+
+
+def merge_totals(first: list[Totals], second: list[Totals]) -> list[Totals]:
+    """Combine the `member_totals` of two blocks under the same list of models."""
+    return [(totals.merge_moments(a[0], b[0]), a[1] + b[1]) for a, b in zip(first, second)]
+
+
 def measure(blocks: PointBlocks, centers: Centers, limits: np.ndarray | None = None) -> Clustering:
     """Assign all points in one pass, leaving out those that score above their cluster's limit."""
-    positions, k, count = centers.positions, len(centers), blocks.count
+    return measure_each(blocks, [centers], limits)[0]
+
 
-    def summarise(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots, scores = closest(points, positions)
-        if limits is not None:
-            kept = ~(scores > limits[slots])
-            points, slots, scores = points[kept], slots[kept], scores[kept]
-        offsets = totals.exact_sums(slots, points - positions.take(slots, 0), k, count)
-        return totals.score_moments(slots, scores, k), offsets
+def measure_each(
+    blocks: PointBlocks, models: Sequence[Centers], limits: np.ndarray | None = None
+) -> list[Clustering]:
+    """Do as `measure` for several sets of centres in the same pass."""
+    all_positions, count = [centers.positions for centers in models], blocks.count
 
-    def merge(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray]:
-        return totals.merge_moments(a[0], b[0]), a[1] + b[1]
+    def summarise(points: np.ndarray) -> list[Totals]:
+        return [member_totals(points, positions, count, limits) for positions in all_positions]
 
-    moments, offsets = blocks.fold(summarise, merge)
-    shift = offsets.sum(0) / np.maximum(moments[totals.SIZE], 1)[:, None]
-    return Clustering(centers, moments, shift)
+    return list(map(Clustering.of, models, blocks.fold(summarise, merge_totals)))
 
 
 def fit_kmeans(
@@ -89,35 +118,39 @@ def fit_kmeans(
     k: int,
     seed: int = SEED,
     max_iter: int = MAX_ITER,
-    method: str = "summary",
+    method: str = METHOD,
 ) -> Clustering:
     """Fit `k` centres, or one per distinct point if there are fewer.
 
-    `summary` starts from centres fitted to a small weighted sample and needs few iterations on
-    all points. `mllib` leaves the fit to Spark ML. Both depend on how the rows lie in files;
-    for a result that does not, `refine` the `hashed_start`.
+    `lloyd` iterates on all points, and gives the same centres however the rows lie in files. The
+    other methods do not: `summary` approximates from a weighted sample alone, in three passes,
+    and `mllib` leaves the fit to Spark ML.
     """
     if method not in METHODS:
         raise ValueError(f"unknown k-means method {method!r}")
+    if k < 1:
+        raise ValueError(f"k must be positive, not {k}")
     with cached_blocks(points) as blocks:
         if method == "mllib" and blocks.count and k > 1:
             return measure(blocks, _mllib_centers(points, k, seed, max_iter))
-        return fit_blocks(blocks, k, seed, max_iter)
+        if method == "summary":
+            centers, _ = small_kmeans(*summarise_points(blocks, k, seed), k, seed, SUMMARY_MAX_ITER)
+            return measure(blocks, Centers.numbered(centers))
+        return fit_blocks(blocks, [(k, seed)], max_iter)[0]
 
 
 def fit_blocks(
-    blocks: PointBlocks, k: int, seed: int = SEED, max_iter: int = MAX_ITER
-) -> Clustering:
-    """Fit to a summary, then iterate on all points; with `max_iter` 0, only measure on them."""
-    if k < 1:
-        raise ValueError(f"k must be positive, not {k}")
-    start, _ = small_kmeans(*summarise_points(blocks, k, seed), k, seed, SUMMARY_MAX_ITER)
-    clustering = measure(blocks, Centers.numbered(start))
+    blocks: PointBlocks, runs: Sequence[tuple[int, int]], max_iter: int = MAX_ITER
+) -> list[Clustering]:
+    """Fit once for each pair of `k` and seed. All fits that still move share each pass."""
+    fits = measure_each(blocks, list(map(Centers.numbered, draw_starts(blocks, runs))))
+    moving = range(len(fits))
     for _ in range(max_iter):
-        if clustering.gain <= SETTLED_GAIN * clustering.costs.sum():
+        for number, fit in zip(moving, measure_each(blocks, [fits[n].means for n in moving])):
+            fits[number] = fit
+        if not (moving := [n for n in moving if fits[n].gain > SETTLED_GAIN * fits[n].costs.sum()]):
             break
-        clustering = measure(blocks, clustering.means)
-    return clustering
+    return fits
 
 
 def hashed_start(points: ScaledPoints, id_col: str, k: int, seed: int = SEED) -> Centers:
@@ -169,7 +202,8 @@ def _step(blocks: PointBlocks, centers: Centers, trim_factor: float | None) -> C
 
 
 def _mllib_centers(points: ScaledPoints, k: int, seed: int, max_iter: int) -> Centers:
-    vectors = points.spread().select(array_to_vector("scaled").alias("features"))
-    # The block solver fails on a table of one row.
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, solver="row").fit(vectors)
+    vectors = points.rows.select(array_to_vector("scaled").alias("features"))
+    # The block solver fails on a table of one row. The tolerance is a distance, so any but 0 would
+    # end the fit at once where the points lie in a speck.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, solver="row").fit(vectors)
     return Centers.numbered(np.array(model.clusterCenters()))

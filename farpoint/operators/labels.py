@@ -48,6 +48,23 @@ def confusion(labelled: DataFrame, detectors: Mapping[str, Column]) -> DataFrame
     return summary_rows(labelled, counts)
 
 
+def f1_by_run(outcomes: DataFrame, runs: int) -> DataFrame:
+    """Return each `run`'s `n_outliers` and its `f1`, which is 0 without a hit.
+
+    `outcomes` has the `count` of points for each array of `flags`, one per run, and `label`.
+    """
+    flag, label = F.col("flag"), F.col("label")
+    counts = outcomes.select("label", "count", F.posexplode("flags").alias("run", "flag"))
+    every_run = outcomes.sparkSession.range(runs).select(F.col("id").cast("int").alias("run"))
+    flagged, hits, raised, wanted = (
+        F.zeroifnull(F.sum(F.when(test, F.col("count"))))
+        for test in (flag, flag & label, flag & label.isNotNull(), label)
+    )
+    f1 = F.zeroifnull(F.try_divide(2 * hits, raised + wanted))
+    by_run = every_run.join(counts, "run", "left").groupBy("run")
+    return by_run.agg(flagged.alias("n_outliers"), f1.alias("f1"))
+
+
 def tune_factors(labelled: DataFrame, factors: Sequence[float]) -> DataFrame:
     """Choose each rule's factor by training F1, the lowest on ties, and test it on the rest.
 

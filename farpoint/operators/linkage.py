@@ -9,18 +9,18 @@ to smaller and smaller parts of the two cells.
 import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.operators.components import connected_components
-from farpoint.operators.lookup import group_lookup
+from farpoint.operators.lookup import broadcast_lookup, collect_small, group_lookup
 from farpoint.sources.workspace import checkpoint
 
 # Each step divides a part into this many strips per axis; a power of two keeps the parts nested.
 STRIPS = 16
 
 # One of each pair of opposite steps to a cell that can hold a linked point.
-_STEPS = [(i, j) for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)]
+_STEPS = [(i, j) for i in range(3) for j in range(-2, 3) if (i, j) >= (0, 0)]
 
 _WITNESS_DISTANCE = "(a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)"
 _BOX_DISTANCE = """
@@ -34,14 +34,10 @@ def linked_groups(rows: DataFrame, id_col: str, limit: float) -> DataFrame:
 
     Returns `id_col`, `group_id`, which is the lowest id in the group, and `group_size`.
     """
-    if not 1e-24 <= limit < math.inf:
-        raise ValueError(f"the link limit must be finite and at least 1e-24, not {limit}")
-    side = math.sqrt(limit / 2) * 0.999
-    ids = F.col(id_col).cast("long").alias("id")
-    points = checkpoint(rows.select(ids, F.expr("scaled[0] x"), F.expr("scaled[1] y")))
+    side, points = _cell_side(limit), _plane(rows, id_col, F.lit(0))
     cells = checkpoint(_parts(points, side, 0))
 
-    components = connected_components(_linked_cells(points, cells, side, limit))
+    components = connected_components(_links(points, _near_cells(cells, "id"), side, limit))
     members = cells.select("part", "size", F.col("id").alias("node"))
     members = members.join(components, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
@@ -53,40 +49,86 @@ def linked_groups(rows: DataFrame, id_col: str, limit: float) -> DataFrame:
     return labelled.select(id_col, "group_id", "group_size")
 
 
-def _linked_cells(points: DataFrame, cells: DataFrame, side: float, limit: float) -> DataFrame:
-    """Return the linked cells as edges `a`, `b` between their lowest ids."""
+def touching_labels(rows: DataFrame, id_col: str, label_col: str, limit: float) -> DataFrame:
+    """Return as `a`, `b` the labels that have points within the squared distance `limit`."""
+    side, points = _cell_side(limit), _plane(rows, id_col, F.col(label_col))
+    pairs = _near_cells(checkpoint(_parts(points, side, 0)), "label")
+    return _links(points, pairs, side, limit)
+
+
+def merge_into_shapes(flagged: DataFrame, id_col: str, limit: float) -> DataFrame:
+    """Join the clusters whose normal points touch, such as the pieces of a ring or a band.
+
+    Adds `shape_id`, the lowest `cluster_id` in the shape, and `shape_size`, its number of normal
+    points. Both are null where `is_outlier`.
+    """
+    normal = flagged.where("NOT is_outlier")
+    components = connected_components(touching_labels(normal, id_col, "cluster_id", limit))
+    clusters = normal.groupBy("cluster_id").count()
+    clusters = clusters.join(components.toDF("cluster_id", "component"), "cluster_id", "left")
+    shape = Window.partitionBy(F.coalesce("component", "cluster_id"))
+    shapes = clusters.select(
+        "cluster_id",
+        F.lit(False).alias("is_outlier"),
+        F.min("cluster_id").over(shape).alias("shape_id"),
+        F.sum("count").over(shape).alias("shape_size"),
+    )
+    return broadcast_lookup(flagged, collect_small(shapes, "clusters"), shapes.columns[:2])
+
+
+def _cell_side(limit: float) -> float:
+    if not 1e-24 <= limit < math.inf:
+        raise ValueError(f"the link limit must be finite and at least 1e-24, not {limit}")
+    return math.sqrt(limit / 2) * 0.999
+
+
+def _plane(rows: DataFrame, id_col: str, label: Column) -> DataFrame:
+    keys = F.col(id_col).cast("long").alias("id"), label.cast("long").alias("label")
+    return checkpoint(rows.select(*keys, F.expr("scaled[0] x"), F.expr("scaled[1] y")))
+
+
+def _near_cells(cells: DataFrame, node: str) -> DataFrame:
+    """Pair the cells that could link two different values of the column `node`."""
     steps = ", ".join(f"struct(part.i + {i} AS i, part.j + {j} AS j)" for i, j in _STEPS)
-    origins = cells.selectExpr("struct(*) a", "id cell_a", f"explode(array({steps})) place")
-    pairs = origins.join(cells.selectExpr("struct(*) b", "id cell_b", "part place"), "place")
+    origins = cells.selectExpr("struct(*) a", f"explode(array({steps})) place")
+    pairs = origins.join(cells.selectExpr("struct(*) b", "part place"), "place")
+    ends = f"least(a.{node}, b.{node}) node_a", f"greatest(a.{node}, b.{node}) node_b"
+    return pairs.selectExpr("a", "b", *ends).where("node_a != node_b")
+
 
+def _links(points: DataFrame, pairs: DataFrame, side: float, limit: float) -> DataFrame:
+    """Return the nodes that some pair of their cells links, as edges `a`, `b`."""
     links = None
     for depth in count(1):
         tested = pairs.where(F.expr(_BOX_DISTANCE) <= limit).select(
-            "cell_a",
-            "cell_b",
+            "node_a",
+            "node_b",
             F.col("a.part").alias("part_a"),
             F.col("b.part").alias("part_b"),
+            F.col("a.label").alias("label_a"),
+            F.col("b.label").alias("label_b"),
             (F.expr(_WITNESS_DISTANCE) <= limit).alias("linked"),
         )
         tested = checkpoint(tested)
-        proven = tested.where("linked").select("cell_a", "cell_b")
+        proven = tested.where("linked").select("node_a", "node_b")
         links = proven if links is None else links.union(proven)
-        unsure = tested.join(proven, ["cell_a", "cell_b"], "left_anti")
+        unsure = tested.join(proven, ["node_a", "node_b"], "left_anti")
         if unsure.isEmpty():
             return links.distinct().toDF("a", "b")
-        parts = _parts(points, side, depth)
-        pairs = unsure.join(parts.selectExpr("struct(*) a", "parent part_a"), "part_a")
-        pairs = pairs.join(parts.selectExpr("struct(*) b", "parent part_b"), "part_b")
+        pairs, parts = unsure, _parts(points, side, depth)
+        for end in "ab":
+            own = parts.selectExpr(f"struct(*) {end}", f"parent part_{end}", f"label label_{end}")
+            pairs = pairs.join(own, [f"part_{end}", f"label_{end}"])
 
 
 def _parts(points: DataFrame, side: float, depth: int) -> DataFrame:
-    """Describe each occupied part by its size, its lowest id, that point's position and a box."""
+    """Describe a label's points in each part by their number, lowest id, its position and a box."""
     keys = _part(side, max(depth - 1, 0)).alias("parent"), _part(side, depth).alias("part")
     summary = ["count(*) size", "min(id) id"]
     for axis in "xy":
         summary.append(f"min_by({axis}, id) {axis}")
         summary += [f"min({axis}) {axis}_lo", f"max({axis}) {axis}_hi"]
-    return points.groupBy(*keys).agg(*map(F.expr, summary))
+    return points.groupBy(*keys, "label").agg(*map(F.expr, summary))
 
 
 def _part(side: float, depth: int) -> Column:

@@ -4,6 +4,8 @@ Targets are a table of `target_id` and `scaled`: a sample, supplied landmarks, o
 themselves. The nearest one is always skipped, because it may be the point itself.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -82,6 +84,45 @@ def knn_score(
     return with_neighbor_score(found, skip, neighbors)
 
 
+def knn_scores(
+    rows: DataFrame,
+    targets: DataFrame,
+    sets: int,
+    id_col: str,
+    dims: int,
+    last_ranks: Sequence[int],
+) -> DataFrame:
+    """Add `scores`: for each set of targets in turn, the neighbour score up to each last rank.
+
+    The targets have their `target_set`, from 0 to below `sets`. If all of them are few, one call
+    per batch searches them all.
+    """
+    table, count = collect_within(targets), max(last_ranks)
+    if table is None:
+        rows = rows.withColumn("scores", F.array().cast("array<double>"))
+        scores = F.array(*(neighbor_score(SKIP, rank - SKIP) for rank in last_ranks))
+        for number in range(sets):
+            own = targets.where(F.col("target_set") == number)
+            rows = nearest_neighbors(rows, own, id_col, dims, count)
+            rows = rows.withColumn("scores", F.concat("scores", scores))
+            rows = rows.drop("neighbor_ids", "distances")
+        return rows
+
+    positions, numbers = to_matrix(table["scaled"], dims), table["target_set"].to_numpy()
+
+    @F.arrow_udf("array<double>")
+    def score_all(scaled: pa.Array) -> pa.Array:
+        points, means = to_matrix(scaled, dims), []
+        for number in range(sets):
+            distances = nearest(points, positions[numbers == number], count)[1]
+            for used in (distances[:, SKIP:rank].T for rank in last_ranks):
+                means.append(sum(used) / len(used) if len(used) else np.full(len(points), np.nan))
+        values = pa.array(np.column_stack(means).ravel(), from_pandas=True)
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(means), values)
+
+    return rows.withColumn("scores", score_all.asNondeterministic()("scaled"))
+
+
 def knn_score_within_cluster(
     rows: DataFrame, targets: DataFrame, id_col: str, centers: Centers
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from farpoint.functions.columns import is_finite
 from farpoint.functions.rules import exceeds, ratio_limit, sigma_limit, smallest_flaggable_group
 from farpoint.jobs.outlier_store import OutlierStore
 from farpoint.operators import diagnostics, statistics
-from farpoint.operators.centers import Centers, assign_clusters, for_every_center, score_by_center
+from farpoint.operators.centers import Centers, assign_clusters, for_every_center
 from farpoint.operators.clipping import sigma_clip
 from farpoint.operators.features import is_usable_point
+from farpoint.operators.micro_clusters import Census, assign_with_moves
 from farpoint.operators.ranking import highest_per_cluster
 from farpoint.operators.scaling import ScaledPoints
 from farpoint.plans import inputs, sql
@@ -25,13 +26,21 @@ def _by_centroid_sql(*parts: str) -> str:
 
 
 def centroid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score labelled points by their distance to the centre that the label names."""
-    points, centers = _inputs(spark, data_dir)
-    labelled = assign_clusters(points.rows, centers).drop("score")
-    return score_by_center(labelled, centers).select(*_SCORE)
+    """Score labelled points by their distance to the centre that the label names.
+
+    The labels are those after the moves out of micro-clusters, so it is not always the nearest.
+    """
+    rows = inputs.points(spark, data_dir).rows
+    centers = inputs.model(spark, data_dir, inputs.NEIGHBOR_MODEL)
+    return assign_with_moves(rows, Census.take(rows, centers)).select(*_SCORE)
 
 
-CENTROID_DISTANCE_SQL = _by_centroid_sql("SELECT point_id, cluster_id, score FROM near_k50")
+CENTROID_DISTANCE_SQL = sql.statement(
+    sql.POINTS,
+    sql.SETTLED,
+    f"""SELECT point_id, cluster_id, {sql.distance("center_x", "center_y")} AS score
+    FROM settled JOIN centers USING (cluster_id)""",
+)
 
 
 def cluster_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def kmeans_fit_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 70 centres to a small weighted summary alone, then measure them on all points."""
-    fit = fit_kmeans(inputs.points(spark, data_dir), NEIGHBOR_K, max_iter=0)
+    fit = fit_kmeans(inputs.points(spark, data_dir), NEIGHBOR_K, method="summary")
     return _clusters(spark, fit).select(*_CLUSTER, "cost")
 
 

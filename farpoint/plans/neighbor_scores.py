@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.defaults import SKIP
+from farpoint.detectors.local_density import local_outlier_factors
 from farpoint.detectors.neighbor import judge_by_landmarks, judge_by_sample, judge_within_clusters
 from farpoint.functions.draws import portable_draw
 from farpoint.operators.centers import Centers
-from farpoint.operators.linkage import linked_groups
+from farpoint.operators.linkage import linked_groups, merge_into_shapes
 from farpoint.operators.micro_clusters import Census
 from farpoint.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors, other_neighbors
 from farpoint.operators.statistics import flag_mean_ratio
 from farpoint.plans import inputs, sql
 from farpoint.sources.workspace import checkpoint
 
-# Outliers within a hundredth of the scaled range of each other belong together.
+# Points within a hundredth of the scaled range of each other belong together.
 LINK_LIMIT = 0.0001
 
 _VERDICT = ("score", "score_mean", "is_outlier")
@@ -148,6 +149,57 @@ OUTLIER_GROUP_SUMMARY_SQL = sql.statement(
 )
 
 
+def merge_clusters_into_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the outliers aside, and label the other points with the shape of touching clusters."""
+    points = inputs.points(spark, data_dir).keep("point_id", "features")
+    flagged = judge_by_landmarks(points, *_supplied(spark, data_dir), "point_id")
+    shaped = merge_into_shapes(points.bounds.scale(flagged), "point_id", LINK_LIMIT)
+    return shaped.select("point_id", "cluster_id", "shape_id", "shape_size")
+
+
+MERGE_CLUSTERS_INTO_SHAPES_SQL = sql.statement(
+    sql.POINTS,
+    sql.BY_KNN,
+    f"""normal AS (SELECT DISTINCT cluster_id, sx, sy FROM by_knn WHERE NOT is_outlier
+    ), touches AS (
+        SELECT DISTINCT p.cluster_id, q.cluster_id AS other_id FROM normal p JOIN normal q
+            ON q.sx BETWEEN p.sx - 0.011 AND p.sx + 0.011
+        WHERE {sql.distance("q.sx", "q.sy", "p.")} <= {LINK_LIMIT}::DOUBLE
+    ), reached AS (
+        SELECT * FROM touches UNION SELECT r.cluster_id, t.other_id
+        FROM reached r JOIN touches t ON t.cluster_id = r.other_id
+    ), shapes AS (SELECT cluster_id, min(other_id) AS shape_id FROM reached GROUP BY cluster_id)""",
+    """SELECT point_id, p.cluster_id, shape_id,
+        nullif(count(shape_id) OVER (PARTITION BY shape_id), 0) AS shape_size
+    FROM by_knn p LEFT JOIN shapes ON shapes.cluster_id = p.cluster_id AND NOT is_outlier""",
+)
+
+
+def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each point by how sparse its 20 nearest positions lie, next to how theirs do."""
+    return local_outlier_factors(inputs.points(spark, data_dir), "point_id")
+
+
+LOCAL_OUTLIER_FACTOR_SQL = sql.statement(
+    sql.POINTS,
+    f"""places AS (SELECT min(point_id) AS id, sx, sy FROM scaled GROUP BY sx, sy
+    ), pairs AS NOT MATERIALIZED (
+        SELECT p.id, q.id AS other, sqrt({sql.distance("q.sx", "q.sy", "p.")}) AS distance
+        FROM places p, places q WHERE p.id != q.id
+    ), radii AS (SELECT id, min(distance, 20)[-1] AS radius FROM pairs GROUP BY id
+    ), edges AS (SELECT * FROM pairs JOIN radii USING (id) WHERE distance <= 1.000001 * radius
+    ), reaches AS (
+        SELECT e.id, avg(greatest(distance, r.radius)) AS reach
+        FROM edges e JOIN radii r ON r.id = other GROUP BY e.id
+    ), factors AS (
+        SELECT e.id, radius, count(*) AS n, avg(own.reach / theirs.reach) AS lof
+        FROM edges e JOIN reaches own USING (id) JOIN reaches theirs ON theirs.id = other
+        GROUP BY e.id, radius)""",
+    """SELECT point_id, radius, coalesce(n, 0) AS n_neighbors, lof
+    FROM scaled JOIN places USING (sx, sy) LEFT JOIN factors USING (id)""",
+)
+
+
 def knn_exact_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each point by its four nearest other points, to see what a sample gives away."""
     return other_neighbors(inputs.points(spark, data_dir), "point_id").select("point_id", "score")

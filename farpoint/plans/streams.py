@@ -15,7 +15,7 @@ from farpoint.streaming.following import following_centers
 from farpoint.streaming.ingest import ingest_lines
 from farpoint.streaming.refitting import refitting_scorer
 
-# Where the order of arrival is irrelevant, a backlog is worked off in batches of this size.
+# A backlog is read in batches of this size.
 BATCH_BYTES = 64 * 2**30
 
 # `judged`: the distinct points of the feed, by the centroid detector's limits from history.
@@ -103,7 +103,7 @@ STREAM_KNN_ALERTS_SQL = sql.statement(
 
 def stream_adaptive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on arriving points that stand out from the earlier arrivals in their cluster."""
-    feed, folder = _ordered_feed(spark, data_dir), scratch_folder(spark, "adaptive-alerts")
+    feed, folder = _feed(spark, data_dir), scratch_folder(spark, "adaptive-alerts")
     return adaptive_alerts(feed, *_space(spark, data_dir), folder).catch_up()
 
 
@@ -183,14 +183,14 @@ STREAM_MICRO_CLUSTER_WATCH_SQL = sql.statement(
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the supplied centres day by day towards the points that arrive."""
-    feed, folder = _ordered_feed(spark, data_dir), scratch_folder(spark, "following-centers")
+    feed, folder = _feed(spark, data_dir), scratch_folder(spark, "following-centers")
     centers = following_centers(feed, *_space(spark, data_dir), folder).catch_up()
     return inputs.with_center_axes(centers).select("cluster_id", "center_x", "center_y", "weight")
 
 
 def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every arriving point, changing to a fresh fit after a day with too many alerts."""
-    feed, folder = _ordered_feed(spark, data_dir), scratch_folder(spark, "refitting-scorer")
+    feed, folder = _feed(spark, data_dir), scratch_folder(spark, "refitting-scorer")
     return refitting_scorer(feed, inputs.points(spark, data_dir), folder).catch_up()
 
 
@@ -198,11 +198,6 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "point_feed", maxBytesPerTrigger=BATCH_BYTES)
 
 
-def _ordered_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored files are in no order, so a batch takes all there are and the job orders them."""
-    return stream_table(spark, data_dir, "point_feed")
-
-
 def _space(
     spark: SparkSession, data_dir: str, model: str = inputs.CENTROID_MODEL
 ) -> tuple[Bounds, Centers]:

@@ -1,16 +1,22 @@
 """Queries for choosing models, factors and sample sizes, with or without people's verdicts."""
 
+import math
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.defaults import PER_CLUSTER, SIZE_DIVISOR
 from farpoint.detectors import comparisons
+from farpoint.detectors.backtest import backtest_refits
 from farpoint.detectors.centroid import judge_by_centroid
 from farpoint.functions.draws import portable_draw
 from farpoint.operators import labels
 from farpoint.operators.centers import assign_clusters
 from farpoint.operators.diagnostics import sweep_factors
+from farpoint.operators.features import usable_points
 from farpoint.operators.lookup import group_lookup
+from farpoint.operators.micro_clusters import Census
 from farpoint.operators.neighbors import knn_score
 from farpoint.operators.sampling import is_sampled
 from farpoint.operators.statistics import BY_CLUSTER, score_statistics, summary_rows
@@ -23,6 +29,13 @@ SWEPT_SAMPLE_SIZES = (10, PER_CLUSTER, 100)
 TUNED_FACTORS = tuple(tenths / 10 for tenths in range(11, 201))
 STABILITY_SEEDS = (1, 2, 3, 4, 5)
 
+# The settings of the neighbour detector that are tried in all combinations.
+TRIED_SETTINGS = {"divisor": (2, 4, 32), "per_cluster": (15, 30, 60), "last_rank": (3, 5, 9)}
+
+# In microseconds: a week, and the first Monday after the epoch.
+_WEEK = 7 * 86_400_000_000
+_FIRST_MONDAY = 4 * 86_400_000_000
+
 _ALL_MODELS_SQL = ", ".join(
     [sql.POINTS, sql.assigned("scored", "scaled", None), sql.flagged("flagged", "scored", "sigma")]
 )
@@ -159,7 +172,7 @@ SAMPLE_SIZE_SWEEP_SQL = sql.statement(
 
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in how many of five differently seeded runs each point was flagged, if in any."""
+    """Show in how many of five differently seeded runs each point was flagged."""
     counts = comparisons.count_flags_over_seeds(
         inputs.points(spark, data_dir), "point_id", STABILITY_SEEDS
     )
@@ -222,6 +235,38 @@ TUNE_FACTOR_ON_REVIEWS_SQL = sql.statement(
 )
 
 
+def choose_knn_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the neighbour detector's settings together, and mark those that match verdicts best."""
+    points = inputs.points(spark, data_dir).keep("point_id")
+    centers = inputs.model(spark, data_dir, inputs.NEIGHBOR_MODEL)
+    sizes, (divisors, *others) = Census.take(points.rows, centers).sizes, TRIED_SETTINGS.values()
+    samplings = [
+        comparisons.Sampling(Census.of(centers, sizes, len(centers), n), portable_draw("point_id"))
+        for n in divisors
+    ]
+    judged = comparisons.judge_by_samples(points, "point_id", samplings, *others)
+    outcomes = judged.join(_labels(spark, data_dir), "point_id", "left").groupBy("flags", "label")
+    settings = F.lit([list(each) for each in product(*TRIED_SETTINGS.values())])[F.col("run")]
+    runs = labels.f1_by_run(outcomes.count(), math.prod(map(len, TRIED_SETTINGS.values())))
+    return runs.select(
+        *(settings[place].alias(name) for place, name in enumerate(TRIED_SETTINGS)),
+        "n_outliers",
+        "f1",
+        (F.col("f1") == F.max("f1").over(Window.partitionBy())).alias("is_best"),
+    )
+
+
+def backtest_weekly_refits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the centroid detector to each week, Monday to Sunday in UTC, and judge the next."""
+    since = f"unix_micros(observed_at) - {_FIRST_MONDAY}"
+    week = F.expr(f"({since} - pmod({since}, {_WEEK})) div {_WEEK}")
+    start = inputs.model(spark, data_dir, inputs.CENTROID_MODEL)
+    weeks = backtest_refits(usable_points(read_table(spark, data_dir, "points")), week, start)
+    week_start = F.timestamp_micros(F.col("period") * _WEEK + _FIRST_MONDAY).alias("week_start")
+    cluster = "cluster_id", "center_x", "center_y", "n_train", "n_points", "n_alerts"
+    return inputs.with_center_axes(weeks).select(week_start, *cluster)
+
+
 def learn_outlier_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn both scores into the chance that a person would call the point an anomaly."""
     rows = inputs.points(spark, data_dir).keep("point_id").spread()

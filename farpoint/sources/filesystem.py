@@ -40,14 +40,19 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, name)
+
+    def move(self, source: str, name: str) -> None:
+        """Give an entry a new name within the folder, which nothing else may have."""
         target = self._child(name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(source), target):
             raise OSError(f"could not create {self.path}/{name}")
 
     def remove(self, name: str) -> None:

@@ -10,89 +10,143 @@ import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farpoint.sources.filesystem import Folder
 
+# A new keyed table has this many buckets, unless the session sets more; aim at a gigabyte each.
+BUCKETS = 8
+BUCKETS_SETTING = "spark.farpoint.tableBuckets"
+
 _MARKER = "_SUCCESS"
 
 
 class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._folder = spark, Folder(spark, path)
-        self._schema, self._format = StructType.fromDDL(schema), file_format
+        self._schema = StructType.fromDDL(schema)
+        self._written: dict[int, str] = {}
 
     def has(self, version: int) -> bool:
         """Tell whether a version has been written in full."""
         return bool(self._folder.find(f"v{version:010d}-*/{_MARKER}"))
 
-    def _versions(self) -> dict[int, str]:
+    def versions(self) -> dict[int, str]:
+        """Return the sub-folder of each complete version, in rising order."""
         names = (marker.split("/")[0] for marker in self._folder.find(f"v[0-9]*-*/{_MARKER}"))
         return {int(name[1 : name.index("-")]): name for name in names}
 
-    def _write(self, rows: DataFrame, version: int) -> str:
-        name = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.select(*self._schema.names).write.format(self._format)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self._folder.path}/{name}")
-        return name
+    def _write(self, rows: DataFrame, version: int, by: Sequence[str], suffix: str = "") -> None:
+        name = f"v{version:010d}-{uuid.uuid4().hex[:8]}{suffix}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*by).parquet(f"{self._folder.path}/{name}")
+        self._written[version] = name
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         if not names:
             nothing = pa.Table.from_pylist([], to_arrow_schema(self._schema))
             return self._spark.createDataFrame(nothing, self._schema)
-        paths = [f"{self._folder.path}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).format(self._format).load(paths)
+        # The partitions of one table lie under several roots here.
+        reader = self._spark.read.option("ignoreInvalidPartitionPaths", True).schema(self._schema)
+        return reader.parquet(*(f"{self._folder.path}/{name}" for name in names))
 
 
 class AppendTable(_VersionedTable):
     """A table whose versions each add rows, so that a repeated step adds them only once."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: Sequence[str] = ()):
+        """A filter on the columns `by` reads only the files that it needs."""
+        super().__init__(spark, path, schema)
+        self._by = by
+
     def append(self, rows: DataFrame, version: int) -> None:
         if not self.has(version):
-            self._write(rows, version)
+            rows = rows.select(*self._schema.names)
+            self._write(rows.hint("rebalance", *self._by) if self._by else rows, version, self._by)
 
-    def read(self) -> DataFrame:
-        return self._read(list(self._versions().values()))
+    def read(self, versions: range | None = None) -> DataFrame:
+        found = self.versions().items()
+        return self._read([name for n, name in found if versions is None or n in versions])
 
+    def release(self, versions: range) -> None:
+        """Remove those of the versions that this very object has written."""
+        for version in [version for version in self._written if version in versions]:
+            self._folder.remove(self._written.pop(version))
 
-class SnapshotTable(_VersionedTable):
-    """A table whose newest version holds all of its rows."""
 
-    # How many of its own versions a long-running writer keeps, for readers that are under way.
+class KeyedTable(_VersionedTable):
+    """A table in buckets by key. A version holds only the buckets that it changes, whole."""
+
+    # A writer keeps so many of its last versions even when superseded, for readers under way.
     KEPT_VERSIONS = 3
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        super().__init__(spark, path, schema, file_format)
-        self._written: list[str] = []
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], span: int = 1
+    ):
+        """The first key is an integer or a time; `span` neighbouring values share a bucket."""
+        super().__init__(spark, path, schema)
+        self._keys, self._span = keys, span
+        self._needed_before: set[str] = set()
 
     def read(self) -> DataFrame:
         """Return the current rows; later versions do not affect the result."""
-        return self._read(list(self._versions().values())[-1:])
+        return self._read(list(self._buckets().values()))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make `rows` the table's whole content."""
+        count = int(self._spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+        self._commit(rows, version, count, f"-all-{count}")
+
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Insert the changed rows in place of those with equal keys; null is a key like others.
+
+        `changes` is read several times. Buckets without any of its keys are not touched.
+        """
+        count = self._bucket_count()
+        if count is None:
+            self.replace(changes, version)
+            return
+        current = self.read_near(changes)
+        same_key = [current[key].eqNullSafe(changes[key]) for key in self._keys]
+        kept = current.join(changes, same_key, "left_anti")
+        self._commit(kept.unionByName(changes.select(*kept.columns)), version, count)
 
-    def location(self) -> str | None:
-        """Return the plain folder that holds the current rows, for other tools to read."""
-        names = list(self._versions().values())
-        return f"{self._folder.path}/{names[-1]}" if names else None
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Return the current content of just the buckets into which the keys of `rows` fall."""
+        touched = rows.select(self._bucket(self._bucket_count() or 1)).distinct().collect()
+        buckets = self._buckets()
+        return self._read([buckets[number] for (number,) in touched if number in buckets])
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> str:
-        """Make `rows` the table's content, and return the folder that holds them."""
+    def _bucket(self, count: int) -> Column:
+        run = f"bigint({self._keys[0]}) div {self._span}"
+        return F.expr(f"pmod(hash({run}), {count}) bucket")
+
+    def _in_force(self) -> list[str]:
+        """Return the versions from the last whole one on, whose name ends in the bucket count."""
+        names = list(self.versions().values())
+        return names[max((n for n, name in enumerate(names) if "-all-" in name), default=0) :]
+
+    def _bucket_count(self) -> int | None:
+        return next((int(name.rpartition("-")[2]) for name in self._in_force()), None)
+
+    def _buckets(self) -> dict[int, str]:
+        """Return the newest folder of each bucket."""
+        in_force, found = set(self._in_force()), self._folder.find("v[0-9]*-*/bucket=*")
+        return {int(name.split("=")[1]): name for name in found if name.split("/")[0] in in_force}
+
+    def _commit(self, rows: DataFrame, version: int | None, count: int, suffix: str = "") -> None:
         if version is None:
-            version = max(self._versions(), default=-1) + 1
-        name = self._write(rows, version)
-        self._written.append(name)
-        if len(self._written) > self.KEPT_VERSIONS:
-            self._folder.remove(self._written.pop(0))
-        return f"{self._folder.path}/{name}"
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> str:
-        """Insert the changed rows in place of those with equal keys; null is a key like others."""
-        current = self.read()
-        same_key = [current[key].eqNullSafe(changes[key]) for key in keys]
-        kept = current.join(changes, same_key, "left_anti")
-        return self.replace(kept.unionByName(changes.select(*kept.columns)), version)
+            version = max(self.versions(), default=-1) + 1
+        rows = rows.select(*self._schema.names, self._bucket(count))
+        self._write(rows.hint("rebalance", "bucket"), version, ["bucket"], suffix)
+        needed = {name.split("/")[0] for name in self._buckets().values()}
+        for old in list(self._written)[: -self.KEPT_VERSIONS]:
+            if self._written[old] not in needed | self._needed_before:
+                self._folder.remove(self._written.pop(old))
+        self._needed_before = needed
 
 
 class Journal:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.lines import coordinates, is_point_line, report_line
-from farpoint.sources.stored import SnapshotTable
+from farpoint.sources.output import OutputFolder
 
 LINE_SCHEMA = "line string"
 
+# The most copies of one line that a task lists in one go.
+LINES_PER_TASK = 1_000_000
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -36,6 +39,22 @@ def parse_points(lines: DataFrame) -> DataFrame:
     return valid_lines(lines).select("*", *coordinates(F.col("line"))).drop("line")
 
 
+def with_line_keys(lines: DataFrame) -> DataFrame:
+    """Reduce rows to `line` and a `line_key` that does not depend on how they lie in files.
+
+    The key hashes the line with its number among equal lines. Those are counted on the map side
+    and listed again, by many tasks if they are many.
+    """
+    counts = lines.groupBy("line").count()
+    firsts = F.sequence(F.lit(1 + LINES_PER_TASK), F.col("count"), F.lit(LINES_PER_TASK))
+    later = counts.where(F.col("count") > LINES_PER_TASK).withColumn("first", F.explode(firsts))
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    parts = counts.withColumn("first", F.lit(1)).union(later.repartition(tasks, "line", "first"))
+    numbers = F.sequence("first", F.least("count", F.col("first") + LINES_PER_TASK - 1))
+    numbered = parts.select("line", F.explode(numbers).alias("number"))
+    return numbered.select("line", F.xxhash64("line", "number").alias("line_key"))
+
+
 def as_text_rows(lines: DataFrame) -> DataFrame:
     """Prepare lines for a text writer so that each of them reads back unchanged.
 
@@ -47,13 +66,13 @@ def as_text_rows(lines: DataFrame) -> DataFrame:
     return lines.select(F.concat(mark, line).alias("line"))
 
 
-def line_table(spark: SparkSession, path: str) -> SnapshotTable:
+def line_table(spark: SparkSession, path: str) -> OutputFolder:
     """Open a folder of text lines, such as a report, that each run replaces as a whole."""
-    return SnapshotTable(spark, path, LINE_SCHEMA, "text")
+    return OutputFolder(spark, path, LINE_SCHEMA, "text")
 
 
 def write_report(outliers: DataFrame, path: str) -> str:
-    """Replace the report at `path` by one line per row; return the folder with its text files."""
+    """Replace the report at `path` by one line per row, and return the path."""
     lines = outliers.select(report_line(F.col("x"), F.col("y")).alias("line"))
     return line_table(outliers.sparkSession, path).replace(lines)
 

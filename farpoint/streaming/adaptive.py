@@ -21,6 +21,7 @@ from farpoint.sources.stored import AppendTable, Journal
 from farpoint.sources.workspace import checkpoint
 from farpoint.streaming import job
 from farpoint.streaming.job import StreamJob
+from farpoint.streaming.ordered import in_arrival_order
 
 _ARRIVAL = ("received_at", "point_id")
 _SLICE = ("slice", "cluster_id")
@@ -34,21 +35,21 @@ def adaptive_alerts(
 ) -> StreamJob:
     """Append an alert for each point above the sigma limit of its cluster's earlier points.
 
-    Batches must follow each other in order of `received_at` and `point_id`. Within a batch any
-    order will do, and a point that comes in too late a batch is judged when it comes.
+    Points are ordered by `received_at` and `point_id`. One that is delivered after later ones have
+    been judged is judged when it comes.
     """
     spark = feed.sparkSession
     schema = f"point_id long, cluster_id {centers.id_type}, n_before long, score double"
     alerts = AppendTable(spark, f"{folder}/table", f"{schema}, score_limit double")
     journal = Journal(spark, f"{folder}/statistics")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def judge(batch: DataFrame, batch_id: int, days: list[int]) -> None:
         saved = journal.latest()
         if saved and saved["batch"] >= batch_id:
             return
         moments = np.array(saved["moments"]) if saved else totals.empty_moments(len(centers))
         # Range bounds come from a sample; the checkpoint makes both readers see the same slices.
-        ranged = batch.repartitionByRange("cluster_id", *_ARRIVAL)
+        ranged = batch.drop("day").repartitionByRange("cluster_id", *_ARRIVAL)
         sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
         starts, moments = _starting_moments(sliced, centers, moments)
         judged = _with_earlier_statistics(broadcast_lookup(sliced, starts, _SLICE))
@@ -57,7 +58,7 @@ def adaptive_alerts(
 
     scored = assign_clusters(bounds.scale(job.distinct_points(feed, "received_at")), centers)
     scored = scored.select("cluster_id", *_ARRIVAL, "score")
-    return StreamJob(job.per_batch(scored, folder, judge), alerts.read)
+    return in_arrival_order(scored, folder, judge, alerts.read)
 
 
 def _starting_moments(

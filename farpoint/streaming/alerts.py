@@ -7,18 +7,32 @@ from pyspark.sql import functions as F
 
 from farpoint.detectors.calibrated import Detector
 from farpoint.operators.features import usable_points
-from farpoint.sources.stored import SnapshotTable
+from farpoint.sources.stored import AppendTable, KeyedTable
+from farpoint.sources.workspace import checkpoint
 from farpoint.streaming import job
 from farpoint.streaming.job import StreamJob
 
 BURST_SCHEMA = "source_id long, first_at timestamp, last_at timestamp, n_alerts long"
 
+_VERDICT_SCHEMA = "cluster_id long, score double, score_limit double"
+
 
 def raise_alerts(feed: DataFrame, detector: Detector, folder: str) -> StreamJob:
     """Append one alert for each point that scores above its cluster's limit."""
     point = ["point_id", "source_id", "observed_at", "x", "y"]
     verdict = ["cluster_id", "score", "score_limit"]
-    return job.appending(_alerts(feed, detector, point + verdict), folder)
+    if detector.judges_streams:
+        return job.appending(_alerts(feed, detector, point + verdict), folder)
+
+    schema = f"{feed.select(point).schema.toDDL()}, {_VERDICT_SCHEMA}"
+    table = AppendTable(feed.sparkSession, f"{folder}/table", schema)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        raised = detector.judge(batch).where("is_outlier")
+        table.append(raised.withColumn("cluster_id", F.col("cluster_id").cast("long")), batch_id)
+
+    points = job.distinct_points(feed, "source_id", "observed_at")
+    return StreamJob(job.per_batch(points, folder, judge), table.read)
 
 
 def hourly_alert_rates(
@@ -49,7 +63,7 @@ def alert_bursts(
     A session window would need a watermark and drop what comes later. Here no burst is ever closed:
     each batch is merged with the stored bursts of its sources.
     """
-    table = SnapshotTable(feed.sparkSession, f"{folder}/table", BURST_SCHEMA)
+    table = KeyedTable(feed.sparkSession, f"{folder}/table", BURST_SCHEMA, ["source_id"])
     columns, gap = ["source_id", "observed_at"], gap_minutes * job.MINUTE
     alerts = _alerts(feed.dropna(subset=columns), detector, ["point_id", *columns])
 
@@ -60,9 +74,9 @@ def alert_bursts(
         # brings only one row per period into the window.
         periods = batch.groupBy("source_id", job.period_number("observed_at", gap).alias("period"))
         pieces = periods.agg(F.min("observed_at"), F.max("observed_at"), F.count("*"))
-        touched = table.read().join(pieces, "source_id", "left_semi")
+        touched = table.read_near(batch).join(pieces, "source_id", "left_semi")
         bursts = _join_pieces(touched.union(pieces.drop("period")), gap)
-        table.upsert(bursts, ["source_id"], batch_id)
+        table.upsert(checkpoint(bursts), batch_id)
 
     return StreamJob(job.per_batch(alerts, folder, merge), table.read)
 

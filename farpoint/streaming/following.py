@@ -13,21 +13,22 @@ from farpoint.operators.scaling import Bounds
 from farpoint.sources.stored import Journal
 from farpoint.streaming import job
 from farpoint.streaming.job import StreamJob
+from farpoint.streaming.ordered import in_arrival_order
 
 
 def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: str) -> StreamJob:
     """After each UTC day of `received_at`, move each centre to the mean of all it has been given.
 
     The result has each `center` and its `weight`, the latest day included; it is empty for bounds
-    of nothing. Batches must come in order of `received_at`, and may split a day or span many. The
-    centres are saved after each day of each batch, and a step that is saved is never repeated.
+    of nothing. Deliveries may split a day or span many, and each day's rows are read once. The
+    centres are saved after each day, and an update that is saved is never repeated.
     """
     spark = feed.sparkSession
     journal = Journal(spark, f"{folder}/centers")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int, days: list[int]) -> None:
         state = _State.load(journal, start)
-        for day in job.arrival_days(batch):
+        for day in days:
             if (batch_id, day) > state.step:
                 state = state.on(day).given(batch.where(F.col("day") == day))
                 state = replace(state, step=(batch_id, day))
@@ -39,8 +40,7 @@ def following_centers(feed: DataFrame, bounds: Bounds, start: Centers, folder: s
         return spark.createDataFrame(table).where(F.lit(bounds.count > 0))
 
     points = bounds.scale(job.distinct_points(feed, "received_at"))
-    points = job.with_arrival_day(points).select("day", "scaled")
-    return StreamJob(job.per_batch(points, folder, update), result)
+    return in_arrival_order(points.select("received_at", "scaled"), folder, update, result)
 
 
 @dataclass(frozen=True, eq=False)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farpoint.operators.features import assemble_features, is_usable_point
-from farpoint.operators.lookup import collect_small
-from farpoint.sources.stored import SnapshotTable
+from farpoint.sources.stored import KeyedTable
 
 # Lengths of time, in microseconds.
 MINUTE = 60_000_000
@@ -66,16 +65,6 @@ def period_start(time: str, length: int) -> Column:
     return F.timestamp_micros(period_number(time, length) * length)
 
 
-def with_arrival_day(rows: DataFrame) -> DataFrame:
-    """Add `day`, the number of the UTC day of `received_at`."""
-    return rows.withColumn("day", period_number("received_at", DAY))
-
-
-def arrival_days(batch: DataFrame) -> list[int]:
-    """Return the values of `day` in a batch, in rising order."""
-    return sorted(collect_small(batch.select("day").distinct(), "days")["day"].to_pylist())
-
-
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append the rows to the Parquet table `<folder>/table`."""
     table = f"{folder}/table"
@@ -85,11 +74,11 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
 
 def upserting(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep the current row of each key of a streaming aggregate in `<folder>/table`."""
-    table = SnapshotTable(totals.sparkSession, f"{folder}/table", totals.schema.toDDL())
+    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema.toDDL(), keys)
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
         if not table.has(batch_id):
-            table.upsert(changes, keys, batch_id)
+            table.upsert(changes, batch_id)
 
     return StreamJob(per_batch(totals, folder, upsert).outputMode("update"), table.read)
 

@@ -12,10 +12,11 @@ from farpoint.operators.scaling import ScaledPoints, scale_columns
 from farpoint.sources.stored import AppendTable, Journal
 from farpoint.streaming import job
 from farpoint.streaming.job import StreamJob
+from farpoint.streaming.ordered import in_arrival_order
 
 SCORED_SCHEMA = (
     "point_id long, received_at timestamp, x double, y double, model_version int, "
-    "cluster_id int, score double, score_limit double, is_alert boolean"
+    "cluster_id int, score double, score_limit double, is_alert boolean, day long"
 )
 
 # A backlog is searched for drift this many days at a time, which limits the work a refit discards.
@@ -48,12 +49,12 @@ def refitting_scorer(
 
     Version 0 is fitted to the history, whose alert rate is the usual one. When a UTC day of
     `received_at` ends well above that rate, the next version is fitted to the recent days and takes
-    over from the following day, while the query keeps running. Batches must follow each other in
-    order of `received_at`. All versions are kept in `<folder>/models`.
+    over from the following day, while the query keeps running. The scored points are partitioned
+    by day, so a refit reads the recent ones alone. All versions are kept in `<folder>/models`.
     """
     scorer = _Scorer(history, folder, policy)
-    points = job.with_arrival_day(job.distinct_points(feed, "received_at"))
-    return StreamJob(job.per_batch(points, folder, scorer.score_batch), scorer.scored.read)
+    points = job.distinct_points(feed, "received_at")
+    return in_arrival_order(points, folder, scorer.score_batch, scorer.result)
 
 
 @dataclass(frozen=True)
@@ -95,14 +96,17 @@ class _Scorer:
 
     def __init__(self, history: ScaledPoints, folder: str, policy: RefitPolicy):
         spark = history.rows.sparkSession
-        self.scored = AppendTable(spark, f"{folder}/table", SCORED_SCHEMA)
+        self._scored = AppendTable(spark, f"{folder}/table", SCORED_SCHEMA, by=["day"])
         self._journal = Journal(spark, f"{folder}/models")
         self._history, self._policy = history, policy
 
-    def score_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def result(self) -> DataFrame:
+        return self._scored.read().drop("day")
+
+    def score_batch(self, batch: DataFrame, batch_id: int, days: list[int]) -> None:
         if not self._history.bounds.count:
             return
-        days, saved = job.arrival_days(batch), self._journal.latest()
+        saved = self._journal.latest()
         state = _State(**saved) if saved else self._save(self._first_state(days[0]))
         while days := [day for day in days if (batch_id, day) > (state.last_batch, state.last_day)]:
             if state.needs_refit_before(days[0], self._policy):
@@ -118,8 +122,8 @@ class _Scorer:
 
     def _refitted(self, state: _State, day: int) -> _State:
         policy, state = self._policy, replace(state, points=0, alerts=0)
-        since = F.timestamp_micros(F.lit((state.open_day + 1 - policy.recent_days) * job.DAY))
-        recent = scale_columns(self.scored.read().where(F.col("received_at") >= since))
+        is_recent = F.col("day") > state.open_day - policy.recent_days
+        recent = scale_columns(self._scored.read().where(is_recent))
         if recent.bounds.count < policy.min_points_per_cluster * policy.k:
             return state
         detector = CentroidDetector.fit(recent, policy.k, policy.factor).to_record()
@@ -136,7 +140,7 @@ class _Scorer:
 
         verdict = {"model_version": F.lit(state.version), "is_alert": F.col("is_outlier")}
         judged = judged.where(F.col("day") <= state.last_day).withColumns(verdict)
-        self.scored.append(judged, state.spans)
+        self._scored.append(judged, state.spans)
         return replace(state, spans=state.spans + 1)
 
     def _save(self, state: _State) -> _State:

@@ -80,9 +80,9 @@ def assign(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndar
     return matrix.argmin(axis=1), matrix.min(axis=1)
 
 
-def reassign(points: np.ndarray, centers: np.ndarray, k: int) -> np.ndarray:
+def reassign(points: np.ndarray, centers: np.ndarray, k: int, divisor: int = 4) -> np.ndarray:
     first, _ = assign(points, centers)
-    is_micro = np.bincount(first, minlength=len(centers)) < len(points) // (4 * k)
+    is_micro = np.bincount(first, minlength=len(centers)) < len(points) // (divisor * k)
     elsewhere = np.where(distances(centers[first], centers) > 0, distances(points, centers), np.inf)
     moves = is_micro[first] & np.isfinite(elsewhere).any(axis=1)
     return np.where(moves, elsewhere.argmin(axis=1), first) if len(points) else first

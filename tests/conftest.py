@@ -33,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {SAMPLE_FOLDER}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], SAMPLE_FOLDER)
 
 

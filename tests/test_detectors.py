@@ -14,8 +14,9 @@ from farpoint.operators import grouped_kmeans, labels, lookup
 from farpoint.operators.micro_clusters import Census
 from farpoint.operators.tiled_search import as_targets
 from farpoint.plans import tables
+from farpoint.sources.tables import read_table
 from tests import brute_force as brute
-from tests.frames import column, flagged_ids, plane_rows, sorted_rows
+from tests.frames import already_scaled, column, flagged_ids, plane_rows, sorted_rows
 
 MIDDLES = np.array(list(product([20, 80], repeat=2)))
 GRID = np.array(list(product(np.arange(-5, 5.5, 0.5), repeat=2)))
@@ -96,6 +97,56 @@ def test_sources_too_large_for_one_task_are_fitted_in_slices(spark, skewed_dir,
     brute.assert_per_source(sorted_rows(result, "point_id"), skewed_dir)
 
 
+def test_a_source_is_fitted_alike_whole_in_slices_and_beside_another(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    rows = plane_rows(spark, np.vstack([rng.standard_t(4, (3_000, 2)), rng.random((2_000, 2))]))
+    rows = rows.withColumn("source", F.expr("if(id < 3000, 0, if(id < 4500, 1, 2 + id % 9))"))
+    settings = spark.createDataFrame([], "source long, k int, factor double")
+
+    def first_source(rows):
+        flagged = farpoint.detect_outliers_per_group(rows, settings, "id", "source", k=5)
+        return flagged.where("source = 0").select("id", "center", "is_outlier").sort("id").collect()
+
+    alone = first_source(rows.where("source = 0"))
+    assert any(row.is_outlier for row in alone)
+    assert first_source(rows.repartition(3)) == alone
+    monkeypatch.setattr(grouped_kmeans, "SLICE_ROWS", 700)
+    assert first_source(rows) == alone
+
+
+def test_a_seed_fixes_the_flags_under_any_partitioning(spark, skewed_dir):
+    rows, results = read_table(spark, skewed_dir, "points"), []
+    for partitions in (1, 3, 17):
+        points = scale_columns(rows.withColumnRenamed("point_id", "id").repartition(partitions))
+        results.append(flagged_ids(farpoint.detect_sample_knn_outliers(points, "id", k=8)))
+    assert results[0] and results[0] == results[1] == results[2]
+
+
+def test_the_divisor_the_sample_size_and_the_ranks_can_be_set(spark):
+    points = scale_columns(plane_rows(spark, PLANTED))
+    settings = {"divisor": 1_000, "per_cluster": 10, "first_rank": 3, "last_rank": 9}
+    result = sorted_rows(farpoint.detect_sample_knn_outliers(points, "id", k=5, **settings), "id")
+    matrix = np.sort(brute.distances(PLANTED / 100, PLANTED[result.is_sample] / 100))
+    brute.assert_close(result.score, matrix[:, 2:9].mean(axis=1))
+    assert result.is_sample.sum() < 80 and result.cluster_id.equals(result.initial_cluster_id)
+    moved = farpoint.detect_reassigned_centroid_outliers(points, k=5, divisor=1)
+    assert moved.where("cluster_id != initial_cluster_id").count()
+
+
+def test_a_label_is_scored_even_if_another_centre_is_nearer(spark):
+    rows = already_scaled(spark, [(0.2, 0.3)]).rows.withColumn("cluster_id", F.lit(3))
+    assert column(farpoint.score_by_center(rows, CENTERS), "score") == [pytest.approx(0.61)]
+
+
+def test_all_ties_at_the_radius_are_neighbours(spark):
+    angles = np.linspace(0, 2 * np.pi, 60, endpoint=False)
+    ring = np.column_stack([np.cos(angles), np.sin(angles)])
+    points = already_scaled(spark, [(0, 0), (0, 0), *ring])
+    result = sorted_rows(farpoint.local_outlier_factors(points, "id", neighbors=3), "id")
+    assert result.n_neighbors.tolist() == [60, 60] + [4] * 60
+    brute.assert_close(result.lof, [1 / result.radius[2]] * 2 + [1] * 60)
+
+
 def test_held_out_labels_do_not_influence_the_probabilities(spark):
     rows = spark.range(1, 600).selectExpr("id", "id point_id", "id / 1000 score")
     label = F.expr("id + 7919 * id % 200 > 500")

@@ -45,6 +45,25 @@ def test_a_rerun_replaces_the_report(spark, command, tmp_path):
     for factor, outliers in [(5, 1), (5, 1), (50, 0)]:
         command("detect", points, report, "--k", 1, "--factor", factor)
         assert text.read_report(spark, report).count() == outliers
+        assert spark.read.text(str(report)).count() == outliers
+        assert spark.read.text(f"{report}/*").count() == outliers
+
+
+def test_the_neighbour_settings_are_options_of_their_detector_alone(command, tmp_path):
+    points = write_lines(tmp_path / "points.txt", [*GRID_LINES, "-150,0"])
+    options = "--k", 1, "--divisor", 2, "--per-cluster", 1_000, "--first-rank", 1, "--last-rank", 1
+    report = command("detect", points, tmp_path / "report", "--detector", "sample-knn", *options)
+    assert lines_in(report) == []
+    with pytest.raises(SystemExit, match="no setting divisor, per_cluster"):
+        command("detect", points, tmp_path / "report", *options)
+
+
+def test_line_keys_tell_copies_apart_and_ignore_the_layout(spark, monkeypatch):
+    lines = spark.createDataFrame([(line,) for line in [*GRID_LINES, *["0,0"] * 99]], "line string")
+    keyed = sorted(text.with_line_keys(lines).collect())
+    assert len({key for _, key in keyed}) == len(keyed) == 499
+    monkeypatch.setattr(text, "LINES_PER_TASK", 33)
+    assert sorted(text.with_line_keys(lines.repartition(17)).collect()) == keyed
 
 
 def test_a_saved_detector_judges_new_files(command, tmp_path):

@@ -10,6 +10,7 @@ from farpoint.operators import blocks
 from farpoint.operators.centers import assign_clusters
 from farpoint.operators.diagnostics import silhouette_by_cluster
 from farpoint.operators.kmeans import METHODS, fit_blocks, hashed_start, refine
+from farpoint.operators.seeding import draw_starts
 from farpoint.operators.summary import summarise_points
 from farpoint.plans import fitting, inputs
 from farpoint.sources.stored import Journal
@@ -56,9 +57,34 @@ def test_a_stopped_refinement_resumes_with_the_same_result(spark, tmp_path, monk
 def test_losing_the_cache_does_not_change_a_fit(spark):
     points = already_scaled(spark, np.random.default_rng(2).random((20_000, 2)))
     with blocks.cached_blocks(points) as packed:
-        before = fit_blocks(packed, k=10).centers
+        before = fit_blocks(packed, [(10, 1)])[0].centers
         packed.blocks.unpersist(blocking=True)
-        assert fit_blocks(packed, k=10).centers.to_record() == before.to_record()
+        assert fit_blocks(packed, [(10, 1)])[0].centers.to_record() == before.to_record()
+
+
+def test_a_fit_is_lloyd_on_all_points_from_its_drawn_start(spark):
+    cloud = np.random.default_rng(3).random((60_000, 2))
+    points = already_scaled(spark, cloud)
+    with blocks.cached_blocks(points) as packed:
+        (start,) = draw_starts(packed, [(30, 1)])
+    expected, iterations = brute.lloyd(cloud, start)
+    assert iterations == 20
+    brute.assert_close(fit_kmeans(points, k=30).centers.positions, expected)
+
+
+def test_fits_that_share_their_passes_equal_separate_ones(spark):
+    runs = [(1, 1), (4, 2), (9, 1)]
+    with blocks.cached_blocks(already_scaled(spark, CLOUD)) as packed:
+        for run, fit in zip(runs, fit_blocks(packed, runs, max_iter=3)):
+            assert fit.centers.to_record() == fit_blocks(packed, [run], 3)[0].centers.to_record()
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_points_squeezed_into_a_speck_are_still_fitted(spark, method):
+    cloud = np.vstack([np.random.default_rng(4).random((3_000, 2)) / 1e4, [1.0, 1.0]])
+    fit = fit_kmeans(already_scaled(spark, cloud), k=10, method=method)
+    assert brute.possible_gain(cloud, fit.centers.positions) <= 0.02 * fit.costs.sum()
+    assert fit.costs.sum() <= 1.5 * brute.converged_cost(cloud, 10)
 
 
 def test_the_summary_is_small_and_keeps_rare_far_points(spark):

@@ -49,6 +49,8 @@ QUERIES = [
     text_files.detect_centroid_outliers,
     text_files.detect_reassigned_centroid_outliers,
     text_files.detect_sample_knn_outliers,
+    tuning.backtest_weekly_refits,
+    tuning.choose_knn_settings,
     tuning.learn_outlier_probability,
 ]
 
@@ -305,6 +307,53 @@ def test_learn_outlier_probability(run, data_dir):
         assert area_under_curve(held_out.probability, truth) >= baseline - 0.05
 
 
+def test_backtest_weekly_refits(run, data_dir):
+    result = run(tuning.backtest_weekly_refits, "week_start", "cluster_id")
+    rows = brute.points(data_dir)[0].dropna(subset="observed_at")
+    ids, start = brute.model(data_dir, "k50")
+    days = rows.observed_at.dt.floor("D")
+    weeks = dict(list(rows.groupby(days - pd.to_timedelta(days.dt.weekday, "D"))))
+    judged = [week for week in weeks if week - pd.Timedelta(weeks=1) in weeks]
+    assert result.week_start.unique().tolist() == judged
+    for week in judged:
+        own = result[result.week_start == week]
+        training = plane(weeks[week - pd.Timedelta(weeks=1)])
+        centers, _ = brute.lloyd(brute.scale(training), start)
+        trained, scores = brute.assign(brute.scale(training), centers)
+        mean, std = brute.statistics(scores, trained)
+        limits = np.full(len(ids), np.nan)
+        limits[trained] = mean + 5 * std
+        slots, scores = brute.assign(brute.scale(plane(weeks[week]), by=training), centers)
+        assert_array_equal(own.cluster_id, ids)
+        assert_close(plane(own, "center_"), centers)
+        assert_array_equal(own.n_train, np.bincount(trained, minlength=len(ids)))
+        assert_array_equal(own.n_points, np.bincount(slots, minlength=len(ids)))
+        assert_array_equal(own.n_alerts, np.bincount(slots, scores > limits[slots], len(ids)))
+
+
+def test_choose_knn_settings(run, data_dir):
+    result = run(tuning.choose_knn_settings, "divisor", "per_cluster", "last_rank")
+    (rows, points), (_, centers) = brute.points(data_dir), brute.model(data_dir, "k70")
+    reviews = brute.table(data_dir, "point_reviews").dropna()
+    reviews = reviews.sort_values(["reviewed_at", "review_id"])
+    labels = rows.point_id.map(reviews.groupby("point_id").is_anomaly.last()).to_numpy(float)
+    digests = (hashlib.md5(f"sample:1:{number}".encode()).hexdigest() for number in rows.point_id)
+    draws = np.array([int(digest[:8], 16) / 2**32 for digest in digests])
+    sizes = np.bincount(brute.assign(points, centers)[0], minlength=70)
+
+    assert len(result) == 27
+    assert_array_equal(result.is_best, result.f1 == result.f1.max())
+    for (divisor, per_cluster), runs in result.groupby(["divisor", "per_cluster"]):
+        slots = brute.reassign(points, centers, 70, divisor)
+        matrix = np.sort(brute.distances(points, points[draws * sizes[slots] < per_cluster]))
+        for own in runs.itertuples():
+            scores = pd.DataFrame(matrix[:, 1 : own.last_rank]).mean(axis=1).to_numpy()
+            flags = scores > 6.2 * brute.statistics(scores, slots)[0]
+            hits, raised = (flags & (labels == 1)).sum(), (flags & (labels >= 0)).sum()
+            assert own.n_outliers == flags.sum()
+            assert own.f1 == pytest.approx(hits and 2 * hits / (raised + (labels == 1).sum()))
+
+
 def test_stream_kmeans_update(run, data_dir):
     result = run(streams.stream_kmeans_update, "cluster_id")
     history, _ = brute.points(data_dir)
@@ -371,6 +420,7 @@ def test_seed_stability_counts_the_flags_of_separate_runs(spark, skewed_dir):
         flagged = detect_sample_knn_outliers(points, "point_id", seed=seed).where("is_outlier")
         counts.update(flagged.toArrow()["point_id"].to_pylist())
     result = sorted_rows(tuning.seed_stability(spark, skewed_dir), "point_id")
-    assert dict(zip(result.point_id, result.n_flagged)) == counts
+    assert_array_equal(result.point_id, brute.points(skewed_dir)[0].point_id)
+    assert result.n_flagged.tolist() == [counts[point] for point in result.point_id]
     assert len(set(counts.values())) > 1
     assert_close(result.flagged_share, result.n_flagged / result.n_runs)

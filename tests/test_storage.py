@@ -5,16 +5,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from farpoint.sources import workspace
-from farpoint.sources.stored import AppendTable, Journal, SnapshotTable
+from farpoint.sources.output import OutputFolder
+from farpoint.sources.stored import AppendTable, Journal, KeyedTable
 
 
 def ids(table) -> list[int]:
     return sorted(row.id for row in table.read().collect())
 
 
-def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
-    table = SnapshotTable(spark, tmp_path, "id long")
-    assert ids(table) == [] and table.location() is None
+def keyed(spark, path) -> KeyedTable:
+    return KeyedTable(spark, path, "id long", ["id"])
+
+
+def plain(spark, path) -> OutputFolder:
+    return OutputFolder(spark, path, "id long")
+
+
+@pytest.mark.parametrize("open_table", [keyed, plain])
+def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path, open_table):
+    table = open_table(spark, tmp_path)
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="lost"):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "lost").isNull()))
@@ -23,20 +32,47 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     assert ids(table) == [1, 2]
 
 
+def test_a_rerun_replaces_an_output_and_deletes_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        plain(spark, tmp_path).read()
+    plain(spark, tmp_path).replace(spark.range(5))
+    first = {path.name for path in tmp_path.glob("part-*")}
+    plain(spark, tmp_path).replace(spark.range(2))
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [0, 1]
+    assert {path.name for path in tmp_path.glob("_earlier/*/part-*")} == first
+
+    (tmp_path / "part-of-my-notes.txt").write_text("not a result")
+    plain(spark, tmp_path).replace(spark.range(0))
+    assert ids(plain(spark, tmp_path)) == [] and (tmp_path / "part-of-my-notes.txt").exists()
+
+
 def test_a_writer_removes_only_old_versions_of_its_own(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a version")
-    earlier = SnapshotTable(spark, tmp_path, "id long").replace(spark.range(1))
-    table = SnapshotTable(spark, tmp_path, "id long")
-    own = [table.replace(spark.range(size)) for size in range(5)]
-    assert sorted(map(str, tmp_path.iterdir())) == [str(tmp_path / "notes.txt"), earlier, *own[2:]]
+    table = keyed(spark, tmp_path)
+    assert ids(table) == []
+    keyed(spark, tmp_path).replace(spark.range(1))
+    for size in range(5):
+        table.replace(spark.range(size))
+    assert list(table.versions()) == [0, 3, 4, 5] and len(list(tmp_path.iterdir())) == 5
     assert ids(table) == [0, 1, 2, 3]
 
 
+def test_an_upsert_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.replace(spark.range(200))
+    before = set(table.read().inputFiles())
+    for _ in range(KeyedTable.KEPT_VERSIONS + 2):
+        table.upsert(spark.range(500, 501))
+    after = set(table.read().inputFiles())
+    assert len(before) == 8 and len(before - after) == len(after - before) == 1
+    assert ids(table) == [*range(200), 500]
+
+
 def test_upsert_treats_null_as_a_key(spark, tmp_path):
     schema = "key long, value string"
-    table = SnapshotTable(spark, tmp_path, schema)
-    table.upsert(spark.createDataFrame([(None, "old"), (1, "old"), (2, "old")], schema), ["key"])
-    table.upsert(spark.createDataFrame([(None, "new"), (2, "new"), (3, "new")], schema), ["key"])
+    table = KeyedTable(spark, tmp_path, schema, ["key"])
+    table.upsert(spark.createDataFrame([(None, "old"), (1, "old"), (2, "old")], schema))
+    table.upsert(spark.createDataFrame([(None, "new"), (2, "new"), (3, "new")], schema))
     rows = table.read().orderBy("key").collect()
     assert rows == [(None, "new"), (1, "old"), (2, "new"), (3, "new")]
 

@@ -1,5 +1,6 @@
 """Streams give the same result in one batch as in several, with stops and crashes in between."""
 
+import re
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint import Bounds, Centers, CentroidDetector, NeighborDetector, scale_columns
-from farpoint.plans import inputs
-from farpoint.sources.stored import AppendTable, Journal, SnapshotTable
+from farpoint.operators import lookup
+from farpoint.plans import inputs, streams
+from farpoint.sources.stored import AppendTable, Journal, KeyedTable
 from farpoint.sources.tables import stream_table
 from farpoint.sources.text import stream_lines
-from farpoint.streaming import alerts, monitors
+from farpoint.streaming import alerts, monitors, ordered, refitting
 from farpoint.streaming.adaptive import adaptive_alerts
 from farpoint.streaming.following import following_centers
 from farpoint.streaming.ingest import ingest_lines, quarantine_table
@@ -24,15 +26,17 @@ from farpoint.streaming.refitting import RefitPolicy, refitting_scorer
 from tests.comparing import assert_same_rows
 from tests.frames import plane_rows, sorted_rows
 from tests.made_up import BAD_LINES, DAY, FEED_START, MINUTE, TIME
-from tests.stopping import stop_at_call
+from tests.stopping import Stopped, stop_at_call
 
 UNIT_SQUARE = Bounds(2, (0.0, 0.0), (1.0, 1.0))
 ORIGIN = Centers.numbered([(0, 0)])
 ALERTS_ON_ALL = CentroidDetector(UNIT_SQUARE, ORIGIN, np.array([0.0]))
 
-AFTER_UPSERT = (SnapshotTable, "upsert", 1, True)
-BEFORE_SAVING = (Journal, "append", 1, False)
-AFTER_SAVING = (Journal, "append", 1, True)
+AFTER_UPSERT = (KeyedTable, "upsert", 1, True)
+# An ordered job first saves its plan of steps, and then its own state.
+BEFORE_PLANNING = (Journal, "append", 1, False)
+BEFORE_SAVING = (Journal, "append", 2, False)
+AFTER_SAVING = (Journal, "append", 2, True)
 
 
 @dataclass
@@ -70,7 +74,7 @@ def in_three_deliveries(build, feed: pa.Table, inbox: Inbox, crash: tuple | None
         if number == 1 and crash:
             with pytest.MonkeyPatch.context() as patch:
                 stop_at_call(patch, *crash)
-                with pytest.raises(StreamingQueryException, match="stopped at"):
+                with pytest.raises((StreamingQueryException, Stopped), match="stopped at"):
                     build(stream, str(folder)).catch_up()
         result = build(stream, str(folder)).catch_up()
     return result
@@ -99,6 +103,7 @@ def settings(spark, skewed_dir):
         (alerts.hourly_alert_rates, "centroid", AFTER_UPSERT),
         (alerts.alert_bursts, "centroid", AFTER_UPSERT),
         (adaptive_alerts, "space", BEFORE_SAVING),
+        (following_centers, "space", BEFORE_PLANNING),
         (following_centers, "space", AFTER_SAVING),
     ],
 )
@@ -115,6 +120,22 @@ def test_batches_and_crashes_do_not_matter(
     assert_same_rows(in_three_deliveries(build, feed, Inbox(spark, tmp_path), crash), expected)
 
 
+@pytest.mark.parametrize("query", [streams.stream_adaptive_alerts, streams.stream_kmeans_update])
+def test_unordered_files_in_small_batches_and_steps_change_nothing(
+    spark, skewed_dir, monkeypatch, query
+):
+    expected = query(spark, skewed_dir).toArrow()
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    monkeypatch.setattr(ordered, "STEP_ROWS", 700)
+    assert_same_rows(query(spark, skewed_dir), expected)
+
+
+def test_too_many_landmarks_to_broadcast_raise_the_same_alerts(spark, skewed_dir, monkeypatch):
+    expected = streams.stream_knn_alerts(spark, skewed_dir).toArrow()
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 100)
+    assert_same_rows(streams.stream_knn_alerts(spark, skewed_dir), expected)
+
+
 def test_a_crash_between_the_two_outputs_loses_and_repeats_no_line(spark, tmp_path, monkeypatch):
     inbox, folder = Inbox(spark, tmp_path, "plain_lines"), str(tmp_path / "job")
     lines = ["1,2", "1,2", *BAD_LINES]
@@ -173,7 +194,7 @@ def test_a_started_job_keeps_running(spark, tmp_path):
     assert sorted(row.point_id for row in job.result().collect()) == [1, 2]
 
 
-def test_drift_brings_a_new_model_that_calms_the_alerts(spark, tmp_path):
+def test_drift_brings_a_new_model_that_calms_the_alerts(spark, tmp_path, monkeypatch):
     rng, days = np.random.default_rng(0), np.arange(5).repeat(400)
     history = scale_columns(plane_rows(spark, rng.normal(size=(3_000, 2))))
     # From the third day on, half of the points come from a new place.
@@ -184,12 +205,18 @@ def test_drift_brings_a_new_model_that_calms_the_alerts(spark, tmp_path):
     def build(stream, folder):
         return refitting_scorer(stream, history, folder, RefitPolicy(k=4, min_days_in_service=3))
 
+    def scale_recent(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*\(day#\w+ > ", plan)
+        return scale_columns(rows)
+
+    monkeypatch.setattr(refitting, "scale_columns", scale_recent)
     at_once = build(Inbox(spark, tmp_path / "once").deliver(feed), str(tmp_path / "job")).catch_up()
     result = sorted_rows(at_once, "point_id")
     assert result.model_version.tolist() == (days >= 3).tolist()
     assert result.is_alert[has_moved & (days == 2)].all()
     assert result.is_alert[days != 2].mean() < 0.02
 
-    for number, crash in enumerate([BEFORE_SAVING, (Journal, "append", 2, True)]):
+    for number, crash in enumerate([BEFORE_SAVING, (Journal, "append", 3, True)]):
         in_parts = in_three_deliveries(build, feed, Inbox(spark, tmp_path / str(number)), crash)
         assert_same_rows(in_parts, at_once.toArrow())
