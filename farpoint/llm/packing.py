@@ -10,18 +10,18 @@ a sequence never spans tasks, so a task that is run again replaces exactly its o
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import chain, count
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farpoint.functions.columns import computed_once
 from farpoint.llm.columns import named, text_of
 from farpoint.llm.tables import broadcast_model, materialize
 from farpoint.llm.tokenizing import TextEncoder
@@ -99,6 +99,7 @@ def pack_examples(
         named(id_col).alias("example_id"),
         (text_of(prompt_col) if prompt_col else F.lit("")).alias("prompt"),
         text_of(text_col).alias("text"),
+        computed_once(F.spark_partition_id()).alias("partition"),
     )
     schema = StructType([rows.schema["example_id"], *StructType.fromDDL(_PIECE_SCHEMA)])
     arrow_schema, end = to_arrow_schema(schema), np.array([end_id], "<u4")
@@ -110,8 +111,10 @@ def pack_examples(
             yield Piece(example_id, ids, len(prompt), 0, len(ids))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_ids = count(TaskContext.get().partitionId() << 33)
-        for pool in _pools((piece for batch in batches for piece in tokenize(batch)), limits):
+        if (first := next(batches, None)) is None:
+            return
+        sequence_ids = count(first["partition"][0].as_py() << 33)
+        for pool in _pools(chain.from_iterable(map(tokenize, chain([first], batches))), limits):
             sequences = zip(fill_sequences(pool, limits, max_padding), sequence_ids)
             placed = [row for pieces, number in sequences for row in _describe(pieces, number)]
             yield pa.record_batch(list(map(list, zip(*placed))), schema=arrow_schema)

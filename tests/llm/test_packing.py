@@ -14,7 +14,7 @@ from farpoint.llm import Limits, assemble_sequences, pack_examples, queries, tok
 from farpoint.llm.packing import DEFAULT_TOKENIZER, Piece, fill_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, frame, read_rows, text, with_clashes
 
-FRAGMENTS = ["a", "B", "'s", "'", ".", ",!", " ", "\n", "é", "\u0301", "\xa0", "7", "Σ", "<|endoftext|>"]
+FRAGMENTS = [*"aB'. \né\u0301\xa07Σ\x7f", "'s", ",!", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def definition(name: str = DEFAULT_TOKENIZER) -> str:
@@ -67,7 +67,8 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
 
 def test_the_query_places_every_id_once_with_little_padding(spark, sample_dir, encode):
     pieces = queries.packed_documents(spark, sample_dir).collect()
-    expected = {row["doc_id"]: encode(row["text"]) + [1] for row in read_rows(sample_dir, "documents")}
+    docs = read_rows(sample_dir, "documents")
+    expected = {doc["doc_id"]: encode(doc["text"]) + [1] for doc in docs}
     covered = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         ids = expected[piece.doc_id]
@@ -113,7 +114,8 @@ def test_instruction_data_keeps_all_three_limits_and_stays_uncut(spark, encode):
 
 
 def test_the_heuristic_pairs_complementary_demands():
-    mostly_prompt, all_loss = Piece("prompt", np.zeros(60), 55, 0, 60), Piece("loss", np.zeros(40), 0, 0, 40)
+    mostly_prompt = Piece("prompt", np.zeros(60), 55, 0, 60)
+    all_loss = Piece("loss", np.zeros(40), 0, 0, 40)
     sequences = fill_sequences([all_loss] * 5 + [mostly_prompt] * 5, Limits(100, 8, 45))
     names = [sorted(piece.example_id for piece in sequence) for sequence in sequences]
     assert names == [["loss", "prompt"]] * 5
@@ -126,6 +128,11 @@ def test_equal_examples_keep_their_order_and_are_cut_only_on_request():
     assert len(list(fill_sequences(pool, limits, max_padding=0))) == 6
 
 
+def test_sequences_keep_their_own_ids_when_partitions_share_a_task(spark):
+    pieces = pack_examples(documents(spark, ["a", "b", "c"]).repartition(3)).coalesce(1).collect()
+    assert len(pieces) == 3 and sequences_of(pieces)
+
+
 def test_no_examples_and_no_room(spark):
     assert pack_examples(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="positive"):
