@@ -13,7 +13,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class BitSlices:
-    """The ascending `ids` of the rows, and `slices[bit, attribute]` of their values above `base`."""
+    """The ascending `ids` of the rows, and `slices[bit, attribute]` of the values over `base`."""
 
     ids: np.ndarray
     base: np.ndarray

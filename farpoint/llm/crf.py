@@ -33,7 +33,7 @@ def letter_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Sorted word `hashes`, each with a positive number that sums up in which languages it is used."""
+    """Sorted word `hashes`, each with a positive number that sums up where it is used."""
 
     hashes: np.ndarray
     entries: np.ndarray
@@ -71,7 +71,8 @@ class ChainModel:
             drawn = _spliced_phrases(len(labels), random)
             features = model._features(text, words.starts[drawn], words.ends[drawn], hashes[drawn])
             gradients = model._gradients(*features, labels[drawn])
-            for values, square, slope in zip((model.weights, model.transitions), squares, gradients):
+            parameters = model.weights, model.transitions
+            for values, square, slope in zip(parameters, squares, gradients):
                 square += slope**2
                 values += LEARNING_RATE * slope / np.sqrt(square)
         return model
@@ -109,14 +110,16 @@ class ChainModel:
             whole += [text.load(starts, size), text.load(ends - size, size)]
         bounds = bounds_of(lengths + len(whole))
         # Every byte is the middle of one trigram; the places after those take the other features.
-        values = text.load(ranges(starts - 1, lengths + len(whole)).clip(max=ends.max(initial=0)), 3)
+        places = ranges(starts - 1, lengths + len(whole))
+        values = text.load(places.clip(max=ends.max(initial=0)), 3)
         for kind, feature in enumerate(whole, 1):
             values[bounds[1:] - kind] = feature ^ np.uint64(kind << 40)
         spread = values * np.uint64(0x9E3779B97F4A7C15) >> 64 - FEATURE_BITS
         return spread.astype(np.int64), bounds
 
     def _potentials(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        scores = np.stack([np.add.reduceat(row.take(features), bounds[:-1]) for row in self.weights])
+        firsts = bounds[:-1]
+        scores = np.stack([np.add.reduceat(row.take(features), firsts) for row in self.weights])
         return np.exp(np.maximum(scores - scores.max(axis=0), -30))
 
     def _gradients(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farpoint.llm.columns import named, text_of, uniform, with_fields
 from farpoint.llm.crf import ChainModel, Lexicon, letter_words
-from farpoint.llm.tables import broadcast_model
+from farpoint.llm.tables import broadcast_model, highest_rows, scratch_tables
 from farpoint.llm.words import Words, map_slices, struct_array, text_slices
 
 UNDETERMINED = "und"
@@ -84,7 +84,9 @@ def fit_language_model(
     return LanguageModel(languages, field)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add `lang_pred`, its `score` (the expected share of the words) and the text's `segments`.
 
     A segment is a run of words with one likeliest `lang`, from `start` to the exclusive `end` in
@@ -144,8 +146,9 @@ def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int) -
     words = uses.groupBy("word").agg(
         (top * PURITY_LEVELS + purity).alias("entry"), F.sum("uses").alias("total")
     )
-    words = words.where(F.col("total") >= MIN_LEXICON_COUNT).orderBy(F.desc("total"), "word")
-    table = words.limit(size).toArrow()
+    with scratch_tables(labelled.sparkSession) as store:
+        words = store(words.where(F.col("total") >= MIN_LEXICON_COUNT))
+        table = highest_rows(words, "total", "word", size).toArrow()
     hashes, entries = (table[name].to_numpy().astype(np.uint64) for name in ("word", "entry"))
     return Lexicon(np.sort(hashes), entries[np.argsort(hashes)])
 

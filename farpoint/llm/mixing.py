@@ -257,8 +257,8 @@ def _with_cutoffs(problem: _Problem, sources: DataFrame, rate: Column, store: St
     best = F.min(F.struct(F.abs(extra - F.col("rest")), "priority")).priority
     closing = others.where("extra < 2 * rest").groupBy("source").agg(best.alias("closing"))
     for table in (cutoffs.drop("rest"), closing):
-        same = F.col("source").eqNullSafe(F.col("other"))
-        sources = sources.join(table.withColumnRenamed("source", "other"), same, "left").drop("other")
+        table = table.withColumnRenamed("source", "other")
+        sources = sources.join(table, F.expr("source <=> other"), "left").drop("other")
     return sources
 
 
@@ -279,8 +279,8 @@ def _cutoffs(problem: _Problem, rows: DataFrame, store: Store) -> DataFrame:
 
     rows = problem.beside(rows, store(last_bins)).where("bin = last_bin")
     steps = rows.groupBy("source", "wanted", "priority").agg(F.sum(extra).alias("extra"))
-    steps = steps.withColumn("rest", F.col("wanted") - F.sum(extra).over(source.orderBy("priority")))
     priority, rest = F.col("priority"), F.col("rest")
+    steps = steps.withColumn("rest", F.col("wanted") - F.sum(extra).over(source.orderBy(priority)))
     return steps.groupBy("source").agg(
         F.nvl(F.max(F.when(rest >= 0, priority)), F.min(priority) - 1e-15).alias("cutoff"),
         F.nvl(F.min(F.when(rest >= 0, rest)), F.min("wanted")).alias("rest"),

@@ -96,7 +96,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     mixed = standard_mix(materialize(docs.select("doc_id", "source", word_count().alias("size"))))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+    rate = F.round("rate", 6).alias("rate")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, rate, "copies")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

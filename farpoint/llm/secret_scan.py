@@ -234,8 +234,8 @@ def _between(text: Column, spans: Column) -> Column:
         # Finding a position takes a pass over the string, so a block cuts from its own excerpt.
         first, last = block[0].start, F.element_at(block, -1).end
 
-        def pieces(excerpt: Column) -> Column:
-            return F.transform(block, lambda g: excerpt.substr(g.start - first + 1, g.end - g.start))
+        def pieces(part: Column) -> Column:
+            return F.transform(block, lambda g: part.substr(g.start - first + 1, g.end - g.start))
 
         return let(text.substr(first + 1, last - first), pieces)
 

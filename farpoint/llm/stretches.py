@@ -43,7 +43,7 @@ def reference_passages(stretches: DataFrame, size: int) -> DataFrame:
     """Pick one occurrence of every window whose 64-bit fingerprint is found twice or more.
 
     `stretches` are stored, with a unique `stretch` number. Returns those that hold a picked
-    window, with the `offsets` of these, their total `uses`, and a bound on their `words`.
+    window, with the `offsets` of these, a bound on their `words`, and their uses per word: `gain`.
     """
     windows = _map_texts(
         stretches.select("stretch", "text"),
@@ -59,7 +59,8 @@ def reference_passages(stretches: DataFrame, size: int) -> DataFrame:
         F.sort_array(F.collect_list("offset")).alias("offsets"), F.sum("uses").alias("uses")
     )
     words = F.least(F.size("offsets") * size, F.col("windows") + size - 1)
-    return stretches.join(picked, "stretch").withColumn("words", words)
+    sizes = {"words": words, "gain": F.col("uses") / words}
+    return stretches.join(picked, "stretch").withColumns(sizes).drop("uses")
 
 
 def _map_texts(

@@ -34,7 +34,7 @@ from farpoint.llm.suffix_automaton import SuffixAutomaton
 from farpoint.llm.tables import (
     Store,
     broadcast_model,
-    is_small,
+    highest_rows,
     lookup,
     materialize,
     scratch_tables,
@@ -95,25 +95,23 @@ def remove_repeated_spans(
 
 def _most_used(reference: DataFrame, budget: int, size: int) -> Column:
     """Mark the passages with the most uses per word that together have `budget` words at most."""
-    rank = F.struct((F.col("uses") / F.col("words")).alias("gain"), "stretch")
-    best = reference.select(rank.alias("rank"), "words").orderBy(F.desc("rank"))
-    best = best.limit(budget // size).collect()
+    passages = reference.select("gain", "stretch", "words")
+    best = highest_rows(passages, "gain", "stretch", budget // size).collect()
     count = sum(total <= budget for total in accumulate(row.words for row in best))
     if not count:
         return F.lit(False)
-    gain, stretch = best[count - 1].rank
-    return rank >= F.struct(F.lit(gain).alias("gain"), F.lit(stretch).cast("long").alias("stretch"))
+    gain, last = F.col("gain"), best[count - 1]
+    return (gain > last.gain) | (gain == last.gain) & (F.col("stretch") >= last.stretch)
 
 
 def _match_broadcast(stretches: DataFrame, reference: DataFrame, size: int) -> DataFrame:
     """Split the stretches into runs that match the reference, whose text is null, and the rest."""
-    shards = max(math.ceil((reference.agg(F.sum("words")).first()[0] or 0) / SHARD_WORDS), 1)
 
     def build(passages: pa.Table) -> pa.Table:
         automaton = cloudpickle.dumps(_automaton(passages.to_pylist(), size))
         return pa.table({"homes": [passages["home"].to_pylist()], "automaton": [automaton]})
 
-    reference = reference.select("home", "text", "offsets", _shard(shards))
+    reference = reference.select("home", "text", "offsets", _shard(reference))
     built = reference.groupBy("shard").applyInArrow(build, "homes array<long>, automaton binary")
     automata = {}
     for homes, automaton in built.collect():
@@ -172,17 +170,18 @@ def _in_cells(stretches: DataFrame, reference: DataFrame, size: int, store: Stor
     *parts* by the content of its windows. One that too much text is streamed through is copied to
     several *lanes*.
     """
-    shards = max(math.ceil((reference.agg(F.sum("words")).first()[0] or 0) / SHARD_WORDS), 1)
-    rows = stretches.unionByName(reference.drop("stretch", "uses"), allowMissingColumns=True)
-    rows = rows.select("*", _shard(shards), F.isnull("offsets").alias("is_stretch"))
+    rows = stretches.unionByName(reference.drop("stretch", "gain"), allowMissingColumns=True)
+    rows = rows.select("*", _shard(reference), F.isnull("offsets").alias("is_stretch"))
 
     is_large = F.sum("words") > MAX_SHARD_WORDS
     parts = F.when(is_large, F.ceil(F.sum(F.array_size("offsets")) * size / SHARD_WORDS))
     streamed = F.sum(F.when(F.col("is_stretch"), F.col("windows") + size))
     lanes = F.ceil(F.coalesce(streamed * size / parts, streamed) / LANE_WORDS)
-    layout = rows.groupBy("shard").agg(parts.alias("parts"), lanes.alias("lanes"), F.sum("words"))
-    layout = store(layout.where("lanes > 0 AND `sum(words)` > 0").select("shard", "parts", "lanes"))
-    rows = lookup(rows, layout, ["shard"], ROW_KEY, is_small(layout))
+    layout = rows.groupBy("shard").agg(
+        parts.alias("parts"), lanes.alias("lanes"), F.count("offsets").alias("passages")
+    )
+    layout = store(layout.where("lanes > 0 AND passages > 0").drop("passages"))
+    rows = lookup(rows, layout, ["shard"], ROW_KEY)
 
     whole = rows.where("parts IS NULL").withColumn("part", F.lit(0))
     single = _single_windows(rows.where("parts IS NOT NULL"), size)
@@ -206,7 +205,9 @@ def _single_windows(rows: DataFrame, size: int) -> DataFrame:
     return split.withColumn("offset", F.explode(offsets)).withColumns(window).select(*rows.columns)
 
 
-def _shard(shards: int) -> Column:
+def _shard(reference: DataFrame) -> Column:
+    """Deal the homes to as many shards as this reference needs."""
+    shards = max(math.ceil((reference.agg(F.sum("words")).first()[0] or 0) / SHARD_WORDS), 1)
     return F.pmod(F.xxhash64("home"), F.lit(shards)).alias("shard")
 
 

@@ -72,6 +72,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def highest_rows(table: DataFrame, score: str, tie: str, count: int) -> DataFrame:
+    """Return in order the `count` rows of a stored table with the highest positive `score`.
+
+    A plain top-k would send that many rows from every partition to one place. A histogram of the
+    scores first gives a floor that enough rows, but few more, reach. Ties go to the higher `tie`.
+    """
+    level, floor, reached = F.floor(16 * F.log2(score)), 0, 0
+    for floor, rows in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if (reached := reached + rows) >= count:
+            break
+    return table.where(level >= floor).orderBy(F.desc(score), F.desc(tie)).limit(count)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

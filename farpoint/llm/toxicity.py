@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.columns import named, text_of, with_fields
+from farpoint.llm.columns import named, text_of, uniform, with_fields
 from farpoint.llm.deobfuscation import GRAMS, Deobfuscator, grams_of
 from farpoint.llm.tables import broadcast_model, scratch_tables
 from farpoint.llm.words import Words, is_letter, map_slices, struct_array, text_slices
@@ -76,16 +76,11 @@ def fit_toxicity(
     with scratch_tables(docs.sparkSession) as store:
         verdicts = labels.groupBy(named(id_col).alias("id")).agg(verdict).dropna()
         verdicts = store(verdicts.join(texts, "id", "semi"))
-        toxic, clean = (
-            verdicts.where(kind).orderBy(F.xxhash64("id"), "id").limit(sample_per_class)
-            for kind in ("toxic", "NOT toxic")
-        )
+        toxic, toxic_share = _draw(verdicts.where("toxic"), sample_per_class)
+        clean, clean_share = _draw(verdicts.where("NOT toxic"), sample_per_class)
         sample = texts.join(F.broadcast(toxic.union(clean)), "id")
         sample = store(sample.select("toxic", _feature_sets(sample, deobfuscator)).distinct())
-        totals, sampled = (dict(t.groupBy("toxic").count().collect()) for t in (verdicts, sample))
-        shares = {kind: min(sample_per_class / totals.get(kind, 1), 1) for kind in (True, False)}
-        counts = sampled.get(True, 0), sampled.get(False, 0)
-        cues = _fit_cues(sample, *counts, clean_weight=shares[True] / shares[False])
+        cues = _fit_cues(sample, clean_weight=toxic_share / clean_share)
     return ToxicityModel(deobfuscator, *cues)
 
 
@@ -162,14 +157,19 @@ def _feature_sets(texts: DataFrame, deobfuscator: Deobfuscator) -> Column:
     return F.sort_array(F.array_distinct(features("text"))).alias("features")
 
 
-def _fit_cues(
-    sample: DataFrame, n_toxic: int, n_clean: int, clean_weight: float
-) -> tuple[np.ndarray, np.ndarray, float]:
+def _draw(verdicts: DataFrame, size: int) -> tuple[DataFrame, float]:
+    """Take at most `size` of the rows by a hash of their `id`; also return their share of all."""
+    share, draw = min(size / max(verdicts.count(), 1), 1), uniform("id")
+    return verdicts.where(draw < 2 * share).orderBy(draw).limit(size), share
+
+
+def _fit_cues(sample: DataFrame, clean_weight: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit the noisy-OR by expectation maximisation; return cues, chances and leak.
 
     In a clean document no cue has fired, so those enter by their counts alone. Only the candidate
     cues of the sampled toxic documents are collected.
     """
+    n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     entries = sample.select(
         "toxic", F.xxhash64("features").alias("document"), F.explode("features").alias("cue")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farpoint.llm.columns import preceding
 from farpoint.llm.components import smallest_reachable
-from farpoint.llm.tables import in_shared_groups, lookup, scratch_tables
+from farpoint.llm.tables import highest_rows, in_shared_groups, lookup, scratch_tables
 from farpoint.llm.words import Words, hash_runs, text_slices
 from farpoint.sources.filesystem import Folder
 from tests.llm.corpus import frame, words_of
@@ -51,7 +51,7 @@ def test_preceding_scans_across_blocks(spark, count):
 
 @pytest.mark.parametrize("small", [True, False])
 def test_lookup_matches_null_keys_by_either_join(spark, small):
-    rows = frame(spark, [(n, [None, "hot", "hot", "lost"][n % 4]) for n in range(400)], "n int, k string")
+    rows = frame(spark, list(enumerate([None, "hot", "hot", "lost"] * 100)), "n int, k string")
     table = frame(spark, [(None, 0), ("hot", 1), ("unused", 2)], "k string, v int")
     found = lookup(rows, table, ["k"], ["n"], small).groupBy("k", "v").count().collect()
     assert set(map(tuple, found)) == {(None, 0, 100), ("hot", 1, 200)}
@@ -63,6 +63,13 @@ def test_shared_groups_get_their_totals_and_lone_rows_go(spark):
     assert set(map(tuple, found.collect())) == {(0, 0, 300), (399, 7, 2)}
 
 
+@pytest.mark.parametrize("count", [0, 7, 500])
+def test_highest_rows_equal_a_full_sort(spark, count):
+    rows = [(0.01 + number % 40, number) for number in range(200)]
+    found = highest_rows(frame(spark, rows, "score double, n int"), "score", "n", count)
+    assert found.collect() == sorted(rows, reverse=True)[:count]
+
+
 def test_scratch_tables_go_with_their_block(spark):
     with scratch_tables(spark) as store:
         folder = Folder(spark, store(spark.range(3)).inputFiles()[0].rsplit("/", 1)[0])

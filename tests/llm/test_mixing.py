@@ -80,9 +80,9 @@ def test_rates_are_tilted_to_keep_a_mean_in_any_layout(spark, monkeypatch):
 
     sized = [row for row in found.values() if row.size]
     size, rate, flat = np.array([(r.size, r.rate, r.target / r.source_size) for r in sized]).T
-    before, after, untilted = (np.average(np.log1p(size), weights=size * w) for w in (1, rate, flat))
-    assert abs(after - before) < 0.05 * abs(untilted - before)
-    free = np.array([(math.log1p(r.size), math.log(r.rate)) for r in by_source["hot"] if r.rate < 2])
+    before, after, plain = (np.average(np.log1p(size), weights=size * w) for w in (1, rate, flat))
+    assert abs(after - before) < 0.05 * abs(plain - before)
+    free = np.log([(1 + row.size, row.rate) for row in by_source["hot"] if row.rate < 2])
     assert np.corrcoef(free.T)[0, 1] == pytest.approx(1)
 
     monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)

@@ -28,7 +28,8 @@ def brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             merged = groups[a] | groups[b]
             groups |= dict.fromkeys(merged, merged)

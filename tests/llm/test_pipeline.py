@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from farpoint.llm.tables import materialize
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, frame, text, with_clashes
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, frame, text, with_clashes, words_of
 
 # Insults and a credential made up for the test.
 TOXIC = {n: f"{text(n, 60)} idiot" for n in range(100, 130)} | {130: f"{text(130, 60)} 1 d 1 0 t"}
@@ -17,7 +17,8 @@ def write_folder(spark, folder, texts: dict) -> str:
         (n, content, None, ["a", "b", None][n % 3], content and len(content) or None)
         for n, content in texts.items()
     ]
-    with_clashes(frame(spark, rows + rows[:1], DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashes(frame(spark, rows + rows[:1], DOCUMENTS))
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in TOXIC)) for n in texts if n < 130]
     frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -35,13 +36,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     def ids(name: str) -> list[int]:
         return sorted(row.doc_id for row in after[name])
 
+    def words(name: str) -> int:
+        return sum(len(words_of(row.text)) for row in after[name])
+
     assert ids("toxicity") == sorted([0, *CLEAN, *COPIES, *SECRET])
     assert ids("near_dedup") == sorted([*CLEAN, *SECRET])
     masked = {row.doc_id: row.text for row in after["secret_scan"]}
     assert masked == CLEAN | {150: "the password = [SECRET] leaked"}
     assert all(row.n_chars == len(row.text) for row in after["secret_scan"] if row.text)
-    words = {name: sum(len((row.text or "").split()) for row in after[name]) for name in list(after)[:4]}
-    assert words["mixing"] == pytest.approx(1.5 * words["secret_scan"], rel=0.02)
+    assert words("mixing") == pytest.approx(1.5 * words("secret_scan"), rel=0.02)
     assert sorted(row.doc_id for row in after["packing"] if row.start == 0) == ids("mixing")
     assert docs.where(F.col("offset") + F.col("length") > 2048).isEmpty()
 

@@ -47,7 +47,7 @@ def brute_force(content: str | None) -> list:
 
 
 def with_symbols(seed: int, every: int) -> str:
-    return " ".join(word + "#" * (place % every == 0) for place, word in enumerate(prose(seed, 100)))
+    return " ".join(word + "#" * (n % every == 0) for n, word in enumerate(prose(seed, 100)))
 
 
 def test_the_query_counts_as_brute_force_and_follows_the_labels(spark, sample_dir):
@@ -57,7 +57,7 @@ def test_the_query_counts_as_brute_force_and_follows_the_labels(spark, sample_di
     for doc in read_rows(sample_dir, "documents"):
         assert [found[doc["doc_id"]][name] for name in COUNTS] == brute_force(doc["text"])
     assert not any(row.kept and row.base_failed for row in found.values())
-    labels = [(found[label["doc_id"]], label["quality"]) for label in read_rows(sample_dir, "labels")]
+    labels = [(found[row["doc_id"]], row["quality"]) for row in read_rows(sample_dir, "labels")]
     assert np.mean([row.kept for row, good in labels if good and not row.base_failed]) > 0.97
     assert np.mean([row.kept for row, good in labels if not good]) < 0.25
 
@@ -69,7 +69,8 @@ def test_odd_texts(spark):
     judged = judge_quality(measure_texts(with_clashes(docs)))
     assert_passes_through(judged, [*MEASURES, "base_failed", "failed_rules", "kept"])
     found = by_id(judged)
-    assert [[found[n][name] for name in COUNTS] for n in sorted(found)] == [*map(brute_force, texts)]
+    for number, content in enumerate(texts):
+        assert [found[number][name] for name in COUNTS] == brute_force(content)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])
@@ -97,7 +98,8 @@ def test_merged_sketches_give_the_thresholds_of_the_whole(spark):
 
     spam = " ".join(word[:3] + "###" for word in prose(1, 100))
     later = measure_texts(frame(spark, [(0, spam, "en", "web"), (1, spam, "en", "new")], SCHEMA))
-    assert {row.doc_id: row.kept for row in judge_quality(later, merged).collect()} == {0: False, 1: True}
+    judged = by_id(judge_quality(later, merged))
+    assert not judged[0].kept and judged[1].kept
 
 
 def test_no_documents(spark):

@@ -22,7 +22,8 @@ from tests.llm.corpus import (
     with_clashes,
 )
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = "(?ai)(password|passwd|secret|token|api_?key)"
+ASSIGN = NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
@@ -59,8 +60,8 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 
 
 def test_patterns_match_brute_force_on_jumbled_texts(spark):
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", " : ", '"', " ", "\n", "\U0001f600", "é"]
-    pieces += ["AKIA", "Q7Z9" * 2, "deadbeef", "0a1b2c3d4e5f", "x.y"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "=", " : ", '"', " ", "\n"]
+    pieces += ["\U0001f600", "é", "AKIA", "Q7Z9" * 2, "deadbeef", "0a1b2c3d4e5f", "x.y"]
     texts = [*ODD_TEXTS, *(random_string(pieces, 80, seed) for seed in range(300))]
     texts.append("é token=abcdef " * 3_000)
     for content, spans in zip(texts, spans_of(spark, texts)):

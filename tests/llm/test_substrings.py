@@ -51,7 +51,8 @@ def test_matching_statistics_equal_a_search_for_every_suffix(passages, streamed)
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
-    docs, found = read_rows(sample_dir, "documents"), by_id(queries.repeated_span_removal(spark, sample_dir))
+    docs = read_rows(sample_dir, "documents")
+    found = by_id(queries.repeated_span_removal(spark, sample_dir))
     for doc, (n_words, gone, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 35)):
         digest = hashlib.sha256(kept.encode()).hexdigest()
         assert found[doc["doc_id"]][1:] == (n_words, len(gone), digest)
@@ -76,7 +77,8 @@ def test_split_shards_and_lanes_give_the_same_result(spark, monkeypatch, broadca
     draw = random.Random(1)
     texts = [" ".join(draw.choices("abcde", k=draw.randrange(100))) for _ in range(150)]
     docs = documents(spark, texts)
-    assert_as_brute_force(remove_repeated_spans(docs, min_words=7, broadcast_words=broadcast_words), 7)
+    cut = remove_repeated_spans(docs, min_words=7, broadcast_words=broadcast_words)
+    assert_as_brute_force(cut, 7)
 
 
 @pytest.mark.parametrize("texts", [[], [text(1, 100)]], ids=["no documents", "no repeats"])

@@ -9,6 +9,7 @@ from farpoint.llm.bit_slices import BitSlices
 from tests.llm.corpus import frame, read_rows, with_clashes
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
+MAGNITUDES = st.sampled_from([0, 1, 40, 10**8])
 
 
 def brute_force(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
@@ -24,7 +25,7 @@ def quantized(embedding: list[float]) -> list[int]:
     return [math.floor(64 * x) for x in embedding]
 
 
-@given(st.integers(0, 10**6), st.integers(1, 150), st.sampled_from([0, 1, 40, 10**8]), st.integers(1, 9))
+@given(st.integers(0, 10**6), st.integers(1, 150), MAGNITUDES, st.integers(1, 9))
 @settings(deadline=None, max_examples=60)
 def test_a_block_matches_brute_force(seed, rows, magnitude, k):
     draw = np.random.default_rng(seed)

@@ -39,7 +39,8 @@ def restore(model, content: str) -> str:
 def test_the_query_is_accurate_on_held_out_labels(spark, sample_dir):
     found = by_id(queries.toxicity_scores(spark, sample_dir))
     assert len(found) == len(read_rows(sample_dir, "documents"))
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
+    for row in found.values():
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     labels = [(found[label["doc_id"]], label["toxic"]) for label in read_rows(sample_dir, "labels")]
     assert np.mean([row.predicted for row, toxic in labels if row.held_out and toxic]) > 0.6
     assert np.mean([row.predicted for row, toxic in labels if row.held_out and not toxic]) < 0.05

@@ -50,8 +50,10 @@ def test_the_query_matches_brute_force_without_a_join(spark, sample_dir):
 @pytest.mark.parametrize("max_filter_bytes", [2**20, 0], ids=["cascade", "join"])
 def test_odd_urls_and_conflicting_rules(spark, max_filter_bytes):
     hosts = ["net", "A.Example.NET", "example.net:80", "notexample.com", "É.example.com", "x.org"]
-    hosts += ["", ".net", "net.", "u@example.com", "a." * 3_000 + "bad.test", "tie.test", "bad.test"]
-    paths = ["", "/", "/en", "/en/", "/EN/x", "/de/?q=/fr/", "/fr/1#2", "?/en/", "/ok/" + "\n" * 9_000]
+    hosts += ["", ".net", "net.", "u@example.com", "a." * 3_000 + "bad.test"]
+    hosts += ["tie.test", "bad.test"]
+    paths = ["", "/", "/en", "/en/", "/EN/x", "/de/?q=/fr/", "/fr/1#2", "?/en/"]
+    paths += ["/ok/" + "\n" * 9_000]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, None, "", "example.net/en/", "a/?b://x.net/://y.org/fr/"]
     rules = [*queries.URL_RULES, ("allow", "tie.test", "/"), ("block", "tie.test", "/")]
