@@ -13,7 +13,7 @@ from farpoint.llm import (
     repeat_copies,
     score_toxicity,
 )
-from farpoint.llm.columns import restore, set_aside
+from farpoint.llm.columns import named, restore, set_aside
 from farpoint.llm.tables import materialize, scratch_tables
 
 
@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     rows = set_aside(docs, text=F.col("text"), n_chars=F.col("n_chars"), before=F.length("text"))
     change = F.coalesce(F.length("text") - F.col("before"), F.lit(0))
     masked = redact_secrets(rows).withColumn("n_chars", F.col("n_chars") + change)
-    return restore(masked, "text", "n_chars").to(docs.schema)
+    return restore(masked, "text", "n_chars").select(*map(named, docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
