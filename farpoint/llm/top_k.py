@@ -19,6 +19,8 @@ from farpoint.llm.tables import materialize
 # So many queries are added up together; their bitmaps then fit the processor's cache.
 _QUERIES_AT_ONCE = 32
 
+_TASK_PAIRS = 32
+
 
 def quantize(
     vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", scale: float = 64
@@ -69,13 +71,14 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, block_rows: int =
     queries = queries.groupBy(F.col("block").alias("query_block")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries")
     )
-    pairs = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    pairs = pairs.join(queries.hint("shuffle_hash"), "query_block")
+    blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
     # The work in a pair is far more than its bytes suggest, so the number of tasks is fixed here.
-    tasks = max(index.sparkSession.sparkContext.defaultParallelism, index.count() * count // 32)
-    found = pairs.repartition(tasks, "block", "query_block").mapInArrow(
-        search, "query_id long, vec_id long, score long"
-    )
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, blocks * count // _TASK_PAIRS)
+    keys = ["block", "query_block"]
+    index = _for_each(index, "query_block", count).repartition(tasks, *keys)
+    queries = _for_each(queries, "block", blocks).repartition(tasks, *keys)
+    pairs = index.join(queries.hint("shuffle_hash"), keys)
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -85,6 +88,10 @@ def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     return vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count))), count
 
 
+def _for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
+
+
 def _matrix(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), min_width)), np.int64)
