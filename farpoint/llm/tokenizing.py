@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -18,6 +18,10 @@ CACHE_IDS = 2**23
 # A tokenizer that encodes this text as the sum of its words is taken to do so with every text.
 _PROBE = "It's  a test,\tof 12 words.\n\nÉtude:  déjà-vu! (x)$ end...\r\n\x0b\x0c e.g. a*b "
 
+# New words are encoded in texts of so many, with this rare character after each.
+_WORDS_AT_ONCE = 128
+_MARK = "\x7f"
+
 
 class TextEncoder:
     """Encodes texts without adding special tokens. Broadcast, it keeps its cache across tasks."""
@@ -53,6 +57,17 @@ class TextEncoder:
         probe = pa.array([_PROBE])
         return np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
 
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Do as `_encode_whole`, whose cost per text is more than that of a word."""
+        groups = batched(words.to_pylist(), _WORDS_AT_ONCE)
+        joined = [f" {_MARK} ".join([*group, ""]) for group in groups]
+        ids, bounds = self._encode_whole(pa.array([_MARK, *joined]))
+        mark, ids = np.split(ids, [bounds[1]])
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(marks) != len(words):
+            return self._encode_whole(words)
+        return np.delete(ids, marks), np.append(0, marks - np.arange(len(marks)))
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.fill_null("").to_pylist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
@@ -68,7 +83,7 @@ class TextEncoder:
         firsts, counts = cache.find(hashes)
         missing = np.flatnonzero(counts < 0)
         new, samples, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        ids, bounds = self._encode_whole(text.cut(starts[missing[samples]], ends[missing[samples]]))
+        ids, bounds = self._encode_new(text.cut(starts[missing[samples]], ends[missing[samples]]))
         firsts[missing] = cache.add(new, ids, bounds)[which]
         counts[missing] = np.diff(bounds)[which]
         text_bounds = bounds_of(counts)[np.searchsorted(starts, text.bounds)]
@@ -111,8 +126,9 @@ class _WordCache:
         if end > len(self.ids):
             self.ids = np.resize(self.ids, end)
         self.ids[self._used : end], self._used = ids, end
-        entries = np.rec.fromarrays([hashes, firsts, np.diff(bounds)], dtype=self._slots.dtype)
-        self._slots[self._slot_of(hashes)] = entries
+        slots = self._slot_of(hashes)
+        for name, values in {"hash": hashes, "first": firsts, "count": np.diff(bounds)}.items():
+            self._slots[name][slots] = values
         return firsts
 
     def _slot_of(self, hashes: np.ndarray) -> np.ndarray:

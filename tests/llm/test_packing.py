@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import defaultdict
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +22,13 @@ def definition(name: str = DEFAULT_TOKENIZER) -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
 
 
-@pytest.fixture(scope="module")
-def encode():
-    tokenizer = Tokenizer.from_str(definition())
-    return lambda content: tokenizer.encode(content or "", add_special_tokens=False).ids
+@cache
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_str(definition())
+
+
+def encode(content: str | None) -> list[int]:
+    return tokenizer().encode(content or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +51,11 @@ def ids_of(encoded: bytes) -> list[int]:
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
 @settings(deadline=None)
-def test_encoding_by_word_equals_encoding_the_text(encoder, encode, texts):
+def test_encoding_by_word_equals_encoding_the_text(encoder, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(encode, texts))
 
 
-def test_a_full_cache_changes_no_ids(monkeypatch, encode):
+def test_a_full_cache_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 16)
     monkeypatch.setattr(tokenizing, "CACHE_IDS", 700)
     encoder = tokenizing.TextEncoder(definition())
@@ -65,7 +69,7 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     assert next(tokenizing.TextEncoder(other).encode(pa.array([content]))).tolist() == expected
 
 
-def test_the_query_places_every_id_once_with_little_padding(spark, sample_dir, encode):
+def test_the_query_places_every_id_once_with_little_padding(spark, sample_dir):
     pieces = queries.packed_documents(spark, sample_dir).collect()
     docs = read_rows(sample_dir, "documents")
     expected = {doc["doc_id"]: encode(doc["text"]) + [1] for doc in docs}
@@ -81,7 +85,7 @@ def test_the_query_places_every_id_once_with_little_padding(spark, sample_dir, e
     assert max(lengths) <= 2048 and np.mean(lengths) > 0.99 * 2048
 
 
-def test_odd_and_repeated_rows_come_back_whole(spark, encode):
+def test_odd_and_repeated_rows_come_back_whole(spark):
     rows = [*enumerate([*ODD_TEXTS, text(1, 30_000)]), (None, "no id"), (9, "twice"), (9, "twice")]
     examples = with_clashes(frame(spark, rows, "doc_id long, text string"))
     found = defaultdict(list)
@@ -91,7 +95,7 @@ def test_odd_and_repeated_rows_come_back_whole(spark, encode):
     assert found == expected | {9: 2 * expected[9]}
 
 
-def test_instruction_data_keeps_all_three_limits_and_stays_uncut(spark, encode):
+def test_instruction_data_keeps_all_three_limits_and_stays_uncut(spark):
     # Prompts and answers made up for the test.
     rows = [(n, text(n, n % 17), text(-n, n % 7)) for n in range(400)]
     examples = frame(spark, rows, "doc_id long, prompt string, text string").coalesce(1)
