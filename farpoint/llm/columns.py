@@ -18,8 +18,8 @@ def named(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """Read a text column, with the empty text in place of null."""
-    return F.coalesce(named(name).cast("string"), F.lit(""))
+    """Read a text column, with the empty text for null and U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:

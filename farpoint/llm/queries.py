@@ -48,7 +48,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def is_held_out() -> Column:
     """Mark the quarter of all documents, by `doc_id`, whose labels no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

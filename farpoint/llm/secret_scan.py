@@ -70,7 +70,8 @@ def scan_secrets(docs: DataFrame, *, text_col: str = "text", **rules) -> DataFra
     A null or empty text has none. Rows are scanned one by one, repeated ones alike. Other columns
     pass through, except one named `secrets`. No rows give no rows.
     """
-    return with_fields(docs, F.struct(secret_spans(text_of(text_col), **rules).alias("secrets")))
+    spans = let(text_of(text_col), lambda text: secret_spans(text, **rules))
+    return with_fields(docs, F.struct(spans.alias("secrets")))
 
 
 def redact_secrets(
@@ -80,12 +81,14 @@ def redact_secrets(
 
     Texts without secrets, null ones included, and all other columns stay as they are.
     """
-    text = named(text_col).cast("string")
 
-    def redact(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, F.array_join(_between(text, spans), mask)).otherwise(text)
+    def redact(text: Column) -> Column:
+        def masked(spans: Column) -> Column:
+            return F.when(F.size(spans) > 0, F.array_join(_between(text, spans), mask))
 
-    return docs.withColumn(text_col, let(secret_spans(text_of(text_col), **rules), redact))
+        return let(secret_spans(text, **rules), masked)
+
+    return docs.withColumn(text_col, F.coalesce(let(text_of(text_col), redact), named(text_col)))
 
 
 def secret_spans(

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from farpoint.llm.columns import preceding
+from farpoint.llm.columns import preceding, text_of
 from farpoint.llm.components import smallest_reachable
 from farpoint.llm.tables import highest_rows, in_shared_groups, lookup, scratch_tables
 from farpoint.llm.words import Words, hash_runs, text_slices
@@ -41,6 +41,12 @@ def test_slices_cover_a_batch_in_order():
     assert [place for part in parts for place in range(part.start, part.stop)] == list(range(8))
 
 
+def test_broken_bytes_and_null_become_text(spark):
+    # Deliberately corrupted text, made up for the test.
+    rows = frame(spark, [(b"a\xffb",), (None,)], "text binary")
+    assert rows.select(text_of("text")).collect() == [("a\ufffdb",), ("",)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 256, 257, 1_000])
 def test_preceding_scans_across_blocks(spark, count):
     values = [number % 7 for number in range(count)]
