@@ -35,16 +35,19 @@ def fit_small_groups(rows: DataFrame, dims: int, seed: int) -> DataFrame:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches):
-            for k, places in rows_by_value(batch["k"].to_numpy()):
-                part = batch.take(places)
+            opens = batch["opens"].to_numpy(zero_copy_only=False)
+            # A group needs no more centres than points, so tiny ones are not padded to a large k.
+            sizes = np.bincount(opens.cumsum())[opens.cumsum()]
+            enough = 2 ** np.ceil(np.log2(sizes)).astype(np.int64)
+            for k, places in rows_by_value(np.minimum(batch["k"].to_numpy(), enough)):
+                part, groups = batch.take(places), opens[places].cumsum() - 1
                 points = to_matrix(part["scaled"], dims)
-                groups = part["opens"].to_numpy(zero_copy_only=False).cumsum() - 1
                 start = _candidates(points, groups, part["draw"].to_numpy(), k).start(seed)
                 fitted = _fitted(points, groups, fit_groups(points, groups, start))
                 yield pa.record_batch({name: part[name] for name in columns} | fitted)
 
-    opens = F.row_number().over(Window.partitionBy("group").orderBy("group")) == 1
-    ordered = _with_draws(rows, seed).withColumn("opens", opens)
+    is_first = F.row_number().over(Window.partitionBy("group").orderBy("group")) == 1
+    ordered = _with_draws(rows, seed).withColumn("opens", is_first)
     return ordered.mapInArrow(fit, f"{rows.schema.toDDL()}, {_FITTED}")
 
 

@@ -89,7 +89,7 @@ class KeyedTable(_VersionedTable):
         """The first key is an integer or a time; `span` neighbouring values share a bucket."""
         super().__init__(spark, path, schema)
         self._keys, self._span = keys, span
-        self._needed_before: set[str] = set()
+        self._live_before: set[str] = set()
 
     def read(self) -> DataFrame:
         """Return the current rows; later versions do not affect the result."""
@@ -142,11 +142,19 @@ class KeyedTable(_VersionedTable):
             version = max(self.versions(), default=-1) + 1
         rows = rows.select(*self._schema.names, self._bucket(count))
         self._write(rows.hint("rebalance", "bucket"), version, ["bucket"], suffix)
-        needed = {name.split("/")[0] for name in self._buckets().values()}
-        for old in list(self._written)[: -self.KEPT_VERSIONS]:
-            if self._written[old] not in needed | self._needed_before:
-                self._folder.remove(self._written.pop(old))
-        self._needed_before = needed
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        """Remove the buckets that this very object wrote and that no reader should still need."""
+        live = set(self._buckets().values())
+        needed, self._live_before = live | self._live_before, live
+        for version, name in list(self._written.items())[: -self.KEPT_VERSIONS]:
+            buckets = set(self._folder.find(f"{name}/bucket=*"))
+            if buckets & needed or name == self._in_force()[0]:
+                for bucket in buckets - needed:
+                    self._folder.remove(bucket)
+            else:
+                self._folder.remove(self._written.pop(version))
 
 
 class Journal:

@@ -68,6 +68,14 @@ def test_an_upsert_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
     assert ids(table) == [*range(200), 500]
 
 
+def test_superseded_buckets_go_and_the_table_stays_whole(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    for size in range(100, 106):
+        table.upsert(spark.range(size))
+    assert len(list(tmp_path.glob("*/bucket=*"))) == 8 * KeyedTable.KEPT_VERSIONS
+    assert ids(keyed(spark, tmp_path)) == list(range(105))
+
+
 def test_upsert_treats_null_as_a_key(spark, tmp_path):
     schema = "key long, value string"
     table = KeyedTable(spark, tmp_path, schema, ["key"])
