@@ -5,7 +5,8 @@ and reports one link per document:
 
 1. Documents with equal sets collapse into one, however many they are.
 2. Each remaining document is compared in a tile with its *home*, the smallest id in any of its
-   buckets. That is linear, and joins a group of near copies of any size.
+   buckets. A home with too many for one tile deals them out twice, independently, so that its
+   tiles overlap. That is linear, and joins a group of near copies of any size.
 3. A bucket stays open only if it spans several components and several of those tiles. Documents
    with too many shingles of their own to reach the threshold leave it. Those still outside its
    largest component then meet all other members, block by block, so that no link is lost.
@@ -165,10 +166,11 @@ def _confirmed_links(
 ) -> DataFrame:
     """Return links, as `id` and `root`, that connect whatever similar pairs share a bucket."""
     homes = store(_home_tiles(members))
-    tiles = homes.select("tile", F.explode(F.array("id", "home")).alias("id")).distinct()
+    tiles = homes.withColumn("tile", F.explode(F.array("tile", "second_tile")))
+    tiles = tiles.select("tile", F.explode(F.array("id", "home")).alias("id")).distinct()
     roots = smallest_reachable(_compare(tiles, sets, threshold), store)
 
-    placed = members.join(homes.drop("home"), "id").join(roots, "id", "left")
+    placed = members.join(homes.select("id", "tile"), "id").join(roots, "id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "id"))
     is_open = (F.min("root") < F.max("root")) & (F.min("tile") < F.max("tile"))
     unsettled = in_shared_groups(placed, ["bucket"], ["id"], is_open=is_open).where("is_open")
@@ -185,13 +187,16 @@ def _blocks(load: Column) -> Column:
 
 
 def _home_tiles(members: DataFrame) -> DataFrame:
-    """Give each document its `home`, and a `tile` among those of the same home."""
+    """Give each document its `home`, and a `tile` and `second_tile` among those of that home."""
     homes = members.groupBy("id").agg(F.min("leader").alias("home"), F.max("load").alias("load"))
     # Every home is entered once more without a load, so that none is left out as a lone row.
     hosts = homes.select(F.lit(None).alias("id"), "home", F.lit(0).alias("load")).distinct()
     homes = in_shared_groups(homes.union(hosts), ["home"], ["id"], blocks=_blocks(F.sum("load")))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks"))
-    return homes.where("id IS NOT NULL").select("id", "home", tile.alias("tile"))
+    tiles = (
+        F.xxhash64("home", F.pmod(F.xxhash64(F.lit(name), "id"), "blocks")).alias(name)
+        for name in ("tile", "second_tile")
+    )
+    return homes.where("id IS NOT NULL").select("id", "home", *tiles)
 
 
 def _within_reach(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -73,6 +73,20 @@ def test_a_large_loose_group_loses_no_link_in_small_blocks(spark, monkeypatch):
     assert 5 < sum(kept for *_, kept in expected) < 60
 
 
+def test_a_large_group_joins_in_linear_work_even_if_its_first_id_is_no_member(spark, monkeypatch):
+    compared, compare = [], near_duplicates._compare
+
+    def counting(tiles, *arguments):
+        compared.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    texts = [f"{text(7, 104)} {text(8, 18)}", *(f"{text(7, 104)} end{n}" for n in range(3_000))]
+    found = find_near_duplicates(documents(spark, texts), threshold=0.85)
+    assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, 1]
+    assert sum(compared) < 2.1 * len(texts)
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     elements = np.random.default_rng(1).integers(0, 2**64, 500, np.uint64)
     hashes = np.concatenate([elements[:400], elements[100:]])
