@@ -66,8 +66,8 @@ def fit_toxicity(
     a hash of their ids and weighted back to all labels.
 
     Labels with a null id or verdict, or without a document, are ignored. Of several verdicts on
-    one id the toxic one counts, and equal texts count once. Without any toxic label every text
-    scores near 0.
+    one id the toxic one counts. An id counts with one of its texts, and equal texts count once.
+    Without any toxic label every text scores near 0.
     """
     deobfuscator = fit_deobfuscator(docs, text_col=text_col)
     verdict = F.max(named(label_col).cast("boolean")).alias("toxic")
@@ -79,7 +79,9 @@ def fit_toxicity(
         toxic, toxic_share = _draw(verdicts.where("toxic"), sample_per_class)
         clean, clean_share = _draw(verdicts.where("NOT toxic"), sample_per_class)
         sample = texts.join(F.broadcast(toxic.union(clean)), "id")
-        sample = store(sample.select("toxic", _feature_sets(sample, deobfuscator)).distinct())
+        sample = sample.select("id", "toxic", _feature_sets(sample, deobfuscator))
+        sample = sample.groupBy("id", "toxic").agg(F.max("features").alias("features"))
+        sample = store(sample.drop("id").distinct())
         cues = _fit_cues(sample, clean_weight=toxic_share / clean_share)
     return ToxicityModel(deobfuscator, *cues)
 
