@@ -21,6 +21,10 @@ def brute_force(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]
     return found
 
 
+def is_usable(embedding: list[float | None] | None) -> bool:
+    return embedding is not None and np.isfinite(np.array(embedding, float)).all()
+
+
 def quantized(embedding: list[float]) -> list[int]:
     return [math.floor(64 * x) for x in embedding]
 
@@ -36,7 +40,7 @@ def test_a_block_matches_brute_force(seed, rows, magnitude, k):
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
-    rows = read_rows(sample_dir, "embeddings")
+    rows = [row for row in read_rows(sample_dir, "embeddings") if is_usable(row["embedding"])]
     vectors = {row["vec_id"]: quantized(row["embedding"]) for row in rows}
     found = queries.top_inner_products(spark, sample_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
