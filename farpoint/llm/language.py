@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.llm.batches import in_slices, per_text
 from farpoint.llm.columns import named, text_of, uniform, with_fields
 from farpoint.llm.crf import ChainModel, Lexicon, letter_words
 from farpoint.llm.tables import broadcast_model, highest_rows, scratch_tables
-from farpoint.llm.words import Words, map_slices, struct_array, text_slices
+from farpoint.llm.words import Words, struct_array
 
 UNDETERMINED = "und"
 
@@ -98,11 +99,10 @@ def identify_languages(
     shared = broadcast_model(docs.sparkSession, model)
     slice_bytes = 2**22 // max(len(model.languages), 4)
 
-    @F.arrow_udf(_RESULT)
     def identify(texts: pa.Array) -> pa.Array:
-        return map_slices(shared.value.identify, texts, slice_bytes)
+        return shared.value.identify(texts)
 
-    return with_fields(docs, identify(text_of(text_col)))
+    return with_fields(docs, per_text(identify, _RESULT, slice_bytes, text=text_of(text_col)))
 
 
 def _excerpts(
@@ -128,15 +128,14 @@ def _excerpts(
 def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
-        for batch in batches:
-            labels = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
-            for part in text_slices(batch["text"]):
-                words = letter_words(batch["text"][part])
-                entries = {"word": words.hashes(), "label": labels[part][words.owners()]}
-                gathered.append(pa.record_batch(entries))
-                if sum(map(len, gathered)) >= _COUNTED_AT_ONCE:
-                    yield from _tally(gathered)
-                    gathered = []
+        for rows in in_slices(batches):
+            labels = pc.index_in(rows["lang"], pa.array(languages, rows["lang"].type)).to_numpy()
+            words = letter_words(rows["text"])
+            entries = {"word": words.hashes(), "label": labels[words.owners()]}
+            gathered.append(pa.record_batch(entries))
+            if sum(map(len, gathered)) >= _COUNTED_AT_ONCE:
+                yield from _tally(gathered)
+                gathered = []
         yield from _tally(gathered)
 
     partial = labelled.mapInArrow(count, "word long, label int, uses long")

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.llm.batches import per_text
 from farpoint.llm.columns import named, restore, set_aside, text_of
 from farpoint.llm.components import smallest_reachable
 from farpoint.llm.minmax import MinMaxHasher, link_sets, shingle_sets
@@ -30,7 +31,7 @@ from farpoint.llm.tables import (
     materialize,
     scratch_tables,
 )
-from farpoint.llm.words import bounds_of, map_slices, mix, struct_array
+from farpoint.llm.words import bounds_of, mix, struct_array
 
 # A block holds about this many shingles or documents, whichever is less; a tile has two blocks.
 BLOCK_SHINGLES = 2**19
@@ -124,11 +125,8 @@ def _sign(hasher: MinMaxHasher, shingle_words: int) -> Column:
             buckets=pa.ListArray.from_arrays(bounds_of(sizes > 0) * hasher.bands, buckets),
         )
 
-    @F.arrow_udf("n_shingles long, sum long, checksum long, buckets array<long>")
-    def signature(texts: pa.Array) -> pa.Array:
-        return map_slices(sign, texts)
-
-    return signature("text")
+    schema = "n_shingles long, sum long, checksum long, buckets array<long>"
+    return per_text(sign, schema, text=F.col("text"))
 
 
 def _shingle(shingle_words: int) -> Column:
@@ -136,11 +134,7 @@ def _shingle(shingle_words: int) -> Column:
         hashes, bounds = shingle_sets(pc.ascii_lower(texts), shingle_words)
         return pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return map_slices(to_sets, texts)
-
-    return shingles("text").alias("shingles")
+    return per_text(to_sets, "array<long>", text=F.col("text")).alias("shingles")
 
 
 def _bucket_members(signed: DataFrame, store: Store) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farpoint.functions.columns import computed_once
+from farpoint.llm.batches import in_slices
 from farpoint.llm.columns import named, text_of
 from farpoint.llm.tables import broadcast_model, materialize
 from farpoint.llm.tokenizing import TextEncoder
@@ -111,6 +112,7 @@ def pack_examples(
             yield Piece(example_id, ids, len(prompt), 0, len(ids))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = in_slices(batches)
         if (first := next(batches, None)) is None:
             return
         sequence_ids = count(first["partition"][0].as_py() << 33)

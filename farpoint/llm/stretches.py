@@ -7,15 +7,16 @@ mostly share one, so counting anchors rules out most of a corpus at a tenth of t
 later tell in which shard to look for them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.llm.batches import in_slices
 from farpoint.llm.tables import Store, in_shared_groups
-from farpoint.llm.words import Words, hash_runs, ranges, text_slices
+from farpoint.llm.words import Words, hash_runs, ranges
 
 # A row is known by hashes of its id and its text, since ids may be null or repeated.
 ROW_KEY = ["id_hash", "text_hash"]
@@ -66,10 +67,7 @@ def reference_passages(stretches: DataFrame, size: int) -> DataFrame:
 def _map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (function(batch[part]) for batch in batches for part in text_slices(batch["text"]))
-
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(lambda batches: map(function, in_slices(batches)), schema)
 
 
 def _beside(keys: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:

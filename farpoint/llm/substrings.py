@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.llm.batches import in_slices, per_text
 from farpoint.llm.columns import WORD, named, restore, set_aside, text_of
 from farpoint.llm.stretches import (
     ROW_KEY,
@@ -39,7 +40,7 @@ from farpoint.llm.tables import (
     materialize,
     scratch_tables,
 )
-from farpoint.llm.words import Words, bounds_of, runs, struct_array, text_slices
+from farpoint.llm.words import Words, bounds_of, runs, struct_array
 
 # The usual size of a shard, and the size from which it is split window by window.
 SHARD_WORDS = 20_000
@@ -48,7 +49,7 @@ MAX_SHARD_WORDS = 250_000
 # A shard is built again for every so many words that are streamed through it.
 LANE_WORDS = 500_000
 
-_SPANS = "array<struct<start:long,end:long>>"
+_CUT = "n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string"
 
 
 def remove_repeated_spans(
@@ -89,7 +90,8 @@ def remove_repeated_spans(
         spans = F.collect_set(F.struct(F.col("first").alias("start"), end.alias("end")))
         spans = materialize(matched.groupBy(ROW_KEY).agg(spans.alias("spans")))
 
-    rows = rows.join(spans, ROW_KEY, "left").withColumn("cut", _remove("text", "spans"))
+    cut = per_text(_without, _CUT, text=F.col("text"), spans=F.col("spans"))
+    rows = rows.join(spans, ROW_KEY, "left").withColumn("cut", cut)
     return restore(rows.select("*", "cut.*"), "n_words", "n_removed", "removed", "kept_text")
 
 
@@ -130,7 +132,7 @@ def _match_broadcast(stretches: DataFrame, reference: DataFrame, size: int) -> D
             yield _part(stretch, first, end) | {"text": b" ".join(words[first : end + size - 1])}
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in in_slices(batches):
             parts = [part for stretch in batch.to_pylist() for part in split(stretch)]
             yield pa.RecordBatch.from_pylist(parts, batch.schema)
 
@@ -144,7 +146,7 @@ def _match_shuffled(
     columns = [*ROW_KEY, "first", "windows"]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in _slices(batches) for row in batch.to_pylist())
+        rows = (row for batch in in_slices(batches) for row in batch.to_pylist())
         schema = pa.schema(dict.fromkeys(columns, pa.int64()))
         automaton, built_for = None, None
         for (cell, is_stretch), group in groupby(rows, itemgetter("cell", "is_stretch")):
@@ -211,10 +213,6 @@ def _shard(reference: DataFrame) -> Column:
     return F.pmod(F.xxhash64("home"), F.lit(shards)).alias("shard")
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
-
-
 def _split(text: str) -> list[bytes]:
     # Bytes split at ASCII white space only, unlike strings.
     return text.encode().split()
@@ -243,14 +241,6 @@ def _matched_windows(automaton: SuffixAutomaton, words: list[bytes], size: int)
     return np.array(automaton.matching_statistics(words)[size - 1 :]) >= size
 
 
-def _remove(text: str, spans: str) -> Column:
-    @F.arrow_udf(f"n_words long, n_removed long, removed {_SPANS}, kept_text string")
-    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_without(texts[part], spans[part]) for part in text_slices(texts)])
-
-    return remove(text, spans)
-
-
 def _without(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     words = Words.of(texts)
     # One spare place after each text keeps the spans of neighbouring texts apart.

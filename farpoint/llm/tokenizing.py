@@ -1,5 +1,6 @@
 """Token ids of texts from a public tokenizer file, encoding each distinct word only once."""
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, chain
@@ -9,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from farpoint.llm.words import TextBytes, bounds_of, is_printing, ranges, text_slices
+from farpoint.llm.batches import text_slices
+from farpoint.llm.words import TextBytes, bounds_of, is_printing, ranges
 
 # A worker remembers the ids of about this many words, and starts afresh when they fill its store.
-CACHE_SLOTS = 2**22
+CACHE_SLOTS = 2**21
 CACHE_IDS = 2**23
 
 # A tokenizer that encodes this text as the sum of its words is taken to do so with every text.
@@ -38,6 +40,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. A pool of threads would only hold on to memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.llm.batches import in_slices, per_text
 from farpoint.llm.columns import named, text_of, uniform, with_fields
 from farpoint.llm.deobfuscation import GRAMS, Deobfuscator, grams_of
 from farpoint.llm.tables import broadcast_model, scratch_tables
-from farpoint.llm.words import Words, is_letter, map_slices, struct_array, text_slices
+from farpoint.llm.words import Words, is_letter, struct_array
 
 # Besides a whole word, its first so many bytes are features, which lets inflected forms share one.
 STEM_BYTES = (4, 6, 8)
@@ -33,6 +34,7 @@ PRIOR_DISCOUNT = 0.1
 PRIOR_CLEAN = 1.0
 
 _EM_STEPS = 100
+_RESULT = "restored_text string, score double"
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,8 @@ def fit_deobfuscator(docs: DataFrame, *, text_col: str = "text") -> Deobfuscator
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(GRAMS, np.int64)
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                np.add.at(counts, grams_of(batch["text"][part]), 1)
+        for rows in in_slices(batches):
+            np.add.at(counts, grams_of(rows["text"]), 1)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     texts = docs.select(text_of(text_col).alias("text"))
@@ -110,12 +111,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     rows give no rows.
     """
     shared = broadcast_model(docs.sparkSession, model)
-
-    @F.arrow_udf("restored_text string, score double")
-    def judge(texts: pa.Array) -> pa.Array:
-        return map_slices(shared.value.judge, texts)
-
-    return with_fields(docs, judge(text_of(text_col)))
+    judged = per_text(lambda texts: shared.value.judge(texts), _RESULT, text=text_of(text_col))
+    return with_fields(docs, judged)
 
 
 def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,11 +149,8 @@ def _feature_sets(texts: DataFrame, deobfuscator: Deobfuscator) -> Column:
         bounds = np.searchsorted(owners[order], np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds, hashes[order])
 
-    @F.arrow_udf("array<long>")
-    def features(texts: pa.Array) -> pa.Array:
-        return map_slices(to_sets, texts)
-
-    return F.sort_array(F.array_distinct(features("text"))).alias("features")
+    features = per_text(to_sets, "array<long>", text=F.col("text"))
+    return F.sort_array(F.array_distinct(features)).alias("features")
 
 
 def _draw(verdicts: DataFrame, size: int) -> tuple[DataFrame, float]:

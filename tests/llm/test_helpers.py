@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farpoint.llm.batches import text_slices
 from farpoint.llm.columns import preceding
 from farpoint.llm.components import smallest_reachable
 from farpoint.llm.tables import highest_rows, in_shared_groups, lookup, scratch_tables
-from farpoint.llm.words import Words, hash_runs, text_slices
+from farpoint.llm.words import Words, hash_runs
 from farpoint.sources.filesystem import Folder
 from tests.llm.corpus import frame, words_of
 
