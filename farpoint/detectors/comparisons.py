@@ -177,5 +177,6 @@ def _add_centroid_verdict(by_knn: DataFrame, detector: CentroidDetector, id_col:
 
 
 def _fit_each(points: ScaledPoints, runs: Sequence[tuple[int, int]]) -> list[Clustering]:
-    with cached_blocks(points) as blocks:
+    # Several fits are worth all cores even on a small table; the partitioning does not affect them.
+    with cached_blocks(ScaledPoints(points.keep().spread(), points.bounds)) as blocks:
         return fit_blocks(blocks, runs)
