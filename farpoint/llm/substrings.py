@@ -47,7 +47,7 @@ SHARD_WORDS = 20_000
 MAX_SHARD_WORDS = 250_000
 
 # A shard is built again for every so many words that are streamed through it.
-LANE_WORDS = 500_000
+LANE_WORDS = 100_000
 
 _CUT = "n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string"
 
