@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farpoint.functions.arrays import to_matrix
+from farpoint.functions.runs import in_compact_runs
 from farpoint.operators.scaling import ScaledPoints
 
 # Executors merge the summaries of the partitions until at most this many are left to collect.
@@ -50,7 +51,7 @@ class PointBlocks:
 
 @contextmanager
 def cached_blocks(
-    points: ScaledPoints, transform: Callable[[np.ndarray], np.ndarray] = np.asarray
+    points: ScaledPoints, transform: Callable[[np.ndarray], np.ndarray] = in_compact_runs
 ) -> Iterator[PointBlocks]:
     """Keep the points, or a transform of them, packed for the length of a `with` block.
 

@@ -12,7 +12,7 @@ from farpoint.defaults import MAX_ITER, METHOD, SEED
 from farpoint.functions import totals
 from farpoint.functions.arrays import to_matrix
 from farpoint.functions.draws import portable_digest
-from farpoint.functions.nearest import closest
+from farpoint.functions.runs import closest_in_runs
 from farpoint.functions.small_kmeans import small_kmeans
 from farpoint.operators.blocks import PointBlocks, cached_blocks
 from farpoint.operators.centers import Centers
@@ -83,7 +83,7 @@ def member_totals(
     points: np.ndarray, positions: np.ndarray, count: int, limits: np.ndarray | None = None
 ) -> Totals:
     """Assign a block out of `count` points; return each centre's score moments and offsets."""
-    slots, scores = closest(points, positions)
+    slots, scores = closest_in_runs(points, positions)
     if limits is not None:
         kept = ~(scores > limits[slots])
         points, slots, scores = points[kept], slots[kept], scores[kept]

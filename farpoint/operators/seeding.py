@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 
 from farpoint.functions.draws import position_draws
-from farpoint.functions.nearest import closest
+from farpoint.functions.runs import closest_in_runs
 from farpoint.functions.small_kmeans import small_kmeans
 from farpoint.operators.blocks import PointBlocks
 
@@ -33,7 +33,8 @@ def draw_starts(blocks: PointBlocks, runs: Sequence[tuple[int, int]]) -> list[np
             break
 
     def count(points: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(closest(points, own)[0], minlength=len(own)) for own in candidates]
+        found = ((closest_in_runs(points, own)[0], len(own)) for own in candidates)
+        return [np.bincount(slots, minlength=size) for slots, size in found]
 
     weights = blocks.fold(count, lambda a, b: list(map(np.add, a, b)))
     return [
@@ -52,7 +53,7 @@ def _draw(
         return rows[np.unique(rows[:, 0], return_index=True)[1][-size:]]
 
     def prioritised(points: np.ndarray, own: np.ndarray, seed: int) -> np.ndarray:
-        distances = closest(points, own)[1] if len(own) else 1.0
+        distances = closest_in_runs(points, own)[1] if len(own) else 1.0
         priorities = distances / position_draws(points, seed)
         return np.column_stack([priorities, points])[priorities > 0]
 

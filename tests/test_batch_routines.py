@@ -10,6 +10,7 @@ from numpy.testing import assert_array_equal
 
 from farpoint.functions import totals
 from farpoint.functions.nearest import nearest
+from farpoint.functions.runs import closest_in_runs, in_compact_runs
 from farpoint.functions.small_kmeans import small_kmeans
 from farpoint.functions.tiling import Tiling, samples_per_tile
 from tests import brute_force as brute
@@ -48,6 +49,32 @@ def test_nearest_equals_a_full_stable_sort(seed, shape, dims, size, count):
     assert_array_equal(distances, np.sort(matrix)[:, :count])
 
 
+@settings(max_examples=80, deadline=None, derandomize=True, database=None)
+@given(
+    seed=st.integers(0, 1_000),
+    shape=st.sampled_from(SHAPES),
+    dims=st.sampled_from([1, 2, 3, 4]),
+    size=st.sampled_from([0, 64, 65, 5_000]),
+    k=st.sampled_from([1, 7, 300]),
+)
+def test_a_search_by_runs_equals_a_full_scan_in_any_order(seed, shape, dims, size, k):
+    rng = np.random.default_rng(seed)
+    points, targets = cloud(rng, shape, size, dims), cloud(rng, shape, k, dims)
+    assert sorted(in_compact_runs(points).tolist()) == sorted(points.tolist())
+    for block in (points, in_compact_runs(points)):
+        matrix = brute.distances(block, targets)
+        slots, distances = closest_in_runs(block, targets)
+        assert_array_equal(slots, matrix.argmin(1))
+        assert_array_equal(distances, matrix.min(1))
+
+
+def test_a_search_by_runs_survives_distances_that_overflow():
+    points = np.array([[1e200, 1e200], [-np.inf, 0.0], [1.0, 1.0]] * 50)
+    slots, distances = closest_in_runs(points, np.array([[0.0, 0.0], [1.0, 1.0]]))
+    assert slots.tolist() == [0, 0, 1] * 50
+    assert distances.tolist() == [np.inf, np.inf, 0.0] * 50
+
+
 @pytest.mark.parametrize("dims", [2, 12])
 def test_nearest_survives_distances_that_overflow(dims):
     targets = np.random.default_rng(0).random((2_000, dims))
