@@ -1,7 +1,7 @@
 """Exact top-k search by integer inner product over a bit-sliced index.
 
-The index is a table with one row per block of vectors. Queries come in blocks too, each pair of
-blocks is a small unit of work, and only `k` rows per query leave it. Nothing is broadcast.
+The index is a table with one row per block of vectors. A *tile*, the unit of work, holds a few
+blocks and some thousand queries, and only `k` rows per query leave it. Nothing is broadcast.
 """
 
 import math
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.bit_slices import BitSlices
@@ -19,7 +19,10 @@ from farpoint.llm.tables import materialize
 # So many queries are added up together; their bitmaps then fit the processor's cache.
 _QUERIES_AT_ONCE = 32
 
-_TASK_PAIRS = 32
+# However many tiles there are, they are dealt to this many tasks per core at most.
+_TASKS_PER_CORE = 16
+
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
 def quantize(
@@ -48,44 +51,51 @@ def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
         arrays = {name: [array.tobytes()] for name, array in vars(index).items()}
         return pa.table({"block": rows["block"][:1], **arrays})
 
-    blocks = _in_blocks(vectors, block_rows)[0].groupBy("block")
+    count = _parts(vectors.count(), block_rows)
+    blocks = vectors.withColumn("block", _dealt(count)).groupBy("block")
     schema = "block long, ids binary, base binary, slices binary"
     return materialize(blocks.applyInArrow(slice_block, schema))
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 512) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, block_rows: int = 8192, tile_blocks: int = 16
+) -> DataFrame:
     """Return for each query from `quantize` the `k` indexed rows with the highest inner product.
 
     The columns are `query_id`, `rank` from 1, `vec_id` and `score`. The row with the query's own
     id is no candidate, and ties go to the smaller id. With fewer than `k` candidates all are
     returned, and without queries or candidates nothing is. A vector that is shorter than another,
     or empty, counts as filled up with zeros.
+
+    A tile holds `tile_blocks` blocks and about `block_rows` queries at most. Larger tiles take more
+    memory and shuffle less; the result is the same.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_struct_array():
-                yield from _search_block(_read_block(pair), pair["queries"].values, k)
-
-    queries, count = _in_blocks(queries, block_rows)
-    queries = queries.groupBy(F.col("block").alias("query_block")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
-    blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
-    # The work in a pair is far more than its bytes suggest, so the number of tasks is fixed here.
-    tasks = max(index.sparkSession.sparkContext.defaultParallelism, blocks * count // _TASK_PAIRS)
-    keys = ["block", "query_block"]
-    index = _for_each(index, "query_block", count).repartition(tasks, *keys)
-    queries = _for_each(queries, "block", blocks).repartition(tasks, *keys)
-    pairs = index.join(queries.hint("shuffle_hash"), keys)
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+    def search(blocks: pa.Table, asked: pa.Table) -> pa.Table:
+        ids, vectors = asked["vec_id"].to_numpy(), asked["vector"].combine_chunks()
+        indexes = map(_read_block, blocks.to_pylist())
+        found = (batch for block in indexes for batch in _search_block(block, ids, vectors, k))
+        return _best(pa.Table.from_batches(found, _FOUND), k)
+
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    shards = _parts((index.agg(F.max("block")).first()[0] or 0) + 1, tile_blocks)
+    groups = max(_parts(queries.count(), block_rows), _parts(2 * cores, shards))
+    index = _for_each(index.withColumn("shard", F.col("block") % shards), "group", groups)
+    queries = _for_each(queries.withColumn("group", _dealt(groups)), "shard", shards)
+    # The work in a tile is far more than its bytes suggest, so the number of tasks is fixed here.
+    tasks, tile = min(shards * groups, _TASKS_PER_CORE * cores), ["shard", "group"]
+    blocks, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (index, queries))
+    found = blocks.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    count = max(math.ceil(vectors.count() / block_rows), 1)
-    return vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count))), count
+def _parts(total: int, size: int) -> int:
+    return max(math.ceil(total / size), 1)
+
+
+def _dealt(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
 
 
 def _for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
@@ -94,21 +104,29 @@ def _for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
 
 def _matrix(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), min_width)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=min_width)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
-def _read_block(row: pa.StructScalar) -> BitSlices:
-    ids, base = (np.frombuffer(row[name].as_py(), np.int64) for name in ("ids", "base"))
-    slices = np.frombuffer(row["slices"].as_py(), np.uint64)
+def _read_block(row: dict) -> BitSlices:
+    ids, base = (np.frombuffer(row[name], np.int64) for name in ("ids", "base"))
+    slices = np.frombuffer(row["slices"], np.uint64)
     return BitSlices(ids, base, slices.reshape(-1, len(base), math.ceil(len(ids) / 64)))
 
 
-def _search_block(index: BitSlices, queries: pa.StructArray, k: int) -> Iterator[pa.RecordBatch]:
-    ids, width = queries.field("vec_id").to_numpy(), len(index.base)
-    matrix = _matrix(queries.field("vector"), width)[:, :width]
+def _search_block(
+    index: BitSlices, ids: np.ndarray, vectors: pa.ListArray, k: int
+) -> Iterator[pa.RecordBatch]:
+    width = len(index.base)
     for first in range(0, len(ids), _QUERIES_AT_ONCE):
         part = slice(first, first + _QUERIES_AT_ONCE)
-        found = index.top(ids[part], matrix[part], k)
-        yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
+        found = index.top(ids[part], _matrix(vectors[part], width)[:, :width], k)
+        yield pa.record_batch(list(found), _FOUND)
+
+
+def _best(found: pa.Table, k: int) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    found = found.sort_by(order)
+    query_ids = found["query_id"].to_numpy()
+    return found.filter(np.arange(len(found)) - query_ids.searchsorted(query_ids) < k)

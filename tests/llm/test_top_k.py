@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,14 +49,16 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_odd_vectors_and_ties_across_many_blocks(spark):
+@pytest.mark.parametrize("tile_blocks", [1, 3, 16])
+def test_odd_vectors_and_ties_across_many_blocks(spark, tile_blocks):
     draw = np.random.default_rng(1)
     usable = {n - 50: (draw.integers(-2, 3, 3) / 4).tolist() for n in range(200)}
     usable |= {500: [], 501: [1.0], 502: [0.5] * 9, 503: [-4096.0, 0.0, 4096.0]}
     unusable = [None, [None, 1.0], [math.nan], [math.inf, 1.0], [-math.inf], [1e30]]
     rows = [*usable.items(), *enumerate(unusable, 600), (None, [9.0]), (501, [1.0]), (501, [0.5])]
     vectors = quantize(with_clashes(frame(spark, rows, EMBEDDINGS)))
-    found = search_index(build_index(vectors, block_rows=30), vectors, k=7, block_rows=50)
+    index = build_index(vectors, block_rows=30)
+    found = search_index(index, vectors, k=7, block_rows=50, tile_blocks=tile_blocks)
     expected = brute_force({n: quantized(vector) for n, vector in usable.items()}, usable, 7)
     assert sorted(map(tuple, found.collect())) == expected
 
