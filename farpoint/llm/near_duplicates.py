@@ -9,7 +9,9 @@ and reports one link per document:
    tiles overlap. That is linear, and joins a group of near copies of any size.
 3. A bucket stays open only if it spans several components and several of those tiles. Documents
    with too many shingles of their own to reach the threshold leave it. Those still outside its
-   largest component then meet all other members, block by block, so that no link is lost.
+   largest component then meet the other members, block by block, so that no link is lost.
+4. *Loners* among those have so many shingles of their own that no two of them can be similar. They
+   never meet each other, which keeps the work linear for many pages from one template.
 """
 
 from fractions import Fraction
@@ -28,6 +30,7 @@ from farpoint.llm.tables import (
     Store,
     broadcast_if_small,
     in_shared_groups,
+    lookup,
     materialize,
     scratch_tables,
 )
@@ -172,8 +175,9 @@ def _confirmed_links(
     if unsettled.isEmpty():
         return roots
     sets = store(_within_reach(sets.join(unsettled, "id", "semi"), threshold))
-    tiles = _stray_tiles(store(unsettled.join(sets, "id", "semi")), store)
-    return roots.union(_compare(tiles, sets, threshold))
+    loners = sets.groupBy("id").agg(F.bool_and("is_loner").alias("is_loner"))
+    tiles = _stray_tiles(store(unsettled.join(loners, "id")), store)
+    return roots.union(_compare(tiles, sets.drop("is_loner"), threshold))
 
 
 def _blocks(load: Column) -> Column:
@@ -194,7 +198,10 @@ def _home_tiles(members: DataFrame) -> DataFrame:
 
 
 def _within_reach(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keep the sets that share enough shingles with all others together to be similar to one."""
+    """Keep the sets that share enough shingles with all others together to be similar to one.
+
+    A set `is_loner` if a partner with the same share of shingles of its own would be too far.
+    """
     sets = sets.withColumn("set", F.xxhash64("id", "shingles"))
     shingles = sets.select("set", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("set").alias("set"), F.count("*").alias("n"))
@@ -202,22 +209,36 @@ def _within_reach(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("shingles").cast("long")
     shared = size - F.coalesce("own", F.lit(0))
     in_reach = threshold.denominator * shared >= threshold.numerator * size
-    return sets.join(own, "set", "left").where(in_reach).select("id", "shingles")
+    is_loner = threshold.denominator * shared < threshold.numerator * (2 * size - shared)
+    reachable = sets.join(own, "set", "left").where(in_reach)
+    return reachable.select("id", "shingles", is_loner.alias("is_loner"))
 
 
 def _stray_tiles(members: DataFrame, store: Store) -> DataFrame:
-    """Pair each block of members outside a bucket's largest component with every other block."""
-    parts = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+    """Pair the blocks of each bucket, except two of its largest component or two of loners.
+
+    The blocks of the largest component are numbered first, then those of strays, then of loners.
+    """
+    lone = F.sum(F.when(F.col("is_loner"), F.col("load")).otherwise(0)).alias("lone")
+    parts = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"), lone)
+    largest = F.max(F.struct("load", "root", "lone"))
+    loner_load = F.sum("lone") - largest.lone
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("root", "load").alias("main"),
-        _blocks(F.max("load")).alias("main_blocks"),
-        _blocks(F.sum("load") - F.max("load")).alias("stray_blocks"),
+        largest.root.alias("main"),
+        _blocks(largest.load).alias("mains"),
+        _blocks(F.sum("load") - largest.load - loner_load).alias("strays"),
+        _blocks(loner_load).alias("loners"),
+    )
+    members = lookup(members, store(buckets.where("strays + loners > 0")), ["bucket"], ["id"])
+    mains, strays, loners, draw = F.col("mains"), F.col("strays"), F.col("loners"), F.xxhash64("id")
+    is_main, is_loner = F.expr("root = main"), F.expr("is_loner AND root != main")
+    own = (
+        F.when(is_main, F.pmod(draw, mains))
+        .when(is_loner, mains + strays + F.pmod(draw, loners))
+        .otherwise(mains + F.pmod(draw, strays))
     )
-    members = members.join(store(buckets.where("stray_blocks > 0")), "bucket")
-    strays, mains, draw = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("id")
-    is_stray = F.col("root") != F.col("main")
-    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
+    end = mains + strays + F.when(is_loner, 0).otherwise(loners)
+    partners = F.sequence(F.when(is_main, mains).otherwise(0), end - 1)
     pairs = members.select("bucket", "id", own.alias("own"), F.explode(partners).alias("other"))
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     return pairs.where("own != other").select(tile.alias("tile"), "id")

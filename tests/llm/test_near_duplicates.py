@@ -73,20 +73,43 @@ def test_a_large_loose_group_loses_no_link_in_small_blocks(spark, monkeypatch):
     assert 5 < sum(kept for *_, kept in expected) < 60
 
 
-def test_a_large_group_joins_in_linear_work_even_if_its_first_id_is_no_member(spark, monkeypatch):
-    compared, compare = [], near_duplicates._compare
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of documents that each comparison deals to its tiles."""
+    counts, compare = [], near_duplicates._compare
 
     def counting(tiles, *arguments):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return counts
+
+
+def test_a_large_group_joins_in_linear_work_even_if_its_first_id_is_no_member(spark, compared):
     texts = [f"{text(7, 104)} {text(8, 18)}", *(f"{text(7, 104)} end{n}" for n in range(3_000))]
     found = find_near_duplicates(documents(spark, texts), threshold=0.85)
     assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, 1]
     assert sum(compared) < 2.1 * len(texts)
 
 
+def test_pages_from_one_template_take_linear_work_and_keep_their_copies(
+    spark, compared, monkeypatch
+):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+
+    def work(count: int) -> int:
+        compared.clear()
+        pages = [f"{text(9, 104)} {text(1_000 + n, 12)}" for n in range(count)]
+        texts = [*pages, *(f"{page} end" for page in pages[200:203])]
+        found = find_near_duplicates(documents(spark, texts), threshold=0.85).where("NOT kept")
+        links = sorted((row.doc_id, row.component_id) for row in found.collect())
+        assert links == [(count + n, 200 + n) for n in range(3)]
+        return sum(compared)
+
+    assert work(1_600) < 5 * work(400)
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     elements = np.random.default_rng(1).integers(0, 2**64, 500, np.uint64)
     hashes = np.concatenate([elements[:400], elements[100:]])
