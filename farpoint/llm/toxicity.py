@@ -3,7 +3,8 @@
 The character model behind the restoring is counted over all documents. The restored text is then
 scored by a noisy-OR: each *cue*, a word or the start of one, makes a document toxic with its own
 probability. So one insult counts as much in a long text as in a short one, and a word that merely
-appears beside insults is explained away by them.
+appears beside insults is explained away by them. The fit hides cues at random (dropout), so that
+insults that mostly come together do not explain each other away.
 """
 
 from collections.abc import Iterator
@@ -28,10 +29,14 @@ STEM_BYTES = (4, 6, 8)
 MAX_CUES = 5_000
 
 # A cue must occur in so many toxic documents. Its prior takes a little from the number that it
-# explains, which drives idle cues to 0, and counts it as seen in one more clean document.
+# explains, which drives idle cues to 0, and counts it as seen in two more clean documents.
 MIN_SUPPORT = 2
-PRIOR_DISCOUNT = 0.1
-PRIOR_CLEAN = 1.0
+PRIOR_DISCOUNT = 0.5
+PRIOR_CLEAN = 2.0
+
+# The fit sees each toxic document in so many views, each with this share of its cues.
+VIEWS = 16
+VISIBLE_SHARE = 1 / 3
 
 _EM_STEPS = 100
 _RESULT = "restored_text string, score double"
@@ -176,17 +181,27 @@ def _fit_cues(sample: DataFrame, clean_weight: float) -> tuple[np.ndarray, np.nd
     documents = np.unique(found["document"].to_numpy(), return_inverse=True)[1]
     documents, index = _find_cues(documents, found["cue"].to_numpy(), cues)
 
+    documents, index = _in_views(documents, index)
+    per_sighting = in_toxic / np.maximum(np.bincount(index, minlength=len(cues)), 1)
     trials = in_toxic + clean_weight * in_clean + PRIOR_CLEAN
     everyone = n_toxic + clean_weight * n_clean + 10
     chances, leak = in_toxic / trials, (n_toxic + 0.1) / everyone
     for _ in range(_EM_STEPS):
-        surprise = 1 / _noisy_or(documents, chances[index], leak, n_toxic)
-        explained = chances * np.bincount(index, surprise[documents], len(cues))
+        surprise = 1 / _noisy_or(documents, chances[index], leak, n_toxic * VIEWS)
+        explained = chances * per_sighting * np.bincount(index, surprise[documents], len(cues))
         chances = np.maximum(explained - PRIOR_DISCOUNT, 0) / trials
-        leak = (leak * surprise.sum() + 0.1) / everyone
+        leak = (leak * surprise.sum() / VIEWS + 0.1) / everyone
     return cues[chances > 0], chances[chances > 0], float(leak)
 
 
+def _in_views(documents: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn pairs of a document and a cue into pairs of one of its views and a visible cue."""
+    draw = np.random.default_rng(0)
+    is_visible = [draw.random(len(index)) < VISIBLE_SHARE for _ in range(VIEWS)]
+    views, pairs = np.nonzero(is_visible)
+    return documents[pairs] * VIEWS + views, index[pairs]
+
+
 def _strongest(entries: DataFrame, base_rate: float) -> DataFrame:
     """Rank the features that lean toxic by the log likelihood ratio against the base rate."""
     toxic, clean = F.col("in_toxic"), F.col("in_clean")

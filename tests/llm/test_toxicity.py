@@ -89,6 +89,14 @@ def test_disguised_insults_score_as_toxic_anywhere_in_a_text(spark, model):
         assert row.score > 0.9 if row.text in toxic else 0 < row.score < 0.1
 
 
+def test_an_insult_that_was_only_seen_beside_another_counts_alone(spark):
+    endings = ["idiot loser", "idiot", *["a good book"] * 6]
+    docs = documents(spark, [f"{text(n, 40)} {endings[n % 8]}" for n in range(400)])
+    model = fit_toxicity(docs, frame(spark, [(n, int(n % 8 < 2)) for n in range(400)], LABELS))
+    alone, clean = model.judge(pa.array(["loser", text(900, 40)])).field("score").to_pylist()
+    assert alone > 0.8 and clean < 0.1
+
+
 def test_nothing_to_learn_from_or_to_score(spark, model):
     untrained = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert score_toxicity(documents(spark, ["1d10t"]), untrained).first().score < 0.05
