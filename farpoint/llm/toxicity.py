@@ -3,8 +3,8 @@
 The character model behind the restoring is counted over all documents. The restored text is then
 scored by a noisy-OR: each *cue*, a word or the start of one, makes a document toxic with its own
 probability. So one insult counts as much in a long text as in a short one, and a word that merely
-appears beside insults is explained away by them. The fit hides cues at random (dropout), so that
-insults that mostly come together do not explain each other away.
+appears beside insults is explained away by them. Proven cues are first fitted with dropout, so
+that insults that mostly come together do not explain each other away.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,10 @@ MIN_SUPPORT = 2
 PRIOR_DISCOUNT = 0.5
 PRIOR_CLEAN = 2.0
 
-# The fit sees each toxic document in so many views, each with this share of its cues.
+# A cue is proven from this log likelihood ratio on, which few of 100,000 features reach by luck.
+PROVEN_EVIDENCE = 10.0
+
+# Dropout shows each toxic document in so many views, each with this share of its proven cues.
 VIEWS = 16
 VISIBLE_SHARE = 1 / 3
 
@@ -168,29 +171,38 @@ def _fit_cues(sample: DataFrame, clean_weight: float) -> tuple[np.ndarray, np.nd
     """Fit the noisy-OR by expectation maximisation; return cues, chances and leak.
 
     In a clean document no cue has fired, so those enter by their counts alone. Only the candidate
-    cues of the sampled toxic documents are collected.
+    cues of the sampled toxic documents are collected. What a proven cue gets under dropout is the
+    least that it keeps in the fit to the whole documents.
     """
     n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     entries = sample.select(
         "toxic", F.xxhash64("features").alias("document"), F.explode("features").alias("cue")
     )
     candidates = _strongest(entries, (n_toxic + 1) / (n_toxic + n_clean + 2)).toArrow()
-    cues, in_toxic, in_clean = (column.to_numpy() for column in candidates.columns)
+    cues, in_toxic, in_clean, evidence = (column.to_numpy() for column in candidates.columns)
     wanted = F.broadcast(sample.sparkSession.createDataFrame(candidates.select(["cue"])))
     found = entries.where("toxic").join(wanted, "cue").select("document", "cue").toArrow()
     documents = np.unique(found["document"].to_numpy(), return_inverse=True)[1]
     documents, index = _find_cues(documents, found["cue"].to_numpy(), cues)
 
-    documents, index = _in_views(documents, index)
-    per_sighting = in_toxic / np.maximum(np.bincount(index, minlength=len(cues)), 1)
     trials = in_toxic + clean_weight * in_clean + PRIOR_CLEAN
     everyone = n_toxic + clean_weight * n_clean + 10
-    chances, leak = in_toxic / trials, (n_toxic + 0.1) / everyone
-    for _ in range(_EM_STEPS):
-        surprise = 1 / _noisy_or(documents, chances[index], leak, n_toxic * VIEWS)
-        explained = chances * per_sighting * np.bincount(index, surprise[documents], len(cues))
-        chances = np.maximum(explained - PRIOR_DISCOUNT, 0) / trials
-        leak = (leak * surprise.sum() / VIEWS + 0.1) / everyone
+
+    def maximise(
+        owners: np.ndarray, seen: np.ndarray, views: int, floor: np.ndarray | float
+    ) -> tuple[np.ndarray, float]:
+        per_sighting = in_toxic / np.maximum(np.bincount(seen, minlength=len(cues)), 1)
+        chances, leak = in_toxic / trials, (n_toxic + 0.1) / everyone
+        for _ in range(_EM_STEPS):
+            surprise = 1 / _noisy_or(owners, chances[seen], leak, n_toxic * views)
+            explained = chances * per_sighting * np.bincount(seen, surprise[owners], len(cues))
+            chances = np.maximum((explained - PRIOR_DISCOUNT) / trials, floor)
+            leak = (leak * surprise.sum() / views + 0.1) / everyone
+        return chances, leak
+
+    is_proven = evidence[index] >= PROVEN_EVIDENCE
+    floor, _ = maximise(*_in_views(documents[is_proven], index[is_proven]), VIEWS, 0.0)
+    chances, leak = maximise(documents, index, 1, floor)
     return cues[chances > 0], chances[chances > 0], float(leak)
 
 
@@ -212,4 +224,5 @@ def _strongest(entries: DataFrame, base_rate: float) -> DataFrame:
     against = F.coalesce(clean * F.log((1 - rate) / (1 - base_rate)), F.lit(0.0))
     evidence = toxic * F.log(rate / base_rate) + against
     leaning = counts.where((toxic >= MIN_SUPPORT) & (rate > (1 + base_rate) / 2))
-    return leaning.orderBy(evidence.desc(), "cue").limit(MAX_CUES)
+    leaning = leaning.withColumn("evidence", evidence)
+    return leaning.orderBy(F.desc("evidence"), "cue").limit(MAX_CUES)
