@@ -2,7 +2,8 @@
 
 The points of all groups lie in one matrix beside their rising `groups` numbers. Centres are
 `[group, slot, axis]`; a group with fewer than the others has infinite ones in its last slots.
-Candidates and totals can be found for parts of a group and merged without changing the result.
+Draws, candidates and totals can be found for parts of a group and merged without changing the
+result. Start centres are drawn from all points (Bahmani et al., "Scalable K-Means++", 2012).
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,12 @@ import numpy as np
 from farpoint.defaults import MAX_ITER
 from farpoint.functions import totals
 from farpoint.functions.arrays import rows_by_value
+from farpoint.functions.draws import position_draws
 from farpoint.functions.nearest import BLOCK_CELLS
 
-# A group's start is chosen among this many of its distinct positions, or four per centre.
-MIN_CANDIDATES = 2_048
+# Each of these passes over a group's points draws this many candidates per centre.
+PASSES = 3
+OVERSAMPLING = 4
 
 # Each start centre is the best of so many drawn ones.
 TRIALS = 3
@@ -28,44 +31,74 @@ _MAX_ROWS = 2**40
 
 
 @dataclass(frozen=True, eq=False)
-class Candidates:
-    """Each group's distinct positions with the lowest `draws`, and the number of their copies."""
+class Draw:
+    """The `known` candidates, laid out like centres, and the new positions of highest priority."""
 
+    known: np.ndarray
     groups: np.ndarray
-    draws: np.ndarray
+    priorities: np.ndarray
+    points: np.ndarray
+    k: int
+
+    @classmethod
+    def of(
+        cls, points: np.ndarray, groups: np.ndarray, draws: np.ndarray, known: np.ndarray, k: int
+    ) -> "Draw":
+        """Draw in proportion to the distance from the known candidates, or evenly without any."""
+        priorities = (assign(points, groups, known)[1] if known.size else 1.0) / draws
+        is_new = priorities > 0
+        return cls(known, groups[is_new], priorities[is_new], points[is_new], k)._thinned()
+
+    def merge(self, other: "Draw") -> "Draw":
+        names = "groups", "priorities", "points"
+        columns = (np.concatenate([getattr(self, name), getattr(other, name)]) for name in names)
+        return Draw(self.known, *columns, self.k)._thinned()
+
+    def extended(self) -> np.ndarray:
+        """Return each group's known candidates followed by its new ones."""
+        slots = _counts(self.known)[self.groups] + _ranks(self.groups)
+        room = max(0, slots.max(initial=-1) + 1 - self.known.shape[1])
+        candidates = np.pad(self.known, [(0, 0), (0, room), (0, 0)], constant_values=np.inf)
+        candidates[self.groups, slots] = self.points
+        return candidates
+
+    def _thinned(self) -> "Draw":
+        # A position takes the best priority of its copies, so each copy adds to its chance.
+        order = np.lexsort((-self.priorities, *self.points.T, self.groups))
+        positions = np.column_stack([self.groups, self.points])[order]
+        order = order[np.diff(positions, axis=0, prepend=-1).any(1)]
+        order = order[np.lexsort((-self.priorities[order], self.groups[order]))]
+        kept = order[_ranks(self.groups[order]) < OVERSAMPLING * self.k]
+        return Draw(self.known, self.groups[kept], self.priorities[kept], self.points[kept], self.k)
+
+
+@dataclass(frozen=True, eq=False)
+class Candidates:
+    """The drawn positions, laid out like centres, and the number of points nearest to each."""
+
     points: np.ndarray
     weights: np.ndarray
     k: int
 
-    def thinned(self) -> "Candidates":
-        order = np.lexsort((self.draws, self.groups))
-        groups, draws = self.groups[order], self.draws[order]
-        is_new = np.append(True, (groups[1:] != groups[:-1]) | (draws[1:] != draws[:-1]))
-        weights = np.bincount(is_new.cumsum() - 1, self.weights[order])
-        is_low = _ranks(groups[is_new]) < max(MIN_CANDIDATES, 4 * self.k)
-        kept = order[is_new][is_low]
-        columns = self.groups[kept], self.draws[kept], self.points[kept], weights[is_low]
-        return Candidates(*columns, self.k)
+    @classmethod
+    def of(cls, points: np.ndarray, groups: np.ndarray, drawn: np.ndarray, k: int) -> "Candidates":
+        weights = np.zeros(drawn.shape[:2])
+        np.add.at(weights, (groups, assign(points, groups, drawn)[0]), 1)
+        return cls(drawn, weights, k)
 
     def merge(self, other: "Candidates") -> "Candidates":
-        names = "groups", "draws", "points", "weights"
-        columns = (np.concatenate([getattr(self, name), getattr(other, name)]) for name in names)
-        return Candidates(*columns, self.k).thinned()
+        return Candidates(self.points, self.weights + other.weights, self.k)
 
     def start(self, seed: int) -> np.ndarray:
         """Choose `min(k, distinct points)` centres per group."""
-        counts, ranks = np.bincount(self.groups), _ranks(self.groups)
-        k = min(self.k, counts.max())
-        centers = np.full((len(counts), k, self.points.shape[1]), np.inf)
-        centers[self.groups[ranks < k], ranks[ranks < k]] = self.points[ranks < k]
+        centers, counts = self.points[:, : self.k].copy(), _counts(self.points)
         # Groups of a similar size are padded to one width, with candidates that weigh nothing.
-        choosing, firsts = np.flatnonzero(counts > k), counts.cumsum() - counts
+        choosing = np.flatnonzero(counts > self.k)
         for _, alike in rows_by_value(np.log2(counts[choosing]).astype(int)):
             groups = choosing[alike]
-            places = np.arange(counts[groups].max())
-            is_real = places < counts[groups, None]
-            rows = firsts[groups, None] + places * is_real
-            centers[groups] = _spread_out(self.points[rows], self.weights[rows] * is_real, k, seed)
+            width = counts[groups].max()
+            points = np.nan_to_num(self.points[groups, :width], posinf=0.0)
+            centers[groups] = _spread_out(points, self.weights[groups, :width], self.k, seed)
         return centers
 
 
@@ -88,19 +121,38 @@ class Totals:
         moments = totals.merge_moments(self.moments, other.moments)
         return Totals(self.centers, moments, self.offsets + other.offsets)
 
-    def step(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return the next centres, and which groups have moved theirs; settled ones stay."""
+    def step(self, is_first: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Return the next centres, and which groups have moved theirs; settled ones stay.
+
+        Start centres are single points, so the first step moves them however little it saves.
+        """
         sizes, means = self.moments[[totals.SIZE, totals.MEAN]].reshape(2, len(self.centers), -1)
         shift = self.offsets.sum(0).reshape(self.centers.shape) / np.maximum(sizes, 1)[..., None]
         moves = (sizes * np.square(shift).sum(2)).sum(1) > SETTLED_GAIN * (sizes * means).sum(1)
+        moves |= is_first
         return self.centers + shift * moves[:, None, None], moves
 
 
+def pass_draws(points: np.ndarray, draws: np.ndarray, number: int) -> np.ndarray:
+    """Turn each point's own random number into an independent one in (0, 1] for a pass."""
+    return position_draws(np.column_stack([draws, points]), number)
+
+
+def start_groups(
+    points: np.ndarray, groups: np.ndarray, draws: np.ndarray, k: int, seed: int
+) -> np.ndarray:
+    """Draw candidates from all points of each group, weigh them, and choose its start centres."""
+    known = np.empty((groups[-1] + 1, 0, points.shape[1]))
+    for number in range(PASSES):
+        known = Draw.of(points, groups, pass_draws(points, draws, number), known, k).extended()
+    return Candidates.of(points, groups, known, k).start(seed)
+
+
 def fit_groups(points: np.ndarray, groups: np.ndarray, start: np.ndarray) -> Totals:
     """Run Lloyd's algorithm on each group until it has settled, or `MAX_ITER` times."""
     centers, rows = start, np.arange(len(points))
-    for _ in range(MAX_ITER):
-        centers, moves = Totals.of(points[rows], groups[rows], centers).step()
+    for iteration in range(MAX_ITER):
+        centers, moves = Totals.of(points[rows], groups[rows], centers).step(iteration == 0)
         if not len(rows := rows[moves[groups[rows]]]):
             break
     return Totals.of(points, groups, centers)
@@ -119,6 +171,10 @@ def assign(
     return slots, scores
 
 
+def _counts(centers: np.ndarray) -> np.ndarray:
+    return np.isfinite(centers[..., 0]).sum(1)
+
+
 def _ranks(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - groups.searchsorted(groups)
 

@@ -7,7 +7,7 @@ the same algorithm and find the same centres; size only decides where the sums a
 
 import pickle
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from farpoint.defaults import MAX_ITER
 from farpoint.functions import totals
 from farpoint.functions.arrays import rows_by_value, to_lists, to_matrix
-from farpoint.functions.many_kmeans import Candidates, Totals, assign, fit_groups
+from farpoint.functions.draws import quick_draw
+from farpoint.functions.many_kmeans import (
+    PASSES,
+    Candidates,
+    Draw,
+    Totals,
+    assign,
+    fit_groups,
+    pass_draws,
+    start_groups,
+)
 from farpoint.operators.lookup import group_lookup
 from farpoint.sources.workspace import checkpoint
 
@@ -42,7 +52,7 @@ def fit_small_groups(rows: DataFrame, dims: int, seed: int) -> DataFrame:
             for k, places in rows_by_value(np.minimum(batch["k"].to_numpy(), enough)):
                 part, groups = batch.take(places), opens[places].cumsum() - 1
                 points = to_matrix(part["scaled"], dims)
-                start = _candidates(points, groups, part["draw"].to_numpy(), k).start(seed)
+                start = start_groups(points, groups, part["draw"].to_numpy(), k, seed)
                 fitted = _fitted(points, groups, fit_groups(points, groups, start))
                 yield pa.record_batch({name: part[name] for name in columns} | fitted)
 
@@ -54,19 +64,25 @@ def fit_small_groups(rows: DataFrame, dims: int, seed: int) -> DataFrame:
 def fit_large_groups(rows: DataFrame, largest: int, dims: int, seed: int) -> DataFrame:
     """Fit groups of any `size`, up to `largest`, keeping only `id` and `group` of their columns.
 
-    A group is cut into slices, whose candidates and then whose totals are merged. The models stay
+    A group is cut into slices, whose draws, candidates and then totals are merged. The models stay
     in a DataFrame, however many there are, and a group that has settled leaves the loop.
     """
 
-    def candidates(part: pa.StructScalar) -> Candidates:
-        draws = part["draws"].values.to_numpy()
-        return _candidates(*_points(part, dims), draws, part["k"].as_py())
+    def draw(number: int, part: pa.StructScalar) -> Draw:
+        points, groups = _points(part, dims)
+        draws = pass_draws(points, part["draws"].values.to_numpy(), number)
+        known = pickle.loads(part["model"].as_py()) if number else np.empty((1, 0, dims))
+        return Draw.of(points, groups, draws, known, part["k"].as_py())
+
+    def weigh(part: pa.StructScalar) -> Candidates:
+        drawn = pickle.loads(part["model"].as_py())
+        return Candidates.of(*_points(part, dims), drawn, part["k"].as_py())
 
     def measure(part: pa.StructScalar) -> Totals:
         return Totals.of(*_points(part, dims), pickle.loads(part["model"].as_py()))
 
-    def advance(merged: Totals) -> np.ndarray | Totals:
-        centers, moves = merged.step()
+    def advance(is_first: bool, merged: Totals) -> np.ndarray | Totals:
+        centers, moves = merged.step(is_first)
         return centers if moves.any() else merged
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +92,15 @@ def fit_large_groups(rows: DataFrame, largest: int, dims: int, seed: int) -> Dat
             yield pa.record_batch(keys | fitted)
 
     slices = checkpoint(_packed_slices(_with_draws(rows, seed)))
-    moving, settled = _per_group(slices, candidates, lambda merged: merged.start(seed), largest), []
+    active = slices.drop("ids")
+    for number in range(PASSES):
+        drawn = _per_group(active, partial(draw, number), Draw.extended, largest)
+        active = group_lookup(slices.drop("ids"), drawn, ["group"])
+    moving, settled = _per_group(active, weigh, lambda merged: merged.start(seed), largest), []
     for iteration in range(MAX_ITER + 1):
         active = group_lookup(slices.drop("ids", "draws"), moving, ["group"]).where("NOT settled")
-        models = _per_group(active, measure, advance if iteration < MAX_ITER else None, largest)
+        finish = partial(advance, iteration == 0) if iteration < MAX_ITER else None
+        models = _per_group(active, measure, finish, largest)
         settled.append(models.where("settled"))
         if (moving := models.where("NOT settled")).isEmpty():
             break
@@ -88,7 +109,7 @@ def fit_large_groups(rows: DataFrame, largest: int, dims: int, seed: int) -> Dat
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    return rows.withColumn("draw", F.xxhash64(F.lit(seed), "scaled"))
+    return rows.withColumn("draw", quick_draw("id", seed))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +165,6 @@ def _points(part: pa.StructScalar, dims: int) -> tuple[np.ndarray, np.ndarray]:
     return points, np.zeros(len(points), np.int64)
 
 
-def _candidates(points: np.ndarray, groups: np.ndarray, draws: np.ndarray, k: int) -> Candidates:
-    return Candidates(groups, draws, points, np.ones(len(points)), k).thinned()
-
-
 def _fitted(points: np.ndarray, groups: np.ndarray, fit: Totals) -> dict:
     slots, scores = assign(points, groups, fit.centers)
     cells = groups * fit.centers.shape[1] + slots

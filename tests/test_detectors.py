@@ -114,6 +114,22 @@ def test_a_source_is_fitted_alike_whole_in_slices_and_beside_another(spark, monk
     assert first_source(rows) == alone
 
 
+@pytest.mark.parametrize("slice_rows", [grouped_kmeans.SLICE_ROWS, 9_000])
+def test_one_extreme_value_does_not_stall_the_fit_of_a_large_source(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(grouped_kmeans, "SLICE_ROWS", slice_rows)
+    blobs = MIDDLES[:, None] + np.random.default_rng(0).normal(size=(4, 10_000, 2))
+    positions = np.vstack([*blobs / 100, (9_999, 9_999)])
+    settings = spark.range(1, 6, 4).selectExpr("id source", "id k", "5d factor")
+    rows = plane_rows(spark, positions).crossJoin(settings.select("source"))
+    result = sorted_rows(farpoint.detect_outliers_per_group(rows, settings, "id", "source"), "id")
+
+    scaled = brute.scale(positions)
+    for source, parts in {1: [scaled], 5: np.split(scaled, range(10_000, 40_001, 10_000))}.items():
+        means = np.vstack([np.broadcast_to(part.mean(axis=0), part.shape) for part in parts])
+        centers = np.stack(result.center[result.source == source].tolist())
+        np.testing.assert_allclose(centers, means, rtol=1e-9)
+
+
 def test_a_seed_fixes_the_flags_under_any_partitioning(spark, skewed_dir):
     rows, results = read_table(spark, skewed_dir, "points"), []
     for partitions in (1, 3, 17):
