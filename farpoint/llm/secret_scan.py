@@ -51,14 +51,25 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", 20, 3.65),
 )
 
-# Whole candidates that look random and are not: words and names made of words, paths, UUIDs,
-# integrity digests, placeholders and alphabets.
+# The pieces of a name. Digits end a word, or join just two pronounceable ones as in `word2vec`;
+# letters and digits that alternate more often are typical of a lower-case key.
+_PRONOUNCEABLE = r"(?![a-z]*?[b-df-hj-np-tv-xz]{5})[a-z]"
+_NAME_PIECES = (
+    r"[A-Z]?[a-z]{2,}+[0-9]{0,4}+(?![a-z])",
+    rf"[A-Z]?{_PRONOUNCEABLE}{{2,}}+[0-9]{{1,4}}+{_PRONOUNCEABLE}{{3,}}+[0-9]{{0,4}}+(?![a-z])",
+    r"[A-Z]{2,}+(?:[_-]|$)",
+    r"v?[0-9]{1,8}+(?![A-Za-z])",
+    r"[_-]",
+)
+
+# Candidates or path segments that look random and are not: words and names made of words, UUIDs,
+# integrity digests, placeholders and alphabets. Only a digest reaches across a slash.
 ALLOW_LIST = (
-    r"[A-Z]?[a-z+/_-]+[0-9]{0,4}|[A-Z+/_-]+[0-9]{0,4}",
-    r"(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[A-Z]{2,}+[/_-]|v?[0-9]{1,8}+(?![A-Za-z])|[/_-]){1,64}+",
+    r"[A-Z]?[a-z+_-]+[0-9]{0,4}|[A-Z+_-]+[0-9]{0,4}",
+    rf"(?:{'|'.join(_NAME_PIECES)}){{1,64}}+",
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     r"sha(?:1|256|384|512)-.*",
-    r"(?i:.*(?:example|placeholder|changeme|abcdefgh|0123456789).*)",
+    r"(?=[^/]*+$)(?i:.*(?:example|placeholder|changeme|abcdefgh|0123456789).*)",
 )
 
 _ASCII = 128
@@ -97,10 +108,10 @@ def secret_spans(
     """List the secrets of a text as `kind`, `start` and exclusive `end`, counted in code points.
 
     Each pattern gives its leftmost matches that do not overlap. The entropy scan takes as
-    candidates the runs of characters of any class, drops those that the allow list matches, and
-    reports their runs of one class that have a random-looking window, unless an earlier span
-    covers them. The allow list never hides a pattern's match. Spans are ordered by start, then
-    as their kinds are listed.
+    candidates the runs of characters of any class, drops those that the allow list matches whole
+    or in every path segment, and reports the others' runs of one class that have a random-looking
+    window, unless an earlier span covers them. The allow list never hides a pattern's match.
+    Spans are ordered by start, then as their kinds are listed.
     """
     if not patterns or not classes:
         raise ValueError("a scan needs at least one pattern and one character class")
@@ -209,14 +220,18 @@ def _entropy_spans(
 
         return F.flatten(F.transform(_literals(classes), of_class))
 
+    def is_allowed(value: Column) -> Column:
+        return (value == "") | value.rlike(r"\A(?:" + "|".join(allow_list) + r")\z")
+
+    def is_suspect(candidate: Column) -> Column:
+        return ~(is_allowed(candidate.value) | F.forall(F.split(candidate.value, "/"), is_allowed))
+
     # Listed one by one, the characters become a single table lookup in Java's matcher.
     any_class = re.compile("|".join(f"[{kind.characters}]" for kind in classes))
     characters = "".join(rf"\x{code:02x}" for code in range(_ASCII) if any_class.match(chr(code)))
     shortest = min(kind.window for kind in classes)
     candidates = _matches(text, F.lit(f"(?<![{characters}])[{characters}]{{{shortest},}}"))
-    allowed = r"\A(?:" + "|".join(allow_list) + r")\z"
-    suspects = F.filter(candidates, lambda candidate: ~candidate.value.rlike(allowed))
-    return F.flatten(F.transform(suspects, in_candidate))
+    return F.flatten(F.transform(F.filter(candidates, is_suspect), in_candidate))
 
 
 def _reach(spans: Column) -> Column:

@@ -92,6 +92,20 @@ def test_each_class_finds_its_random_strings(spark):
     assert ("entropy_base64", 0, len(hidden)) in spans_of(spark, [hidden])[0]
 
 
+@pytest.mark.parametrize("digits", [string.digits, "234567"])
+def test_lower_case_keys_are_not_taken_for_names(spark, digits):
+    keys = [random_string(string.ascii_lowercase + digits, 32, seed) for seed in range(500)]
+    assert sum(spans == [("entropy_base64", 0, 32)] for spans in spans_of(spark, keys)) >= 460
+
+
+def test_an_allowed_path_segment_does_not_hide_the_others(spark):
+    key = random_string(string.ascii_letters + string.digits, 32)
+    harmless = "/usr/lib/python3/site-packages/html2text/word2vec_examples/Base64Encoder/README"
+    cases = {f"a.org/example/{key}": "a.#", f"a.org/{key}/examples": "a.#", harmless: harmless}
+    found = by_id(redact_secrets(documents(spark, list(cases)), mask="#"))
+    assert [found[number].text for number in range(len(cases))] == list(cases.values())
+
+
 def test_the_allow_list_and_low_entropy_suppress_candidates(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
