@@ -1,6 +1,6 @@
 """Quality rules whose thresholds adapt to each language and source, with DataFrame operations only.
 
-What is normal differs between languages and sources, so no signal has a fixed cutoff. Each is
+What is normal differs between languages and sources, so the cutoffs follow the data. Each signal is
 summarised per group in a quantile sketch with logarithmic buckets (Masson et al., "DDSketch",
 2019), kept as rows of counts. Sketches merge by adding counts, exactly and in any order: those of
 partitions into a group's, those of groups into a language's, and today's into yesterday's.
@@ -12,7 +12,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farpoint.llm.columns import WORD, named, restore, set_aside, text_of
@@ -20,12 +20,12 @@ from farpoint.llm.tables import lookup, materialize
 
 
 class Signal(NamedTuple):
-    """A ratio of two measures. Its quartiles count as `min_spread` apart at least."""
+    """A ratio of two measures. Its tail stands in for a spread of `max_tail` at most."""
 
     name: str
     part: str
     whole: str
-    min_spread: float
+    max_tail: float
     two_sided: bool = False
 
     @property
@@ -47,6 +47,10 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 GROWTH = 1.02
 SMALLEST = 1e-6
 
+# In a normal distribution, the quantile that leaves this share outside lies about as far from its
+# quartile as the quartiles do from each other. It can therefore stand in where they coincide.
+TAIL_SHARE = 0.025
+
 _SYMBOL = "[#*$%&|<>]"
 _GROUP = ("lang", "source")
 
@@ -108,9 +112,12 @@ def adaptive_thresholds(
 ) -> DataFrame:
     """Give each group of stored sketches the bounds `<signal>_low` and `<signal>_high`.
 
-    They lie `fence` times the distance of the quartiles beyond these, so that a clean group loses
-    nothing. A group with fewer than `min_documents` takes the merged sketch of its language, and
-    a language with fewer that of the corpus. If that is empty too, the bounds are null.
+    They lie `fence` spreads beyond the quartiles. The spread is the distance of the quartiles or,
+    if longer, the group's tail. Junk must not widen its own bounds, so the tail counts only up to
+    the signal's `max_tail`, and is measured without the documents that even this would not admit.
+
+    A group with fewer than `min_documents` takes the merged sketch of its language, and a language
+    with fewer that of the corpus. If that is empty too, the bounds are null.
     """
     groups, languages, corpus = (_fences(sketches, _GROUP[:depth], fence) for depth in (2, 1, 0))
     trusted = F.when(F.col("documents") >= min_documents, F.col("fences"))
@@ -135,9 +142,10 @@ def judge_quality(
 
     The thresholds default to those of the rows themselves, which are then read twice; store them
     first. A document is kept if it passes the base rules and no signal lies strictly outside its
-    bounds, so ties pass. Null is a language or source like any other, and a group that the
-    thresholds lack is judged by the base rules alone. Repeated rows each count. Other columns
-    pass through unless they have one of the two names. No rows give no rows.
+    bounds, so ties pass, as does a single symbol or repeated line. Null is a language or source
+    like any other, and a group that the thresholds lack is judged by the base rules alone.
+    Repeated rows each count. Other columns pass through unless they have one of the two names. No
+    rows give no rows.
     """
     working = {name: F.col(name) for name in (*MEASURES, "base_failed")}
     rows = set_aside(measured, lang=named(lang_col), source=named(source_col), **working)
@@ -151,7 +159,7 @@ def judge_quality(
 
     def failure(signal: Signal) -> Column:
         within = signal.value.between(F.col(f"{signal.name}_low"), F.col(f"{signal.name}_high"))
-        return F.when(~within, signal.name)
+        return F.when(~within & (F.col(signal.part) != 1), signal.name)
 
     rows = rows.withColumn("failed_rules", F.array_compact(F.array(*map(failure, SIGNALS))))
     kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
@@ -185,17 +193,37 @@ def _fences(sketches: DataFrame, keys: tuple[str, ...], fence: float) -> DataFra
     merged = sketches.groupBy(*keys, "signal", "bucket").agg(F.sum("count").alias("count"))
     # A sketch has about 2,000 buckets at most, however many documents it counts.
     sketch = Window.partitionBy(*keys, "signal")
-    total, seen = F.sum("count").over(sketch), F.sum("count").over(sketch.orderBy("bucket"))
-    merged = merged.withColumns({"total": total, "rank": F.try_divide(seen, total)})
-    value = 2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1)
+    merged = merged.withColumn("value", 2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1))
+    merged = _with_quantiles(merged, sketch, F.col("count"), low=0.25, high=0.75)
+
+    low, high = F.col("low"), F.col("high")
+    # Quartiles in one bucket may be as far apart as the bucket is wide.
+    spread = F.greatest(high - low, (GROWTH - 1) * high)
+    widest = fence * F.greatest(spread, F.lit([s.max_tail for s in SIGNALS])[F.col("signal")])
+    admitted = F.when(F.col("value").between(low - widest, high + widest), F.col("count"))
+    merged = _with_quantiles(merged, sketch, admitted, bottom=TAIL_SHARE, top=1 - TAIL_SHARE)
+
+    def margin(tail: Column) -> Column:
+        return F.least(fence * F.greatest(spread, tail), widest)
 
     bounds = []
     for number, signal in enumerate(SIGNALS):
         own = F.col("signal") == number
-        low, high = (F.min(F.when(own & (F.col("rank") >= q), value)) for q in (0.25, 0.75))
-        margin = fence * F.greatest(high - low, F.lit(signal.min_spread))
-        lowest = low - margin if signal.two_sided else F.lit(-math.inf)
-        bounds += [lowest.alias(f"{signal.name}_low"), (high + margin).alias(f"{signal.name}_high")]
-    return merged.groupBy(*keys).agg(
-        F.max("total").alias("documents"), F.struct(*bounds).alias("fences")
-    )
+        lowest = F.min(F.when(own, low - margin(low - F.col("bottom"))))
+        highest = F.min(F.when(own, high + margin(F.col("top") - high)))
+        lowest = lowest if signal.two_sided else F.lit(-math.inf)
+        bounds += [lowest.alias(f"{signal.name}_low"), highest.alias(f"{signal.name}_high")]
+    documents = F.sum(F.when(F.col("signal") == 0, F.col("count"))).alias("documents")
+    return merged.groupBy(*keys).agg(documents, F.struct(*bounds).alias("fences"))
+
+
+def _with_quantiles(
+    buckets: DataFrame, sketch: WindowSpec, count: Column, **shares: float
+) -> DataFrame:
+    """Add to each bucket the quantiles of its sketch at the named `shares` of `count`."""
+    rank = F.try_divide(F.sum(count).over(sketch.orderBy("bucket")), F.sum(count).over(sketch))
+    quantiles = {
+        name: F.min(F.when(F.col("rank") >= share, F.col("value"))).over(sketch)
+        for name, share in shares.items()
+    }
+    return buckets.withColumn("rank", rank).withColumns(quantiles)

@@ -86,6 +86,21 @@ def test_one_text_is_normal_in_one_source_and_odd_in_another(spark, monkeypatch,
     }
 
 
+def test_bounds_follow_the_tail_where_the_quartiles_coincide(spark):
+    def page(seed: int, repeated: int) -> str:
+        lines = [text(20 * seed + line, 20) for line in range(19 - repeated)]
+        return "\n".join(line + "\nfooter" * (n <= repeated) for n, line in enumerate(lines))
+
+    rows = [(n, page(n, 0), "en", "books") for n in range(200)]
+    rows += [(n, page(n, 3 * (n % 10 == 0)), "en", "songs") for n in range(200, 400)]
+    rows += [(-n, page(0, n), "en", source) for n in (1, 5) for source in ("books", "songs")]
+    rows += [(400, with_symbols(0, 2), "en", "copies")] * 50
+    judged = judge_quality(measure_texts(frame(spark, rows, SCHEMA))).where("NOT kept").collect()
+    assert [(row.doc_id, row.source, *row.failed_rules) for row in judged] == [
+        (-5, "books", "dup_line_share")
+    ]
+
+
 def test_merged_sketches_give_the_thresholds_of_the_whole(spark):
     rows = [(n, with_symbols(n, 1 + n % 9), "en", "web") for n in range(200)]
     measured = tables.materialize(measure_texts(frame(spark, rows, SCHEMA)))
