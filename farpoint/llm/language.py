@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farpoint.llm.batches import in_slices, per_text
 from farpoint.llm.columns import named, text_of, uniform, with_fields
 from farpoint.llm.crf import ChainModel, Lexicon, letter_words
-from farpoint.llm.tables import broadcast_model, highest_rows, scratch_tables
+from farpoint.llm.tables import broadcast_model, scratch_tables
 from farpoint.llm.words import Words, struct_array
 
 UNDETERMINED = "und"
@@ -58,13 +58,16 @@ def fit_language_model(
     lang_col: str = "lang",
     sample_per_language: int = 600,
     excerpt_chars: int = 1_000,
-    lexicon_words: int = 100_000,
+    lexicon_words: int | None = None,
     max_languages: int = 200,
     seed: int = 1,
 ) -> LanguageModel:
     """Learn from the documents that have a language.
 
-    The lexicon is counted over all of them, and holds the `lexicon_words` most frequent words.
+    The lexicon is counted over all of them, and holds every word seen `MIN_LEXICON_COUNT` times or
+    more, at 16 bytes each. Set `lexicon_words` to keep only that many of each language's most
+    frequent ones.
+
     The weights are fitted to a sample: an excerpt of `excerpt_chars` characters, at a drawn place,
     of at most `sample_per_language` distinct texts per language. A model takes 1 MB per language,
     and more than `max_languages` are refused.
@@ -125,7 +128,7 @@ def _excerpts(
     return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
-def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int) -> Lexicon:
+def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int | None) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
         for rows in in_slices(batches):
@@ -145,9 +148,13 @@ def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int) -
     words = uses.groupBy("word").agg(
         (top * PURITY_LEVELS + purity).alias("entry"), F.sum("uses").alias("total")
     )
+    words = words.where(F.col("total") >= MIN_LEXICON_COUNT)
+    if size is not None:
+        language = Window.partitionBy(F.ceil(F.col("entry") / PURITY_LEVELS))
+        rank = F.row_number().over(language.orderBy(F.desc("total"), F.desc("word")))
+        words = words.withColumn("rank", rank).where(F.col("rank") <= size)
     with scratch_tables(labelled.sparkSession) as store:
-        words = store(words.where(F.col("total") >= MIN_LEXICON_COUNT))
-        table = highest_rows(words, "total", "word", size).toArrow()
+        table = store(words.select("word", "entry")).toArrow()
     hashes, entries = (table[name].to_numpy().astype(np.uint64) for name in ("word", "entry"))
     return Lexicon(np.sort(hashes), entries[np.argsort(hashes)])
 

@@ -3,10 +3,11 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farpoint.llm import fit_language_model, identify_languages, queries
-from farpoint.llm.crf import forward_backward
+from farpoint.llm.crf import forward_backward, letter_words
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_passes_through,
@@ -68,6 +69,20 @@ def test_switches_are_found_and_shared_words_follow_their_neighbours(spark, mode
     assert (row.lang_pred, row.score) == ("ka", pytest.approx(300 / 330, abs=0.01))
 
 
+def test_a_large_language_does_not_crowd_a_small_one_out_of_the_lexicon(spark):
+    large = ["".join(letters) for letters in product("abcdefg", repeat=6)]
+    small = ["".join(letters) for letters in product("xyz", repeat=3)]
+    rows = [(" ".join(large), "large")] * 6 + [(" ".join(small), "small")] * 5
+
+    def known_words(**settings) -> list[int]:
+        lexicon = fit_language_model(frame(spark, rows, LABELLED), **settings).field.lexicon
+        hashes = (letter_words(pa.array(words)).hashes() for words in (large, small))
+        return [np.count_nonzero(lexicon.look_up(own)) for own in hashes]
+
+    assert known_words() == [len(large), len(small)]
+    assert known_words(lexicon_words=100) == [100, len(small)]
+
+
 def test_odd_texts(spark, model):
     texts = [*ODD_TEXTS, "€ … \U0001f600", phrase("ka", 20_000) + " " + phrase("ló", 30_000)]
     labelled = identify_languages(with_clashes(documents(spark, texts * 2)), model)
