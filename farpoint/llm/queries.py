@@ -133,7 +133,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
-    return scan_secrets(_documents(spark, data_dir)).select(
+    return scan_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listing(of_kinds(*kinds)), 256).alias("base_sha256"),

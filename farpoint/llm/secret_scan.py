@@ -104,6 +104,7 @@ def secret_spans(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """List the secrets of a text as `kind`, `start` and exclusive `end`, counted in code points.
 
@@ -112,12 +113,16 @@ def secret_spans(
     or in every path segment, and reports the others' runs of one class that have a random-looking
     window, unless an earlier span covers them. The allow list never hides a pattern's match.
     Spans are ordered by start, then as their kinds are listed.
+
+    A pattern's span is its secret group, such as the value of an assignment. With `whole_matches`
+    it is all that the pattern matches, the credential's name included.
     """
     if not patterns or not classes:
         raise ValueError("a scan needs at least one pattern and one character class")
     kinds = F.lit([rule.kind for rule in (*patterns, *classes)])
     found = F.concat(
-        _pattern_spans(text, patterns), _entropy_spans(text, classes, allow_list, len(patterns))
+        _pattern_spans(text, patterns, whole_matches),
+        _entropy_spans(text, classes, allow_list, len(patterns)),
     )
 
     def describe(span: Column, reach: Column) -> Column:
@@ -176,14 +181,14 @@ def _literals(rules: Sequence[NamedTuple]) -> Column:
     return F.array(*(F.struct(*values) for values in fields))
 
 
-def _matches(text: Column, regex: Column, group: Column | int = 0) -> Column:
-    """List the `value` and `start` of a group that ends each match, from the gaps between them."""
+def _matches(text: Column, regex: Column) -> Column:
+    """List the `value` and `start` of each match, from the gaps between them."""
 
     def locate(matches: Column) -> Column:
         def place(steps: Column) -> Column:
             ends = F.zip_with(steps, preceding(steps, lambda a, b: a + b), lambda a, b: a + b)
             return F.zip_with(
-                F.regexp_extract_all(text, regex, group),
+                matches,
                 ends,
                 lambda v, end: F.struct(v.alias("value"), (end - F.length(v)).alias("start")),
             )
@@ -195,11 +200,19 @@ def _matches(text: Column, regex: Column, group: Column | int = 0) -> Column:
     return let(F.regexp_extract_all(text, regex, 0), locate)
 
 
-def _pattern_spans(text: Column, patterns: Sequence[Pattern]) -> Column:
+def _pattern_spans(text: Column, patterns: Sequence[Pattern], whole_matches: bool) -> Column:
     def spans(pattern: Column, rank: Column) -> Column:
-        matches = _matches(text, pattern.regex, pattern.group)
-        matches = F.filter(matches, lambda match: F.length(match.value) >= pattern.min_length)
-        return F.transform(matches, lambda match: _span(match.start, rank, match.value))
+        def span(match: Column, secret: Column) -> Column:
+            value = match.value if whole_matches else secret
+            start = match.start + F.length(match.value) - F.length(value)
+            return F.when(F.length(secret) >= pattern.min_length, _span(start, rank, value))
+
+        def of_matches(matches: Column) -> Column:
+            secrets = F.regexp_extract_all(text, pattern.regex, pattern.group)
+            found = F.filter(F.zip_with(matches, secrets, span), lambda each: each.isNotNull())
+            return F.when(F.size(matches) > 0, found).otherwise(F.array())
+
+        return let(_matches(text, pattern.regex), of_matches)
 
     return F.flatten(F.transform(_literals(patterns), spans))
 

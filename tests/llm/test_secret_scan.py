@@ -27,9 +27,9 @@ ASSIGN = NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
-def brute_force(content: str | None) -> list[tuple]:
+def brute_force(content: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (regex, group, shortest) in KINDS.items()
         for match in re.finditer(regex, content or "")
         if len(match[group]) >= shortest
@@ -51,7 +51,7 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     assert_runs_in_the_jvm(findings)
     found = by_id(findings)
     for doc in read_rows(sample_dir, "documents"):
-        row, spans = found[doc["doc_id"]], brute_force(doc["text"])
+        row, spans = found[doc["doc_id"]], brute_force(doc["text"], whole_matches=True)
         counts = Counter(kind for kind, *_ in spans)
         assert [row[f"n_{kind}"] for kind in KINDS] == [counts[kind] for kind in KINDS]
         assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
@@ -59,6 +59,19 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     assert any(row.spans for row in found.values())
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "\U0001f600 Token = 'abcdef' secret=short": "assign:2:17",
+        f"api_key:{'a1' * 12}": "assign:0:32,hex:8:32",
+        f"passwd=AKIA{'Q' * 16}": "assign:0:27,access:7:27",
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for number, spans in enumerate(cases.values()):
+        assert found[number].spans == spans
+        assert found[number].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_patterns_match_brute_force_on_jumbled_texts(spark):
     pieces = ["token", "PassWord", "api_key", "ſecret", "=", " : ", '"', " ", "\n"]
     pieces += ["\U0001f600", "é", "AKIA", "Q7Z9" * 2, "deadbeef", "0a1b2c3d4e5f", "x.y"]
