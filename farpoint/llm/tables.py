@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.sources.filesystem import Folder
-from farpoint.sources.workspace import scratch_folder
+from farpoint.sources.workspace import scratch_folder, write_and_read
 
 # No table is broadcast whose rows take more bytes than this.
 BROADCAST_BYTES = 32 * 2**20
@@ -18,8 +18,6 @@ BROADCAST_BYTES = 32 * 2**20
 # The rows of one key are spread over this many join keys, one for each bit of a long.
 _SALTS = 64
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -28,7 +26,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and fixes whatever a second evaluation might do differently.
     """
-    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
 
 
 @contextmanager
@@ -38,7 +36,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(rows: DataFrame) -> DataFrame:
         names.append(uuid.uuid4().hex)
-        return _write_and_read(rows, f"{folder.path}/{names[-1]}")
+        return write_and_read(rows, f"{folder.path}/{names[-1]}")
 
     try:
         yield store
@@ -47,18 +45,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
             folder.remove(name)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    # Once the table is written, nothing reads the shuffle files behind it again.
-    spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def is_small(table: DataFrame) -> bool:
     """Tell whether a stored table of numbers and strings is small enough to broadcast."""
     strings = (name for name, kind in table.dtypes if kind == "string")

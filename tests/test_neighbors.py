@@ -1,11 +1,16 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
 
+from farpoint import local_outlier_factors
 from farpoint.operators import lookup, tile_map, tiled_search
 from farpoint.operators.neighbors import APPROXIMATE_SLACK, knn_score, other_neighbors
 from farpoint.operators.tiled_search import as_targets
 from farpoint.plans import neighbor_scores
+from farpoint.sources.workspace import shared_folder
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import already_scaled, column, sorted_rows
@@ -75,6 +80,37 @@ def test_results_are_the_same_tile_by_tile(spark, skewed_dir, small_tiles, monke
     assert_same_rows(query(spark, skewed_dir), run_sql(statement, skewed_dir))
 
 
+@pytest.mark.parametrize("fanout", [tile_map.FANOUT, 8], ids=["one level", "two levels"])
+def test_outlier_factors_are_exact_across_tiles_with_ties_and_hot_positions(
+    spark, monkeypatch, fanout
+):
+    monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 300)
+    monkeypatch.setattr(tile_map, "FANOUT", fanout)
+    rng = np.random.default_rng(0)
+    lattice, speck = rng.integers(0, 30, (1_500, 2)), 60 + rng.random((200, 2)) * 1e-7
+    hot, far = np.full((2_500, 2), 7), [(-900, 40), (1e4, 1e4)]
+    points = np.vstack([lattice, speck, hot, far, rng.normal(40, 4, (1_200, 2))])
+    result = sorted_rows(local_outlier_factors(already_scaled(spark, points), "id", 5), "id")
+
+    positions, slots = np.unique(points, axis=0, return_inverse=True)
+    matrix = np.sqrt(brute.distances(positions, positions))
+    radii = np.sort(matrix)[:, 5]
+    is_near = (matrix > 0) & (matrix <= 1.000001 * radii[:, None])
+    reaches = np.maximum(matrix, radii).mean(1, where=is_near)
+    assert_array_equal(result.radius, radii[slots])
+    assert_array_equal(result.n_neighbors, is_near.sum(1)[slots])
+    brute.assert_close(result.lof, (reaches[:, None] / reaches).mean(1, where=is_near)[slots])
+
+
+def test_outlier_factors_store_no_lists_of_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 15_000)
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier, points = set(folder.rglob("*")), np.random.default_rng(0).random((30_000, 2))
+    factors = local_outlier_factors(already_scaled(spark, points), "id")
+    stored = sum(path.stat().st_size for path in set(folder.rglob("*")) - earlier)
+    assert factors.count() == len(points) and stored < 120 * len(points)
+
+
 def test_approximate_search_stays_close_across_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 400)
     vectors = np.random.default_rng(0).normal(size=(5_000, 12))
