@@ -1,7 +1,7 @@
 """Near-duplicate documents by banded min-max hashing, confirmed on their full shingle sets.
 
 Pairs are never listed. Documents meet in *tiles* of bounded size, where a task compares their sets
-and reports one link per document:
+and reports one link for each component that it joins to another:
 
 1. Documents with equal sets collapse into one, however many they are.
 2. Each remaining document is compared in a tile with its *home*, the smallest id in any of its
@@ -165,6 +165,7 @@ def _confirmed_links(
     homes = store(_home_tiles(members))
     tiles = homes.withColumn("tile", F.explode(F.array("tile", "second_tile")))
     tiles = tiles.select("tile", F.explode(F.array("id", "home")).alias("id")).distinct()
+    tiles = tiles.withColumn("root", F.col("id"))
     roots = smallest_reachable(_compare(tiles, sets, threshold), store)
 
     placed = members.join(homes.select("id", "tile"), "id").join(roots, "id", "left")
@@ -239,20 +240,25 @@ def _stray_tiles(members: DataFrame, store: Store) -> DataFrame:
     )
     end = mains + strays + F.when(is_loner, 0).otherwise(loners)
     partners = F.sequence(F.when(is_main, mains).otherwise(0), end - 1)
-    pairs = members.select("bucket", "id", own.alias("own"), F.explode(partners).alias("other"))
+    pairs = members.select("*", own.alias("own"), F.explode(partners).alias("other"))
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return pairs.where("own != other").select(tile.alias("tile"), "id")
+    return pairs.where("own != other").select(tile.alias("tile"), "id", "root")
 
 
 def _compare(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Link each document of a tile to the smallest id that similar sets lead to in that tile."""
+    """Link each `root` of a tile to the smallest that similar sets lead to in that tile.
+
+    Documents with the same `root` are known to be connected. Their links are not reported again,
+    however many tiles they meet in.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        ids, shingles = tile["id"].to_numpy(), tile["shingles"].combine_chunks()
+        tile = tile.sort_by("root")
+        known, shingles = tile["root"].to_numpy(), tile["shingles"].combine_chunks()
         sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-        roots = ids[link_sets(shingles.flatten().to_numpy(), sizes, threshold)]
-        return pa.table({"id": ids[ids != roots], "root": roots[ids != roots]})
+        roots = known[link_sets(shingles.flatten().to_numpy(), sizes, threshold)]
+        links = np.unique(np.column_stack([known, roots])[known != roots], axis=0)
+        return pa.table({"id": links[:, 0], "root": links[:, 1]})
 
     filled = tiles.join(sets, "id").distinct()
-    return filled.groupBy("tile").applyInArrow(link, "id long, root long")
+    return filled.groupBy("tile").applyInArrow(link, "id long, root long").distinct()

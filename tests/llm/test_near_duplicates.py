@@ -110,6 +110,21 @@ def test_pages_from_one_template_take_linear_work_and_keep_their_copies(
     assert work(1_600) < 5 * work(400)
 
 
+def test_links_stay_linear_in_a_loose_group_that_meets_in_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    counts, connect = [], near_duplicates.smallest_reachable
+
+    def counting(links, store):
+        counts.append(links.count())
+        return connect(links, store)
+
+    monkeypatch.setattr(near_duplicates, "smallest_reachable", counting)
+    base = prose(10, 150)
+    texts = [" ".join(edited(base, seed, 1 + seed % 4)) for seed in range(300)]
+    assert_as_brute_force(spark, texts, percent=80)
+    assert max(counts) < 3 * len(texts)
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     elements = np.random.default_rng(1).integers(0, 2**64, 500, np.uint64)
     hashes = np.concatenate([elements[:400], elements[100:]])
