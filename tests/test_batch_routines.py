@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_array_equal
 
+from farpoint.functions import nearest as search
 from farpoint.functions import totals
 from farpoint.functions.nearest import nearest
 from farpoint.functions.runs import closest_in_runs, in_compact_runs
+from farpoint.functions.shortlists import Shortlists
 from farpoint.functions.small_kmeans import small_kmeans
 from farpoint.functions.tiling import Tiling, samples_per_tile
 from tests import brute_force as brute
@@ -49,6 +51,36 @@ def test_nearest_equals_a_full_stable_sort(seed, shape, dims, size, count):
     assert_array_equal(distances, np.sort(matrix)[:, :count])
 
 
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(
+    seed=st.integers(0, 1_000),
+    shape=st.sampled_from(SHAPES),
+    dims=st.sampled_from([1, 2, 3, 12]),
+    size=st.sampled_from([0, 1, 4, 33, 700]),
+    count=st.sampled_from([1, 5, 9, 100]),
+)
+def test_shortlists_give_the_distances_of_a_full_sort(seed, shape, dims, size, count):
+    rng = np.random.default_rng(seed)
+    points = np.vstack([cloud(rng, shape, 600, dims), rng.normal(0, 50, (20, dims))])
+    targets = cloud(rng, shape, size, dims)
+    sets = [targets, targets[::3], targets[:0]]
+    for own, found in zip(sets, Shortlists.plan(sets, count).distances(points), strict=True):
+        assert_array_equal(found, np.sort(brute.distances(points, own))[:, :count])
+
+
+def test_shortlists_compare_a_point_with_few_targets(monkeypatch):
+    points, targets = np.split(np.random.default_rng(0).normal(size=(12_000, 2)), [10_000])
+    shortlists, sizes, measure = Shortlists.plan([targets], 9), [], search._distances
+
+    def counting(*arguments):
+        sizes.append((matrix := measure(*arguments)).size)
+        return matrix
+
+    monkeypatch.setattr(search, "_distances", counting)
+    list(shortlists.distances(points))
+    assert 9 * len(points) < sum(sizes) < 60 * len(points)
+
+
 @settings(max_examples=80, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 1_000),

@@ -1,4 +1,6 @@
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 import farpoint
 from farpoint import Centers, scale_columns
+from farpoint.detectors.comparisons import Sampling, judge_by_samples
 from farpoint.detectors.neighbor import judge_by_sample
 from farpoint.functions.arrays import to_lists
 from farpoint.functions.draws import portable_draw, quick_draw
@@ -15,6 +18,7 @@ from farpoint.operators.micro_clusters import Census
 from farpoint.operators.tiled_search import as_targets
 from farpoint.plans import tables
 from farpoint.sources.tables import read_table
+from farpoint.sources.workspace import shared_folder
 from tests import brute_force as brute
 from tests.frames import already_scaled, column, flagged_ids, plane_rows, sorted_rows
 
@@ -163,6 +167,16 @@ def test_all_ties_at_the_radius_are_neighbours(spark):
     brute.assert_close(result.lof, [1 / result.radius[2]] * 2 + [1] * 60)
 
 
+def test_many_settings_are_judged_without_storing_their_scores(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    points = already_scaled(spark, np.random.default_rng(0).random((8_000, 2)))
+    census, earlier = Census.take(points.rows, CENTERS), set(folder.rglob("*"))
+    samplings = [Sampling(census, quick_draw("id", seed)) for seed in range(3)]
+    judged = judge_by_samples(points, "id", samplings, (15, 30, 60), (3, 5, 9))
+    stored = sum(path.stat().st_size for path in set(folder.rglob("*")) - earlier)
+    assert judged.where("size(flags) = 27").count() == 8_000 and stored < 160 * 8_000
+
+
 def test_held_out_labels_do_not_influence_the_probabilities(spark):
     rows = spark.range(1, 600).selectExpr("id", "id point_id", "id / 1000 score")
     label = F.expr("id + 7919 * id % 200 > 500")
