local_outlier_factor: read only the rows that each step needs

Symptom: The table of all measured points was scanned six times, visits to other tiles were worked out five times, and the points near tile edges were joined and rewritten at every step.
Evidence: On 2,000,000 points it read 24,396,618 rows in 23 Parquet scans and 36 stages, shuffled 384 MB and took 0.29 GB of disk; only three of the scans were of the input.
Fix: Each step adds just what it finds, visits included, to one table that keeps like rows together, so later steps skip the other pages and the measures are joined back once.
Effect: at 1 GB of input CPU 1383 -> 1556 s, shuffle 2.82 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.22 GB, longest task 41 -> 51 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6098 -> 6187 s, shuffle 14.84 -> 11.37 GB, spill 0.00 -> 0.00 GB, read 37.63 -> 21.65 GB, longest task 44 -> 54 s, peak JVM execution memory of a task 403 -> 570 MB; with hot keys, at 1 GB of input CPU 1341 -> 1312 s, shuffle 2.82 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.22 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,6 +3,10 @@
 Pairs of neighbours exist only inside tasks. Space is cut into tiles, and one pass finishes every
 point whose factor no other tile can affect. The positions near the edges, the *rim*, then visit the
 tiles around them once per measure, and add up what they find in each.
+
+Each step adds only what it finds to one table. The next picks its rows by how much is `known` of
+them, and by their `role`: a position of the `rim`, an `inner` one, or a `visit` to a tile other
+than its `home`. Like rows are stored together, so that Parquet skips the pages of the others.
 """
 
 from collections.abc import Callable
@@ -10,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farpoint.functions.arrays import to_lists, to_matrix
 from farpoint.functions.density import (
     FACTOR,
+    NOTHING,
     RADIUS,
     REACH,
     TIE_RATIO,
@@ -26,7 +31,7 @@ from farpoint.functions.density import (
 from farpoint.functions.nearest import nearest
 from farpoint.operators.lookup import group_lookup
 from farpoint.operators.scaling import ScaledPoints
-from farpoint.operators.tile_map import TileMap, loads_of
+from farpoint.operators.tile_map import MIN_TILE_ROWS, TileMap, loads_of
 from farpoint.operators.tiled_search import as_targets
 from farpoint.sources.workspace import checkpoint, scratch_folder, write_and_read
 
@@ -34,6 +39,21 @@ _MEASURES = (
     "radius double, n_neighbors long, reach double, lof double, "
     "known long, is_needed boolean, is_first boolean"
 )
+_POSITIONS = (
+    "scaled array<double>, _tile long, home long, radius double, n_neighbors long, reach double, "
+    "is_first boolean, role string, known long"
+)
+
+# What each step needs besides the positions: of those that it measures, and of those they meet.
+_OF_VISITORS = {
+    RADIUS: ("home", "radius"),
+    REACH: ("home", "radius"),
+    FACTOR: ("radius", "n_neighbors", "reach"),
+}
+_OF_MEMBERS = {RADIUS: (), REACH: ("radius",), FACTOR: ("reach",)}
+
+# A page of the default size would hold a whole tile, and could never be skipped.
+_SMALL_PAGES = {"parquet.page.row.count.limit": MIN_TILE_ROWS // 4}
 
 
 def local_outlier_factors(points: ScaledPoints, id_col: str, neighbors: int = 20) -> DataFrame:
@@ -49,7 +69,8 @@ def local_outlier_factors(points: ScaledPoints, id_col: str, neighbors: int = 20
     """
     rows, bounds = points.rows.select(F.col(id_col).alias("id"), "scaled"), points.bounds
     tiles = TileMap.plan(as_targets(rows, "id"), bounds.count, bounds.dims, neighbors + 1)
-    densities = _Densities(tiles, neighbors, scratch_folder(rows.sparkSession, "densities"))
+    spark = rows.sparkSession
+    densities = _Densities(spark, tiles, neighbors, scratch_folder(spark, "densities"))
     rows = tiles.place(rows, "id")
     radius = F.when(F.col("n_neighbors") > 0, F.col("radius")).alias("radius")
     result = F.col("id").alias(id_col), radius, "n_neighbors", "lof"
@@ -68,29 +89,41 @@ def local_outlier_factors(points: ScaledPoints, id_col: str, neighbors: int = 20
 
 @dataclass(frozen=True)
 class _Densities:
+    spark: SparkSession
     tiles: TileMap
     neighbors: int
     folder: str
 
     def measure(self, placed: DataFrame) -> DataFrame:
-        """Add the final measures to rows that have their `_tile` and `_depth`."""
-        rows = write_and_read(self._at_home(placed), f"{self.folder}/rows")
-        visits = self._abroad(rows)
+        """Add the final `radius`, `n_neighbors` and `lof` to rows with a `_tile` and `_depth`."""
+        role = F.when(F.col("is_needed"), "rim").otherwise("inner")
+        rows = self._at_home(placed).withColumns({"role": role, "home": F.col("_tile")})
+        rows = self._store("tiles", rows.drop("is_needed"))
+        visits = self._store("visits", _marked(self._abroad(rows), NOTHING, "visit"))
         loads = checkpoint(loads_of(visits, F.max("_reach").alias("_farthest")))
         crowded = self.tiles.crowded(loads)
         # No visitor can find a position that lies deeper inside the tile than it can reach.
-        inner = group_lookup(rows.where("NOT is_needed"), loads, ["_tile"], "_load")
-        inner = inner.where("_depth <= _farthest")
-        wanted = write_and_read(self._wanted(visits, crowded, inner), f"{self.folder}/wanted")
-        rim = inner.join(wanted, "scaled", "semi").select(rows.columns)
-        rim = rows.where("is_needed").union(rim)
-        for step, find in ((RADIUS, self._radii), (REACH, self._reaches)):
-            rim = write_and_read(rim, f"{self.folder}/rim-{step}")
-            rim = _updated(rim, find(rim, crowded), step)
-        rim = write_and_read(rim, f"{self.folder}/rim-{FACTOR}")
+        inner = group_lookup(rows.where("role = 'inner'"), loads, ["_tile"], "_load")
+        wanted = self._wanted(visits, crowded, inner.where("_depth <= _farthest"))
+        self._store("wanted", _marked(wanted, FACTOR, "rim"))
+
+        role = F.when(F.col("_tile") == F.col("home"), "rim").otherwise("visit")
+        self._store("radii", _marked(self._radii(crowded), RADIUS, role))
+        self._store("reaches", _marked(self._reaches(crowded), REACH, "rim"))
         is_finished = F.col("known") == FACTOR
-        rest = _updated(rim.where(~is_finished), self._factors(rim, crowded), FACTOR)
-        return rows.where(is_finished).union(write_and_read(rest, f"{self.folder}/rest"))
+        rest = _updated(rows.where(~is_finished), self._factors(crowded))
+        if self.tiles.overfull is not None:
+            # The result is then read twice: for the stand-ins, and for the other rows.
+            rest = write_and_read(rest, f"{self.folder}/rest")
+        return rows.where(is_finished).unionByName(rest)
+
+    def _store(self, step: str, rows: DataFrame) -> DataFrame:
+        """Add a step's rows to the table, and read just these."""
+        return write_and_read(rows, f"{self.folder}/positions/step={step}", **_SMALL_PAGES)
+
+    def _stored(self) -> DataFrame:
+        """Read the rows of all steps so far."""
+        return self.spark.read.schema(_POSITIONS).parquet(f"{self.folder}/positions")
 
     def _at_home(self, placed: DataFrame) -> DataFrame:
         dims, neighbors = self.tiles.dims, self.neighbors
@@ -99,7 +132,7 @@ class _Densities:
             points, depths = to_matrix(tile["scaled"], dims), tile["_depth"].to_numpy()
             for name, values in measure_tile(points, depths, neighbors).items():
                 tile = tile.append_column(name, pa.array(values, from_pandas=True))
-            return tile
+            return tile.sort_by([("known", "ascending"), ("is_needed", "descending")])
 
         schema = StructType([*placed.schema, *StructType.fromDDL(_MEASURES)])
         return placed.groupBy("_tile").applyInArrow(extend, schema)
@@ -112,43 +145,54 @@ class _Densities:
             points, targets = to_matrix(own["scaled"], dims), to_matrix(members["position"], dims)
             radii = own["radius"].to_numpy()
             visitors, others, _ = neighbors_within(points, targets, radii, neighbors)
-            ends = np.bincount(visitors, None, len(points)).cumsum()
-            found = to_lists(targets[others[visitors.argsort()]])
+            # Of all the visitors that find a position, one reports it.
+            others, firsts = np.unique(others, return_index=True)
+            ends = np.bincount(visitors[firsts], None, len(points)).cumsum()
+            found = members.take(others[visitors[firsts].argsort()])
+            found = found.select(["position", "radius", "reach"]).to_struct_array().combine_chunks()
             return {"found": pa.ListArray.from_arrays(np.append(0, ends), found)}
 
-        added = "found array<array<double>>"
-        found = self.tiles.per_tile(visits, "scaled", crowded, _members(rows), search, added)
-        return found.select(F.explode("found").alias("scaled")).distinct()
+        visits = visits.select("scaled", "_tile", "radius")
+        members = _members(rows, "radius", "reach")
+        added = "found array<struct<position: array<double>, radius: double, reach: double>>"
+        found = self.tiles.per_tile(visits, "scaled", crowded, members, search, added)
+        found = found.select("_tile", F.inline("found")).withColumnRenamed("position", "scaled")
+        # Only the shares of a crowded tile can report the same position.
+        return found if crowded is None else found.distinct()
 
-    def _radii(self, rim: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    def _radii(self, crowded: DataFrame | None) -> DataFrame:
+        """Return a row with the final `radius` for each tile where a position has neighbours."""
         dims, count = self.tiles.dims, self.neighbors + 1
 
         def search(own: pa.Table, members: pa.Table) -> dict:
             points, targets = to_matrix(own["scaled"], dims), to_matrix(members["position"], dims)
             return {"squares": to_lists(nearest(points, targets, count)[1])}
 
-        found = self._visit(rim, RADIUS, crowded, search, "squares array<double>")
-        squares = F.filter("squares", lambda square: square <= F.col("_reach"))
-        best = F.slice(F.sort_array(F.flatten(F.collect_list(squares))), 1, count)
-        return found.groupBy("scaled").agg(F.sqrt(F.array_max(best)).alias("radius"))
+        found = self._visit(RADIUS, crowded, search, "squares array<double>")
+        squares = F.filter("squares", lambda square: square <= _search_reach())
+        tiles = F.collect_list(F.struct("_tile", squares.alias("squares"))).alias("tiles")
+        best = F.slice(F.sort_array(F.flatten("tiles.squares")), 1, count)
+        radii = found.groupBy("scaled", "home").agg(tiles)
+        radii = radii.withColumn("radius", F.sqrt(F.array_max(best)))
+        radii = radii.select("scaled", "home", "radius", F.inline("tiles"))
+        return radii.where(F.array_min("squares") <= _search_reach()).drop("squares")
 
-    def _reaches(self, rim: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    def _reaches(self, crowded: DataFrame | None) -> DataFrame:
         def reach(distances: np.ndarray, others: np.ndarray, members: pa.Table) -> np.ndarray:
             return np.maximum(distances, members["radius"].to_numpy()[others])
 
-        means = self._means(rim, REACH, crowded, reach)
-        return means.selectExpr("scaled", "terms n_neighbors", "mean reach")
+        means = self._means(REACH, crowded, reach)
+        return means.selectExpr("scaled", "home _tile", "radius", "terms n_neighbors", "mean reach")
 
-    def _factors(self, rim: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    def _factors(self, crowded: DataFrame | None) -> DataFrame:
         def density(_: np.ndarray, others: np.ndarray, members: pa.Table) -> np.ndarray:
             reaches = members["reach"].to_numpy()[others]
             return 1 / np.where(reaches > 0, reaches, np.nan)
 
-        return self._means(rim, FACTOR, crowded, density).selectExpr("scaled", "reach * mean lof")
+        means = self._means(FACTOR, crowded, density)
+        return means.selectExpr("scaled", "radius", "n_neighbors", "reach * mean lof")
 
-    def _means(
-        self, rim: DataFrame, step: int, crowded: DataFrame | None, term: Callable
-    ) -> DataFrame:
+    def _means(self, step: int, crowded: DataFrame | None, term: Callable) -> DataFrame:
         """Return the `mean` of a term over each position's neighbours; NaN is none of `terms`."""
         dims, neighbors = self.tiles.dims, self.neighbors
 
@@ -161,23 +205,32 @@ class _Densities:
             totals = np.bincount(rows, values, len(points)).astype(float)
             return {"terms": np.bincount(rows, None, len(points)), "total": totals}
 
-        found = self._visit(rim, step, crowded, add_up, "terms long, total double")
+        found = self._visit(step, crowded, add_up, "terms long, total double")
+        carried = (F.max(name).alias(name) for name in _OF_VISITORS[step])
         mean = F.try_divide(F.sum("total"), F.sum("terms")).alias("mean")
-        return found.groupBy("scaled").agg(
-            F.first("reach").alias("reach"), F.sum("terms").alias("terms"), mean
-        )
+        return found.groupBy("scaled").agg(*carried, F.sum("terms").alias("terms"), mean)
 
     def _visit(
-        self, rim: DataFrame, step: int, crowded: DataFrame | None, compute: Callable, added: str
+        self, step: int, crowded: DataFrame | None, compute: Callable, added: str
     ) -> DataFrame:
         """Let each position that lacks a measure meet the rim of every tile within its radius."""
-        visits = _lacking(rim, step).unionByName(self._abroad(rim))
-        members = _members(rim, "radius", "reach")
+        rows = self._stored()
+        visits = _lacking(rows, step).select("scaled", "_tile", *_OF_VISITORS[step])
+        # A row that knows less has been superseded by an earlier step.
+        rim = rows.where((F.col("role") == "rim") & (F.col("known") >= step - 1))
+        members = _members(rim, *_OF_MEMBERS[step])
         return self.tiles.per_tile(visits, "scaled", crowded, members, compute, added)
 
     def _abroad(self, rows: DataFrame) -> DataFrame:
         """List the visits to other tiles; a radius that its own tile settled reaches none."""
-        return self.tiles.visits(_lacking(rows, RADIUS), "scaled")
+        visitors = _lacking(rows, RADIUS).select("scaled", "_tile", *_OF_VISITORS[RADIUS])
+        return self.tiles.visits(visitors.withColumn("_reach", _search_reach()), "scaled")
+
+
+def _marked(positions: DataFrame, known: int, role: Column | str) -> DataFrame:
+    """Give a step's positions the columns by which later steps pick their rows."""
+    marks = {"known": F.lit(known).cast("long"), "role": F.lit(role), "is_first": F.lit(True)}
+    return positions.withColumns(marks)
 
 
 def _members(rows: DataFrame, *measures: str) -> DataFrame:
@@ -185,19 +238,19 @@ def _members(rows: DataFrame, *measures: str) -> DataFrame:
 
 
 def _lacking(rows: DataFrame, step: int) -> DataFrame:
-    """Return the positions that their tile left short of a step, with a squared search `_reach`."""
-    # The second ratio is a margin for rounding.
-    reach = (TIE_RATIO * TIE_RATIO * F.col("radius")) ** 2
-    positions = rows.where(F.col("is_first") & (F.col("known") < step))
-    return positions.select("scaled", "_tile", "radius", "reach", reach.alias("_reach"))
+    """Return the positions whose next step this is, at home and on their stored visits."""
+    at_home = (F.col("role") == "rim") & (F.col("known") == step - 1)
+    # A visit needs only the radius, so those with the final one serve both later steps.
+    abroad = (F.col("role") == "visit") & (F.col("known") == min(step - 1, RADIUS))
+    return rows.where(F.col("is_first") & (at_home | abroad))
 
 
-def _updated(rim: DataFrame, found: DataFrame, step: int) -> DataFrame:
-    """Give the rows that lacked a step's measures those `found` for their position."""
+def _search_reach() -> Column:
+    """Return the squared distance within which all neighbours lie, given the `radius`."""
+    # The second ratio is a margin for rounding.
+    return (TIE_RATIO * TIE_RATIO * F.col("radius")) ** 2
 
-    def final(name: str) -> Column:
-        return F.when(F.col("known") < step, F.col("_found")[name]).otherwise(F.col(name))
 
-    names = found.drop("scaled").columns
-    joined = rim.join(found.select("scaled", F.struct(*names).alias("_found")), "scaled", "left")
-    return joined.withColumns({name: final(name) for name in names}).select(rim.columns)
+def _updated(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Give the rows the measures `found` for their position in place of their own."""
+    return rows.drop(*found.drop("scaled").columns).join(found, "scaled", "left")

@@ -38,14 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows as a new Parquet table, which is smaller than a checkpoint, and read it."""
+def write_and_read(rows: DataFrame, path: str, **options) -> DataFrame:
+    """Store the rows as a new Parquet table, which is smaller than a checkpoint, and read it.
+
+    `options` go to Spark's writer.
+    """
     # Once the table is written, nothing reads the shuffle files behind it again.
     spark = rows.sparkSession
     before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)

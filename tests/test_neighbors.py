@@ -2,10 +2,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_array_equal
 
-from farpoint import local_outlier_factors
+from farpoint import ScaledPoints, local_outlier_factors
 from farpoint.operators import lookup, tile_map, tiled_search
 from farpoint.operators.neighbors import APPROXIMATE_SLACK, knn_score, other_neighbors
 from farpoint.operators.tiled_search import as_targets
@@ -15,6 +16,7 @@ from tests import brute_force as brute
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import already_scaled, column, sorted_rows
 from tests.made_up import skewed_positions
+from tests.reading import rows_read
 
 
 @pytest.fixture
@@ -102,6 +104,42 @@ def test_outlier_factors_are_exact_across_tiles_with_ties_and_hot_positions(
     brute.assert_close(result.lof, (reaches[:, None] / reaches).mean(1, where=is_near)[slots])
 
 
+@pytest.mark.parametrize("dims", [2, 6], ids=["plane", "tiles crowded by visitors"])
+def test_outlier_factors_keep_odd_ids_and_a_point_that_has_all_as_neighbours(
+    spark, monkeypatch, dims
+):
+    monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 300)
+    monkeypatch.setattr(tile_map, "CROWDING", 4 if dims == 2 else 0.5)
+    cloud = np.random.default_rng(0).random((2_000, dims))
+    points = np.vstack([cloud, cloud[:500], np.full((1, dims), 1e9)])
+    given = already_scaled(spark, points)
+    rows = given.rows.selectExpr("nullif(id div 2, 7) id", "scaled")
+    result = local_outlier_factors(ScaledPoints(rows, given.bounds), "id", 5)
+
+    positions, slots = np.unique(points, axis=0, return_inverse=True)
+    matrix = np.sqrt(brute.distances(positions, positions))
+    radii = np.sort(matrix)[:, 5]
+    is_near = (matrix > 0) & (matrix <= 1.000001 * radii[:, None])
+    reaches = np.maximum(matrix, radii).mean(1, where=is_near)
+    ids = np.arange(len(points)) // 2
+    expected = {
+        "id": pa.array(ids, mask=ids == 7),
+        "radius": radii[slots],
+        "n_neighbors": is_near.sum(1)[slots],
+        "lof": (reaches[:, None] / reaches).mean(1, where=is_near)[slots],
+    }
+    assert expected["n_neighbors"][-1] == len(cloud)
+    assert_same_rows(result, pa.table(expected))
+
+
+def test_outlier_factors_read_few_of_their_stored_rows_again(spark, monkeypatch):
+    monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 15_000)
+    points = np.random.default_rng(0).random((30_000, 2))
+    with rows_read(spark) as by_stage:
+        local_outlier_factors(already_scaled(spark, points), "id").toArrow()
+    assert len(points) <= sum(by_stage) < 4.5 * len(points)
+
+
 def test_outlier_factors_store_no_lists_of_neighbours(spark, monkeypatch):
     monkeypatch.setattr(tile_map, "rows_per_tile", lambda targets: 15_000)
     folder = Path(urlparse(shared_folder(spark)).path)
