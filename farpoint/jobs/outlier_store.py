@@ -1,10 +1,12 @@
 """A stored history of points and the table of its outliers, kept up to date by feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farpoint.detectors.centroid import judge_by_centroid
 from farpoint.operators.centers import Centers, assign_clusters
+from farpoint.operators.features import usable_points
 from farpoint.operators.lookup import broadcast_if_small
 from farpoint.operators.scaling import ScaledPoints, scale_columns
 from farpoint.operators.statistics import filter_outliers
@@ -27,11 +29,13 @@ class OutlierStore:
         self.points = KeyedTable(spark, f"{path}/points", SCHEMAS["points"], _KEY, ID_SPAN)
         self.outliers = KeyedTable(spark, f"{path}/outliers", OUTLIER_SCHEMA, _KEY, ID_SPAN)
         self._centers = centers
+        self._scaled: ScaledPoints | None = None
+        self._scaled_versions: dict[int, str] | None = None
 
     def load(self, history: DataFrame) -> None:
         """Start from a history: store a copy of it, and its outliers."""
         self.points.replace(history)
-        self.outliers.replace(self._detect(scale_columns(self.points.read())))
+        self.outliers.replace(self._detect(self._scaled_points()))
 
     def apply_feed(self, feed: DataFrame) -> DataFrame:
         """Upsert a feed by `point_id`, detect again, and merge the result into the outlier table.
@@ -40,9 +44,11 @@ class OutlierStore:
         outliers before or after with their `status`, `old_score` and `new_score`. The same feed a
         second time changes no row of either table.
         """
-        before = scale_columns(self.points.read())
-        self.points.upsert(checkpoint(feed.dropDuplicates(_KEY)))
-        after = scale_columns(self.points.read())
+        before = self._scaled_points()
+        columns = StructType.fromDDL(SCHEMAS["points"]).names
+        feed = checkpoint(feed.dropDuplicates(_KEY).select(columns))
+        self.points.upsert(feed)
+        after = self._scaled_points()
 
         stored = self.outliers.read().select("point_id", F.lit(True).alias("was_outlier"))
         status = F.when(F.isnull("score"), "cleared").when(F.col("was_outlier"), "kept")
@@ -52,13 +58,33 @@ class OutlierStore:
 
         changes = merged.select("point_id", "status")
         ids = broadcast_if_small(merged.select("point_id"))
-        for name, points in {"old_score": before, "new_score": after}.items():
-            concerned = points.rows.join(ids, "point_id", "left_semi")
+        positions = checkpoint(_positions(ids, before.rows, feed))
+        for age, points in {"old": before, "new": after}.items():
+            concerned = points.bounds.scale(positions.where(f"is_{age}"))
             scores = assign_clusters(concerned, self._centers)
-            scores = scores.select("point_id", F.col("score").alias(name))
+            scores = scores.select("point_id", F.col("score").alias(f"{age}_score"))
             changes = changes.join(scores, "point_id", "left")
         return changes
 
+    def _scaled_points(self) -> ScaledPoints:
+        """Return the stored points, measuring their bounds only if the table has changed."""
+        versions = self.points.versions()
+        if versions != self._scaled_versions:
+            self._scaled, self._scaled_versions = scale_columns(self.points.read()), versions
+        return self._scaled
+
     def _detect(self, points: ScaledPoints) -> DataFrame:
         flagged = judge_by_centroid(points, self._centers)
         return filter_outliers(flagged, "point_id", "x", "y", "score")
+
+
+def _positions(ids: DataFrame, history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Return the usable points of `ids`: `is_old` if there before the feed, `is_new` if after.
+
+    A point is where the feed put it or else where it was, so the upserted table is not read.
+    """
+    old = history.select("point_id", "x", "y", F.lit(True).alias("is_old"))
+    fed = feed.select("point_id", "x", "y", F.lit(False).alias("is_old"))
+    rows = old.union(fed).join(ids, "point_id", "left_semi")
+    is_untouched = F.every("is_old").over(Window.partitionBy("point_id"))
+    return usable_points(rows.withColumn("is_new", ~F.col("is_old") | is_untouched))

@@ -1,4 +1,4 @@
-"""Counting the rows that a job reads from tables and checkpoints."""
+"""Counting the rows that a job reads from tables; Spark does not count those of checkpoints."""
 
 import uuid
 from collections.abc import Iterator
